@@ -1,0 +1,207 @@
+"""The main job: playlist ids, to their albums, to the features of all tracks on those albums."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from playlist_engine.functions.dates import release_year
+from playlist_engine.operators.guards import fail_if
+from playlist_engine.plans.catalog import flatten
+from playlist_engine.plans.ingest.payloads import playlist_rejection, playlist_verdict
+from playlist_engine.reporting import report
+from playlist_engine.schemas import ALBUM, TRACK, TRACK_ALBUM_ID, TRACK_FACTS, only, playlist_of
+from playlist_engine.session import materialize_measured, output_folder
+from playlist_engine.sources.lookup import ArchivedReplies, ReplySource, look_up
+from playlist_engine.sources.replies import is_kept
+from playlist_engine.sources.store import write_table
+from playlist_engine.sources.tables import current_albums, read_table
+
+DETAILS_VIEW = "full_albums"
+FEATURES_VIEW = "full_albums_with_tracks_features"
+
+
+@dataclass(frozen=True)
+class RunResult:
+    """What a run produced, the lookups that it set aside, and its row counts by stage."""
+
+    rows: DataFrame
+    rejected: DataFrame
+    counts: dict[str, int]
+
+
+class CatalogRun:
+    """The stages of one run. Each takes a one-column table of ids and looks every id up once.
+
+    A stage is computed when it is called, and its counts ride on that same pass. A failed lookup
+    does not stop the others; `finish` stores them all. With `strict`, the run fails instead on a
+    playlist that yields nothing, an album without artists or a release date that is not a full day.
+    """
+
+    def __init__(self, source: ReplySource, output_dir: str | None = None, strict: bool = False):
+        self._source = source
+        self._output_dir = output_dir
+        self._strict = strict
+        self._counts: dict[str, int] = {}
+        self._rejected: list[DataFrame] = []
+
+    def playlist_entries(self, playlist_ids: DataFrame, track: StructType = TRACK) -> DataFrame:
+        """The filled slots of the playlists, each `item` read with the schema `track`."""
+        results = look_up(
+            self._source, "playlists", playlist_ids, playlist_of(track), verdict=playlist_verdict()
+        ).withColumn("reason", playlist_rejection())
+        if self._strict:
+            message = "Playlist %s cannot be loaded: %s"
+            results = fail_if(results, F.isnotnull("reason"), message, "resource_id", "reason")
+        entries = F.sum(F.array_size(F.array_compact("doc.items.item")))
+        return flatten.playlist_items(self._settle("playlists", results, entries=entries))
+
+    def albums(self, album_ids: DataFrame) -> DataFrame:
+        """The album documents, each after the `requested_id` that it answers."""
+        return self._documents(
+            "albums", album_ids, ALBUM, album_tracks=F.sum(F.array_size("doc.tracks.items"))
+        )
+
+    def tracks(self, track_ids: DataFrame, track: StructType = TRACK) -> DataFrame:
+        """The track documents, each after the `requested_id` that it answers."""
+        return self._documents("tracks", track_ids, track)
+
+    def album_tracks(self, playlist_ids: DataFrame) -> DataFrame:
+        """The distinct tracks of all albums that the playlists touch, held by them or not."""
+        entries = self.playlist_entries(playlist_ids, TRACK_ALBUM_ID)
+        albums = self.albums(entries.select("item.album.id"))
+        if self._strict:
+            albums = fail_if(albums, F.array_size("artists") == 0, "Album %s has no artist", "id")
+        listed = flatten.album_tracks(flatten.flat_albums(albums)).distinct()
+        return self._measure(listed, distinct_album_tracks=F.count("*"))
+
+    def track_details(self, playlist_ids: DataFrame) -> DataFrame:
+        """The `album_tracks` of the playlists, joined with their own documents."""
+        listed = self.album_tracks(playlist_ids)
+        tracks = self.tracks(listed.select("track_id"), TRACK_FACTS)
+        details = flatten.join_track_details(listed, tracks).select(*flatten.DETAIL_COLUMNS)
+        if self._strict:
+            date = F.col("release_date")
+            is_day = (F.length(date) == len("yyyy-MM-dd")) & release_year(date).isNotNull()
+            message = "The release date '%s' is not a full day"
+            details = fail_if(details, date.isNotNull() & ~is_day, message, date)
+        return self._measure(details, joined_tracks=F.count("*"))
+
+    def finish(self, rows: DataFrame) -> RunResult:
+        """Store the failed lookups in the table `rejected` and report the counts."""
+        folder = output_folder(rows.sparkSession, self._output_dir, "catalog-run")
+        rejected = write_table(reduce(DataFrame.union, self._rejected), f"{folder}/rejected")
+        report("catalog run", self._counts)
+        return RunResult(rows, rejected, dict(self._counts))
+
+    def _documents(
+        self, endpoint: str, ids: DataFrame, schema: StructType, **measures: Column
+    ) -> DataFrame:
+        results = look_up(self._source, endpoint, ids, schema)
+        results = results.withColumn("reason", F.expr("nullif(outcome, 'kept')"))
+        found = self._settle(endpoint, results, **measures)
+        return found.select(F.col("resource_id").alias("requested_id"), "doc.*")
+
+    def _settle(self, endpoint: str, results: DataFrame, **measures: Column) -> DataFrame:
+        """Count a stage's lookups, set aside those with a `reason` and return the others."""
+        tally = {f"{endpoint}_requested": F.count("*"), f"{endpoint}_found": F.count_if(is_kept())}
+        results = self._measure(results, **tally, **measures)
+        self._rejected.append(
+            results.where("reason IS NOT NULL").select(
+                F.lit(endpoint).alias("endpoint"), "resource_id", "reason", "response_id", "status"
+            )
+        )
+        return results.where("reason IS NULL")
+
+    def _measure(self, rows: DataFrame, **measures: Column) -> DataFrame:
+        rows, figures = materialize_measured(rows, **measures)
+        self._counts.update({name: figures[name] or 0 for name in measures})
+        return rows
+
+
+def build_catalog(
+    playlist_ids: DataFrame,
+    source: ReplySource,
+    output_dir: str | None = None,
+    strict: bool = False,
+) -> RunResult:
+    """The track features for a table of playlist ids. Details and features become SQL views."""
+    run = CatalogRun(source, output_dir, strict)
+    details = run.track_details(playlist_ids)
+    features = flatten.track_features(details)
+    details.createOrReplaceTempView(DETAILS_VIEW)
+    features.createOrReplaceTempView(FEATURES_VIEW)
+    return run.finish(features)
+
+
+def requested_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids in the table of playlist requests."""
+    return read_table(spark, data_dir, "playlist_requests").select("playlist_id")
+
+
+def archived_replies(spark: SparkSession, data_dir: str) -> ArchivedReplies:
+    """The table of raw replies as a source for lookups."""
+    return ArchivedReplies(read_table(spark, data_dir, "api_responses"))
+
+
+def build_track_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Derive the features of all tracks on the albums that the requested playlists touch."""
+    playlist_ids, source = requested_playlists(spark, data_dir), archived_replies(spark, data_dir)
+    return build_catalog(playlist_ids, source, output_dir, strict).rows
+
+
+def catalog_stage_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count the keys, documents and rows at each stage of the main job, to see what is lost."""
+    run = CatalogRun(archived_replies(spark, data_dir), output_dir)
+    counts = run.finish(run.track_details(requested_playlists(spark, data_dir))).counts
+    totals = [F.lit(total).cast("bigint").alias(stage) for stage, total in counts.items()]
+    return spark.range(1, numPartitions=1).unpivot([], totals, "stage", "total")
+
+
+def catalog_failed_lookups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the playlist, album and track ids that the main job had to skip, with the reason."""
+    run = CatalogRun(archived_replies(spark, data_dir), output_dir)
+    listed = run.album_tracks(requested_playlists(spark, data_dir))
+    return run.finish(run.tracks(listed.select("track_id"), only(TRACK, "id"))).rejected
+
+
+def ingest_playlist_tracks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load the requested playlists as one nested track document per entry."""
+    run = CatalogRun(archived_replies(spark, data_dir), output_dir, strict)
+    entries = run.playlist_entries(requested_playlists(spark, data_dir))
+    return run.finish(entries.select("playlist_id", "entry_pos", "item.*")).rows
+
+
+def list_playlist_artists(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List every artist credit in the requested playlists."""
+    run = CatalogRun(archived_replies(spark, data_dir), output_dir)
+    entries = run.playlist_entries(requested_playlists(spark, data_dir), only(TRACK, "artists"))
+    return run.finish(flatten.artist_credits(entries)).rows
+
+
+def lookup_albums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Resolve the album ids in stored playlists to nested album documents."""
+    entries = read_table(spark, data_dir, "playlist_entries")
+    run = CatalogRun(archived_replies(spark, data_dir), output_dir)
+    return run.finish(run.albums(entries.select("item.album.id"))).rows
+
+
+def lookup_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Resolve the track ids on stored albums to nested track documents."""
+    albums = current_albums(read_table(spark, data_dir, "album_docs"), track_ids="tracks.items.id")
+    run = CatalogRun(archived_replies(spark, data_dir), output_dir)
+    return run.finish(run.tracks(albums.select(F.explode("track_ids")))).rows
