@@ -19,23 +19,12 @@ _VERSION_WORD = rf"\b(?:{'|'.join(_VERSION_WORDS)})\b"
 _IN_BRACKETS = rf"[(\[][^()\[\]]*{_VERSION_WORD}[^()\[\]]*[)\]]"
 _AFTER_DASH = rf"\s\p{{Pd}}\s[^\p{{Pd}}(\[]*{_VERSION_WORD}.*"
 _VERSION_NOTE = rf"(?isU)(?!\A)(?:{_IN_BRACKETS}|{_AFTER_DASH})"
-
-
-def unicode_normalize(text: ColumnOrName, form: str) -> Column:
-    """Text in a Unicode normal form, for which Spark has no built-in function."""
-
-    @F.pandas_udf(STRING)
-    def normalize(values: pd.Series) -> pd.Series:
-        return values.str.normalize(form)
-
-    # Marked non-deterministic only so that a later filter does not evaluate it a second time.
-    return normalize.asNondeterministic()(text)
+_LATIN_ACCENTS = r"(?<=[A-Za-z])[\u0300-\u036f]+"
 
 
 def plain_title(name: ColumnOrName) -> Column:
     """A title regardless of case, spacing and Unicode composition. Everything else matters."""
-    lowered = F.lower(unicode_normalize(name, "NFC"))
-    return F.trim(F.regexp_replace(lowered, r"[ \t\r\n]+", " "))
+    return F.trim(F.regexp_replace(F.lower(_composed(name)), r"[ \t\r\n]+", " "))
 
 
 def work_title(name: ColumnOrName) -> Column:
@@ -43,12 +32,28 @@ def work_title(name: ColumnOrName) -> Column:
 
     Other scripts keep their marks, which there tell letters apart. "Part 2" is not a version note.
     """
-    bare = F.lower(unicode_normalize(F.regexp_replace(name, _VERSION_NOTE, " "), "NFKD"))
-    unaccented = F.regexp_replace(bare, r"(?<=\p{IsLatin})\p{M}+|['’]", "")
-    return F.trim(F.regexp_replace(unaccented, r"(?U)[\s\p{P}]+", " "))
+    bare = F.translate(F.regexp_replace(name, _VERSION_NOTE, " "), "'’", "")
+    return _words(_composed(bare, fold=True))
 
 
 def version_note(name: ColumnOrName) -> Column:
     """What a title says about its version, such as `live` or `short edit`; null if nothing."""
     notes = F.array_join(F.regexp_extract_all(name, F.lit(_VERSION_NOTE), 0), " ")
-    return F.nullif(F.trim(F.regexp_replace(F.lower(notes), r"(?U)[\s\p{P}]+", " ")), F.lit(""))
+    return F.nullif(_words(notes), F.lit(""))
+
+
+def _words(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"(?U)[\s\p{P}]+", " "))
+
+
+def _composed(text: ColumnOrName, fold: bool = False) -> Column:
+    """Unicode NFC, which Spark lacks. `fold` also drops Latin accents and typographic variants."""
+
+    @F.pandas_udf(STRING)
+    def compose(values: pd.Series) -> pd.Series:
+        if fold:
+            values = values.str.normalize("NFKD").str.replace(_LATIN_ACCENTS, "", regex=True)
+        return values.str.normalize("NFC")
+
+    # Marked non-deterministic only so that a later filter does not evaluate it a second time.
+    return compose.asNondeterministic()(text)

@@ -20,6 +20,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         pipeline.build_track_catalog,
+        pipeline.track_details,
         pipeline.catalog_stage_counts,
         pipeline.catalog_failed_lookups,
         pipeline.ingest_playlist_tracks,
@@ -33,6 +34,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stored.store_track_catalog,
         stored.plan_fetch_keys,
         inference.infer_document_schema,
+        inference.parse_documents,
         payloads.check_playlist_payloads,
         payloads.json_array_to_rows,
         responses.fetch_by_key,

@@ -6,6 +6,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlist_engine.functions.fields import ColumnOrName
 from playlist_engine.operators.joins import skew_join
 from playlist_engine.operators.ordered import OrderedGroups
 from playlist_engine.session import materialize, materialize_counted, shuffle_width
@@ -51,13 +52,7 @@ def learn_track_vectors(entries: DataFrame, dimensions: int = 32, iterations: in
     return (
         numbered.join(model.itemFactors, "id")
         .groupBy("track_id", "passages")
-        .agg(total.alias("total"))
-        .withColumn("length", F.sqrt(_dot("total", F.col("total"))))
-        .selectExpr(
-            "track_id",
-            "passages",
-            "transform(total, x -> CAST(coalesce(try_divide(x, length), 0) AS FLOAT)) AS embedding",
-        )
+        .agg(_unit_length(total).cast("array<float>").alias("embedding"))
     )
 
 
@@ -66,7 +61,8 @@ def nearest_tracks(vectors: DataFrame, track_id: str, k: int = 10) -> DataFrame:
     wanted = vectors.where(F.col("track_id") == track_id).select("embedding").scalar()
     return (
         vectors.where(F.col("track_id") != track_id)
-        .select("track_id", _dot("embedding", wanted).alias("similarity"))
+        .withColumn("wanted", wanted)
+        .select("track_id", _dot("embedding", "wanted").alias("similarity"))
         .where("similarity IS NOT NULL")
         .orderBy(F.desc("similarity"), "track_id")
         .limit(k)
@@ -83,7 +79,12 @@ def _passages(entries: DataFrame) -> DataFrame:
     return in_order.rows.selectExpr(passage, "track_id").distinct()
 
 
-def _dot(left: str, right: Column) -> Column:
+def _unit_length(vector: Column) -> Column:
+    lengths = F.array_repeat(F.sqrt(_dot(vector, vector)), F.array_size(vector))
+    return F.zip_with(vector, lengths, lambda x, length: F.when(length > 0, x / length).otherwise(0))
+
+
+def _dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     products = F.zip_with(left, right, lambda x, y: x * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 

@@ -14,7 +14,7 @@ from playlist_engine.reporting import report
 from playlist_engine.session import materialize
 from playlist_engine.sources.tables import read_table
 
-NEIGHBOURS_PER_TRACK = 20
+NEIGHBOURS_PER_TRACK = 10
 HELD_OUT_ONE_IN = 10
 TRACKS_PER_PAGE = 16
 

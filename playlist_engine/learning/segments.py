@@ -27,11 +27,10 @@ def segment_playlists(entries: DataFrame, k: int = 8) -> DataFrame:
     values = {name: F.when(is_point, F.col(name)) for name in TRAITS}
     playlists, moments = materialize_measured(
         traits,
-        points=F.count_if(is_point),
         **{f"{name}_mean": F.avg(value) for name, value in values.items()},
         **{f"{name}_spread": F.stddev_pop(value) for name, value in values.items()},
     )
-    if moments["points"]:
+    if any(moments[f"{name}_spread"] for name in TRAITS):
         standardized = [
             (F.col(name) - moments[f"{name}_mean"]) / (moments[f"{name}_spread"] or 1.0)
             for name in TRAITS
@@ -41,7 +40,8 @@ def segment_playlists(entries: DataFrame, k: int = 8) -> DataFrame:
         segment = F.when(is_point, F.col("prediction")).alias("segment")
         segmented = model.transform(points).select(*playlists.columns, segment)
     else:
-        segmented = playlists.withColumn("segment", F.lit(None).cast("int"))
+        # K-means needs at least two different points.
+        segmented = playlists.withColumn("segment", F.when(is_point, 0))
     summary = describe_segments(segmented).collect()
     report("playlist segments", {"segments": [row.asDict() for row in sorted(summary)]})
     return segmented

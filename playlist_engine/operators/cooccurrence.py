@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,9 @@ from playlist_engine.session import (
 GIANT_SIZE = 2_000
 MAX_GIANTS = 63
 PIECE_SIZE = 4_000
-PAIRS_PER_SORT = 2_000_000
 PAIRS_PER_BLOCK = 16_000_000
+PAIRS_PER_SHARD = 2_000_000
+PAIRS_PER_SORT = 32_000
 
 _COUNTS = ("code", "other_code", "counted", "in_giants")
 
@@ -47,7 +49,7 @@ def top_companions(members: DataFrame, k: int, min_shared: int = 2) -> DataFrame
     members = _with_basket_facts(materialize(members.toDF("basket", "item")), k)
     items, total_work = _number_items(members, min_shared)
     width = shuffle_width(members.sparkSession)
-    blocks = max(width, ceil(total_work / PAIRS_PER_BLOCK))
+    blocks = width * max(1, ceil(total_work / PAIRS_PER_BLOCK / width))
 
     def count_block(block: pa.Table) -> pa.Table:
         return pa.concat_tables(_count_companions(block, k, min_shared))
@@ -55,7 +57,7 @@ def top_companions(members: DataFrame, k: int, min_shared: int = 2) -> DataFrame
     ship_library_with_tasks()
     shared = (
         _assign_work(members, items, blocks, k, min_shared)
-        .repartitionById(min(blocks, 4 * width), "block")
+        .repartitionById(width, "block")
         .groupBy("block")
         .applyInArrow(count_block, ", ".join(f"{name} BIGINT" for name in _COUNTS))
         .groupBy("code", "other_code")
@@ -115,7 +117,7 @@ def _assign_work(
             "giant_bit = 0 AS counts",
             "giant_bit = 0 OR code <= last_nominee AS is_partner",
             f"ceil(offers / {PIECE_SIZE}) AS pieces",
-            f"ceil(work / {PAIRS_PER_SORT}) AS shards",
+            f"ceil(work / {PAIRS_PER_SHARD}) AS shards",
             f"pmod(xxhash64(code), ceil(size / {PIECE_SIZE})) AS chunk",
         )
     )
@@ -144,23 +146,19 @@ def _count_companions(block: pa.Table, k: int, min_shared: int) -> Iterator[pa.T
     column = {name: block[name].combine_chunks() for name in block.column_names}
     lengths = numbers(column["codes"].value_lengths()).astype(np.int64)
     starts = np.cumsum(lengths) - lengths
-    partner_codes, first_seen, partner_at = np.unique(
-        numbers(column["codes"].flatten()), return_index=True, return_inverse=True
-    )
-    partner_masks = numbers(column["masks"].flatten())[first_seen]
+    partner_codes, seen_at, partner_at = _factorize(numbers(column["codes"].flatten()))
+    partner_masks = numbers(column["masks"].flatten())[seen_at]
 
     listed = column["subjects"].flatten()
-    codes, first_seen, subject_at = np.unique(
-        numbers(listed.field("code")), return_index=True, return_inverse=True
-    )
-    masks = numbers(listed.field("mask"))[first_seen]
-    is_split = numbers(listed.field("is_split"))[first_seen]
+    codes, seen_at, subject_at = _factorize(numbers(listed.field("code")))
+    masks = numbers(listed.field("mask"))[seen_at]
+    is_split = numbers(listed.field("is_split"))[seen_at]
     row_at = numbers(column["subjects"].value_parent_indices())
     counts = numbers(column["counts"])
 
     batch_of = np.cumsum(np.bincount(subject_at, lengths[row_at])) // PAIRS_PER_SORT
-    for batch in np.unique(batch_of):
-        chosen = batch_of[subject_at] == batch
+    by_subject = np.argsort(subject_at)
+    for chosen in np.split(by_subject, np.flatnonzero(np.diff(batch_of[subject_at[by_subject]])) + 1):
         rows = row_at[chosen]
         partners = partner_at[_ranges(starts[rows], lengths[rows])]
         # A pair is one number, whose lowest bit says whether its basket counts or only nominates.
@@ -180,6 +178,14 @@ def _count_companions(block: pa.Table, k: int, min_shared: int) -> Iterator[pa.T
         yield pa.table(list(result), names=list(_COUNTS))
 
 
+def _factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct values, a position of each, and each value's index among them."""
+    indexes, distinct = pd.factorize(values, sort=True)
+    seen_at = np.empty(len(distinct), np.int64)
+    seen_at[indexes] = np.arange(len(values))
+    return distinct, seen_at, indexes
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integer ranges with the given starts and lengths, one after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -1,13 +1,15 @@
-"""Communities by greedy multi-level modularity optimisation, a parallel form of Louvain."""
+"""Communities by greedy multi-level modularity optimisation, a parallel relative of Louvain."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlist_engine.operators.graph.contraction import end_level, final_groups, relabel
-from playlist_engine.operators.joins import skew_join
-from playlist_engine.session import materialize_measured
+from playlist_engine.operators.graph.contraction import final_groups
+from playlist_engine.operators.joins import broadcast_if_few, skew_join
+from playlist_engine.session import materialize, materialize_as_table, materialize_measured
+
+LEVELS_PER_TABLE = 4
 
 
 def modularity_communities(
@@ -15,42 +17,60 @@ def modularity_communities(
 ) -> tuple[DataFrame, float]:
     """Each `node` with its community's `group_id` and `group_size`, and the modularity reached.
 
-    `edges` lists each undirected link once, with a `weight`. At each level, all groups at once join
-    the neighbour that raises modularity most, and the graph is contracted. This ends when a level
-    adds less than `min_gain`. A level that makes things worse is discarded.
+    `edges` lists each undirected link once, with a `weight`. At each level, all groups at once pick
+    the neighbour whose merger would raise modularity most, and the graph is contracted along the
+    picks. This ends when they promise less than `min_gain`. A level that does harm is undone.
     """
     both_ways = edges.unionByName(edges.selectExpr("dst AS src", "src AS dst", "weight"))
-    edges, figures = materialize_measured(both_ways, total=F.sum("weight"))
-    total = float(figures["total"] or 1)
+    edges, size = materialize_measured(both_ways, weight=F.sum("weight"), edges=F.count("*"))
+    most_groups, best = size["edges"], -1.0
     levels: list[DataFrame] = []
-    best = -1.0
     while True:
-        leaders, modularity = _choose_leaders(edges, total)
-        if modularity <= best:
+        picks, figures = materialize_measured(
+            _picks(edges, size["weight"] or 1, most_groups),
+            groups=F.count("*"),
+            modularity=F.expr("coalesce(sum(modularity), 0)"),
+            promised=F.expr("coalesce(sum(gain), 0)"),
+        )
+        if figures["modularity"] <= best:
             return final_groups(nodes, levels[:-1]), best
-        if modularity < best + min_gain:
-            return final_groups(nodes, levels), modularity
-        levels.append(leaders)
-        best = modularity
-        merged = relabel(edges, leaders).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        edges = end_level(merged, len(levels))
-
-
-def _choose_leaders(edges: DataFrame, total: float) -> tuple[DataFrame, float]:
-    """The group that each group would join, and the modularity of the groups as they stand."""
-    degrees = edges.groupBy("src").agg(F.sum("weight") / total)
-    links = skew_join(edges, degrees.toDF("src", "src_share"), "src")
-    links = skew_join(links, degrees.toDF("dst", "dst_share"), "dst")
-    gain = F.col("weight") / total - F.col("src_share") * F.col("dst_share")
-    # Only the smaller of two groups may move, or they would merely swap names.
-    may_move = (gain > 0) & F.expr("(dst_share, dst) > (src_share, src)")
-    best_move = F.max_by("dst", F.when(may_move, F.struct(gain, "dst")))
-    leaders, figures = materialize_measured(
-        links.groupBy(F.col("src").alias("node")).agg(
-            F.coalesce(best_move, "src").alias("leader"),
-            F.max("src_share").alias("share"),
-            F.expr("sum(IF(src = dst, weight, 0)) AS inner_weight"),
-        ),
-        modularity=F.sum(F.col("inner_weight") / total - F.col("share") ** 2),
+        most_groups, best = figures["groups"], figures["modularity"]
+        if figures["promised"] < min_gain:
+            return final_groups(nodes, levels), best
+        levels.append(materialize(_follow_picks(picks, most_groups)))
+        edges = _contract(edges, broadcast_if_few(levels[-1], most_groups))
+        # A checkpoint inherits Spark's size estimate, whose digits multiply with each level's joins
+        # until planning stalls. A written table starts again from its true size.
+        edges = materialize(edges) if len(levels) % LEVELS_PER_TABLE else materialize_as_table(edges)
+
+
+def _picks(edges: DataFrame, total: float, most_groups: int) -> DataFrame:
+    """Per group: its part of the `modularity`, and its `pick` with that `gain`, or itself."""
+    degrees = broadcast_if_few(edges.groupBy("src").agg(F.sum("weight") / total), most_groups)
+    for end in ("src", "dst"):
+        edges = skew_join(edges, degrees.toDF(end, f"{end}_share"), end)
+    return (
+        edges.withColumn("share", F.col("weight") / total)
+        .withColumn("gain", F.expr("IF(src = dst, 0, greatest(share - src_share * dst_share, 0))"))
+        .groupBy(F.expr("src AS node"))
+        .agg(
+            F.expr("sum(IF(src = dst, share, 0)) - pow(max(src_share), 2) AS modularity"),
+            F.expr("max_by(IF(gain > 0, dst, src), (gain, dst)) AS pick"),
+            F.expr("max(gain) AS gain"),
+        )
     )
-    return leaders.select("node", "leader"), figures["modularity"] or 0.0
+
+
+def _follow_picks(picks: DataFrame, groups: int) -> DataFrame:
+    """Lead each group to its pick's pick. Two groups that picked each other count as one."""
+    walks = picks.selectExpr("node", "pick AS first")
+    onward = broadcast_if_few(walks, groups)
+    walks = skew_join(walks, onward.toDF("first", "second"), "first")
+    walks = skew_join(walks, onward.toDF("second", "third"), "second")
+    return walks.selectExpr("node", "IF(third = first, least(first, second), second) AS leader")
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        edges = skew_join(edges, leaders.toDF(end, f"{end}_leader"), end)
+    return edges.groupBy("src_leader", "dst_leader").sum("weight").toDF("src", "dst", "weight")

@@ -1,41 +1,66 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by repeated local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlist_engine.operators.graph.contraction import end_level, final_groups, relabel
-from playlist_engine.session import materialize
+from playlist_engine.operators.graph.contraction import final_groups
+from playlist_engine.schemas import struct
+from playlist_engine.session import materialize_measured, ship_library_with_tasks
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For a column of distinct nodes: each `node`, its component's `group_id` and `group_size`.
 
-    At each level every node takes the name of the lowest-hashing node among itself and its
-    neighbours. That shrinks the graph by a constant factor whatever its shape, so even a long
-    chain needs only a logarithmic number of levels.
+    At each level the edges are shuffled by their end that comes first in a random order, and each
+    task reduces what it can see to stars. A node that several tasks saw links their centres, and
+    those links are the next level's edges. The graph shrinks by a constant factor whatever its
+    shape, and a hub's edges are split over tasks like any oversized partition.
     """
+    ship_library_with_tasks()
+    node_type = edges.schema["src"].dataType
     levels: list[DataFrame] = []
-    while not (edges := end_level(_simple(edges), len(levels) + 1)).isEmpty():
-        levels.append(materialize(_lowest_neighbours(edges, seed=len(levels))))
-        edges = relabel(edges, levels[-1])
-    return final_groups(nodes, levels)
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("src", "dst")
-    ]
-    return (
-        edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ends).alias("lower"))
-        .groupBy("node")
-        .agg(F.min("lower").node.alias("leader"))
+    while True:
+        stars = _in_random_order(edges, seed=len(levels)).mapInArrow(
+            _local_stars, struct(node=node_type, centre=node_type)
+        )
+        # A node has at most one centre per task.
+        centres, figures = materialize_measured(
+            stars.groupBy("node").agg(F.expr("sort_array(collect_set(centre)) AS centres")),
+            links=F.expr("sum(array_size(centres) - 1)"),
+        )
+        levels.append(centres.selectExpr("node", "centres[0] AS leader"))
+        if not figures["links"]:
+            return final_groups(nodes, levels)
+        edges = centres.selectExpr("centres[0] AS src", "explode(centres) AS dst")
+
+
+def _in_random_order(edges: DataFrame, seed: int) -> DataFrame:
+    ranked = edges.where("src <> dst").selectExpr(
+        "src", "dst", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank"
     )
+    return ranked.withColumn("first", F.least("src_rank", "dst_rank")).hint("rebalance", "first")
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
-    ordered = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return ordered.where("src <> dst").distinct()
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point each node of one partition at the first-ranked node that its edges connect it to."""
+    if not (batches := list(batches)):
+        return
+    edges = pa.Table.from_batches(batches)
+    ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)
+    ranks = np.concatenate([edges["src_rank"].to_numpy(), edges["dst_rank"].to_numpy()])
+    nodes = ends.take(np.argsort(ranks)).unique()
+    src, dst = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+    centre = np.arange(len(nodes))
+    while (centre[src] != centre[dst]).any():
+        lower, higher = np.sort([centre[src], centre[dst]], axis=0)
+        np.minimum.at(centre, higher, lower)
+        while (centre != centre[centre]).any():
+            centre = centre[centre]
+    yield pa.record_batch({"node": nodes, "centre": nodes.take(centre)})

@@ -1,4 +1,4 @@
-"""Merge nodes into groups, level by level, and trace each node to its final group."""
+"""Trace nodes through the levels of a graph that was contracted step by step."""
 
 from __future__ import annotations
 
@@ -8,33 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlist_engine.operators.joins import describe_groups, skew_join
-from playlist_engine.session import materialize, materialize_as_table
-
-LEVELS_PER_TABLE = 4
-
-
-def relabel(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace both ends of each edge by their `leader`, from a table that covers every `node`."""
-    for end in ("src", "dst"):
-        mapping = leaders.selectExpr(f"node AS {end}", "leader")
-        columns = [f"leader AS {end}" if name == end else name for name in edges.columns]
-        edges = skew_join(edges, mapping, end).selectExpr(*columns)
-    return edges
-
-
-def end_level(edges: DataFrame, level: int) -> DataFrame:
-    """Materialize a level's edges.
-
-    A checkpoint inherits Spark's size estimate, whose number of digits multiplies with each
-    level's joins until planning stalls. A written table starts again from its true size.
-    """
-    return materialize(edges) if level % LEVELS_PER_TABLE else materialize_as_table(edges)
+from playlist_engine.session import materialize
 
 
 def final_groups(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     """Each `node` with the smallest node of its final group as `group_id`, and the `group_size`.
 
-    The levels are chained from the last and smallest one, so the joins shrink as the graph did.
+    A level maps each `node` to its `leader`, which is a node of the next level. They are chained
+    from the last and smallest one, so the joins shrink as the graph did.
     """
     chain = [nodes.toDF("node").withColumn("leader", F.col("node")), *levels]
     traced = chain.pop()

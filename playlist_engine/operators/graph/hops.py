@@ -1,4 +1,4 @@
-"""Breadth-first search over nodes that are neighbours when they have a link in common."""
+"""Breadth-first search in an undirected graph."""
 
 from __future__ import annotations
 
@@ -8,29 +8,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlist_engine.operators.joins import skew_join
-from playlist_engine.session import materialize, materialize_as_table, materialize_counted
+from playlist_engine.session import materialize_as_table, materialize_measured
 
-LEVELS_PER_UNION = 64
+STEPS_PER_CHECKPOINT = 8
 
 
-def hops_through_links(memberships: DataFrame, starts: DataFrame) -> DataFrame:
+def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each reachable `node` with its least number of `hops` from a start, at any depth.
 
-    `memberships` has two columns, node and link. The search goes from nodes to their distinct links
-    and back, so a link shared by many nodes costs one row per node, not one per pair.
+    Each step is one join and one aggregate. A loop of length 0 on every node carries what is
+    already known through the step, so no separate table of visited nodes has to be joined.
     """
-    memberships = materialize_as_table(memberships.toDF("node", "link").dropna())
-    frontier, size = materialize_counted(starts.toDF("node").distinct().withColumn("hops", F.lit(0)))
-    before = frontier.limit(0)
-    reached = [frontier]
-    while size:
-        links = skew_join(memberships, frontier, "node").select("link", "hops").distinct()
-        neighbours = skew_join(memberships, links, "link").selectExpr("node", "hops + 1 AS hops")
-        # Neighbourhood is mutual, so a neighbour that is not new lies in the last two levels.
-        unseen = neighbours.distinct().join(frontier.union(before), "node", "left_anti")
-        before = frontier
-        frontier, size = materialize_counted(unseen)
-        reached.append(frontier)
-        if len(reached) == LEVELS_PER_UNION:
-            reached = [materialize(reduce(DataFrame.union, reached).hint("rebalance"))]
-    return reduce(DataFrame.union, reached)
+    starts = starts.toDF("src")
+    moves = edges.select("src", "dst").union(starts.select("src", "src"))
+    moves = materialize_as_table(
+        moves.selectExpr(
+            "stack(4, src, dst, 1, dst, src, 1, src, src, 0, dst, dst, 0) AS (src, dst, length)"
+        ).distinct()
+    )
+    known = starts.selectExpr("src", "0 AS hops", "true AS is_new").distinct()
+    reached, depth = [], 0
+    while True:
+        for _ in range(STEPS_PER_CHECKPOINT):
+            known = _step(moves, known)
+        depth += STEPS_PER_CHECKPOINT
+        known, figures = materialize_measured(known, frontier=F.count_if("is_new"))
+        if not figures["frontier"]:
+            return reduce(DataFrame.union, reached, known).selectExpr("src AS node", "hops")
+        # An edge spans at most one level, so earlier levels can never be stepped on again.
+        is_behind = F.col("hops") < depth - 1
+        reached.append(known.where(is_behind))
+        known = known.where(~is_behind)
+
+
+def _step(moves: DataFrame, known: DataFrame) -> DataFrame:
+    return (
+        skew_join(moves, known, "src")
+        .where("is_new OR length = 0")
+        .groupBy(F.expr("dst AS src"))
+        .agg(F.expr("min(hops + length) AS hops"), F.expr("min(length) = 1 AS is_new"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_ROWS = 200_000
 
 
 def skew_join(
@@ -26,6 +27,11 @@ def skew_join(
     return matched.drop("_route")
 
 
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Ask for a narrow table to be broadcast if it is known to have few rows, else leave it be."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
 def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """Discard rows that cannot match `keys`, if that is possible without shuffling `rows`.
 

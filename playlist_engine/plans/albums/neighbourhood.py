@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlist_engine.functions.fields import non_empty
-from playlist_engine.operators.graph.hops import hops_through_links
+from playlist_engine.operators.graph.hops import hop_counts
 from playlist_engine.session import materialize
 from playlist_engine.sources.tables import current_tracks, read_table
 
@@ -19,16 +19,24 @@ def most_playlisted_album(entries: DataFrame) -> DataFrame:
 
 
 def album_distances(track_docs: DataFrame, start_albums: DataFrame) -> DataFrame:
-    """Every album's least number of `hops` from a start album; null if no chain leads there."""
+    """Every album's least number of `hops` from a start album; null if no chain leads there.
+
+    The search runs over albums and artists together, two steps to a hop. An artist on many albums
+    then costs one edge per album rather than one per pair of albums.
+    """
     credits = materialize(
         current_tracks(track_docs, album_id="album.id", artist_ids="artists.id")
         .where(non_empty("album_id"))
         .select("album_id", F.explode_outer("artist_ids").alias("artist_id"))
         .distinct()
     )
-    reached = hops_through_links(credits, start_albums).toDF("album_id", "hops")
+    edges = credits.selectExpr("'album:' || album_id AS src", "'artist:' || artist_id AS dst")
+    starts = materialize(start_albums.selectExpr("'album:' || album_id"))
     return (
-        reached.unionByName(credits.select("album_id"), allowMissingColumns=True)
+        hop_counts(edges.dropna(), starts)
+        .where("node LIKE 'album:%'")
+        .selectExpr("substr(node, length('album:') + 1) AS album_id", "int(hops div 2) AS hops")
+        .unionByName(credits.select("album_id"), allowMissingColumns=True)
         .groupBy("album_id")
         .agg(F.min("hops").alias("hops"))
     )

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from playlist_engine import schemas
+from playlist_engine.reporting import report
 from playlist_engine.schemas import BIGINT, INT, STRING, TIMESTAMP
+from playlist_engine.session import materialize_counted
 from playlist_engine.sources.lookup import ReplySource, look_up
 from playlist_engine.sources.replies import is_kept
 from playlist_engine.sources.store import StoredTable
@@ -41,24 +44,34 @@ class CrawlStore:
             for endpoint, _, _ in _STEPS
         }
 
-    def crawl(self, playlist_ids: DataFrame, source: ReplySource) -> int:
-        """Fetch what the playlists need and the store lacks, and return the run's number.
+    def crawl(
+        self,
+        playlist_ids: DataFrame,
+        source: ReplySource,
+        run_no: int | None = None,
+        keys_per_commit: int | None = None,
+    ) -> None:
+        """Fetch what the playlists need and the store lacks, marking it with the run's number.
 
         Stored documents are followed but never asked for again. Failed keys are not stored, so the
-        next run tries them again. Each endpoint's new documents are committed in one step.
+        next run tries them again. A commit is all or nothing; for a slow live source,
+        `keys_per_commit` bounds what a stop can cost.
         """
-        # Every run begins by committing one version of this table, even an empty one.
-        run_no = self._tables["playlists"].version() + 2
+        if run_no is None:
+            run_no = (self.documents().agg(F.max("run_no")).first()[0] or 0) + 1
         needed = playlist_ids.toDF("resource_id").distinct()
+        asked = {}
         for endpoint, schema, links in _STEPS:
             table = self._tables[endpoint]
-            missing = needed.join(table.read(), "resource_id", "left_anti")
-            results = look_up(
-                source, endpoint, missing, schema, body="body", links=F.array_distinct(F.expr(links))
+            missing, asked[endpoint] = materialize_counted(
+                needed.where("resource_id <> ''").join(table.read(), "resource_id", "left_anti")
             )
-            table.append(results.where(is_kept()).withColumn("run_no", F.lit(run_no)))
+            kept_parts = {"body": F.col("body"), "links": F.array_distinct(F.expr(links))}
+            for ids in _portions(missing, asked[endpoint], keys_per_commit):
+                results = look_up(source, endpoint, ids, schema, kept_parts, asked[endpoint])
+                table.append(results.where(is_kept()).withColumn("run_no", F.lit(run_no)))
             needed = table.read(needed).select(F.explode("links").alias("resource_id")).distinct()
-        return run_no
+        report("crawl", {"run_no": run_no, "keys_looked_up": asked})
 
     def documents(self) -> DataFrame:
         """All stored documents. They can serve as `ArchivedReplies` for building a catalog."""
@@ -67,3 +80,10 @@ class CrawlStore:
             for endpoint, table in self._tables.items()
         ]
         return reduce(DataFrame.union, parts).drop("links")
+
+
+def _portions(ids: DataFrame, count: int, size: int | None) -> list[DataFrame]:
+    """All `count` ids, in tables of about `size` rows or in a single one."""
+    portions = ceil(count / size) if size else min(count, 1)
+    portion = F.pmod(F.xxhash64("resource_id"), F.lit(portions))
+    return [ids.where(portion == index) for index in range(portions)]

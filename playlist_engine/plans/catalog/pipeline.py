@@ -51,29 +51,32 @@ class CatalogRun:
 
     def playlist_entries(self, playlist_ids: DataFrame, track: StructType = TRACK) -> DataFrame:
         """The filled slots of the playlists, each `item` read with the schema `track`."""
-        results = look_up(
-            self._source, "playlists", playlist_ids, playlist_of(track), verdict=playlist_verdict()
-        ).withColumn("reason", playlist_rejection())
+        verdict = {"verdict": playlist_verdict()}
+        results = look_up(self._source, "playlists", playlist_ids, playlist_of(track), verdict)
+        results = results.withColumn("reason", playlist_rejection())
         if self._strict:
             message = "Playlist %s cannot be loaded: %s"
             results = fail_if(results, F.isnotnull("reason"), message, "resource_id", "reason")
         entries = F.sum(F.array_size(F.array_compact("doc.items.item")))
         return flatten.playlist_items(self._settle("playlists", results, entries=entries))
 
-    def albums(self, album_ids: DataFrame) -> DataFrame:
+    def albums(self, album_ids: DataFrame, at_most: int | None = None) -> DataFrame:
         """The album documents, each after the `requested_id` that it answers."""
-        return self._documents(
-            "albums", album_ids, ALBUM, album_tracks=F.sum(F.array_size("doc.tracks.items"))
-        )
+        results = look_up(self._source, "albums", album_ids, ALBUM, at_most=at_most)
+        listed = F.sum(F.array_size("doc.tracks.items"))
+        return self._documents("albums", results, album_tracks=listed)
 
-    def tracks(self, track_ids: DataFrame, track: StructType = TRACK) -> DataFrame:
+    def tracks(
+        self, track_ids: DataFrame, track: StructType = TRACK, at_most: int | None = None
+    ) -> DataFrame:
         """The track documents, each after the `requested_id` that it answers."""
-        return self._documents("tracks", track_ids, track)
+        results = look_up(self._source, "tracks", track_ids, track, at_most=at_most)
+        return self._documents("tracks", results)
 
     def album_tracks(self, playlist_ids: DataFrame) -> DataFrame:
         """The distinct tracks of all albums that the playlists touch, held by them or not."""
         entries = self.playlist_entries(playlist_ids, TRACK_ALBUM_ID)
-        albums = self.albums(entries.select("item.album.id"))
+        albums = self.albums(entries.select("item.album.id"), self._counts["entries"])
         if self._strict:
             albums = fail_if(albums, F.array_size("artists") == 0, "Album %s has no artist", "id")
         listed = flatten.album_tracks(flatten.flat_albums(albums)).distinct()
@@ -82,7 +85,7 @@ class CatalogRun:
     def track_details(self, playlist_ids: DataFrame) -> DataFrame:
         """The `album_tracks` of the playlists, joined with their own documents."""
         listed = self.album_tracks(playlist_ids)
-        tracks = self.tracks(listed.select("track_id"), TRACK_FACTS)
+        tracks = self.tracks(listed.select("track_id"), TRACK_FACTS, self._counts["album_tracks"])
         details = flatten.join_track_details(listed, tracks).select(*flatten.DETAIL_COLUMNS)
         if self._strict:
             date = F.col("release_date")
@@ -98,10 +101,7 @@ class CatalogRun:
         report("catalog run", self._counts)
         return RunResult(rows, rejected, dict(self._counts))
 
-    def _documents(
-        self, endpoint: str, ids: DataFrame, schema: StructType, **measures: Column
-    ) -> DataFrame:
-        results = look_up(self._source, endpoint, ids, schema)
+    def _documents(self, endpoint: str, results: DataFrame, **measures: Column) -> DataFrame:
         results = results.withColumn("reason", F.expr("nullif(outcome, 'kept')"))
         found = self._settle(endpoint, results, **measures)
         return found.select(F.col("resource_id").alias("requested_id"), "doc.*")
@@ -156,6 +156,12 @@ def build_track_catalog(
     return build_catalog(playlist_ids, source, output_dir, strict).rows
 
 
+def track_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the main job and read its joined albums and tracks back through the published view."""
+    build_track_catalog(spark, data_dir, output_dir)
+    return spark.table(DETAILS_VIEW)
+
+
 def catalog_stage_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,17 +7,25 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType, VariantType
 
 from playlist_engine.functions.status import SUCCEEDED
 from playlist_engine.operators.joins import skew_join
-from playlist_engine.session import materialize_measured
-from playlist_engine.sources.replies import is_kept, judge_replies
+from playlist_engine.session import materialize_measured, output_folder
+from playlist_engine.sources.replies import (
+    is_kept,
+    judge_replies,
+    latest_per_resource,
+    replies_of,
+    usable_documents,
+)
 from playlist_engine.sources.tables import read_table
 
 # A place in a document: a field, and how many lists have been entered below that field.
 _PLACE = ["endpoint", "field_path", "list_depth"]
 
+_IS_OBJECT = "TRY_CAST(value AS STRUCT<>) IS NOT NULL"
+
 _KIND = """
     CASE
         WHEN shape LIKE 'OBJECT%' THEN 'struct'
@@ -53,7 +61,7 @@ def reply_documents(replies: DataFrame) -> DataFrame:
     tracks = "try_variant_get(doc, '$.items', 'ARRAY<STRUCT<item: VARIANT>>').item"
     return usable.selectExpr(
         "endpoint", f"explode(IF(endpoint = 'playlists', {tracks}, array(doc))) AS value"
-    ).where("TRY_CAST(value AS STRUCT<>) IS NOT NULL")
+    ).where(_IS_OBJECT)
 
 
 def infer_fields(documents: DataFrame) -> DataFrame:
@@ -76,6 +84,15 @@ def infer_fields(documents: DataFrame) -> DataFrame:
     )
 
 
+def inferred_schema(documents: DataFrame) -> StructType:
+    """The schema that Spark's JSON reader infers for the variant objects in the column `value`."""
+    spark = documents.sparkSession
+    folder = output_folder(spark, None, "schema-examples")
+    shapes = documents.where(_IS_OBJECT).groupBy(F.schema_of_variant("value"))
+    shapes.agg(F.to_json(F.first("value")).alias("example")).select("example").write.text(folder)
+    return spark.read.json(folder).schema
+
+
 def _kinds_by_level(documents: DataFrame) -> Iterator[DataFrame]:
     """Walk down the documents one level of nesting at a time.
 
@@ -109,3 +126,10 @@ def _common_kinds(examples: DataFrame) -> DataFrame:
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each endpoint's field paths and types, to reveal new fields and type conflicts."""
     return infer_fields(reply_documents(read_table(spark, data_dir, "api_responses")))
+
+
+def parse_documents(spark: SparkSession, data_dir: str, endpoint: str = "tracks") -> DataFrame:
+    """Read each id's latest document with every field that the endpoint sends, declared or not."""
+    replies = replies_of(read_table(spark, data_dir, "api_responses"), endpoint)
+    schema = inferred_schema(usable_documents(replies, VariantType()).selectExpr("doc AS value"))
+    return latest_per_resource(usable_documents(replies, schema))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from playlist_engine.functions.status import SUCCEEDED
 from playlist_engine.operators.guards import fail_if
 from playlist_engine.operators.parsing import parse_json
+from playlist_engine.plans.ingest.inference import inferred_schema
 from playlist_engine.schemas import ANY_OBJECT, TRACK, playlist_of
 from playlist_engine.session import materialize, output_folder
 from playlist_engine.sources.replies import judge_replies, replies_of
@@ -58,13 +59,19 @@ def check_payloads(replies: DataFrame, strict: bool = False) -> DataFrame:
     return verdicts.distinct()
 
 
-def explode_json_arrays(payloads: DataFrame, column: str, element: StructType) -> Split:
+def explode_json_arrays(
+    payloads: DataFrame, column: str, element: StructType | None = None
+) -> Split:
     """One row per element of the JSON arrays in `column`, and the payloads that were rejected.
 
     Kept rows have the other columns of `payloads`, `element_pos` and the element's fields. An
     element that is not an object keeps its row, with nulls. Rejected payloads have a `reason`:
-    `missing`, `null`, `malformed`, `not_array` or `empty`.
+    `missing`, `null`, `malformed`, `not_array` or `empty`. Without an `element` schema, one is
+    inferred from all elements first.
     """
+    if element is None:
+        loose = parse_json(payloads, column, ArrayType(VariantType()))
+        element = inferred_schema(loose.select(F.explode("doc").alias("value")))
     others = [name for name in payloads.columns if name != column]
     reason = F.expr("""
         CASE

@@ -14,11 +14,10 @@ from playlist_engine.operators.groups import top_k
 from playlist_engine.operators.joins import skew_join
 from playlist_engine.plans.catalog.flatten import album_tracks
 from playlist_engine.plans.catalog.stored import stored_albums, stored_track_features
-from playlist_engine.plans.playlists.holdings import held_tracks, touched_albums
+from playlist_engine.plans.playlists.holdings import holdings_by_album, touched_albums
+from playlist_engine.session import materialize
 from playlist_engine.sources.tables import current_albums, current_tracks, read_table
 
-_HOLDING = ["playlist_id", "track_id"]
-
 
 def longest_albums_per_playlist(entries: DataFrame, album_docs: DataFrame, k: int = 5) -> DataFrame:
     """For each playlist, the k albums behind it that list the most distinct tracks."""
@@ -50,33 +49,43 @@ def features_per_playlist(
     entries: DataFrame, album_docs: DataFrame, track_docs: DataFrame
 ) -> DataFrame:
     """The features of all tracks on each playlist's albums, marking those that it holds."""
-    features = stored_track_features(album_docs, track_docs)
-    held = held_tracks(entries).withColumn("held", F.lit(True))
-    return (
-        skew_join(touched_albums(entries), features, "album_id")
-        .join(held, _HOLDING, "left")
-        .select("playlist_id", *features.columns, F.isnotnull("held").alias("in_playlist"))
-    )
+    features = materialize(stored_track_features(album_docs, track_docs))
+    in_playlist = F.array_contains("held_ids", F.col("track_id")).alias("in_playlist")
+    expanded = skew_join(holdings_by_album(entries, features), features, "album_id")
+    return expanded.select("playlist_id", *features.columns, in_playlist)
 
 
 def album_suggestions(
     entries: DataFrame, album_docs: DataFrame, track_docs: DataFrame, k: int = 10
 ) -> DataFrame:
-    """For each playlist, the k most popular tracks of its own albums that it does not hold."""
-    listed = skew_join(
-        album_tracks(stored_albums(album_docs, "track_ids"), distinct=True),
-        current_tracks(track_docs, "popularity", track_name="name"),
-        "track_id",
+    """For each playlist, the k most popular tracks of its own albums that it does not hold.
+
+    They all lie on the albums whose best missing track is among the k best, so only those albums
+    are expanded.
+    """
+    tracks = materialize(current_tracks(track_docs, "popularity", track_name="name"))
+    listings = album_tracks(stored_albums(album_docs, "track_ids"), distinct=True)
+    listed = materialize(skew_join(listings, tracks.drop("track_name"), "track_id"))
+    # Offers sort best first: scored before unscored, then by falling score, then by id.
+    offer = "struct(popularity IS NULL AS is_unscored, ~popularity AS falling, track_id)"
+    albums = listed.groupBy("album_id").agg(F.expr(f"sort_array(collect_list({offer})) AS offers"))
+    missing = "filter(offers, offer -> NOT array_contains(held_ids, offer.track_id))"
+    open_albums = (
+        skew_join(holdings_by_album(entries, listed), albums, "album_id")
+        .where("array_size(held_ids) < array_size(offers)")
+        .selectExpr("playlist_id", "album_id", f"slice({missing}, 1, {k}) AS offers")
     )
-    offers = (
-        skew_join(touched_albums(entries), listed, "album_id")
-        .groupBy(*_HOLDING)
-        .agg(F.min(F.struct("album_id", "track_name", "popularity")).alias("offer"))
-        .select(*_HOLDING, "offer.*")
+    by_best_offer = [F.expr(f"offers[0].{part}") for part in ("is_unscored", "falling", "track_id")]
+    candidates = (
+        top_k(open_albums, ["playlist_id"], by_best_offer, k, with_ties=True)
+        .select("playlist_id", "album_id", F.inline(F.expr(f"slice(offers, 1, {k + 1} - place)")))
+        .groupBy("playlist_id", "track_id", F.expr("~falling AS popularity"))
+        .agg(F.min("album_id").alias("album_id"))
     )
-    candidates = offers.join(held_tracks(entries), _HOLDING, "left_anti")
     best = top_k(candidates, ["playlist_id"], [F.desc_nulls_last("popularity"), "track_id"], k)
-    return best.select("playlist_id", "place", "track_id", "track_name", "album_id", "popularity")
+    return skew_join(best, tracks.drop("popularity"), "track_id").select(
+        "playlist_id", "place", "track_id", "track_name", "album_id", "popularity"
+    )
 
 
 def top_albums_per_playlist(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

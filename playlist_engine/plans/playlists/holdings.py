@@ -3,15 +3,54 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playlist_engine.operators.joins import skew_join
+from playlist_engine.session import materialize_counted
+
+FEW_ALBUMS = 8
 
 
 def held_tracks(entries: DataFrame) -> DataFrame:
     """The distinct pairs of `playlist_id` and non-null `track_id`."""
-    pairs = entries.selectExpr("playlist_id", "item.id AS track_id")
-    return pairs.where("track_id IS NOT NULL").distinct()
+    return _pairs(entries, "item.id", "track_id").distinct()
 
 
 def touched_albums(entries: DataFrame) -> DataFrame:
     """The distinct pairs of `playlist_id` and non-null `album_id`."""
-    pairs = entries.selectExpr("playlist_id", "item.album.id AS album_id")
-    return pairs.where("album_id IS NOT NULL").distinct()
+    return _pairs(entries, "item.album.id", "album_id").distinct()
+
+
+def holdings_by_album(entries: DataFrame, listings: DataFrame) -> DataFrame:
+    """The `touched_albums`, each with the `held_ids`: its listed tracks that the playlist holds.
+
+    Knowing this per album means that the expansion into tracks, ten times as many rows, never has
+    to be shuffled. A track counts under every album that lists it, so held tracks are joined to
+    their `listings`. For a track on many albums that would multiply, and it is approached from the
+    playlist's albums instead.
+    """
+    listings = listings.select("album_id", "track_id")
+    held = _pairs(entries, "item.id", "track_id")
+    widespread, widespread_count = materialize_counted(
+        listings.groupBy("track_id").count().where(F.col("count") > FEW_ALBUMS)
+    )
+    if widespread_count:
+        usual = skew_join(listings, widespread, "track_id", "left_anti")
+        unusual = skew_join(listings, widespread, "track_id", "left_semi")
+        offered = skew_join(touched_albums(entries), unusual, "album_id")
+        matches = skew_join(held, usual, "track_id").unionByName(
+            offered.join(held.distinct(), ["playlist_id", "track_id"])
+        )
+    else:
+        matches = skew_join(held, listings, "track_id")
+    return (
+        matches.unionByName(_pairs(entries, "item.album.id", "album_id"), allowMissingColumns=True)
+        .groupBy("playlist_id", "album_id")
+        .agg(F.expr("collect_set(track_id) AS held_ids"), F.expr("any(track_id IS NULL) AS named"))
+        .where("named")
+        .drop("named")
+    )
+
+
+def _pairs(entries: DataFrame, field: str, name: str) -> DataFrame:
+    return entries.selectExpr("playlist_id", f"{field} AS {name}").where(f"{name} IS NOT NULL")

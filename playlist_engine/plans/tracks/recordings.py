@@ -79,16 +79,18 @@ def track_works(track_docs: DataFrame) -> DataFrame:
 
 
 def _linked_songs(tracks: DataFrame) -> DataFrame:
-    """Each pair of `title` and lead `artist_id`, with the pair that stands for its `work`."""
-    song = F.struct("title", "artist_id")
-    songs = tracks.select(song.alias("dst")).distinct()
+    """Each pair of `title` and lead `artist_id`, with a label for its `work`."""
+    # A title holds no line break, so the label of a pair is unambiguous.
+    song = F.concat("title", F.lit("\n"), "artist_id")
+    songs = tracks.select("title", "artist_id", song.alias("node")).distinct()
     guests = (
         tracks.select(song.alias("src"), "title", F.explode("artist_ids").alias("artist_id"))
-        .select("src", song.alias("dst"))
-        .where("src <> dst")
+        .select("src", song.alias("node"))
+        .where("src <> node")
     )
-    works = connected_components(songs, skew_join(guests, songs, "dst", "left_semi"))
-    return works.selectExpr("node.*", "group_id AS work")
+    edges = skew_join(guests, songs, "node").selectExpr("src", "node AS dst")
+    works = connected_components(songs.select("node"), edges)
+    return songs.join(works, "node").selectExpr("title", "artist_id", "group_id AS work")
 
 
 def duplicate_recordings(spark: SparkSession, data_dir: str, tolerance_ms: int = 2000) -> DataFrame:

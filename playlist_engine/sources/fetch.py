@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from functools import partial
-from typing import Any, NamedTuple, Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +38,12 @@ _FETCHED = struct(
     waited_seconds=BIGINT,
 )
 
-Key = dict[str, Any]
+
+class Key(Protocol):
+    """One row of the table of keys."""
+
+    endpoint: str
+    resource_id: str
 
 
 class Reply(NamedTuple):
@@ -103,8 +108,8 @@ def fetch(
     return write_table(replies.select(response_id, "*", call_error().alias("error")), path)
 
 
-def fetch_key(client: Client, key: Key, policy: RetryPolicy) -> dict[str, Any]:
-    """Call for one key until it is answered or its attempts are used up."""
+def fetch_key(client: Client, key: Key, policy: RetryPolicy) -> tuple[Reply, int, int]:
+    """Call until the key is answered or out of attempts: the last reply, attempts and wait."""
     attempts, waited_seconds = 1, 0
     reply = client.call(key, attempts)
     while reply.status == TOO_MANY_REQUESTS and attempts < policy.max_attempts:
@@ -113,25 +118,20 @@ def fetch_key(client: Client, key: Key, policy: RetryPolicy) -> dict[str, Any]:
         waited_seconds += pause
         attempts += 1
         reply = client.call(key, attempts)
-    return {
-        "endpoint": key["endpoint"],
-        "resource_id": key["resource_id"],
-        "fetched_at": datetime.now(timezone.utc),
-        **reply._asdict(),
-        "attempts": attempts,
-        "waited_seconds": waited_seconds,
-    }
+    return reply, attempts, waited_seconds
 
 
 def _fetch_partition(
     new_client: Callable[[], Client], policy: RetryPolicy, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     client, schema = new_client(), to_arrow_schema(_FETCHED)
-    pending, pending_characters = [], 0
+    rows, characters = [], 0
     for batch in batches:
-        for position, key in enumerate(batch.to_pylist(), start=1):
-            pending.append(fetch_key(client, key, policy))
-            pending_characters += len(pending[-1]["body"] or "")
-            if position == batch.num_rows or pending_characters >= BODY_CHARACTERS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(pending, schema)
-                pending, pending_characters = [], 0
+        for position, key in enumerate(batch.to_pandas().itertuples(index=False), start=1):
+            reply, attempts, waited_seconds = fetch_key(client, key, policy)
+            now_micros = time.time_ns() // 1000
+            rows.append((key.endpoint, key.resource_id, now_micros, *reply, attempts, waited_seconds))
+            characters += len(reply.body or "")
+            if position == batch.num_rows or characters >= BODY_CHARACTERS_PER_BATCH:
+                yield pa.record_batch(list(zip(*rows)), schema=schema)
+                rows, characters = [], 0

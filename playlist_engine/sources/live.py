@@ -107,7 +107,7 @@ class _LiveClient:
     def call(self, key: Key, attempt: int) -> Reply:
         if self._service.clock() >= self._renew_at:
             self._renew_token()
-        url = self._service.url(key["endpoint"], key["resource_id"])
+        url = self._service.url(key.endpoint, key.resource_id)
         return self._send(urllib.request.Request(url), f"Bearer {self._token}")
 
     def wait(self, seconds: int) -> None:

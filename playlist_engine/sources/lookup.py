@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlist_engine.functions.fields import ColumnOrName, as_column, non_empty
-from playlist_engine.operators.groups import latest
 from playlist_engine.operators.joins import prefilter
 from playlist_engine.session import materialize_counted
 from playlist_engine.sources.fetch import RetryPolicy, Service, fetch
-from playlist_engine.sources.replies import REPLY_ORDER, is_kept, judge_replies, replies_of
+from playlist_engine.sources.replies import judge_replies, replies_of
 
 
 class ReplySource(Protocol):
@@ -36,7 +35,7 @@ class ArchivedReplies:
 
 @dataclass(frozen=True)
 class FetchedReplies:
-    """Answers by calling a service, and keeps the replies in one table per endpoint."""
+    """Answers by calling a service once per id, and keeps the replies in a table per endpoint."""
 
     service: Service
     folder: str
@@ -52,26 +51,41 @@ def look_up(
     endpoint: str,
     ids: DataFrame,
     schema: StructType,
-    **derived: ColumnOrName,
+    derived: Mapping[str, Column] | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """One row per distinct non-empty id in the single column of `ids`, found or not.
 
     The row shows the id's latest usable reply, so a later failure does not hide an earlier
     success. Without one it shows the latest failure, or the outcome `unanswered`. Its columns are
-    `resource_id`, `fetched_at`, `response_id`, `status`, `outcome`, `doc` and those in `derived`,
-    which are computed from the judged reply. Bodies are parsed where they are read, so that only
-    the wanted fields of each task's best reply per id are shuffled.
+    `resource_id`, `outcome`, `fetched_at`, `response_id`, `status`, `doc` and those in `derived`,
+    which are computed from the judged reply.
+
+    Bodies are parsed where they are read, and ids and replies meet in a single aggregate: only the
+    wanted fields of each task's best reply per id are shuffled. A caller whose `ids` are cheap to
+    read again, and known to be `at_most` so many rows, saves the pass that counts them.
     """
-    distinct = ids.toDF("resource_id").where(non_empty("resource_id")).distinct()
-    wanted, wanted_count = materialize_counted(distinct)
-    replies = prefilter(source.replies_for(endpoint, wanted), wanted, wanted_count)
-    judged = judge_replies(replies, schema).select(
-        "resource_id",
-        *REPLY_ORDER,
+    ids = ids.toDF("resource_id").where("resource_id <> ''")
+    if at_most is None:
+        ids, at_most = materialize_counted(ids.distinct())
+    replies = prefilter(source.replies_for(endpoint, ids), ids, at_most)
+    reply = F.struct(
+        "fetched_at",
+        "response_id",
         "status",
-        "outcome",
-        F.when(is_kept(), F.col("doc")).alias("doc"),
-        *[as_column(column).alias(name) for name, column in derived.items()],
+        F.expr("IF(outcome = 'kept', doc, NULL) AS doc"),
+        *[column.alias(name) for name, column in (derived or {}).items()],
+    )
+    merit = "IF(reply IS NULL, NULL, (outcome = 'kept', reply.fetched_at, reply.response_id))"
+    return (
+        judge_replies(replies, schema)
+        .select("resource_id", "outcome", reply.alias("reply"))
+        .unionByName(ids, allowMissingColumns=True)
+        .groupBy("resource_id")
+        .agg(
+            F.expr(f"max_by((outcome, reply), {merit}) AS best"),
+            F.expr("bool_or(reply IS NULL) AS is_wanted"),
+        )
+        .where("is_wanted")
+        .selectExpr("resource_id", "coalesce(best.outcome, 'unanswered') AS outcome", "best.reply.*")
     )
-    best = latest(judged, ["resource_id"], [is_kept(), *REPLY_ORDER])
-    return wanted.join(best, "resource_id", "left").fillna({"outcome": "unanswered"})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlist_engine.operators.groups import top_k
@@ -23,8 +23,10 @@ class RecordedService:
 
     def distribute(self, keys: DataFrame, policy: RetryPolicy) -> DataFrame:
         reachable = top_k(distinct_replies(self.replies), _KEY, REPLY_ORDER, policy.max_attempts)
-        in_order = F.sort_array(F.collect_list(F.struct("place", *Reply._fields)))
-        return keys.join(reachable.groupBy(*_KEY).agg(in_order.alias("recording")), _KEY, "left")
+        onward = Window.partitionBy(*_KEY).orderBy(*REPLY_ORDER).rowsBetween(0, policy.max_attempts)
+        recording = F.collect_list(F.struct(*Reply._fields)).over(onward)
+        recordings = reachable.withColumn("recording", recording).where("place = 1")
+        return keys.join(recordings.select(*_KEY, "recording"), _KEY, "left")
 
     def client_factory(self) -> Callable[[], Client]:
         return _Playback
@@ -32,11 +34,11 @@ class RecordedService:
 
 class _Playback:
     def call(self, key: Key, attempt: int) -> Reply:
-        recording = key["recording"] or []
-        if attempt > len(recording):
+        if key.recording is None or attempt > len(key.recording):
             return Reply()
-        logged = recording[attempt - 1]
-        return Reply(logged["status"], logged["retry_after"], logged["body"])
+        logged = key.recording[attempt - 1]
+        status = None if logged["status"] is None else int(logged["status"])
+        return Reply(status, logged["retry_after"], logged["body"])
 
     def wait(self, seconds: int) -> None:
         """A recorded pause is counted but not slept."""
