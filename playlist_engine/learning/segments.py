@@ -36,7 +36,7 @@ def segment_playlists(entries: DataFrame, k: int = 8) -> DataFrame:
             for name in TRAITS
         ]
         points = playlists.select("*", feature_vector(*standardized))
-        model = KMeans(k=k, seed=0, maxIter=30, tol=0.02).fit(points.where(is_point))
+        model = KMeans(k=k, seed=0, maxIter=30, tol=0.02, solver="row").fit(points.where(is_point))
         segment = F.when(is_point, F.col("prediction")).alias("segment")
         segmented = model.transform(points).select(*playlists.columns, segment)
     else:
