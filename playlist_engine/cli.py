@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlist_engine.jobs import JOBS
 from playlist_engine.plans.catalog.crawl import CrawlStore
-from playlist_engine.plans.catalog.pipeline import build_catalog
+from playlist_engine.plans.catalog.build import build_catalog
 from playlist_engine.plans.ingest.album_files import load_album_folder
 from playlist_engine.reporting import logger
 from playlist_engine.session import build_session

@@ -16,12 +16,12 @@ DEFAULT_WAIT_SECONDS = 3
 
 def call_error() -> Column:
     """Why a call failed: `io_error`, `rate_limited` or `http_error`. Null if it succeeded."""
-    status = F.col("status")
-    return (
-        F.when(status.isNull(), "io_error")
-        .when(status == TOO_MANY_REQUESTS, "rate_limited")
-        .when(~F.expr(SUCCEEDED), "http_error")
-    )
+    return F.expr(f"""
+        CASE
+            WHEN status IS NULL THEN 'io_error'
+            WHEN status = {TOO_MANY_REQUESTS} THEN 'rate_limited'
+            WHEN NOT ({SUCCEEDED}) THEN 'http_error'
+        END""")
 
 
 def asked_wait_seconds() -> Column:

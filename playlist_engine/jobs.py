@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from playlist_engine.learning import album_type, embeddings, popularity_model, recommendations, segments
 from playlist_engine.plans.albums import chart, neighbourhood, rankings, summary
 from playlist_engine.plans.artists import directory, network, reach
-from playlist_engine.plans.catalog import flatten, maintenance, pipeline, stored
+from playlist_engine.plans.catalog import build, flatten, maintenance, stored
 from playlist_engine.plans.ingest import inference, payloads, responses
 from playlist_engine.plans.playlists import editing, expansion, profiles, similarity
 from playlist_engine.plans.quality import audits, validation
@@ -19,14 +19,14 @@ from playlist_engine.streaming import documents, monitoring, outcomes, trending
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
-        pipeline.build_track_catalog,
-        pipeline.track_details,
-        pipeline.catalog_stage_counts,
-        pipeline.catalog_failed_lookups,
-        pipeline.ingest_playlist_tracks,
-        pipeline.list_playlist_artists,
-        pipeline.lookup_albums,
-        pipeline.lookup_tracks,
+        build.build_track_catalog,
+        build.track_details,
+        build.catalog_stage_counts,
+        build.catalog_failed_lookups,
+        build.ingest_playlist_tracks,
+        build.list_playlist_artists,
+        build.lookup_albums,
+        build.lookup_tracks,
         flatten.playlist_metadata,
         maintenance.upsert_track_docs,
         maintenance.refresh_album_tracks,

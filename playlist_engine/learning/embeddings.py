@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from playlist_engine.functions.fields import ColumnOrName
 from playlist_engine.operators.joins import skew_join
 from playlist_engine.operators.ordered import OrderedGroups
-from playlist_engine.session import materialize, materialize_counted, shuffle_width
+from playlist_engine.session import materialize, materialize_counted, task_count
 from playlist_engine.sources.tables import read_table
 
 SLOTS_PER_PASSAGE = 100
 PASSAGES_PER_SHARD = 100_000
+OCCURRENCES_PER_BLOCK = 1_000_000
 
 
 def learn_track_vectors(entries: DataFrame, dimensions: int = 32, iterations: int = 6) -> DataFrame:
@@ -23,7 +24,7 @@ def learn_track_vectors(entries: DataFrame, dimensions: int = 32, iterations: in
     factorized by implicit-feedback ALS. Unlike Word2Vec, that keeps the vectors distributed. A
     track in very many passages is learned as several shards, whose vectors are added up.
     """
-    occurrences = materialize(_passages(entries))
+    occurrences, occurrence_count = materialize_counted(_passages(entries))
     tracks = occurrences.groupBy("track_id").agg(F.count("*").alias("passages"))
     shard = F.expr(f"pmod(passage, ceil(passages / {PASSAGES_PER_SHARD})) AS shard")
     sharded = skew_join(occurrences, tracks, "track_id").select("*", shard)
@@ -35,7 +36,7 @@ def learn_track_vectors(entries: DataFrame, dimensions: int = 32, iterations: in
         return numbered.selectExpr("track_id", "passages", "CAST(NULL AS ARRAY<FLOAT>) AS embedding")
 
     ratings = skew_join(sharded, numbered, ["track_id", "shard"])
-    blocks = shuffle_width(entries.sparkSession)
+    blocks = task_count(entries.sparkSession, occurrence_count, OCCURRENCES_PER_BLOCK)
     model = ALS(
         userCol="passage",
         itemCol="id",

@@ -16,7 +16,6 @@ from playlist_engine.sources.tables import read_table
 
 NEIGHBOURS_PER_TRACK = 10
 HELD_OUT_ONE_IN = 10
-TRACKS_PER_PAGE = 16
 
 _PAIR = ["playlist_id", "track_id"]
 
@@ -51,14 +50,14 @@ def most_playlisted(held: DataFrame, k: int = 10) -> DataFrame:
     """For each playlist, the k tracks in the most playlists that it does not hold itself.
 
     For a playlist of n tracks they are among the first n + k of the chart, so it is matched only
-    with the chart's pages up to there.
+    with the chart's pages up to there. Pages grow along the chart, so that √n of them suffice.
     """
     counts = held.groupBy("track_id").agg((-F.count("*")).alias("minus_playlists"))
     chart = OrderedGroups.of(counts, [], ["minus_playlists", "track_id"]).position("rank").rows
-    pages = chart.selectExpr(f"rank div {TRACKS_PER_PAGE} AS page", "rank", "track_id")
+    pages = chart.selectExpr("floor(sqrt(rank)) AS page", "rank", "track_id")
     wanted = (
         held.groupBy("playlist_id")
-        .agg(F.expr(f"(count(*) + {k} - 1) div {TRACKS_PER_PAGE} AS last_page"))
+        .agg(F.expr(f"floor(sqrt(count(*) + {k} - 1)) AS last_page"))
         .selectExpr("playlist_id", "explode(sequence(0L, last_page)) AS page")
     )
     candidates = skew_join(wanted, pages, "page").join(held, _PAIR, "left_anti")

@@ -1,33 +1,29 @@
 """Exact top-k co-occurrence of items in baskets, without a row for every pair.
 
 Items are spread over blocks of about equal work. A block receives the baskets of its items as
-packed lists, counts their companions with NumPy and returns only each item's best. Two kinds of
-skew get their own treatment, and both stay exact:
+packed lists, counts their companions and returns only each item's best. Two kinds of skew get
+their own treatment, and both stay exact:
 
 - An item in very many baskets is split over blocks, whose partial counts Spark adds up.
 - The longest baskets are not counted pair by pair. Each item carries a bit mask of the giants that
-  hold it, and the masks' overlap is added to a pair's count. Items with equal masks are
-  interchangeable as companions through giants alone, so giants put forward only the first few.
+  hold it, and the masks' overlap is added to a pair's count. Giants only have to nominate the pairs
+  that meet nowhere else, and few of those can matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import ceil
-
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlist_engine.operators.groups import top_k
 from playlist_engine.operators.joins import skew_join
+from playlist_engine.operators.pair_counting import COUNT_COLUMNS, count_companions
 from playlist_engine.session import (
     materialize,
     materialize_measured,
     ship_library_with_tasks,
-    shuffle_width,
+    task_count,
 )
 
 GIANT_SIZE = 2_000
@@ -35,31 +31,28 @@ MAX_GIANTS = 63
 PIECE_SIZE = 4_000
 PAIRS_PER_BLOCK = 16_000_000
 PAIRS_PER_SHARD = 2_000_000
-PAIRS_PER_SORT = 32_000
-
-_COUNTS = ("code", "other_code", "counted", "in_giants")
 
 
 def top_companions(members: DataFrame, k: int, min_shared: int = 2) -> DataFrame:
     """For each item, the k others that share the most baskets with it, ties to the smallest.
 
-    `members` has two non-null columns, basket and item, and no repeated rows. The result has
-    `item`, `place`, `other`, `shared`, and each side's number of `baskets` and `other_baskets`.
+    `members` has two non-null columns, basket and item, and no repeated rows. It is read several
+    times, so it should be materialized. The result has `item`, `place`, `other`, `shared`, and each
+    side's number of `baskets` and `other_baskets`.
     """
-    members = _with_basket_facts(materialize(members.toDF("basket", "item")), k)
+    members = _with_roles(members.toDF("basket", "item"), k, min_shared)
     items, total_work = _number_items(members, min_shared)
-    width = shuffle_width(members.sparkSession)
-    blocks = width * max(1, ceil(total_work / PAIRS_PER_BLOCK / width))
+    blocks = task_count(members.sparkSession, total_work, PAIRS_PER_BLOCK)
 
     def count_block(block: pa.Table) -> pa.Table:
-        return pa.concat_tables(_count_companions(block, k, min_shared))
+        return count_companions(block, k, min_shared)
 
     ship_library_with_tasks()
     shared = (
-        _assign_work(members, items, blocks, k, min_shared)
-        .repartitionById(width, "block")
+        _assign_work(members, items, blocks)
+        .repartitionById(blocks, "block")
         .groupBy("block")
-        .applyInArrow(count_block, ", ".join(f"{name} BIGINT" for name in _COUNTS))
+        .applyInArrow(count_block, ", ".join(f"{name} BIGINT" for name in COUNT_COLUMNS))
         .groupBy("code", "other_code")
         .agg(F.expr("sum(counted) + max(in_giants) AS shared"))
         .where(F.col("shared") >= min_shared)
@@ -70,17 +63,54 @@ def top_companions(members: DataFrame, k: int, min_shared: int = 2) -> DataFrame
     return best.select("item", "place", "other", "shared", "baskets", "other_baskets")
 
 
-def _with_basket_facts(members: DataFrame, k: int) -> DataFrame:
-    """Add each basket's `size`, its `giant_bit` or 0, and a bound on the partners it `offers`."""
-    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
-    longest = sizes.where(F.col("size") > GIANT_SIZE).orderBy(F.desc("size"), "basket")
-    giants = [row.basket for row in longest.take(MAX_GIANTS)]
-    bits = [F.when(F.col("basket") == giant, 1 << index) for index, giant in enumerate(giants)]
-    most_nominees = min((k + 1) << len(giants), 1 << 62)
-    baskets = sizes.withColumn("giant_bit", F.coalesce(*bits, F.lit(0)).cast("bigint")).withColumn(
-        "offers", F.expr(f"IF(giant_bit = 0, size, least(size, {most_nominees}))")
+def _with_roles(members: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """Say whether each member looks for companions in its basket, and whether it is offered as one.
+
+    Adds `giant_bit`, `is_subject` and `is_partner`, and the basket's numbers of `subjects` and
+    `partners`. In an ordinary basket every member is both.
+    """
+    roles = members.selectExpr("*", "0L AS giant_bit", "true AS is_subject", "true AS is_partner")
+    sizes, longest = _basket_sizes(roles)
+    if longest > GIANT_SIZE:
+        long_ones = sizes.where(F.col("subjects") > GIANT_SIZE).orderBy(F.desc("subjects"))
+        giants = [row.basket for row in long_ones.take(MAX_GIANTS)]
+        is_giant = F.col("basket").isin(giants)
+        thinned = materialize(_thin_giants(members.where(is_giant), giants, k, min_shared))
+        roles = roles.where(~is_giant).unionByName(thinned)
+        sizes, _ = _basket_sizes(roles)
+    return skew_join(roles, sizes, "basket")
+
+
+def _basket_sizes(roles: DataFrame) -> tuple[DataFrame, int]:
+    sizes, figures = materialize_measured(
+        roles.groupBy("basket").agg(
+            F.count_if("is_subject").alias("subjects"), F.count_if("is_partner").alias("partners")
+        ),
+        longest=F.max("subjects"),
+    )
+    return sizes, figures["longest"] or 0
+
+
+def _thin_giants(members: DataFrame, giants: list, k: int, min_shared: int) -> DataFrame:
+    """The roles inside the giants, which are listed longest first.
+
+    A pair that meets only in giants has to meet in `min_shared` of them, so one of those is not
+    among the `min_shared` - 1 longest. And since items with equal masks tie, only the first k + 1
+    of each mask can be anyone's companion that way.
+    """
+    position = F.array_position(F.lit(giants), F.col("basket")).cast("int") - 1
+    members = members.withColumn("giant_bit", F.call_function("shiftleft", F.expr("1L"), position))
+    masks = members.groupBy("item").agg(F.bit_or("giant_bit").alias("mask"))
+    spanning = masks.where(F.bit_count("mask") >= min_shared)
+    nominees = top_k(spanning, ["mask"], ["item"], k + 1).select("item", "place")
+    nominates = f"giant_bit >= shiftleft(1L, {min(min_shared, MAX_GIANTS) - 1})"
+    return skew_join(members, spanning.join(nominees, "item", "left"), "item", "left").selectExpr(
+        "basket",
+        "item",
+        "giant_bit",
+        f"{nominates} AND mask IS NOT NULL AS is_subject",
+        f"{nominates} AND place IS NOT NULL AS is_partner",
     )
-    return skew_join(members, baskets, "basket")
 
 
 def _number_items(members: DataFrame, min_shared: int) -> tuple[DataFrame, float]:
@@ -90,7 +120,7 @@ def _number_items(members: DataFrame, min_shared: int) -> tuple[DataFrame, float
         .agg(
             F.count("*").alias("baskets"),
             F.bit_or("giant_bit").alias("mask"),
-            F.sum("offers").alias("work"),
+            F.expr("sum(IF(is_subject, partners, 0)) AS work"),
         )
         .where(F.col("baskets") >= min_shared)
         .orderBy("item")
@@ -100,25 +130,18 @@ def _number_items(members: DataFrame, min_shared: int) -> tuple[DataFrame, float
     return items, figures["work"] or 0
 
 
-def _assign_work(
-    members: DataFrame, items: DataFrame, blocks: int, k: int, min_shared: int
-) -> DataFrame:
-    """Rows of `subjects` to be counted against `partners`, each in one `block`."""
-    spans_giants = F.bit_count("mask") >= min_shared
-    nominees = top_k(items.where(spans_giants), ["mask"], ["code"], k + 1)
-    last_nominees = nominees.groupBy("mask").agg(F.max("code").alias("last_nominee"))
+def _assign_work(members: DataFrame, items: DataFrame, blocks: int) -> DataFrame:
+    """Rows of `subjects` to be counted against `partners`, both bounded lists, each in a `block`."""
     coded = materialize(
-        skew_join(members, skew_join(items, last_nominees, "mask", "left"), "item")
-        .where((F.col("giant_bit") == 0) | spans_giants)
-        .selectExpr(
+        skew_join(members.where("is_subject"), items, "item").selectExpr(
             "basket",
             "code",
             "mask",
+            "is_partner",
             "giant_bit = 0 AS counts",
-            "giant_bit = 0 OR code <= last_nominee AS is_partner",
-            f"ceil(offers / {PIECE_SIZE}) AS pieces",
+            f"ceil(partners / {PIECE_SIZE}) AS pieces",
             f"ceil(work / {PAIRS_PER_SHARD}) AS shards",
-            f"pmod(xxhash64(code), ceil(size / {PIECE_SIZE})) AS chunk",
+            f"pmod(xxhash64(code), ceil(subjects / {PIECE_SIZE})) AS chunk",
         )
     )
     partners = (
@@ -135,63 +158,3 @@ def _assign_work(
     )
     work = skew_join(subjects, partners, ["basket", "piece"])
     return work.select("block", "counts", "subjects", "codes", "masks")
-
-
-def _count_companions(block: pa.Table, k: int, min_shared: int) -> Iterator[pa.Table]:
-    """Count one block, a bounded number of pairs at a time."""
-
-    def numbers(values: pa.Array) -> np.ndarray:
-        return values.to_numpy(zero_copy_only=False)
-
-    column = {name: block[name].combine_chunks() for name in block.column_names}
-    lengths = numbers(column["codes"].value_lengths()).astype(np.int64)
-    starts = np.cumsum(lengths) - lengths
-    partner_codes, seen_at, partner_at = _factorize(numbers(column["codes"].flatten()))
-    partner_masks = numbers(column["masks"].flatten())[seen_at]
-
-    listed = column["subjects"].flatten()
-    codes, seen_at, subject_at = _factorize(numbers(listed.field("code")))
-    masks = numbers(listed.field("mask"))[seen_at]
-    is_split = numbers(listed.field("is_split"))[seen_at]
-    row_at = numbers(column["subjects"].value_parent_indices())
-    counts = numbers(column["counts"])
-
-    batch_of = np.cumsum(np.bincount(subject_at, lengths[row_at])) // PAIRS_PER_SORT
-    by_subject = np.argsort(subject_at)
-    for chosen in np.split(by_subject, np.flatnonzero(np.diff(batch_of[subject_at[by_subject]])) + 1):
-        rows = row_at[chosen]
-        partners = partner_at[_ranges(starts[rows], lengths[rows])]
-        # A pair is one number, whose lowest bit says whether its basket counts or only nominates.
-        own_part = subject_at[chosen] * len(partner_codes) * 2 + counts[rows]
-        pairs = np.sort(np.repeat(own_part, lengths[rows]) + partners * 2)
-        firsts = np.flatnonzero(np.diff(pairs >> 1, prepend=-1))
-        counted = np.add.reduceat(pairs & 1, firsts)
-        subject, partner = np.divmod(pairs[firsts] >> 1, len(partner_codes))
-        in_giants = np.bitwise_count(masks[subject] & partner_masks[partner]).astype(np.int64)
-
-        shared = counted + in_giants
-        is_other = codes[subject] != partner_codes[partner]
-        keep = is_other & is_split[subject]
-        final = np.flatnonzero(is_other & ~is_split[subject] & (shared >= min_shared))
-        keep[final[_best_of_each(subject[final], shared[final], k)]] = True
-        result = codes[subject[keep]], partner_codes[partner[keep]], counted[keep], in_giants[keep]
-        yield pa.table(list(result), names=list(_COUNTS))
-
-
-def _factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct values, a position of each, and each value's index among them."""
-    indexes, distinct = pd.factorize(values, sort=True)
-    seen_at = np.empty(len(distinct), np.int64)
-    seen_at[indexes] = np.arange(len(values))
-    return distinct, seen_at, indexes
-
-
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integer ranges with the given starts and lengths, one after another."""
-    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-
-
-def _best_of_each(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """The positions of the k highest scores in each of the sorted groups; earlier ones win ties."""
-    ranked = np.lexsort((-scores, groups))
-    return ranked[np.arange(len(groups)) - np.searchsorted(groups, groups) < k]

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlist_engine.operators.joins import skew_join
+from playlist_engine.operators.graph.propagation import STEPS_PER_CHECKPOINT, propagate
 from playlist_engine.session import materialize_as_table, materialize_measured
 
-STEPS_PER_CHECKPOINT = 8
+_SHORTEST = "min(hops + length) AS hops, min(length) = 1 AS is_new"
 
 
 def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -26,25 +26,15 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
             "stack(4, src, dst, 1, dst, src, 1, src, src, 0, dst, dst, 0) AS (src, dst, length)"
         ).distinct()
     )
-    known = starts.selectExpr("src", "0 AS hops", "true AS is_new").distinct()
+    known = starts.selectExpr("src AS node", "0 AS hops", "true AS is_new").distinct()
     reached, depth = [], 0
     while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            known = _step(moves, known)
+        known = propagate(moves, known, _SHORTEST, along="is_new OR length = 0")
         depth += STEPS_PER_CHECKPOINT
         known, figures = materialize_measured(known, frontier=F.count_if("is_new"))
         if not figures["frontier"]:
-            return reduce(DataFrame.union, reached, known).selectExpr("src AS node", "hops")
+            return reduce(DataFrame.union, reached, known).select("node", "hops")
         # An edge spans at most one level, so earlier levels can never be stepped on again.
         is_behind = F.col("hops") < depth - 1
         reached.append(known.where(is_behind))
         known = known.where(~is_behind)
-
-
-def _step(moves: DataFrame, known: DataFrame) -> DataFrame:
-    return (
-        skew_join(moves, known, "src")
-        .where("is_new OR length = 0")
-        .groupBy(F.expr("dst AS src"))
-        .agg(F.expr("min(hops + length) AS hops"), F.expr("min(length) = 1 AS is_new"))
-    )

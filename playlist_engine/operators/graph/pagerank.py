@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlist_engine.operators.graph.propagation import propagate
 from playlist_engine.operators.joins import skew_join
 from playlist_engine.session import materialize_as_table, materialize_measured
 
-STEPS_PER_CHECKPOINT = 8
+_NEXT_RANK = "1 + sum(rank * share) AS rank, max(IF(src = dst, rank, 0)) AS rank_before"
 
 
 def pagerank(
@@ -23,15 +24,15 @@ def pagerank(
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     flows = materialize_as_table(_flows(nodes, edges, damping))
-    ranks = flows.where("src = dst").selectExpr("src", "1D AS rank")
+    ranks = flows.where("src = dst").selectExpr("src AS node", "1D AS rank")
     while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            ranks = _step(flows, ranks)
         ranks, figures = materialize_measured(
-            ranks, largest_move=F.expr("max(rank - rank_before)"), mean=F.avg("rank")
+            propagate(flows, ranks, _NEXT_RANK),
+            largest_move=F.expr("coalesce(max(rank - rank_before), 0)"),
+            mean=F.expr("coalesce(avg(rank), 1)"),
         )
-        if (figures["largest_move"] or 0) <= tolerance / (1 + tolerance):
-            return ranks.select("src", F.col("rank") / (figures["mean"] or 1)).toDF("node", "rank")
+        if figures["largest_move"] <= tolerance / (1 + tolerance):
+            return ranks.select("node", (F.col("rank") / figures["mean"]).alias("rank"))
 
 
 def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
@@ -40,14 +41,3 @@ def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     share = (F.col("weight") / F.col("outgoing") * damping).alias("share")
     loops = nodes.toDF("src").selectExpr("src", "src AS dst", "0D AS share")
     return skew_join(edges, outgoing, "src").select("src", "dst", share).union(loops)
-
-
-def _step(flows: DataFrame, ranks: DataFrame) -> DataFrame:
-    return (
-        skew_join(flows, ranks, "src")
-        .groupBy(F.expr("dst AS src"))
-        .agg(
-            F.expr("1 + sum(rank * share) AS rank"),
-            F.expr("max(IF(src = dst, rank, 0)) AS rank_before"),
-        )
-    )

@@ -22,8 +22,8 @@ def skew_join(
     shuffles of its own. A side that turns out small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.xxhash64(*keys).alias("_route")
-    matched = rows.select("*", route).join(other.select("*", route), ["_route", *keys], how)
+    routed = ["*", f"xxhash64({', '.join(keys)}) AS _route"]
+    matched = rows.selectExpr(routed).join(other.selectExpr(routed), ["_route", *keys], how)
     return matched.drop("_route")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlist_engine.plans.catalog.flatten import entry_metadata
-from playlist_engine.plans.catalog.pipeline import CatalogRun, archived_replies, requested_playlists
+from playlist_engine.plans.catalog.build import CatalogRun, archived_replies, requested_playlists
 from playlist_engine.plans.catalog.stored import playlisted_album_tracks, stored_albums
 from playlist_engine.sources.lookup import ReplySource
 from playlist_engine.sources.tables import read_table

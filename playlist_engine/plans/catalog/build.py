@@ -166,10 +166,12 @@ def catalog_stage_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count the keys, documents and rows at each stage of the main job, to see what is lost."""
-    run = CatalogRun(archived_replies(spark, data_dir), output_dir)
+    folder = output_folder(spark, output_dir, "catalog-run")
+    run = CatalogRun(archived_replies(spark, data_dir), folder)
     counts = run.finish(run.track_details(requested_playlists(spark, data_dir))).counts
     totals = [F.lit(total).cast("bigint").alias(stage) for stage, total in counts.items()]
-    return spark.range(1, numPartitions=1).unpivot([], totals, "stage", "total")
+    stages = spark.range(1, numPartitions=1).unpivot([], totals, "stage", "total")
+    return write_table(stages, f"{folder}/stage_counts")
 
 
 def catalog_failed_lookups(

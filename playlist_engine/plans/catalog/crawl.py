@@ -84,6 +84,8 @@ class CrawlStore:
 
 def _portions(ids: DataFrame, count: int, size: int | None) -> list[DataFrame]:
     """All `count` ids, in tables of about `size` rows or in a single one."""
-    portions = ceil(count / size) if size else min(count, 1)
+    if size is None:
+        return [ids] if count else []
+    portions = ceil(count / size)
     portion = F.pmod(F.xxhash64("resource_id"), F.lit(portions))
     return [ids.where(portion == index) for index in range(portions)]

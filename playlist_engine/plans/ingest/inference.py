@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType, VariantType
 
 from playlist_engine.functions.status import SUCCEEDED
 from playlist_engine.operators.joins import skew_join
-from playlist_engine.session import materialize_measured, output_folder
+from playlist_engine.session import materialize_measured, output_folder, spread
 from playlist_engine.sources.replies import (
     is_kept,
     judge_replies,
@@ -30,8 +30,10 @@ _KIND = """
     CASE
         WHEN shape LIKE 'OBJECT%' THEN 'struct'
         WHEN shape LIKE 'ARRAY%' THEN 'array'
-        WHEN shape LIKE 'DECIMAL%' THEN 'double'
-        WHEN shape <> 'VOID' THEN lower(shape)
+        WHEN shape LIKE 'DECIMAL%' OR shape = 'DOUBLE' THEN 'double'
+        WHEN shape = 'BIGINT' THEN 'bigint'
+        WHEN shape = 'BOOLEAN' THEN 'boolean'
+        WHEN shape = 'STRING' THEN 'string'
     END"""
 
 _COMMON_KIND = """
@@ -57,7 +59,7 @@ _CHILDREN = """
 
 def reply_documents(replies: DataFrame) -> DataFrame:
     """Every usable document as a variant `value`: a body, or a track inside a playlist's body."""
-    usable = judge_replies(replies.where(SUCCEEDED), VariantType()).where(is_kept())
+    usable = judge_replies(spread(replies.where(SUCCEEDED)), VariantType()).where(is_kept())
     tracks = "try_variant_get(doc, '$.items', 'ARRAY<STRUCT<item: VARIANT>>').item"
     return usable.selectExpr(
         "endpoint", f"explode(IF(endpoint = 'playlists', {tracks}, array(doc))) AS value"

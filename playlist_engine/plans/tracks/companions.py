@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlist_engine.operators.cooccurrence import top_companions
 from playlist_engine.plans.playlists.holdings import held_tracks
+from playlist_engine.session import materialize
 from playlist_engine.sources.tables import read_table
 
 
 def track_companions(entries: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
     """Each track's k most frequent companions. `confidence` is the share of its own playlists."""
-    return top_companions(held_tracks(entries), k, min_shared).selectExpr(
+    return top_companions(materialize(held_tracks(entries)), k, min_shared).selectExpr(
         "item AS track_id",
         "place",
         "other AS other_track_id",

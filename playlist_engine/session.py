@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
+from math import ceil
 
 from pyspark import SparkConf, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,6 +42,18 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, work: float, most_per_task: float) -> int:
+    """Enough tasks to keep each below a size, and to use idle cores unless the work is tiny."""
+    needed = work / most_per_task
+    return max(1, ceil(needed), min(spark.sparkContext.defaultParallelism, ceil(needed * 16)))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share the rows of a scan among all cores if it has fewer splits. A large scan is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 

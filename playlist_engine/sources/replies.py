@@ -17,14 +17,13 @@ REPLY_ORDER = ("fetched_at", "response_id")
 
 def is_kept() -> Column:
     """True for a judged reply that holds a document."""
-    return F.col("outcome") == "kept"
+    return F.expr("outcome = 'kept'")
 
 
 def document_outcome() -> Column:
     """For parsed text: `kept` for an object with a field, else `malformed` or `empty`."""
-    kind = F.col("json_kind")
-    return (
-        F.when(kind == "object", "kept").when(kind == "malformed", "malformed").otherwise("empty")
+    return F.expr(
+        "CASE json_kind WHEN 'object' THEN 'kept' WHEN 'malformed' THEN json_kind ELSE 'empty' END"
     )
 
 

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlist_engine.operators.groups import latest
+from playlist_engine.operators.joins import skew_join
 from playlist_engine.schemas import BIGINT, BOOLEAN, joined, struct
+from playlist_engine.sources.files import is_file, list_names
 
 COMMITS_PER_COMPACTION = 16
 
@@ -99,7 +101,7 @@ class StoredTable:
     def _read(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
         rows = self._scan(commits)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = skew_join(rows, matching, matching.columns, "left_semi")
         if self.combine and len(commits) > 1:
             rows = self.combine(rows)
         return rows.select(*self.schema.names)
@@ -117,12 +119,12 @@ class StoredTable:
         live: list[_Commit] = []
         for commit in sorted(self._all_commits(), key=lambda c: (-c.last, c.first, c.folder)):
             is_covered = bool(live) and commit.last >= live[-1].first
-            if not is_covered and _exists(self.spark, f"{commit.folder}/_SUCCESS"):
+            if not is_covered and is_file(self.spark, f"{commit.folder}/_SUCCESS"):
                 live.append(commit)
         return live[::-1]
 
     def _all_commits(self) -> list[_Commit]:
-        names = map(_FOLDER_NAME.fullmatch, _children(self.spark, self.path))
+        names = map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path))
         return [_Commit(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names if n]
 
 
@@ -190,21 +192,3 @@ def write_split(rows: DataFrame, is_kept: Column, path: str) -> Split:
     side = F.when(is_kept, "kept").otherwise("rejected")
     stored = write_table(rows.withColumn("table", side), path, ["table"])
     return Split(*(stored.where(F.col("table") == name).drop("table") for name in Split._fields))
-
-
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system of a path, which PySpark offers no public way to list, and the path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]

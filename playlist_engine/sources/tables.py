@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playlist_engine.functions.fields import ColumnOrName, as_column
 from playlist_engine.operators.groups import latest
 from playlist_engine.schemas import TABLES
+from playlist_engine.sources.files import is_file
 
 FILES_PER_BATCH = 10_000
 
@@ -22,8 +23,9 @@ def read_stream(
 ) -> DataFrame:
     """An input table as a stream of its files. A backlog is worked off in bounded batches."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    path = f"{data_dir}/{name}.parquet"
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if is_file(spark, path) else path)
 
 
 def current_tracks(track_docs: DataFrame, *fields: str, **derived: ColumnOrName) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playlist_engine.functions.dates import MICROS_PER_SECOND, period_number
 from playlist_engine.functions.status import SUCCEEDED
+from playlist_engine.operators.joins import skew_join
 from playlist_engine.operators.ordered import as_of_join
 from playlist_engine.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct
 from playlist_engine.session import materialize, output_folder
@@ -58,10 +59,11 @@ class RequestOutcomes(StreamingTable):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         self._events.append(batch, version)
-        requests = materialize(self._events_near(batch, -1, "request_id").distinct())
+        recent = self._events.read().where(_within_deadline_of(batch))
+        requests = materialize(_in_cells_of(batch, recent, "request_id", also=-1).distinct())
         matched = as_of_join(
             requests,
-            self._events_near(requests, +1, "response_id"),
+            _in_cells_of(requests, recent, "response_id", also=+1),
             "playlist_id",
             probe_order=("instant", "request_id"),
             reading_order=("instant", "response_id"),
@@ -81,11 +83,22 @@ class RequestOutcomes(StreamingTable):
     def read(self) -> DataFrame:
         return self._outcomes.read()
 
-    def _events_near(self, events: DataFrame, shift: int, kind: str) -> DataFrame:
-        """Stored events with an id of this kind in the given events' cells, or `shift` away."""
-        cells = events.select(F.explode(F.array(_cell(0), _cell(shift))).alias("cell")).distinct()
-        found = self._events.read(matching=cells).where(F.isnotnull(kind))
-        return found.select("playlist_id", "instant", kind)
+
+def _within_deadline_of(batch: DataFrame) -> Column:
+    """The quarters of an hour that a batch can involve. It lets Parquet skip all older files."""
+    quarter = period_number("instant", DEADLINE_SECONDS)
+    first, last = batch.agg(F.min(quarter), F.max(quarter)).first()
+    if first is None:
+        return F.lit(False)
+    start, end = (F.timestamp_seconds(F.lit(n * DEADLINE_SECONDS)) for n in (first - 1, last + 2))
+    return F.col("instant").between(start, end)
+
+
+def _in_cells_of(anchors: DataFrame, events: DataFrame, id_column: str, also: int) -> DataFrame:
+    """The events that have this id and lie in an anchor's cell or the one `also` quarters away."""
+    cells = anchors.select(F.explode(F.array(_cell(0), _cell(also))).alias("cell")).distinct()
+    found = skew_join(events.where(F.isnotnull(id_column)), cells, "cell", "left_semi")
+    return found.select("playlist_id", "instant", id_column)
 
 
 def _cell(shift: int) -> Column:

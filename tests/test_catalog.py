@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from playlist_engine.equivalent_sql import equivalent_sql
 from playlist_engine.plans.albums import rankings
-from playlist_engine.plans.catalog import flatten, pipeline
+from playlist_engine.plans.catalog import build, flatten
 from tests.small_catalog import FEATURES, traffic
 from tests.support import (
     album,
@@ -26,11 +26,11 @@ from tests.support import (
 @pytest.fixture
 def inputs(spark, data_dir_of):
     data_dir = data_dir_of(**traffic())
-    return pipeline.requested_playlists(spark, data_dir), pipeline.archived_replies(spark, data_dir)
+    return build.requested_playlists(spark, data_dir), build.archived_replies(spark, data_dir)
 
 
 def test_features_views_rejections_and_counts(spark, inputs, reported, tmp_path):
-    result = pipeline.build_catalog(*inputs, output_dir=str(tmp_path))
+    result = build.build_catalog(*inputs, output_dir=str(tmp_path))
     assert_rows(result.rows, FEATURES)
     assert_rows(spark.sql("SELECT * FROM full_albums_with_tracks_features"), FEATURES)
     assert spark.table("full_albums").columns == list(flatten.DETAIL_COLUMNS)
@@ -56,8 +56,8 @@ def test_features_views_rejections_and_counts(spark, inputs, reported, tmp_path)
 
 def test_rankings_mean_different_things_over_entries_and_album_tracks(inputs):
     playlist_ids, source = inputs
-    listed = pipeline.CatalogRun(source).album_tracks(playlist_ids)
-    entries = pipeline.CatalogRun(source).playlist_entries(playlist_ids)
+    listed = build.CatalogRun(source).album_tracks(playlist_ids)
+    entries = build.CatalogRun(source).playlist_entries(playlist_ids)
 
     def ranking(result):
         return rows_of(result.drop("album_name"))
@@ -104,8 +104,8 @@ def test_each_bad_playlist_is_set_aside_with_its_reason(spark, data_dir_of):
     ]
     requests = [request(name) for name in [*bad, "good", "unanswered", "", None]]
     data_dir = data_dir_of(playlist_requests=requests, api_responses=replies)
-    run = pipeline.CatalogRun(pipeline.archived_replies(spark, data_dir))
-    result = run.finish(run.playlist_entries(pipeline.requested_playlists(spark, data_dir)))
+    run = build.CatalogRun(build.archived_replies(spark, data_dir))
+    result = run.finish(run.playlist_entries(build.requested_playlists(spark, data_dir)))
     assert_rows(result.rows.select("playlist_id", "entry_pos", "item.id"), [("good", 1, "t")])
     reasons = result.rejected.select("resource_id", "reason")
     assert_rows(reasons, [(name, name) for name in [*bad, "unanswered"]])
@@ -114,7 +114,7 @@ def test_each_bad_playlist_is_set_aside_with_its_reason(spark, data_dir_of):
 def test_when_every_lookup_fails_the_columns_remain(spark, data_dir_of):
     failures = [reply("playlists", "p", status=503)]
     data_dir = data_dir_of(playlist_requests=[request("p")], api_responses=failures)
-    features = pipeline.build_track_catalog(spark, data_dir)
+    features = build.build_track_catalog(spark, data_dir)
     assert features.isEmpty()
     assert features.dtypes[-2:] == [("track_number", "bigint"), ("release_year", "int")]
 
@@ -138,6 +138,6 @@ def test_strict_runs_stop_only_at_a_flaw(spark, data_dir_of, items, artists, rel
     data_dir = data_dir_of(playlist_requests=[request("p")], api_responses=replies)
     if message:
         with pytest.raises(PySparkException, match=message):
-            pipeline.build_track_catalog(spark, data_dir, strict=True)
+            build.build_track_catalog(spark, data_dir, strict=True)
     else:
-        assert pipeline.build_track_catalog(spark, data_dir, strict=True).count() == 1
+        assert build.build_track_catalog(spark, data_dir, strict=True).count() == 1

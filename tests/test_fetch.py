@@ -19,7 +19,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
-from playlist_engine.plans.catalog.pipeline import build_catalog
+from playlist_engine.plans.catalog.build import build_catalog
 from playlist_engine.sources.fetch import Reply, RetryPolicy, fetch, fetch_key
 from playlist_engine.sources.live import (
     AuthenticationError,

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from playlist_engine.operators import cooccurrence, joins, pairs, set_similarity
+from playlist_engine.operators import cooccurrence, joins, pair_counting, pairs, set_similarity
 from playlist_engine.operators.groups import latest, top_k
 from playlist_engine.operators.ordered import OrderedGroups, as_of_join
 from tests.support import assert_rows, at, final_plan, settings
@@ -139,12 +139,14 @@ def members_of(spark, baskets):
         (2, {"GIANT_SIZE": 100}),
         (1, {"GIANT_SIZE": 20, "MAX_GIANTS": 3, "PIECE_SIZE": 16}),
         (2, {"GIANT_SIZE": 2, "PAIRS_PER_SHARD": 200}),
-        (3, {"PIECE_SIZE": 7, "PAIRS_PER_SHARD": 300, "PAIRS_PER_SORT": 50, "PAIRS_PER_BLOCK": 4000}),
+        (3, {"GIANT_SIZE": 50}),
+        (3, {"PIECE_SIZE": 7, "PAIRS_PER_SHARD": 300, "PAIRS_PER_BLOCK": 4000}),
     ],
 )
 def test_top_companions_are_exact_however_the_work_is_cut(spark, monkeypatch, min_shared, limits):
     for name, value in limits.items():
         monkeypatch.setattr(cooccurrence, name, value)
+    monkeypatch.setattr(pair_counting, "PAIRS_PER_BATCH", 500)
     baskets, k = random_baskets(seed=len(limits)), 3
     holders = Counter(item for basket in baskets.values() for item in basket)
     shared = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))

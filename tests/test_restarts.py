@@ -9,7 +9,7 @@ import pytest
 from playlist_engine.jobs import JOBS
 from playlist_engine.plans.catalog.crawl import CrawlStore
 from playlist_engine.plans.catalog.maintenance import refresh_album_tracks, upsert_track_docs
-from playlist_engine.plans.catalog.pipeline import build_catalog
+from playlist_engine.plans.catalog.build import build_catalog
 from playlist_engine.sources.lookup import ArchivedReplies
 from tests.small_catalog import FEATURES, traffic
 from tests.support import (

@@ -6,7 +6,7 @@ import pytest
 
 from playlist_engine.jobs import JOBS
 from playlist_engine.sources import store
-from playlist_engine.sources.tables import read_stream
+from playlist_engine.sources.tables import read_stream, read_table
 from playlist_engine.streaming.base import StreamingTable
 from playlist_engine.streaming.documents import PlaylistEntries, stream_track_details
 from playlist_engine.streaming.monitoring import stream_rate_limit_episodes
@@ -71,6 +71,13 @@ def test_stops_and_shuffled_batches_give_the_same_result(
     assert_matches_sql(job, deliver(job, **thirds[2]), str(tmp_path / "in"))
 
 
+def test_replies_may_be_partitioned_by_endpoint(spark, odd_dir, tmp_path):
+    replies = read_table(spark, odd_dir, "api_responses")
+    replies.write.partitionBy("endpoint").parquet(str(tmp_path / "api_responses.parquet"))
+    for job in (JOBS["stream_latest_tracks"], JOBS["dead_letter_backlog"]):
+        assert_matches_sql(job, job(spark, str(tmp_path)), odd_dir)
+
+
 def test_a_late_refusal_unites_two_episodes(deliver):
     def refusals(*minutes):
         return [reply("albums", "a", None, 429, at(minutes=m), retry_after="2") for m in minutes]
