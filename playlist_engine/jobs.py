@@ -6,7 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from playlist_engine.learning import album_type, embeddings, popularity_model, recommendations, segments
+from playlist_engine.learning import (
+    album_type,
+    embeddings,
+    popularity_model,
+    recommendations,
+    segments,
+)
 from playlist_engine.plans.albums import chart, neighbourhood, rankings, summary
 from playlist_engine.plans.artists import directory, network, reach
 from playlist_engine.plans.catalog import build, flatten, maintenance, stored

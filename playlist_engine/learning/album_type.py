@@ -64,12 +64,13 @@ def _examples(album_docs: DataFrame, track_docs: DataFrame) -> DataFrame:
     # Declared, because a small training set may lack some of the classes.
     classes = {"ml_attr": {"type": "nominal", "vals": ALBUM_TYPES}}
     lengths = ["listed_tracks", "known_tracks", "declared_tracks", "last_number"]
+    credits = ["by_various", "has_several_leads"]
     return albums.join(from_tracks, "album_id", "left").select(
         "album_id",
         "is_test",
         F.get(F.lit(ALBUM_TYPES), winner.cast("int")).alias("known_type"),
         label.alias("label", metadata=classes),
-        feature_vector(F.greatest(*lengths), *lengths, "by_various", "has_several_leads", missing=-1),
+        feature_vector(*lengths, F.greatest(*lengths), *credits, missing=-1),
     )
 
 

@@ -9,49 +9,51 @@ from pyspark.sql import functions as F
 from playlist_engine.functions.fields import ColumnOrName
 from playlist_engine.operators.joins import skew_join
 from playlist_engine.operators.ordered import OrderedGroups
-from playlist_engine.session import materialize, materialize_counted, task_count
+from playlist_engine.session import materialize, materialize_counted, shuffle_width, task_count
 from playlist_engine.sources.tables import read_table
 
 SLOTS_PER_PASSAGE = 100
 PASSAGES_PER_SHARD = 100_000
-OCCURRENCES_PER_BLOCK = 1_000_000
+OCCURRENCES_PER_BLOCK = 250_000
 
 
-def learn_track_vectors(entries: DataFrame, dimensions: int = 32, iterations: int = 6) -> DataFrame:
+def learn_track_vectors(entries: DataFrame, dimensions: int = 32, iterations: int = 4) -> DataFrame:
     """A unit `embedding` for every playlisted track, and the number of `passages` it rests on.
 
     Playlists are cut into passages of neighbouring slots, and the matrix of passages and tracks is
     factorized by implicit-feedback ALS. Unlike Word2Vec, that keeps the vectors distributed. A
-    track in very many passages is learned as several shards, whose vectors are added up.
+    track in very many passages is learned as several shards, whose vectors are added up. ALS
+    numbers these with 32 bits, which allows for about two billion tracks.
     """
+    spark = entries.sparkSession
     occurrences, occurrence_count = materialize_counted(_passages(entries))
     tracks = occurrences.groupBy("track_id").agg(F.count("*").alias("passages"))
-    shard = F.expr(f"pmod(passage, ceil(passages / {PASSAGES_PER_SHARD})) AS shard")
-    sharded = skew_join(occurrences, tracks, "track_id").select("*", shard)
-    shards = sharded.select("track_id", "shard", "passages").distinct()
-    numbered, shard_count = materialize_counted(
-        OrderedGroups.of(shards, [], ["track_id", "shard"]).position("id").rows
+    if not occurrence_count:
+        return tracks.withColumn("embedding", F.lit(None).cast("array<float>"))
+
+    sharded = tracks.withColumn("shards", F.ceil(F.col("passages") / PASSAGES_PER_SHARD))
+    in_order = OrderedGroups.of(sharded, [], ["track_id"])
+    numbered = materialize(in_order.sum_before("first_id", "shards").rows)
+    ratings = skew_join(occurrences, numbered, "track_id").selectExpr(
+        "passage", "first_id + pmod(passage, shards) AS id", "1F AS rating"
     )
-    if not shard_count:
-        return numbered.selectExpr("track_id", "passages", "CAST(NULL AS ARRAY<FLOAT>) AS embedding")
-
-    ratings = skew_join(sharded, numbered, ["track_id", "shard"])
-    blocks = task_count(entries.sparkSession, occurrence_count, OCCURRENCES_PER_BLOCK)
+    blocks = min(task_count(spark, occurrence_count, OCCURRENCES_PER_BLOCK), shuffle_width(spark))
     model = ALS(
         userCol="passage",
         itemCol="id",
         implicitPrefs=True,
-        alpha=10.0,
-        regParam=0.1,
+        alpha=40.0,
+        regParam=5.0,
         rank=dimensions,
         maxIter=iterations,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=0,
-    ).fit(materialize(ratings.selectExpr("passage", "id", "1F AS rating")))
+    ).fit(materialize(ratings))
     total = F.array(*[F.expr(f"sum(features[{index}])") for index in range(dimensions)])
     return (
-        numbered.join(model.itemFactors, "id")
+        numbered.withColumn("id", F.expr("explode(sequence(first_id, first_id + shards - 1))"))
+        .join(model.itemFactors, "id")
         .groupBy("track_id", "passages")
         .agg(_unit_length(total).cast("array<float>").alias("embedding"))
     )
@@ -82,7 +84,7 @@ def _passages(entries: DataFrame) -> DataFrame:
 
 def _unit_length(vector: Column) -> Column:
     lengths = F.array_repeat(F.sqrt(_dot(vector, vector)), F.array_size(vector))
-    return F.zip_with(vector, lengths, lambda x, length: F.when(length > 0, x / length).otherwise(0))
+    return F.zip_with(vector, lengths, lambda x, length: F.zeroifnull(F.try_divide(x, length)))
 
 
 def _dot(left: ColumnOrName, right: ColumnOrName) -> Column:

@@ -131,7 +131,7 @@ def _number_items(members: DataFrame, min_shared: int) -> tuple[DataFrame, float
 
 
 def _assign_work(members: DataFrame, items: DataFrame, blocks: int) -> DataFrame:
-    """Rows of `subjects` to be counted against `partners`, both bounded lists, each in a `block`."""
+    """Bounded lists of `subjects` and of partners to count them against, each in a `block`."""
     coded = materialize(
         skew_join(members.where("is_subject"), items, "item").selectExpr(
             "basket",

@@ -41,7 +41,8 @@ def modularity_communities(
         edges = _contract(edges, broadcast_if_few(levels[-1], most_groups))
         # A checkpoint inherits Spark's size estimate, whose digits multiply with each level's joins
         # until planning stalls. A written table starts again from its true size.
-        edges = materialize(edges) if len(levels) % LEVELS_PER_TABLE else materialize_as_table(edges)
+        store = materialize if len(levels) % LEVELS_PER_TABLE else materialize_as_table
+        edges = store(edges)
 
 
 def _picks(edges: DataFrame, total: float, most_groups: int) -> DataFrame:

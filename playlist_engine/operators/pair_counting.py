@@ -57,7 +57,7 @@ def count_companions(block: pa.Table, k: int, min_shared: int) -> pa.Table:
         keep = (code != other_code) & is_split[subject]
         final = np.flatnonzero((code != other_code) & ~is_split[subject] & (shared >= min_shared))
         keep[final[_best_of_each(subject[final], shared[final], k)]] = True
-        results.append(np.stack([values[keep] for values in (code, other_code, counted, in_giants)]))
+        results.append(np.stack([code[keep], other_code[keep], counted[keep], in_giants[keep]]))
     return pa.table(list(np.hstack(results)), names=COUNT_COLUMNS)
 
 

@@ -16,8 +16,8 @@ def pairs_in_list(rows: DataFrame, values: str, first: str, second: str) -> Data
     The list is cut into blocks, and pairs of blocks are spread over tasks before they are opened.
     """
     others = [name for name in rows.columns if name != values]
-    blocks = f"""transform(
-        sequence(1, array_size({values}), {TILE_SIDE}), start -> slice({values}, start, {TILE_SIDE}))"""
+    starts = f"sequence(1, array_size({values}), {TILE_SIDE})"
+    blocks = f"transform({starts}, start -> slice({values}, start, {TILE_SIDE}))"
     tiles = (
         rows.where(F.array_size(values) > 1)
         .withColumn(values, F.sort_array(values))

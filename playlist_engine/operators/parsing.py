@@ -59,7 +59,8 @@ def _parse_framed(text: str, schema: DataType) -> str:
 
 
 def _is_whole(parse: str) -> str:
-    return f"({parse}.error IS NULL AND map_keys({parse}.frame) <=> array('value', '{_END_MARKER}'))"
+    reached_end = f"map_keys({parse}.frame) <=> array('value', '{_END_MARKER}')"
+    return f"({parse}.error IS NULL AND {reached_end})"
 
 
 def _first_character(text: str, skipping: str) -> str:

@@ -31,7 +31,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     copies = materialize(_group_equal_sets(members))
     representatives = copies.where("set_id = group_id")
     distinct_members = skew_join(members, representatives.select("set_id", "size"), "set_id")
-    frequencies = distinct_members.groupBy("item").agg(F.count("*").alias("frequency"))
+    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
     by_rarity = OrderedGroups.of(
         skew_join(distinct_members, frequencies, "item"), ["set_id"], ["frequency", "item"]
     )
@@ -51,22 +51,23 @@ def _group_equal_sets(members: DataFrame) -> DataFrame:
 
 def _candidates(by_rarity: OrderedGroups, threshold: float) -> DataFrame:
     """Pairs that could still reach the threshold from their rarest shared item onwards."""
-    tails = (
+    large = materialize(
         by_rarity.position("position")
         .rows.where("frequency > 1")
-        .selectExpr("item", "set_id", "size", "size - position AS rest")
+        .selectExpr("xxhash64(item) AS token", "set_id", "size", "size - position AS rest")
+        .where(F.col("rest") >= F.col("size") * threshold)
     )
-    needed_share = threshold / (1 + threshold)
-    small = tails.where(F.col("rest") >= F.col("size") * (2 * needed_share))
-    large = tails.where(F.col("rest") >= F.col("size") * threshold)
+    overlap_share = threshold / (1 + threshold)
+    small = large.where(F.col("rest") >= F.col("size") * (2 * overlap_share))
+    needed_overlap = F.expr("small_size + large_size") * overlap_share
     return (
         skew_join(
-            small.toDF("item", "small", "small_size", "small_rest"),
-            large.toDF("item", "large", "large_size", "large_rest"),
-            "item",
+            small.toDF("token", "small", "small_size", "small_rest"),
+            large.toDF("token", "large", "large_size", "large_rest"),
+            "token",
         )
         .where("(small_size, small) < (large_size, large)")
-        .where(F.least("small_rest", "large_rest") >= F.expr("small_size + large_size") * needed_share)
+        .where(F.least("small_rest", "large_rest") >= needed_overlap)
         .select("small", "small_size", "large", "large_size")
         .distinct()
     )
@@ -112,5 +113,6 @@ def _expand_to_copies(matches: DataFrame, copies: DataFrame) -> DataFrame:
         matches.withColumn("one", F.explode("small_copies"))
         .withColumn("other", F.explode("large_copies"))
         .where("small <> large OR one < other")
-        .selectExpr("least(one, other) AS set_a", "greatest(one, other) AS set_b", "shared", "jaccard")
+        .select(F.least("one", "other"), F.greatest("one", "other"), "shared", "jaccard")
+        .toDF("set_a", "set_b", "shared", "jaccard")
     )

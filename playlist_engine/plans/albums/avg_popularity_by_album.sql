@@ -1,4 +1,7 @@
-SELECT item.album.id AS album_id, item.album.name AS album_name, avg(item.popularity) AS avg_popularity
+SELECT
+    item.album.id AS album_id,
+    item.album.name AS album_name,
+    avg(item.popularity) AS avg_popularity
 FROM playlist_entries
 WHERE item IS NOT NULL
 GROUP BY ALL

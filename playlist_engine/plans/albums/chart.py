@@ -34,9 +34,7 @@ def weekly_chart(entries: DataFrame, k: int = 10) -> DataFrame:
     week_before = weekly.withColumn("week_start", F.date_add("week_start", 7))
     own = week_before.withColumnRenamed("playlists", "own_playlists")
     rivals = week_before.toDF("week_start", "rival_id", "rival_playlists")
-    was_not_behind = F.expr(
-        "rival_playlists > own_playlists OR rival_playlists = own_playlists AND rival_id <= album_id"
-    )
+    was_not_behind = F.expr("(-rival_playlists, rival_id) <= (-own_playlists, album_id)")
     return (
         skew_join(rivals, chart.join(own, ["week_start", "album_id"]), "week_start")
         .groupBy("week_start", "album_id")

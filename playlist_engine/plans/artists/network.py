@@ -37,7 +37,7 @@ def components(track_docs: DataFrame) -> DataFrame:
     Linking a track's artists to just one of them connects as much as linking all pairs would.
     """
     line_ups = _line_ups(track_docs)
-    edges = line_ups.select(first_of("artist_ids").alias("src"), F.explode("artist_ids").alias("dst"))
+    edges = line_ups.selectExpr("get(artist_ids, 0) AS src", "explode(artist_ids) AS dst")
     groups = connected_components(_artists(line_ups), edges)
     return groups.toDF("artist_id", "component_id", "component_size")
 
@@ -46,7 +46,7 @@ def influence(track_docs: DataFrame) -> DataFrame:
     """PageRank over links from a track's lead artist to its guests, within 1% of the limit."""
     line_ups = _line_ups(track_docs)
     invitations = (
-        line_ups.select(F.col("lead_id").alias("src"), F.explode("artist_ids").alias("dst"), "tracks")
+        line_ups.selectExpr("lead_id AS src", "explode(artist_ids) AS dst", "tracks")
         .where("src <> dst")
         .groupBy("src", "dst")
         .agg(F.sum("tracks").alias("weight"))

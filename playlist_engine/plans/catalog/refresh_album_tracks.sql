@@ -23,6 +23,10 @@ SELECT
     album_id,
     track_id,
     CASE WHEN is_there THEN later.album_name ELSE earlier.album_name END AS album_name,
-    CASE WHEN was_there AND is_there THEN 'kept' WHEN is_there THEN 'added' ELSE 'removed' END AS change
+    CASE
+        WHEN was_there AND is_there THEN 'kept'
+        WHEN is_there THEN 'added'
+        ELSE 'removed'
+    END AS change
 FROM earlier FULL JOIN later USING (album_id, track_id)
 WHERE track_id IS NOT NULL

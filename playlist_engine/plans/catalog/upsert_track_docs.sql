@@ -20,4 +20,5 @@ SELECT
         ELSE 'inserted'
     END AS action
 FROM versions
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC NULLS FIRST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY fetched_at DESC, response_id DESC NULLS FIRST) = 1

@@ -134,4 +134,5 @@ def parse_documents(spark: SparkSession, data_dir: str, endpoint: str = "tracks"
     """Read each id's latest document with every field that the endpoint sends, declared or not."""
     replies = replies_of(read_table(spark, data_dir, "api_responses"), endpoint)
     schema = inferred_schema(usable_documents(replies, VariantType()).selectExpr("doc AS value"))
-    return latest_per_resource(usable_documents(replies, schema))
+    documents = latest_per_resource(usable_documents(replies, schema))
+    return documents if schema.fields else documents.drop("doc")

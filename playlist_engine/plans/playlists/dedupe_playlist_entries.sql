@@ -2,7 +2,8 @@ WITH firsts AS (
     SELECT entry_id, playlist_id, entry_pos, item.id AS track_id, count(*) OVER repeats AS copies
     FROM playlist_entries
     WHERE item IS NOT NULL
-    WINDOW repeats AS (PARTITION BY playlist_id, item.id, CASE WHEN item.id IS NULL THEN entry_id END)
+    WINDOW repeats AS (
+        PARTITION BY playlist_id, item.id, CASE WHEN item.id IS NULL THEN entry_id END)
     QUALIFY row_number() OVER (repeats ORDER BY entry_pos, entry_id) = 1
 )
 SELECT

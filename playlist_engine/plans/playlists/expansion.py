@@ -33,7 +33,7 @@ def longest_albums_per_playlist(entries: DataFrame, album_docs: DataFrame, k: in
 
 
 def album_coverage(entries: DataFrame, album_docs: DataFrame) -> DataFrame:
-    """For each playlist and album that it touches, the share of the album's tracks that it holds."""
+    """For each playlist and album that it touches, the share of the album that it holds."""
     albums = current_albums(album_docs, track_ids=distinct_ids("tracks.items.id"))
     picks = entries.selectExpr("playlist_id", "item.album.id AS album_id", "item.id AS track_id")
     is_listed = F.array_contains("track_ids", F.col("track_id"))

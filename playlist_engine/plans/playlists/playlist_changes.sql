@@ -8,7 +8,11 @@ SELECT
     track_id,
     count(is_old) AS old_count,
     count(*) - old_count AS new_count,
-    CASE WHEN old_count = 0 THEN 'added' WHEN new_count = 0 THEN 'removed' ELSE 'recounted' END AS change
+    CASE
+        WHEN old_count = 0 THEN 'added'
+        WHEN new_count = 0 THEN 'removed'
+        ELSE 'recounted'
+    END AS change
 FROM slots
 WHERE track_id IS NOT NULL AND playlist_id IN (
     SELECT resource_id

@@ -7,7 +7,8 @@ FROM (
         CASE WHEN popularity < 0 OR popularity > 100 THEN 'bad_popularity' END,
         CASE WHEN artists[1].name IS NULL THEN 'no_artist' END,
         CASE WHEN coalesce(album.id, '') = '' THEN 'no_album' END,
-        CASE WHEN album.release_date IS NOT NULL AND release_year IS NULL THEN 'bad_release_date' END
+        CASE WHEN album.release_date IS NOT NULL AND release_year IS NULL
+            THEN 'bad_release_date' END
     ]) AS rule_name
     FROM track_docs LEFT JOIN release_years ON date_text = album.release_date
 )

@@ -128,9 +128,9 @@ def _fetch_partition(
     rows, characters = [], 0
     for batch in batches:
         for position, key in enumerate(batch.to_pandas().itertuples(index=False), start=1):
-            reply, attempts, waited_seconds = fetch_key(client, key, policy)
+            reply, attempts, waited = fetch_key(client, key, policy)
             now_micros = time.time_ns() // 1000
-            rows.append((key.endpoint, key.resource_id, now_micros, *reply, attempts, waited_seconds))
+            rows.append((key.endpoint, key.resource_id, now_micros, *reply, attempts, waited))
             characters += len(reply.body or "")
             if position == batch.num_rows or characters >= BODY_CHARACTERS_PER_BATCH:
                 yield pa.record_batch(list(zip(*rows)), schema=schema)

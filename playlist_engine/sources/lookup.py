@@ -87,5 +87,5 @@ def look_up(
             F.expr("bool_or(reply IS NULL) AS is_wanted"),
         )
         .where("is_wanted")
-        .selectExpr("resource_id", "coalesce(best.outcome, 'unanswered') AS outcome", "best.reply.*")
+        .selectExpr("resource_id", "ifnull(best.outcome, 'unanswered') AS outcome", "best.reply.*")
     )

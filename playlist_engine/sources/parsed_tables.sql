@@ -94,7 +94,10 @@ fetched_albums AS (
     SELECT resource_id, typed_albums.* FROM latest_replies JOIN typed_albums USING (response_id)
 ),
 fetched_entries AS (
-    SELECT resource_id AS playlist_id, pos AS entry_pos, typed_tracks.* EXCLUDE (origin, origin_id, pos)
+    SELECT
+        resource_id AS playlist_id,
+        pos AS entry_pos,
+        typed_tracks.* EXCLUDE (origin, origin_id, pos)
     FROM latest_replies JOIN typed_tracks ON origin = 'playlist' AND origin_id = response_id
 ),
 requested_entries AS (
@@ -120,7 +123,7 @@ current_albums AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, doc_id DESC) = 1
 ),
 listings AS (
-    SELECT DISTINCT * FROM (SELECT id AS album_id, unnest(track_ids) AS track_id FROM current_albums)
+    SELECT DISTINCT id AS album_id, unnest(track_ids) AS track_id FROM current_albums
 ),
 playlist_albums AS (
     SELECT DISTINCT playlist_id, item.album.id AS album_id FROM playlist_entries

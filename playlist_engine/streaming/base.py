@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playlist_engine.session import materialize
+from playlist_engine.session import is_single_machine, materialize
 
 # No watermark is set, since no row may be dropped as late. The ids remembered for removing copies
 # therefore grow with the stream, and belong on disk rather than on the executors' heaps.
@@ -55,7 +55,7 @@ class StreamingTable(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"processingTime": "1 minute"}))
         )
-        with _defaults(self.spark, _STATE_ON_DISK):
+        with _state_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -65,8 +65,12 @@ class StreamingTable(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply settings that the session leaves open, for as long as a query takes to copy them."""
+    settings = dict(_STATE_ON_DISK)
+    if is_single_machine(spark):
+        # Each partition is a store of its own, and stateful queries never coalesce them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -39,7 +39,9 @@ _ENTRY = struct(
     track_name=STRING,
     popularity=BIGINT,
 )
-_QUARANTINED = struct(response_id=BIGINT, resource_id=STRING, status=INT, reason=STRING, body=STRING)
+_QUARANTINED = struct(
+    response_id=BIGINT, resource_id=STRING, status=INT, reason=STRING, body=STRING
+)
 _DETAIL = struct(
     album_id=STRING,
     album_name=STRING,
@@ -140,7 +142,8 @@ class TrackDetails(StreamingTable):
         albums = self._albums.read(matching=album_ids).select("resource_id", "doc.*")
         listed = flatten.album_tracks(flatten.flat_albums(albums, "resource_id"), distinct=True)
         tracks = self._tracks.read(matching=listed.selectExpr("track_id AS resource_id").distinct())
-        return flatten.join_track_details(listed, tracks.where("doc.id = resource_id").select("doc.*"))
+        not_relinked = tracks.where("doc.id = resource_id").select("doc.*")
+        return flatten.join_track_details(listed, not_relinked)
 
 
 def _document_table(spark: SparkSession, path: str, document: StructType) -> StoredTable:

@@ -1,5 +1,8 @@
 WITH additions AS (
-    SELECT item.album.id AS album_id, epoch_us(added_at) // 86400000000 AS day, unnest(range(7)) AS age
+    SELECT
+        item.album.id AS album_id,
+        epoch_us(added_at) // 86400000000 AS day,
+        unnest(range(7)) AS age
     FROM playlist_entries
     WHERE item.album.id <> '' AND epoch_us(added_at) > 0
 )

@@ -16,6 +16,8 @@ from playlist_engine.sources.tables import read_table
 from tests.odd_catalog import odd_tables
 from tests.support import settings, write_tables
 
+QUICK_START_JVM = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 # Many small partitions and no automatic broadcasts, as on a cluster, and unfriendly defaults.
 SCATTERED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -32,8 +34,12 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.buffer.pageSize": "1m",
+            "spark.default.parallelism": "4",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

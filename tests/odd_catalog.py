@@ -11,12 +11,17 @@ from random import Random
 
 from tests.support import at, entries, reply, request, stored
 
-NAMES = ["Song", "song ", "SONG", "So\tng", "So ng", "Café", "Café", "😀", "￮", ""]
-DATES = ["2020-03-15", "1999", "2005-07", "1582-10-10", "2024-02-29", "2023-02-29", "2020-13", "0000"]
-DATES += ["0000-01-01", "", "05/01/1998", "2020-3-5", "1999\n", " 1999", "20200", "2020-03-15T10"]
+NAMES = ["Song", "song ", "SONG", "So\tng", "So ng", "Caf\u00e9", "Cafe\u0301", "😀", "\uffee", ""]
+DATES = [
+    *["2020-03-15", "1999", "2005-07", "1582-10-10", "2024-02-29"],
+    *["2023-02-29", "2020-13", "0000", "0000-01-01", ""],
+    *["05/01/1998", "2020-3-5", "1999\n", " 1999", "20200", "2020-03-15T10"],
+]
 BROKEN_BODIES = [None, "", " \r\n\t", "{}", "{ }", "[]", "null", "17", '"ok"', "<html>", '{"id":']
-ODD_PLAYLISTS = ['{"total":0}', '{"items":null}', '{"items":[]}', '{"Items":[1]}', '{"items":""}']
-ODD_PLAYLISTS += ['{"items":{"item":{}}}', '{"items":"null"}', '{"items":[{"track":{}},7,null]}']
+ODD_PLAYLISTS = [
+    *['{"total":0}', '{"items":null}', '{"items":[]}', '{"Items":[1]}', '{"items":""}'],
+    *['{"items":{"item":{}}}', '{"items":"null"}', '{"items":[{"track":{}},7,null]}'],
+]
 STATUSES = [200] * 14 + [203, 299, 429, 429, 429, 429, 404, 500, 199, 300, None]
 WAITS = ["0", "2", "007", "999999999", "1000000000", "1.5", "-1", "5\n", "٣", "soon", "", None]
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -34,7 +39,7 @@ class _Maker:
         return [make() for _ in range(self.random.randint(0, most))]
 
     def key(self, prefix: str, choices: int):
-        return self.maybe(f"{prefix}{self.random.randrange(choices)}", (None, "", "😀", "￮"))
+        return self.maybe(f"{prefix}{self.random.randrange(choices)}", (None, "", "😀", "\uffee"))
 
     def instant(self) -> datetime:
         return at(
@@ -64,8 +69,11 @@ class _Maker:
             "album": self.maybe(album),
         }
 
+    def listed_track(self):
+        return self.maybe({"id": self.maybe(self.key("t", 40), instead=["t0"], chance=0.3)})
+
     def album(self) -> dict:
-        slots = self.some(lambda: self.maybe({"id": self.maybe(self.key("t", 40), ["t0"], 0.3)}), 12)
+        slots = self.some(self.listed_track, 12)
         return {
             "id": self.key("a", 14),
             "name": self.maybe(self.pick(NAMES)),
@@ -94,7 +102,8 @@ class _Maker:
         endpoint = self.pick(["playlists", "albums", "tracks", "tracks"])
         if endpoint == "playlists":
             slots = self.some(lambda: self.maybe({"item": self.maybe(self.track())}), 6)
-            key, body = self.key("p", 14), self.maybe(self.text({"items": slots}), ODD_PLAYLISTS, 0.3)
+            key = self.key("p", 14)
+            body = self.maybe(self.text({"items": slots}), ODD_PLAYLISTS, chance=0.3)
         else:
             document = self.album() if endpoint == "albums" else self.track()
             key, body = self.maybe(document["id"], [self.key(endpoint[0], 14)]), self.text(document)
@@ -121,6 +130,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     slots = [make.entry() for _ in range(400)]
     copied = [row["item"] for row in slots if row["playlist_id"] == "p1"]
     slots += entries("copy", copied) + entries("copy 2", copied) + entries("edit", copied[3:])
+    tracks = [make.track() for _ in range(150)]
+    reissues = [{"id": f"reissue{n}", "artists": [{"id": "r0"}]} for n in range(80)]
+    tracks += [make.track() | reissue for reissue in reissues]
     return {
         "playlist_requests": make.redelivered(
             [request(make.key("p", 16), make.instant()) for _ in range(30)]
@@ -132,5 +144,5 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "playlist_entries": slots,
         "album_docs": [stored(make.album(), make.instant(), doc_id=n) for n in range(40)],
-        "track_docs": [stored(make.track(), make.instant(), doc_id=n) for n in range(150)],
+        "track_docs": [stored(track, make.instant(), doc_id=n) for n, track in enumerate(tracks)],
     }

@@ -5,7 +5,9 @@ from __future__ import annotations
 from tests.support import album, playlist, reply, request, track
 
 ALBUMS = {
-    "al1": album("al1", ["t1", "t2", "t3"], ["Ada", "Bo"], release_date="2020-03-15", popularity=70),
+    "al1": album(
+        "al1", ["t1", "t2", "t3"], ["Ada", "Bo"], release_date="2020-03-15", popularity=70
+    ),
     "al2": album("al2", ["t4", "t5"], ["Various"], release_date="1999", popularity=40),
     "al3": album("al3", ["t6", None], [], release_date="2005-07"),
     "al4": album("al4", [], ["Bo"], release_date="2010-01-01", popularity=10),

@@ -68,7 +68,8 @@ def test_rankings_mean_different_things_over_entries_and_album_tracks(inputs):
     assert ranking(rankings.rank_by_popularity(listed)) == [("al1", 70), ("al2", 40), ("al3", None)]
     by_entries = rankings.rank_by_popularity(flatten.entry_metadata(entries))
     assert ranking(by_entries) == [("al5", 65), ("al1", 60), ("al4", 20), ("al3", 0), ("al2", None)]
-    assert bag_of(flatten.artist_credits(entries)) == {("p1", "ada", "Ada"): 4, ("p1", "bo", "Bo"): 4}
+    credits = bag_of(flatten.artist_credits(entries))
+    assert credits == {("p1", "ada", "Ada"): 4, ("p1", "bo", "Bo"): 4}
 
 
 @pytest.mark.parametrize(

@@ -116,7 +116,8 @@ def test_a_token_is_reused_until_a_minute_before_it_expires(seconds_left, logins
 
 
 @pytest.mark.parametrize(
-    "grant", [Reply(), GRANT._replace(status=400), OK, Reply(200, None, "[1]"), Reply(200, None, "<")]
+    "grant",
+    [Reply(), GRANT._replace(status=400), OK, Reply(200, None, "[1]"), Reply(200, None, "<")],
 )
 def test_without_a_token_nothing_is_called(grant):
     network = ScriptedNetwork([OK], grant)

@@ -66,7 +66,7 @@ def test_album_files_are_loaded_and_bad_lines_quarantined(spark, reported, tmp_p
     (folder / "one.jsonl").write_text("\n".join([good, *bad]))
     (folder / "two.jsonl").write_text(f'{good}\r\n{{"id": "no tracks"}}\r\n')
     kept, rejected = load_album_folder(spark, str(folder), str(tmp_path / "quarantine"))
-    assert_rows(kept, [("a", "É", None, None, "Ada", track_id, None) for track_id in ["t", None] * 2])
+    assert_rows(kept, [("a", "É", None, None, "Ada", listed, None) for listed in ["t", None] * 2])
     assert_rows(rejected.select("line", "reason"), list(bad.items()))
     assert rejected.first().file_path.endswith("one.jsonl")
     assert reported("album files") == {"lines_read": 7, "lines_kept": 3}
@@ -121,7 +121,11 @@ def test_inferred_fields_match_a_walk_over_every_value(spark, request, tables):
         except (ValueError, TypeError, KeyError):
             continue
         documents[endpoint] += [document for document in found if isinstance(document, dict)]
-    expected = [(name, *field) for name, docs in documents.items() for field in fields_of(docs).items()]
+    expected = [
+        (endpoint, *field)
+        for endpoint, objects in documents.items()
+        for field in fields_of(objects).items()
+    ]
     assert_rows(infer_document_schema(spark, data_dir), expected)
 
 

@@ -73,8 +73,12 @@ def test_album_types_are_mostly_right_on_test_albums(spark, large_sample_dir, re
 
 
 def test_known_types_are_voted_on_and_test_albums_teach_nothing(table_of):
-    stated = {"tie": ["SINGLE", "Album"], "most": ["album", "single", "single"], "odd": ["ep", None]}
-    stated["training"] = ["compilation"]
+    stated = {
+        "tie": ["SINGLE", "Album"],
+        "most": ["album", "single", "single"],
+        "odd": ["ep", None],
+        "training": ["compilation"],
+    }
     albums = [stored(album(key), doc_id=doc_id) for key, doc_id in zip(stated, [0, 5, 10, 11])]
     tracks = [
         stored(track(f"{key}{n}", {"id": key, "album_type": album_type}))
@@ -172,11 +176,9 @@ def test_held_out_tracks_lie_near_their_playlists(spark, sample_dir):
 def test_nearest_tracks_share_a_taste_even_when_tracks_are_sharded(table_of, monkeypatch):
     monkeypatch.setattr(embeddings, "PASSAGES_PER_SHARD", 12)
     random = Random(0)
-    slots = [
-        slot
-        for n in range(120)
-        for slot in entries(f"p{n}", [None, *[f"{'abc'[n % 3]}{i}" for i in random.sample(range(8), 5)]])
-    ]
+    slots = []
+    for n, taste in enumerate("abc" * 40):
+        slots += entries(f"p{n}", [None, *[f"{taste}{i}" for i in random.sample(range(8), 5)]])
     vectors = embeddings.learn_track_vectors(table_of("playlist_entries", slots), dimensions=3)
     assert vectors.count() == 24
     nearest = rows_of(embeddings.nearest_tracks(vectors, "a0", k=7), "track_id")

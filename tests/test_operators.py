@@ -69,7 +69,8 @@ def test_scans_run_through_a_group_that_spans_slices(scattered):
     for key, n, value in rows:
         values = [earlier for earlier in seen[key] if earlier is not None]
         run = len(values) + (value is not None)
-        expected.append((key, n, value, len(seen[key]), sum(values), max(values, default=None), run))
+        previous = values[-1] if values else None
+        expected.append((key, n, value, len(seen[key]), sum(values), previous, run))
         seen[key].append(value)
 
     table = scattered.createDataFrame(rows, "key STRING, n INT, value INT")
@@ -112,14 +113,16 @@ def test_pairs_cover_lists_of_several_tiles(spark, monkeypatch):
     monkeypatch.setattr(pairs, "TILE_SIDE", 4)
     lists = [None, [], [1], [2, 1], list(range(8)), list(range(13, 0, -1))]
     rows = spark.createDataFrame(enumerate(lists), "n INT, members ARRAY<INT>")
-    expected = [(n, *pair) for n, row in enumerate(lists) for pair in combinations(sorted(row or []), 2)]
+    expected = [
+        (n, *pair) for n, row in enumerate(lists) for pair in combinations(sorted(row or []), 2)
+    ]
     assert_rows(pairs.pairs_in_list(rows, "members", "a", "b"), expected)
 
 
 def random_baskets(seed: int) -> dict[str, set[str]]:
     """Mostly short baskets, with a hot item, a few giants, exact copies and edited copies."""
     random = Random(seed)
-    items = ["", "😀", "￮", *[f"i{n}" for n in range(150)]]
+    items = ["", "😀", "\uffee", *[f"i{n}" for n in range(150)]]
     sizes = [random.choice([1, 2, 3, 5, 9]) for _ in range(60)] + [40, 60, 120, 130]
     baskets = [set(random.sample(items, size) + ["hot"] * random.randrange(2)) for size in sizes]
     baskets += [baskets[5]] * 9
@@ -155,7 +158,8 @@ def test_top_companions_are_exact_however_the_work_is_cut(spark, monkeypatch, mi
         others = [other for other in holders if shared[item, other] >= min_shared]
         others.sort(key=lambda other, item=item: (-shared[item, other], other))
         for place, other in enumerate(others[:k], start=1):
-            expected.append((item, place, other, shared[item, other], holders[item], holders[other]))
+            counts = shared[item, other], holders[item], holders[other]
+            expected.append((item, place, other, *counts))
     assert_rows(cooccurrence.top_companions(members_of(spark, baskets), k, min_shared), expected)
 
 

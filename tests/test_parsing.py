@@ -63,7 +63,8 @@ def test_validity_agrees_with_the_standard_library_on_damaged_documents(spark):
             return False
         return True
 
-    verdicts = parsed(spark, texts, TRACK, "json_kind").selectExpr("text", "json_kind <> 'malformed'")
+    kinds = parsed(spark, texts, TRACK, "json_kind")
+    verdicts = kinds.selectExpr("text", "json_kind <> 'malformed'")
     assert_rows(verdicts, [(text, is_valid(text)) for text in texts])
 
 

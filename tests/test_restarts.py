@@ -7,9 +7,9 @@ from dataclasses import dataclass, field
 import pytest
 
 from playlist_engine.jobs import JOBS
+from playlist_engine.plans.catalog.build import build_catalog
 from playlist_engine.plans.catalog.crawl import CrawlStore
 from playlist_engine.plans.catalog.maintenance import refresh_album_tracks, upsert_track_docs
-from playlist_engine.plans.catalog.build import build_catalog
 from playlist_engine.sources.lookup import ArchivedReplies
 from tests.small_catalog import FEATURES, traffic
 from tests.support import (
@@ -74,14 +74,16 @@ def test_refreshing_albums_again_changes_nothing(spark, odd_dir, stopping_at_wri
     refreshed = refresh_album_tracks(spark, odd_dir, str(tmp_path))
     assert_matches_sql(refresh_album_tracks, refreshed, odd_dir)
     again = refresh_album_tracks(spark, odd_dir, str(tmp_path))
-    assert_rows(again, [(*row, "kept") for *row, change in rows_of(refreshed) if change != "removed"])
+    remaining = rows_of(refreshed.where("change <> 'removed'"))
+    assert_rows(again, [(*row[:-1], "kept") for row in remaining])
 
 
 def test_a_late_older_reply_does_not_revive_a_withdrawn_album(spark, data_dir_of, tmp_path):
     withdrawal = reply("albums", "a", status=404, fetched_at=at(days=2))
     first = data_dir_of(album_docs=[stored(album("a", ["t"]))], api_responses=[withdrawal])
     assert_rows(refresh_album_tracks(spark, first, str(tmp_path)), [("a", "t", None, "removed")])
-    late = data_dir_of(api_responses=[reply("albums", "a", album("a", ["t"]), fetched_at=at(days=1))])
+    older = reply("albums", "a", album("a", ["t"]), fetched_at=at(days=1))
+    late = data_dir_of(api_responses=[older])
     assert refresh_album_tracks(spark, late, str(tmp_path)).isEmpty()
 
 

@@ -36,8 +36,8 @@ def test_replacing_hides_earlier_output_and_leaves_other_files_alone(spark, rows
 def test_a_write_that_stopped_before_its_marker_does_not_count(spark, rows, tmp_path):
     table = StoredTable(spark, str(tmp_path), ROW)
     table.append(rows(("a", 1)), version=0)
-    writer = rows(("half", 2)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(str(tmp_path / "00000001-00000001-000000000000"))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    rows(("half", 2)).write.options(**unmarked).parquet(f"{tmp_path}/00000001-00000001-{'0' * 12}")
     assert_rows(table.read(), [("a", 1)])
     for _ in range(2):
         table.append(rows(("b", 2)), version=1)
@@ -54,7 +54,8 @@ def test_partitioned_tables_keep_nulls_and_column_order(spark, tmp_path):
 
 
 def test_a_split_sends_undecided_rows_to_the_rejected_table(rows, tmp_path):
-    kept, rejected = write_split(rows(("a", 1), ("b", 0), ("c", None)), F.col("value") > 0, str(tmp_path))
+    values = rows(("a", 1), ("b", 0), ("c", None))
+    kept, rejected = write_split(values, F.col("value") > 0, str(tmp_path))
     assert_rows(kept, [("a", 1)])
     assert_rows(rejected, [("b", 0), ("c", None)])
 
@@ -69,6 +70,7 @@ def test_upserts_and_deletes_survive_compaction(spark, rows, tmp_path, monkeypat
         expected[changed] = value
         expected.pop(deleted, None)
         assert_rows(table.read(), list(expected.items()))
-    spans = [tuple(map(int, Path(folder).name.split("-")[:2])) for folder in table.changes.folders()]
+    names = [Path(folder).name.split("-") for folder in table.changes.folders()]
+    spans = [(int(first), int(last)) for first, last, _ in names]
     assert spans == [(0, 3), (4, 5), (6, 6)]
     assert_rows(table.read(matching=rows(("b", 0), ("c", 0)).select("key")), [("c", 6)])

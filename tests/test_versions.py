@@ -39,7 +39,8 @@ def test_versions_are_grouped_across_titles_lengths_and_credits(scattered, table
 
 
 def test_marked_versions_find_their_work_and_copies_stay_together(spark, sample_dir):
-    rows = rows_of(match_track_versions(spark, sample_dir), "track_id", "work_id", "version", "versions")
+    works = match_track_versions(spark, sample_dir)
+    rows = rows_of(works, "track_id", "work_id", "version", "versions")
     marked = [versions for _, _, note, versions in rows if note]
     assert sum(versions > 1 for versions in marked) > 0.9 * len(marked)
     work_of = {track_id: work_id for track_id, work_id, _, _ in rows}
