@@ -16,9 +16,9 @@ from playlist_engine.plans.catalog.crawl import CrawlStore
 from playlist_engine.plans.ingest.album_files import load_album_folder
 from playlist_engine.reporting import logger
 from playlist_engine.session import build_session
+from playlist_engine.sources.fetch import reply_log
 from playlist_engine.sources.live import LiveService, ServiceSettings
 from playlist_engine.sources.lookup import ArchivedReplies, FetchedReplies
-from playlist_engine.sources.store import write_table
 
 
 def crawl_live(
@@ -34,7 +34,8 @@ def crawl_live(
     store = CrawlStore(spark, f"{output_dir}/documents")
     source = FetchedReplies(service, f"{output_dir}/replies")
     store.crawl(playlist_ids, source, keys_per_commit=keys_per_commit)
-    return build_catalog(playlist_ids, ArchivedReplies(store.documents()), output_dir).rows
+    logged = ArchivedReplies(reply_log(spark, source.folder).read())
+    return build_catalog(playlist_ids, logged, output_dir).rows
 
 
 def load_albums(spark: SparkSession, json_lines_dir: str, quarantine_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logger.setLevel(logging.INFO)
     rows = command(build_session(command.__name__), **options)
     if result_path:
-        write_table(rows, result_path)
+        rows.write.parquet(result_path)
     else:
         rows.show()
 
@@ -62,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(command).splitlines()[0]
         subparser = commands.add_parser(command.__name__, help=summary, description=summary)
         subparser.set_defaults(command=command)
-        subparser.add_argument("--result", help="store the rows as a table in this folder")
+        subparser.add_argument("--result", help="write the rows as Parquet to this new folder")
         _add_parameters(subparser, command)
     return parser
 

@@ -14,7 +14,7 @@ from playlist_engine.session import materialize, output_folder
 from playlist_engine.sources.store import write_table
 from playlist_engine.sources.tables import read_table
 
-# 2**13 registers: a standard error of about 1.1% in at most 4 KB per sketch.
+# 2**13 registers: a standard error of about 1.1% in at most 8 KB per sketch.
 SKETCH_PRECISION = 13
 
 

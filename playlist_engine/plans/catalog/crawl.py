@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from playlist_engine import schemas
 from playlist_engine.reporting import report
 from playlist_engine.schemas import BIGINT, INT, STRING, TIMESTAMP
-from playlist_engine.session import materialize_counted
+from playlist_engine.session import materialize_measured
 from playlist_engine.sources.lookup import ReplySource, look_up
 from playlist_engine.sources.replies import is_kept
 from playlist_engine.sources.store import StoredTable
@@ -59,18 +59,16 @@ class CrawlStore:
         """
         if run_no is None:
             run_no = (self.documents().agg(F.max("run_no")).first()[0] or 0) + 1
-        needed = playlist_ids.toDF("resource_id").distinct()
-        asked = {}
+        ids, asked = playlist_ids, {}
         for endpoint, schema, links in _STEPS:
             table = self._tables[endpoint]
-            missing, asked[endpoint] = materialize_counted(
-                needed.where("resource_id <> ''").join(table.read(), "resource_id", "left_anti")
-            )
+            needed, asked[endpoint] = _needed(ids, table)
+            missing = needed.where("run_no IS NULL").select("resource_id")
             kept_parts = {"body": F.col("body"), "links": F.array_distinct(F.expr(links))}
-            for ids in _portions(missing, asked[endpoint], keys_per_commit):
-                results = look_up(source, endpoint, ids, schema, kept_parts, asked[endpoint])
+            for portion in _portions(missing, asked[endpoint], keys_per_commit):
+                results = look_up(source, endpoint, portion, schema, kept_parts, asked[endpoint])
                 table.append(results.where(is_kept()).withColumn("run_no", F.lit(run_no)))
-            needed = table.read(needed).select(F.explode("links").alias("resource_id")).distinct()
+            ids = table.read(matching=needed.select("resource_id")).select(F.explode("links"))
         report("crawl", {"run_no": run_no, "keys_looked_up": asked})
 
     def documents(self) -> DataFrame:
@@ -82,6 +80,16 @@ class CrawlStore:
         return reduce(DataFrame.union, parts).drop("links")
 
 
+def _needed(ids: DataFrame, table: StoredTable) -> tuple[DataFrame, int]:
+    """The distinct non-empty ids with the `run_no` that stored them, and how many have none."""
+    distinct = ids.toDF("resource_id").where("resource_id <> ''").distinct()
+    needed, figures = materialize_measured(
+        distinct.join(table.read().select("resource_id", "run_no"), "resource_id", "left"),
+        missing=F.expr("count_if(run_no IS NULL)"),
+    )
+    return needed, figures["missing"]
+
+
 def _portions(ids: DataFrame, count: int, size: int | None) -> list[DataFrame]:
     """All `count` ids, in tables of about `size` rows or in a single one."""
     if size is None:

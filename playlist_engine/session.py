@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A task is not worth starting for less than this share of a full load.
+SMALLEST_TASK_SHARE = 1 / 16
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -45,7 +48,8 @@ def shuffle_width(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, work: float, most_per_task: float) -> int:
     """Enough tasks to keep each below a size, and to use idle cores unless the work is tiny."""
     needed = work / most_per_task
-    return max(1, ceil(needed), min(spark.sparkContext.defaultParallelism, ceil(needed * 16)))
+    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(needed / SMALLEST_TASK_SHARE))
+    return max(1, ceil(needed), worthwhile)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -54,11 +58,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -67,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not is_single_machine(spark):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="playlist-engine-")
     if context.getCheckpointDir() is None:

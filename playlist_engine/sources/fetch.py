@@ -21,9 +21,9 @@ from playlist_engine.functions.status import (
     TOO_MANY_REQUESTS,
     call_error,
 )
-from playlist_engine.schemas import BIGINT, INT, STRING, TIMESTAMP, struct
+from playlist_engine.schemas import BIGINT, INT, STRING, TIMESTAMP, joined, struct
 from playlist_engine.session import ship_library_with_tasks
-from playlist_engine.sources.store import write_table
+from playlist_engine.sources.store import StoredTable
 
 BODY_CHARACTERS_PER_BATCH = 16_000_000
 
@@ -97,15 +97,23 @@ def fetch(
     """Call the service for each distinct `endpoint` and non-empty `resource_id` of `keys`.
 
     The result has each key's last reply in the columns of `api_responses`, plus `attempts`,
-    `waited_seconds` and `error`. A failed key is a row like any other. The replies are stored at
-    `path` before they are returned, so reading them, however often, calls nothing.
+    `waited_seconds` and `error`. A failed key is a row like any other. The replies are added to
+    the `reply_log` at `path` before they are returned, and reading them calls nothing.
     """
     ship_library_with_tasks()
     wanted = keys.select("endpoint", "resource_id").where(non_empty("resource_id")).distinct()
     task = partial(_fetch_partition, service.client_factory(), policy)
     replies = service.distribute(wanted, policy).mapInArrow(task, _FETCHED)
     response_id = F.xxhash64("endpoint", "resource_id", "fetched_at").alias("response_id")
-    return write_table(replies.select(response_id, "*", call_error().alias("error")), path)
+    log = reply_log(keys.sparkSession, path)
+    log.append(replies.select(response_id, "*", call_error().alias("error")))
+    return log.last_write()
+
+
+def reply_log(spark: SparkSession, path: str) -> StoredTable:
+    """All replies that `fetch` has stored at `path`. Any job over `api_responses` can read them."""
+    row = joined(struct(response_id=BIGINT), _FETCHED, struct(error=STRING))
+    return StoredTable(spark, path, row)
 
 
 def fetch_key(client: Client, key: Key, policy: RetryPolicy) -> tuple[Reply, int, int]:

@@ -35,7 +35,7 @@ class ArchivedReplies:
 
 @dataclass(frozen=True)
 class FetchedReplies:
-    """Answers by calling a service once per id, and keeps the replies in a table per endpoint."""
+    """Answers by calling a service once per id, and logs the replies in `folder`."""
 
     service: Service
     folder: str
@@ -43,7 +43,7 @@ class FetchedReplies:
 
     def replies_for(self, endpoint: str, ids: DataFrame) -> DataFrame:
         keys = ids.withColumn("endpoint", F.lit(endpoint))
-        return fetch(keys, self.service, f"{self.folder}/{endpoint}", self.policy)
+        return fetch(keys, self.service, self.folder, self.policy)
 
 
 def look_up(

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +63,11 @@ class StoredTable:
         """The rows as they were written. This needs no shuffle, as they are not combined."""
         return self._scan(self._live_commits())
 
+    def last_write(self) -> DataFrame:
+        """Only the rows of the last append or replacement, even if they have been compacted."""
+        newest_first = sorted(self._all_commits(), key=lambda c: (-c.last, -c.first))
+        return self._read(list(islice(filter(self._is_complete, newest_first), 1)))
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._write(rows, 0, self.version() + 1)
@@ -119,10 +125,13 @@ class StoredTable:
         live: list[_Commit] = []
         for commit in sorted(self._all_commits(), key=lambda c: (-c.last, c.first, c.folder)):
             is_covered = bool(live) and commit.last >= live[-1].first
-            if not is_covered and is_file(self.spark, f"{commit.folder}/_SUCCESS"):
+            if not is_covered and self._is_complete(commit):
                 live.append(commit)
         return live[::-1]
 
+    def _is_complete(self, commit: _Commit) -> bool:
+        return is_file(self.spark, f"{commit.folder}/_SUCCESS")
+
     def _all_commits(self) -> list[_Commit]:
         names = map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path))
         return [_Commit(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names if n]
@@ -184,6 +193,14 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return table.read()
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that `write_table` or `write_split` last stored at `path`."""
+    folders = StoredTable(spark, path, StructType()).folders()
+    if len(folders) != 1:
+        raise ValueError(f"{path} does not hold a table that was written in one piece")
+    return spark.read.parquet(folders[0])
+
+
 def write_split(rows: DataFrame, is_kept: Column, path: str) -> Split:
     """Replace a pair of tables, `table=kept` and `table=rejected`, and read both back.
 

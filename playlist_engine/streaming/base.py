@@ -1,24 +1,21 @@
-"""How a stream is run into stored tables."""
+"""How a stream is run into stored tables.
+
+No row may be dropped as late, so there can be no watermark, and without one Spark would keep all
+streaming state on the executors for ever. What has to be remembered is kept in tables instead.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlist_engine.session import is_single_machine, materialize
-
-# No watermark is set, since no row may be dropped as late. The ids remembered for removing copies
-# therefore grow with the stream, and belong on disk rather than on the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from playlist_engine.schemas import BIGINT, TIMESTAMP, struct
+from playlist_engine.session import materialize_measured
+from playlist_engine.sources.replies import distinct_replies
+from playlist_engine.sources.store import StoredTable
 
 
 class StreamingTable(ABC):
@@ -28,11 +25,8 @@ class StreamingTable(ABC):
     last batch under the same number, and a table that already has that version skips the write.
     """
 
-    output_mode = "append"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    def __init__(self, folder: str):
+        self._progress_folder = f"{folder}/progress"
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -40,7 +34,7 @@ class StreamingTable(ABC):
 
     @abstractmethod
     def absorb(self, batch: DataFrame, version: int) -> None:
-        """Write one prepared and materialized micro-batch as this version of the tables."""
+        """Write one prepared micro-batch as this version of the tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -48,15 +42,13 @@ class StreamingTable(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume following the stream, by default with a batch every minute."""
-        writer = (
+        return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_id: self.absorb(materialize(batch), batch_id))
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .writeStream.foreachBatch(self.absorb)
+            .option("checkpointLocation", self._progress_folder)
             .trigger(**(trigger or {"processingTime": "1 minute"}))
+            .start()
         )
-        with _state_defaults(self.spark):
-            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Absorb everything that has arrived since the last run, stop, and return the result."""
@@ -64,18 +56,25 @@ class StreamingTable(ABC):
         return self.read()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply settings that the session leaves open, for as long as a query takes to copy them."""
-    settings = dict(_STATE_ON_DISK)
-    if is_single_machine(spark):
-        # Each partition is a store of its own, and stateful queries never coalesce them.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+class SeenReplies:
+    """The replies that each batch brought, to recognise a copy however late it is delivered."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        row = struct(response_id=BIGINT, fetched_at=TIMESTAMP, version=BIGINT)
+        self._seen = StoredTable(spark, f"{folder}/seen", row)
+
+    def admit(self, batch: DataFrame, version: int) -> DataFrame:
+        """The replies that no earlier batch brought, once each. A repeated batch gives the same.
+
+        A copy has its original's `fetched_at`, so only the batch's span of time is searched.
+        """
+        replies, span = materialize_measured(
+            distinct_replies(batch),
+            start=F.min(F.unix_micros("fetched_at")),
+            end=F.max(F.unix_micros("fetched_at")),
+        )
+        start, end = (F.timestamp_micros(F.lit(span[edge] or 0)) for edge in ("start", "end"))
+        is_relevant = (F.col("version") < version) & F.col("fetched_at").between(start, end)
+        new = replies.join(self._seen.read().where(is_relevant), "response_id", "left_anti")
+        self._seen.append(new.withColumn("version", F.lit(version).cast("bigint")), version)
+        return new

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlist_engine import schemas
+from playlist_engine.operators.groups import latest
 from playlist_engine.operators.joins import skew_join
 from playlist_engine.plans.catalog import flatten
 from playlist_engine.plans.catalog.maintenance import TRACK_ROW_SOURCE, track_row
@@ -14,7 +15,7 @@ from playlist_engine.plans.ingest.payloads import playlist_rejection, playlist_v
 from playlist_engine.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, struct
 from playlist_engine.session import materialize, output_folder
 from playlist_engine.sources.replies import (
-    distinct_replies,
+    REPLY_ORDER,
     judge_replies,
     latest_per_resource,
     replies_of,
@@ -22,7 +23,7 @@ from playlist_engine.sources.replies import (
 )
 from playlist_engine.sources.store import KeyedTable, StoredTable
 from playlist_engine.sources.tables import read_stream
-from playlist_engine.streaming.base import StreamingTable
+from playlist_engine.streaming.base import SeenReplies, StreamingTable
 
 _ENTRY = struct(
     response_id=BIGINT,
@@ -62,23 +63,24 @@ class PlaylistEntries(StreamingTable):
     """The flat entries of every playlist reply, and the replies that had to be quarantined."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(folder)
+        self._seen = SeenReplies(spark, folder)
         self._entries = StoredTable(spark, f"{folder}/entries", _ENTRY)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", _QUARANTINED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        replies = distinct_replies(replies_of(stream, "playlists"))
         return (
-            judge_replies(replies, schemas.playlist_of(schemas.TRACK))
+            judge_replies(replies_of(stream, "playlists"), schemas.playlist_of(schemas.TRACK))
             .withColumn("verdict", playlist_verdict())
             .withColumn("reason", playlist_rejection())
             .withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        items = flatten.playlist_items(batch.where("reason IS NULL"), "response_id")
+        replies = self._seen.admit(batch, version)
+        items = flatten.playlist_items(replies.where("reason IS NULL"), "response_id")
         self._entries.append(flatten.entry_metadata(items, "response_id", "entry_pos"), version)
-        self.quarantine.append(batch.where("reason IS NOT NULL"), version)
+        self.quarantine.append(replies.where("reason IS NOT NULL"), version)
 
     def read(self) -> DataFrame:
         return self._entries.read()
@@ -88,7 +90,7 @@ class LatestTracks(StreamingTable):
     """Each track's latest usable document."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(folder)
         self._tracks = _document_table(spark, f"{folder}/tracks", TRACK_ROW_SOURCE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ class TrackDetails(StreamingTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(folder)
         self._albums = _document_table(spark, f"{folder}/albums", _ALBUM_OR_TRACK)
         self._tracks = _document_table(spark, f"{folder}/tracks", _ALBUM_OR_TRACK)
         self._details = KeyedTable(spark, f"{folder}/details", _DETAIL, ["album_id", "track_id"])
@@ -119,12 +121,13 @@ class TrackDetails(StreamingTable):
         return usable_documents(stream.where("endpoint IN ('albums', 'tracks')"), _ALBUM_OR_TRACK)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
+        batch = materialize(latest(batch, ["endpoint", "resource_id"], REPLY_ORDER))
         albums, tracks = replies_of(batch, "albums"), replies_of(batch, "tracks")
         affected = materialize(
             albums.select("resource_id").union(self._albums_listing(tracks)).distinct()
         )
-        self._albums.append(latest_per_resource(albums), version)
-        self._tracks.append(latest_per_resource(tracks), version)
+        self._albums.append(albums, version)
+        self._tracks.append(tracks, version)
         details = materialize(self._current_details(affected))
         before = self._details.read(matching=affected.toDF("album_id"))
         self._details.merge(details, before.join(details, self._details.keys, "left_anti"), version)
@@ -135,7 +138,7 @@ class TrackDetails(StreamingTable):
     def _albums_listing(self, tracks: DataFrame) -> DataFrame:
         """The albums of which any stored version lists one of the tracks."""
         listings = self._albums.scan().selectExpr("resource_id", "inline(doc.tracks.items)")
-        track_ids = tracks.selectExpr("resource_id AS id").distinct()
+        track_ids = tracks.selectExpr("resource_id AS id")
         return skew_join(listings, track_ids, "id", "left_semi").select("resource_id")
 
     def _current_details(self, album_ids: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ from playlist_engine.functions.dates import period_number
 from playlist_engine.functions.status import TOO_MANY_REQUESTS, asked_wait_seconds, call_error
 from playlist_engine.schemas import BIGINT, STRING, TIMESTAMP, struct
 from playlist_engine.session import output_folder
-from playlist_engine.sources.replies import distinct_replies
-from playlist_engine.sources.store import KeyedTable, StoredTable
+from playlist_engine.sources.store import StoredTable
 from playlist_engine.sources.tables import read_stream
-from playlist_engine.streaming.base import StreamingTable
+from playlist_engine.streaming.base import SeenReplies, StreamingTable
 
 EPISODE_GAP_SECONDS = 300
 
@@ -38,67 +37,65 @@ _EPISODE = struct(
 class FetchHealth(StreamingTable):
     """Replies by outcome, and bytes received, per endpoint and UTC hour."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._hours = KeyedTable(spark, f"{folder}/hours", _HOUR, ["endpoint", "hour_start"])
+        super().__init__(folder)
+        self._seen = SeenReplies(spark, folder)
+        self._hours = StoredTable(spark, f"{folder}/hours", _HOUR, combine=_sum_by_hour)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        calls = stream.select(
+        return stream.withColumn("error", call_error()).selectExpr(
             "response_id",
             "endpoint",
             "fetched_at",
-            call_error().alias("error"),
-            F.coalesce(F.octet_length("body"), F.lit(0)).alias("body_bytes"),
-        )
-        return (
-            distinct_replies(calls)
-            .groupBy("endpoint", F.window("fetched_at", "1 hour"))
-            .agg(
-                F.count("*").alias("replies"),
-                F.expr("count_if(error IS NULL) AS succeeded"),
-                F.expr("count_if(error = 'rate_limited') AS rate_limited"),
-                F.expr("count_if(error = 'io_error') AS io_errors"),
-                F.expr("count_if(error = 'http_error') AS http_errors"),
-                F.sum("body_bytes").alias("body_bytes"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
+            "1 AS replies",
+            "int(error IS NULL) AS succeeded",
+            "int(error <=> 'rate_limited') AS rate_limited",
+            "int(error <=> 'io_error') AS io_errors",
+            "int(error <=> 'http_error') AS http_errors",
+            "coalesce(octet_length(body), 0) AS body_bytes",
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self._hours.merge(batch, version=version)
+        replies = self._seen.admit(batch, version)
+        hourly = replies.withColumn("hour_start", F.window("fetched_at", "1 hour").start)
+        self._hours.append(_sum_by_hour(hourly), version)
 
     def read(self) -> DataFrame:
         return self._hours.read()
 
 
+def _sum_by_hour(counts: DataFrame) -> DataFrame:
+    endpoint, hour_start, *measures = _HOUR.names
+    return counts.groupBy(endpoint, hour_start).agg(*[F.sum(name).alias(name) for name in measures])
+
+
 class RateLimitEpisodes(StreamingTable):
     """Per endpoint, the runs of 429 replies with no more than five minutes between them.
 
-    Spark's session windows would sort all of an endpoint's refusals in one task, and need a
-    watermark to emit anything. Here refusals are first counted in five-minute periods, inside which
-    no gap can be too long, and only those periods are chained.
+    A session window would sort all of an endpoint's refusals in one task. Here they are first
+    counted in five-minute periods, inside which no gap can be too long, and only those are chained.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(folder)
+        self._seen = SeenReplies(spark, folder)
         self._episodes = StoredTable(spark, f"{folder}/episodes", _EPISODE, combine=unite_episodes)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        refusals = stream.where(F.col("status") == TOO_MANY_REQUESTS).select(
-            "response_id",
-            "endpoint",
-            F.col("fetched_at").alias("started_at"),
-            F.col("fetched_at").alias("ended_at"),
-            F.lit(1).alias("refusals"),
-            asked_wait_seconds().alias("asked_wait_seconds"),
-        )
-        return distinct_replies(refusals)
+        refusals = stream.where(F.col("status") == TOO_MANY_REQUESTS)
+        wait = asked_wait_seconds().alias("asked_wait_seconds")
+        return refusals.select("response_id", "endpoint", "fetched_at", wait)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        periods = batch.withColumn("episode", period_number("started_at", EPISODE_GAP_SECONDS))
-        self._episodes.append(unite_episodes(_sum_by_episode(periods)), version)
+        refusals = self._seen.admit(batch, version).withColumns(
+            {
+                "episode": period_number("fetched_at", EPISODE_GAP_SECONDS),
+                "started_at": F.col("fetched_at"),
+                "ended_at": F.col("fetched_at"),
+                "refusals": F.lit(1),
+            }
+        )
+        self._episodes.append(unite_episodes(_sum_by_episode(refusals)), version)
 
     def read(self) -> DataFrame:
         return self._episodes.read()

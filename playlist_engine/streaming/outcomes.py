@@ -50,7 +50,7 @@ class RequestOutcomes(StreamingTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(folder)
         self._events = StoredTable(spark, f"{folder}/events", _EVENT)
         self._outcomes = KeyedTable(spark, f"{folder}/outcomes", _OUTCOME, ["request_id"])
 
@@ -58,6 +58,7 @@ class RequestOutcomes(StreamingTable):
         return stream.withColumn("cell", _cell(0))
 
     def absorb(self, batch: DataFrame, version: int) -> None:
+        batch = materialize(batch.distinct())
         self._events.append(batch, version)
         recent = self._events.read().where(_within_deadline_of(batch))
         requests = materialize(_in_cells_of(batch, recent, "request_id", also=-1).distinct())

@@ -18,12 +18,12 @@ _WINDOW = struct(window_start=TIMESTAMP, album_id=STRING, adds=BIGINT, last_day_
 class TrendingAlbums(StreamingTable):
     """Additions per album in seven-day windows that start at every UTC midnight.
 
-    Entries come in no time order, so no window ever closes. Rather than hold every window in
-    streaming state, each batch appends its own counts and the table adds them up.
+    Entries come in no time order, so no window ever closes. Each batch appends its own counts, and
+    the table adds them up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_adds: int = 5):
-        super().__init__(spark, folder)
+        super().__init__(folder)
         self._min_adds = min_adds
         self._windows = StoredTable(spark, f"{folder}/windows", _WINDOW, combine=_add_up)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,26 +12,29 @@ from pyspark.sql import functions as F
 from playlist_engine.functions.dates import release_year
 from playlist_engine.plans.artists.reach import approx_artist_reach, estimate_reach
 from playlist_engine.plans.tracks.trends import QUANTILES, approx_duration_quantiles
+from playlist_engine.sources.store import read_written
 from playlist_engine.sources.tables import read_table
-from tests.support import assert_rows, at, entries, rows_of, run_sql, track
+from tests.odd_catalog import EPOCH
+from tests.support import assert_rows, at, entries, rows_of, table_rows, track
 
-EXACT_REACH = """
-    SELECT artist.id, period, count(DISTINCT playlist_id), count(DISTINCT added_by)
-    FROM
-        playlist_entries,
-        unnest(item.artists) AS credits(artist),
-        unnest(['all', CASE WHEN epoch_us(added_at) > 0
-            THEN strftime(make_timestamp(epoch_us(added_at)), '%Y-%m') ELSE 'unknown' END
-        ]) AS periods(period)
-    WHERE artist.id IS NOT NULL
-    GROUP BY ALL
-"""
+
+def counted_reach(data_dir: str) -> dict[tuple, tuple]:
+    """The exact numbers of playlists and curators by artist and period."""
+    playlists, curators = defaultdict(set), defaultdict(set)
+    for row in table_rows(data_dir, "playlist_entries"):
+        month = f"{row['added_at']:%Y-%m}" if (row["added_at"] or EPOCH) > EPOCH else "unknown"
+        credits = (row["item"] or {}).get("artists") or []
+        artist_ids = {artist and artist["id"] for artist in credits} - {None}
+        for key in product(artist_ids, [month, "all"]):
+            playlists[key].add(row["playlist_id"])
+            curators[key].add(row["added_by"])
+    return {key: (len(playlists[key]), len(curators[key] - {None})) for key in playlists}
 
 
 @pytest.mark.parametrize("tables", ["large_sample_dir", "odd_dir"])
 def test_reach_estimates_are_close(scattered, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = {row[:2]: row[2:] for row in rows_of(run_sql(data_dir, EXACT_REACH))}
+    exact = counted_reach(data_dir)
     estimates = rows_of(approx_artist_reach(scattered, data_dir))
     assert sorted(row[:2] for row in estimates) == sorted(exact)
     for row in estimates:
@@ -42,7 +47,7 @@ def test_any_span_can_be_estimated_from_the_stored_sketches(spark, data_dir_of,
     added = [("p", 0), ("p", 31), ("q", 31), ("r", 62)]
     slots = [entries(name, song, added_at=at(days=days))[0] for name, days in added]
     approx_artist_reach(spark, data_dir_of(playlist_entries=slots), str(tmp_path))
-    span = spark.read.parquet(str(tmp_path / "*")).where("period BETWEEN '2026-01' AND '2026-02'")
+    span = read_written(spark, str(tmp_path)).where("period BETWEEN '2026-01' AND '2026-02'")
     assert_rows(estimate_reach(span), [("ada", 2, 0)])
 
 

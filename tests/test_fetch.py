@@ -12,6 +12,7 @@ import sys
 import urllib.error
 import urllib.request
 from dataclasses import dataclass, field
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -19,8 +20,9 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
+from playlist_engine import cli
 from playlist_engine.plans.catalog.build import build_catalog
-from playlist_engine.sources.fetch import Reply, RetryPolicy, fetch, fetch_key
+from playlist_engine.sources.fetch import Reply, RetryPolicy, fetch, fetch_key, reply_log
 from playlist_engine.sources.live import (
     AuthenticationError,
     LiveService,
@@ -28,6 +30,7 @@ from playlist_engine.sources.live import (
     send_over_http,
 )
 from playlist_engine.sources.lookup import FetchedReplies
+from playlist_engine.sources.store import read_written
 from tests.small_catalog import DOCUMENTS, FEATURES
 from tests.support import assert_rows
 
@@ -174,5 +177,21 @@ def test_a_live_run_calls_each_key_once_however_often_it_is_read(spark, tmp_path
         assert_rows(result.rows, FEATURES)
     calls = network.log.read_text().split()
     assert len(calls) == len(set(calls)) == 1 + 5 + 6
-    stored = spark.read.parquet(str(tmp_path / "replies" / "*" / "*")).collect()
+    stored = reply_log(spark, source.folder).read().collect()
     assert len(stored) == len(calls) and "made-up" not in str(stored)
+
+
+def test_the_live_command_resumes_and_keeps_the_reasons_for_failures(spark, monkeypatch, tmp_path):
+    network = CatalogNetwork(tmp_path / "calls.log")
+    monkeypatch.setattr(cli, "LiveService", partial(LiveService, send=network.send))
+    for variable, value in ENVIRONMENT.items():
+        monkeypatch.setenv(variable, value)
+    (tmp_path / "ids.txt").write_text("p1\n")
+    command = ["crawl_live", f"{tmp_path}/ids.txt", f"{tmp_path}/crawl", "--concurrency", "2"]
+    cli.main(command)
+    network.log.write_text("")
+    cli.main([*command, "--result", f"{tmp_path}/features"])
+    assert network.log.read_text().split() == ["/v1/albums/al5", "/v1/tracks/t3"]
+    assert_rows(spark.read.parquet(f"{tmp_path}/features"), FEATURES)
+    rejected = read_written(spark, f"{tmp_path}/crawl/rejected")
+    assert_rows(rejected.select("resource_id", "status"), [("al5", 404), ("t3", 404)])

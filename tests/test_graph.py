@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -13,18 +14,14 @@ from playlist_engine.operators.graph import communities
 from playlist_engine.operators.graph.components import connected_components
 from playlist_engine.operators.graph.hops import hop_counts
 from playlist_engine.plans.artists.network import artist_communities, artist_influence
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, rows_of, table_rows
 
-LINE_UPS = """
-    SELECT coalesce([artist.id FOR artist IN artists], [])
-    FROM track_docs
-    WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, doc_id DESC) = 1
-"""
 
-
-def line_ups(data_dir: str) -> list[tuple]:
-    return [credits for (credits,) in rows_of(run_sql(data_dir, LINE_UPS))]
+def line_ups(data_dir: str) -> list[list]:
+    """The credited artist ids of each current track."""
+    rows = sorted(table_rows(data_dir, "track_docs"), key=itemgetter("fetched_at", "doc_id"))
+    current = {row["id"]: row["artists"] for row in rows if row["id"] is not None}
+    return [[artist and artist["id"] for artist in credits or []] for credits in current.values()]
 
 
 def test_components_of_a_long_chain_a_hub_a_clique_and_loners(scattered):

@@ -14,7 +14,7 @@ from playlist_engine.plans.ingest.payloads import check_payloads, explode_json_a
 from playlist_engine.plans.ingest.responses import split_replies
 from playlist_engine.plans.quality.validation import quarantine_tracks
 from playlist_engine.schemas import BIGINT, struct
-from tests.support import album, assert_rows, playlist, reply, rows_of, run_sql, stored, track
+from tests.support import album, assert_rows, playlist, reply, rows_of, stored, table_rows, track
 
 
 def test_rejected_replies_keep_their_reason_status_and_body(table_of, reported, tmp_path):
@@ -111,9 +111,9 @@ def conflicts_dir(data_dir_of):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "conflicts_dir"])
 def test_inferred_fields_match_a_walk_over_every_value(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    answered = "SELECT endpoint, body FROM api_responses WHERE status BETWEEN 200 AND 299"
     documents = defaultdict(list)
-    for endpoint, body in rows_of(run_sql(data_dir, answered)):
+    for row in table_rows(data_dir, "api_responses"):
+        endpoint, body = row["endpoint"], row["body"] if row["status"] in range(200, 300) else None
         try:
             found = [json.loads(body)]
             if endpoint == "playlists":

@@ -18,21 +18,18 @@ from playlist_engine.learning.recommendations import (
 )
 from playlist_engine.learning.segments import TRAITS, cluster_playlists, segment_playlists
 from playlist_engine.sources.tables import read_table
-from tests.support import album, assert_rows, bag_of, entries, rows_of, run_sql, stored, track
-
-PAIRS = """
-    SELECT playlist_id, item.id, min(entry_id) % 10 = 0
-    FROM playlist_entries
-    WHERE item.id IS NOT NULL
-    GROUP BY ALL
-"""
+from tests.support import album, assert_rows, bag_of, entries, rows_of, stored, table_rows, track
 
 
 def split_pairs(data_dir: str) -> tuple[dict[str, set], set[tuple]]:
     """Each playlist's training tracks, and the held-out pairs."""
+    entry_ids = defaultdict(list)
+    for row in table_rows(data_dir, "playlist_entries"):
+        if row["item"] and row["item"]["id"] is not None:
+            entry_ids[row["playlist_id"], row["item"]["id"]].append(row["entry_id"])
     training, held_out = defaultdict(set), set()
-    for playlist_id, track_id, is_held_out in rows_of(run_sql(data_dir, PAIRS)):
-        if is_held_out:
+    for (playlist_id, track_id), ids in entry_ids.items():
+        if min(ids) % 10 == 0:
             held_out.add((playlist_id, track_id))
         else:
             training[playlist_id].add(track_id)

@@ -41,8 +41,8 @@ def test_a_single_machine_falls_back_to_a_temporary_folder():
 def test_the_command_line_passes_options_and_stores_the_result(spark, data_dir_of, tmp_path):
     tracks = [stored(track(f"t{n}", artists=["ada"], popularity=n)) for n in range(3)]
     data_dir = data_dir_of(track_docs=tracks)
-    cli.main(["artist_top_tracks", data_dir, "--k", "1", "--result", str(tmp_path)])
-    assert_rows(spark.read.parquet(str(tmp_path / "*")), [("ada", 1, "t2", None, None, 2)])
+    cli.main(["artist_top_tracks", data_dir, "--k", "1", "--result", f"{tmp_path}/top"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/top"), [("ada", 1, "t2", None, None, 2)])
 
 
 def test_the_help_describes_every_job(capsys):

@@ -25,11 +25,11 @@ from tests.support import (
 )
 
 WRITES_PER_BATCH = {
-    "stream_playlist_metadata": 2,
+    "stream_playlist_metadata": 3,
     "stream_latest_tracks": 1,
     "stream_track_details": 3,
-    "stream_fetch_health": 1,
-    "stream_rate_limit_episodes": 1,
+    "stream_fetch_health": 2,
+    "stream_rate_limit_episodes": 2,
     "stream_request_outcomes": 2,
     "stream_trending_albums": 1,
 }
@@ -129,4 +129,3 @@ def test_a_running_stream_quarantines_each_bad_reply_once(spark, tmp_path):
         query.stop()
     quarantined = table.quarantine.read().select("resource_id", "reason", "body")
     assert_rows(quarantined, [("p", "rate_limited", None), ("q", "empty", '{"items": []}')])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
