@@ -19,7 +19,7 @@ def modularity_communities(
 
     `edges` lists each undirected link once, with a `weight`. At each level, all groups at once pick
     the neighbour whose merger would raise modularity most, and the graph is contracted along the
-    picks. This ends when they promise less than `min_gain`. A level that does harm is undone.
+    picks. This ends when a level promises or brings less than `min_gain`; a harmful one is undone.
     """
     both_ways = edges.unionByName(edges.selectExpr("dst AS src", "src AS dst", "weight"))
     edges, size = materialize_measured(both_ways, weight=F.sum("weight"), edges=F.count("*"))
@@ -34,9 +34,9 @@ def modularity_communities(
         )
         if figures["modularity"] <= best:
             return final_groups(nodes, levels[:-1]), best
+        if min(figures["modularity"] - best, figures["promised"]) < min_gain:
+            return final_groups(nodes, levels), figures["modularity"]
         most_groups, best = figures["groups"], figures["modularity"]
-        if figures["promised"] < min_gain:
-            return final_groups(nodes, levels), best
         levels.append(materialize(_follow_picks(picks, most_groups)))
         edges = _contract(edges, broadcast_if_few(levels[-1], most_groups))
         # A checkpoint inherits Spark's size estimate, whose digits multiply with each level's joins
@@ -53,10 +53,12 @@ def _picks(edges: DataFrame, total: float, most_groups: int) -> DataFrame:
     return (
         edges.withColumn("share", F.col("weight") / total)
         .withColumn("gain", F.expr("IF(src = dst, 0, greatest(share - src_share * dst_share, 0))"))
+        # Ties go by lot. By id, every group in a chain could pick the next one and none would meet.
+        .withColumn("lot", F.expr("xxhash64(least(src, dst), greatest(src, dst))"))
         .groupBy(F.expr("src AS node"))
         .agg(
             F.expr("sum(IF(src = dst, share, 0)) - pow(max(src_share), 2) AS modularity"),
-            F.expr("max_by(IF(gain > 0, dst, src), (gain, dst)) AS pick"),
+            F.expr("max_by(IF(gain > 0, dst, src), (gain, lot)) AS pick"),
             F.expr("max(gain) AS gain"),
         )
     )

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlist_engine.functions.fields import ColumnOrName, as_column
-from playlist_engine.session import materialize
+from playlist_engine.session import materialize_measured
 
 _SLICE = "_slice"
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -25,16 +26,16 @@ class OrderedGroups:
 
     sliced: DataFrame
     keys: Sequence[str]
-    order: Sequence[ColumnOrName]
+    order: Sequence[str]
+    slices: int
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
-    ) -> OrderedGroups:
-        """Slice rows. Rows that tie on `order` stay together, so it should be close to unique."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Slice rows by ascending `order`, which has to tell the rows of a group apart."""
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         # The range bounds are sampled; the checkpoint makes all scans see the same slices.
-        return cls(materialize(ranged), keys, order)
+        sliced, figures = materialize_measured(ranged, slices=F.max(_SLICE) + 1)
+        return cls(sliced, keys, order, figures["slices"] or 0)
 
     @property
     def rows(self) -> DataFrame:
@@ -78,27 +79,29 @@ class OrderedGroups:
         over_totals: Column,
         combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
-        earlier = (Window.unboundedPreceding, -1)
+        """Aggregate a row's predecessors in its slice, and `combine` that with earlier slices."""
         earlier_rows = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
-        earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        part = F.struct(_SLICE, *self.keys)
-        # Only the first group of a slice can have begun earlier: at most one carry per slice.
-        carries = (
+        scanned = self.sliced.withColumn(name, over_rows.over(earlier_rows.rowsBetween(*_EARLIER)))
+        carried = F.lit(None)
+        if self.slices > 1:
+            carries = F.broadcast(self._carries(slice_total, over_totals))
+            scanned = scanned.join(carries, F.struct(_SLICE, *self.keys) == F.col("_part"), "left")
+            carried = F.col("_carried")
+        scanned = scanned.withColumn(name, combine(F.col(name), carried))
+        return replace(self, sliced=scanned.drop("_part", "_carried"))
+
+    def _carries(self, slice_total: Column, over_totals: Column) -> DataFrame:
+        """At most one row per slice, since only a slice's first group can have begun earlier."""
+        earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(*_EARLIER)
+        return (
             self.sliced.groupBy(_SLICE, *self.keys)
             .agg(slice_total.alias("_total"))
             .select(
-                part.alias("_part"),
-                over_totals.over(earlier_slices.rowsBetween(*earlier)).alias("_carried"),
+                F.struct(_SLICE, *self.keys).alias("_part"),
+                over_totals.over(earlier_slices).alias("_carried"),
             )
-            .where(F.col("_carried").isNotNull())
-        )
-        scanned = (
-            self.sliced.withColumn(name, over_rows.over(earlier_rows.rowsBetween(*earlier)))
-            .join(F.broadcast(carries), part == F.col("_part"), "left")
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_part", "_carried")
+            .where("_carried IS NOT NULL")
         )
-        return replace(self, sliced=scanned)
 
 
 def as_of_join(

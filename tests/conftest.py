@@ -27,7 +27,7 @@ SCATTERED = {
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "playlist-engine-tests",
         {
@@ -35,7 +35,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START_JVM,
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.buffer.pageSize": "1m",
             "spark.default.parallelism": "4",
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

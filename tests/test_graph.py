@@ -71,6 +71,12 @@ def test_communities_recover_cliques_in_a_ring(scattered, monkeypatch):
     assert modularity == pytest.approx(45 / 46 - 1 / 5)
 
 
+def test_communities_cut_an_evenly_weighted_chain_into_stretches(spark):
+    links = spark.range(599).selectExpr("id AS src", "id + 1 AS dst", "1L AS weight")
+    _, modularity = communities.modularity_communities(spark.range(600), links)
+    assert modularity > 0.85
+
+
 @pytest.mark.parametrize("tables, least", [("large_sample_dir", 0.85), ("odd_dir", 0.2)])
 def test_artist_communities_reach_the_reported_modularity(spark, request, reported, tables, least):
     data_dir = request.getfixturevalue(tables)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -12,28 +11,29 @@ from playlist_engine.session import output_folder, shared_folder
 from tests.support import assert_rows, stored, track
 
 
-def session_without_shared_folder(master: str) -> Mock:
+def fake_session(master: str, checkpoint_dir: str | None = None) -> Mock:
     spark = Mock()
-    spark.conf.get.return_value = None
+    spark.conf = {"spark.checkpoint.dir": checkpoint_dir}
     spark.sparkContext.getCheckpointDir.return_value = None
     spark.sparkContext.master = master
     return spark
 
 
-def test_output_goes_to_a_new_folder_inside_the_shared_one(spark):
-    folders = {Path(output_folder(spark, None, "result")) for _ in range(2)}
+def test_output_goes_to_a_new_folder_inside_the_shared_one():
+    spark = fake_session("yarn", "hdfs:///shared/")
+    folders = {output_folder(spark, None, "result") for _ in range(2)}
     assert len(folders) == 2
-    assert {str(folder.parent) for folder in folders} == {spark.conf.get("spark.checkpoint.dir")}
+    assert all(folder.startswith("hdfs:///shared/result-") for folder in folders)
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_shared_folder(master))
+        shared_folder(fake_session(master))
 
 
 def test_a_single_machine_falls_back_to_a_temporary_folder():
-    spark = session_without_shared_folder("local[2]")
+    spark = fake_session("local[2]")
     folder = shared_folder(spark)
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
