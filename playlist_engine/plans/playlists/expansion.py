@@ -60,25 +60,16 @@ def album_suggestions(
 ) -> DataFrame:
     """For each playlist, the k most popular tracks of its own albums that it does not hold.
 
-    They all lie on the albums whose best missing track is among the k best, so only those albums
-    are expanded.
+    They all lie on the albums whose best missing track is among the k best, so only those are
+    expanded. The album in place p has p - 1 tracks ahead of it, and can fill only the places left.
     """
     tracks = materialize(current_tracks(track_docs, "popularity", track_name="name"))
     listings = album_tracks(stored_albums(album_docs, "track_ids"), distinct=True)
     listed = materialize(skew_join(listings, tracks.drop("track_name"), "track_id"))
-    # Offers sort best first: scored before unscored, then by falling score, then by id.
-    offer = "struct(popularity IS NULL AS is_unscored, ~popularity AS falling, track_id)"
-    albums = listed.groupBy("album_id").agg(F.expr(f"sort_array(collect_list({offer})) AS offers"))
-    missing = "filter(offers, offer -> NOT array_contains(held_ids, offer.track_id))"
-    open_albums = (
-        skew_join(holdings_by_album(entries, listed), albums, "album_id")
-        .where("array_size(held_ids) < array_size(offers)")
-        .selectExpr("playlist_id", "album_id", f"slice({missing}, 1, {k}) AS offers")
-    )
-    by_best_offer = [F.expr(f"offers[0].{part}") for part in ("is_unscored", "falling", "track_id")]
+    best_offer = [F.expr(f"offers[0].{part}") for part in ("is_unscored", "falling", "track_id")]
     candidates = (
-        top_k(open_albums, ["playlist_id"], by_best_offer, k, with_ties=True)
-        .select("playlist_id", "album_id", F.inline(F.expr(f"slice(offers, 1, {k + 1} - place)")))
+        top_k(_missing_by_album(entries, listed, k), ["playlist_id"], best_offer, k, with_ties=True)
+        .selectExpr("playlist_id", "album_id", f"inline(slice(offers, 1, {k} - (place - 1)))")
         .groupBy("playlist_id", "track_id", F.expr("~falling AS popularity"))
         .agg(F.min("album_id").alias("album_id"))
     )
@@ -88,6 +79,19 @@ def album_suggestions(
     )
 
 
+def _missing_by_album(entries: DataFrame, listed: DataFrame, k: int) -> DataFrame:
+    """Per playlist and album, as `offers`, the k best tracks that the playlist lacks, if any."""
+    # Offers sort best first. Flipping a score's bits reverses its order and cannot overflow.
+    offer = "struct(popularity IS NULL AS is_unscored, ~popularity AS falling, track_id)"
+    albums = listed.groupBy("album_id").agg(F.expr(f"sort_array(collect_list({offer})) AS offers"))
+    missing = "filter(offers, offer -> NOT array_contains(held_ids, offer.track_id))"
+    return (
+        skew_join(holdings_by_album(entries, listed), albums, "album_id")
+        .where("array_size(held_ids) < array_size(offers)")
+        .selectExpr("playlist_id", "album_id", f"slice({missing}, 1, {k}) AS offers")
+    )
+
+
 def top_albums_per_playlist(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find the longest albums behind each stored playlist."""
     entries = read_table(spark, data_dir, "playlist_entries")

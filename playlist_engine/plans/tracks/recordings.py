@@ -53,6 +53,19 @@ def track_works(track_docs: DataFrame) -> DataFrame:
             "*", work_title("name").alias("title"), first_of("artist_ids").alias("artist_id")
         )
     )
+    keyed = materialize(_with_work_key(tracks).select("track_id", "name", "title", "work_key"))
+    return describe_groups(keyed, "track_id", ["work_key"]).select(
+        "track_id",
+        F.col("name").alias("track_name"),
+        F.col("group_id").alias("work_id"),
+        F.col("title").alias("work_title"),
+        version_note("name").alias("version"),
+        F.col("group_size").alias("versions"),
+    )
+
+
+def _with_work_key(tracks: DataFrame) -> DataFrame:
+    """Add a `work_key` that versions share. A track that matches no work gets one of its own."""
     songs = materialize(_linked_songs(tracks.where("title <> '' AND artist_id IS NOT NULL")))
     sole_works = (
         songs.groupBy("title")
@@ -62,20 +75,7 @@ def track_works(track_docs: DataFrame) -> DataFrame:
     matched = skew_join(tracks, songs, ["title", "artist_id"], "left")
     matched = skew_join(matched, sole_works, "title", "left")
     work = F.coalesce("work", "sole_work")
-    keyed = matched.select(
-        "track_id",
-        "name",
-        "title",
-        F.struct(work, F.when(work.isNull(), F.col("track_id"))).alias("work_key"),
-    )
-    return describe_groups(materialize(keyed), "track_id", ["work_key"]).select(
-        "track_id",
-        F.col("name").alias("track_name"),
-        F.col("group_id").alias("work_id"),
-        F.col("title").alias("work_title"),
-        version_note("name").alias("version"),
-        F.col("group_size").alias("versions"),
-    )
+    return matched.withColumn("work_key", F.struct(work, F.when(work.isNull(), F.col("track_id"))))
 
 
 def _linked_songs(tracks: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def trends_by_year(track_docs: DataFrame) -> DataFrame:
         F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
         F.count("*").alias("tracks"),
         F.count_distinct("album_id").alias("albums"),
-        F.avg(seconds("duration_ms")).alias("avg_duration_seconds"),
+        seconds(F.avg("duration_ms")).alias("avg_duration_seconds"),
         F.avg("popularity").alias("avg_popularity"),
     )
     return groups.select("grain", *[name for name in groups.columns if name != "grain"])

@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 
 from playlist_engine.sources.fetch import Client, Key, Reply, RetryPolicy
 
-TOKEN_MARGIN_SECONDS = 60
 TIMEOUT_SECONDS = 30
 
+# A token is renewed this long before it expires.
+TOKEN_MARGIN_SECONDS = 60
+
 # Where a document lives under the base URL, if not at `endpoint/id`.
 _PATH_SUFFIXES = {"playlists": "/items"}
 

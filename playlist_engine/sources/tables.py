@@ -12,6 +12,9 @@ from playlist_engine.sources.files import is_file
 
 FILES_PER_BATCH = 10_000
 
+# By default, a file stream silently skips a new file whose timestamp is over a week old.
+_ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
@@ -22,7 +25,9 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of its files. A backlog is worked off in bounded batches."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[name]).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
+    )
     path = f"{data_dir}/{name}.parquet"
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if is_file(spark, path) else path)

@@ -19,6 +19,16 @@ from playlist_engine.schemas import TABLES
 
 MONDAY = datetime(2026, 1, 5, tzinfo=timezone.utc)
 
+# Scaled down, so that adaptive execution treats a few thousand rows as it would treat billions.
+EAGER_TO_SPLIT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "20",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+}
+
 _row_ids = count(1)
 
 

@@ -12,15 +12,7 @@ from pyspark.sql import functions as F
 from playlist_engine.operators import cooccurrence, joins, pair_counting, pairs, set_similarity
 from playlist_engine.operators.groups import latest, top_k
 from playlist_engine.operators.ordered import OrderedGroups, as_of_join
-from tests.support import assert_rows, at, final_plan, settings
-
-EAGER_TO_SPLIT = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "20",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-}
+from tests.support import EAGER_TO_SPLIT, assert_rows, at, final_plan, settings
 
 
 @pytest.fixture

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from hashlib import sha1
 
 import pytest
 
@@ -10,7 +11,17 @@ from playlist_engine.jobs import JOBS
 from playlist_engine.plans.albums.rankings import top_by_track_count
 from playlist_engine.plans.catalog import flatten
 from playlist_engine.sources.tables import read_table
-from tests.support import final_plan, settings
+from tests.support import (
+    EAGER_TO_SPLIT,
+    album,
+    assert_matches_sql,
+    entries,
+    final_plan,
+    settings,
+    stored,
+    track,
+    write_tables,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -19,6 +30,20 @@ def unabridged_scans(spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def hit_album_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("hit-album")
+    keys = ["hit", *[f"n{n}" for n in range(500)]]
+    for part in range(4):
+        slots = []
+        for n in range(2000):
+            songs = [track(key, key) for key in ("hit", keys[1 + n % 500])]
+            slots += entries(sha1(f"{part} {n}".encode()).hexdigest(), songs)
+        write_tables(folder, playlist_entries=slots)
+    albums = [stored(album(key, [key])) for key in keys]
+    return write_tables(folder, album_docs=albums, track_docs=[stored(track(key)) for key in keys])
+
+
 def test_flattening_needs_no_shuffle(spark, odd_dir):
     entries = read_table(spark, odd_dir, "playlist_entries")
     albums = flatten.flat_albums(read_table(spark, odd_dir, "album_docs"))
@@ -27,6 +52,16 @@ def test_flattening_needs_no_shuffle(spark, odd_dir):
     assert "Exchange" not in final_plan(flatten.album_tracks(albums, distinct=True))
 
 
+@pytest.mark.parametrize(
+    "name", ["top_albums_per_playlist", "playlist_album_coverage", "track_features_by_playlist"]
+)
+def test_an_album_in_every_playlist_is_split_across_tasks(spark, hit_album_dir, name):
+    with settings(spark, EAGER_TO_SPLIT):
+        result = JOBS[name](spark, hit_album_dir)
+        assert "skew=true" in final_plan(result)
+        assert_matches_sql(JOBS[name], result, hit_album_dir)
+
+
 def test_top_albums_avoid_a_full_sort(spark, odd_dir):
     plan = final_plan(top_by_track_count(flatten.playlist_metadata(spark, odd_dir)))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

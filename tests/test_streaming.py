@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from playlist_engine.jobs import JOBS
@@ -78,6 +80,15 @@ def test_replies_may_be_partitioned_by_endpoint(spark, odd_dir, tmp_path):
         assert_matches_sql(job, job(spark, str(tmp_path)), odd_dir)
 
 
+def test_a_late_file_with_an_old_timestamp_still_counts(deliver, tmp_path):
+    job = JOBS["stream_fetch_health"]
+    deliver(job, api_responses=[reply("albums", "a")])
+    write_tables(tmp_path / "in", api_responses=[reply("albums", "b")])
+    for file in tmp_path.glob("in/api_responses.parquet/*"):
+        os.utime(file, (1, 1))
+    assert deliver(job).first().replies == 2
+
+
 def test_a_late_refusal_unites_two_episodes(deliver):
     def refusals(*minutes):
         return [reply("albums", "a", None, 429, at(minutes=m), retry_after="2") for m in minutes]
