@@ -86,7 +86,8 @@ def block_features(page: Page) -> np.ndarray:
     for block in page.blocks:
         bits = inherited[block.element] | core[block.element] | _text_features(block, page.title)
         leaf = page.elements[page.elements[block.element].innermost_block].tag
-        bits |= _BIT.get(f"is <{leaf}>", 0)
+        is_layout_cell = leaf == "td" and not bits & (_NEAR_CORE | _BIT["under content"])
+        bits |= _BIT.get("is <div>" if is_layout_cell else f"is <{leaf}>", 0)
         if has_content and not bits & _BIT["under content"]:
             bits |= _BIT["outside content"]
         if not bits & _NEAR_CORE:
