@@ -100,8 +100,8 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window_words: int) ->
         .withColumn("spans", merge_spans(F.col("spans")))
         .withColumn("item_ids", F.sort_array(F.array_distinct(F.flatten("item_ids"))))
     )
-    elements = F.size("spans") + F.size("item_ids")
-    found, size = materialize_measured(per_text, total=F.sum(_ROW_BYTES + _ELEMENT_BYTES * elements))
+    row_bytes = _ROW_BYTES + _ELEMENT_BYTES * (F.size("spans") + F.size("item_ids"))
+    found, size = materialize_measured(per_text, total=F.sum(row_bytes))
     return F.broadcast(found) if (size["total"] or 0) <= MAX_BROADCAST_BYTES else found
 
 

@@ -43,6 +43,7 @@ _ROLE_OF_WORD = {word: role for role, words in ROLE_WORDS.items() for word in wo
 _ANCESTORS = ("article", "main", "section", "ul", "ol", "table")
 _LEAVES = ("p", "h1", "h2", "h3", "h4", "li", "td", "div", "pre")
 _CONTAINERS = {*"html body div section td center".split(), *ROLE_TAGS}
+_CORE_WEIGHTS = {"under furniture": 0.01, "under content": 5}
 _LENGTHS = (12, 30, 60, 120, 300)
 _LINK_SHARES = (0.0, 0.3, 0.7)
 
@@ -146,7 +147,7 @@ def _core_features(page: Page, inherited: list[int]) -> list[int]:
     plain_text = Counter({0: 0})
     for block in page.blocks:
         bits = inherited[block.element]
-        weight = 0.01 if bits & _BIT["under furniture"] else 5 if bits & _BIT["under content"] else 1
+        weight = next((w for name, w in _CORE_WEIGHTS.items() if bits & _BIT[name]), 1)
         plain_text[containers[block.element]] += weight * len(block.text) * (1 - block.link_share)
     core = max(plain_text, key=plain_text.get)
     around_core = containers[page.elements[core].parent]

@@ -48,7 +48,7 @@ class _Layout:
         top = self._maybe(0.7, self._region("header", header)) + self._menu() + self._extras(0.3)
         footer = self._maybe(0.5, f"<div>{self._links()}</div>") + self._small_print()
         if self._style == "bare" and self._chance(0.4):
-            whole = "<table><tr><td>{}<tr><td>{}<td>{}<tr><td>{}</table>".format(top, *middle, footer)
+            whole = f"<table><tr><td>{top}<tr><td>{'<td>'.join(middle)}<tr><td>{footer}</table>"
         else:
             body = "".join(middle)
             body = self._region("content", body) if self._chance(0.3) else body
@@ -100,14 +100,15 @@ class _Layout:
 
     def _extras(self, chance: float) -> str:
         """Furniture that may turn up anywhere."""
+        one_of = self._random.choice
         makers = {
-            "advert": lambda: self._random.choice((self._prose(3), self._paragraph(3), self._link())),
+            "advert": lambda: one_of((self._prose(3), self._paragraph(3), self._link())),
             "notice": lambda: self._small_print() + self._maybe(0.5, "<button>OK</button>"),
             "form": lambda: f"{self._paragraph(2)}<label>{self._phrase(1, 3)}</label>",
             "meta": self._links,
-            "sidebar": lambda: self._random.choice((self._links(), self._paragraph(4))),
+            "sidebar": lambda: one_of((self._links(), self._paragraph(4))),
             "footer": lambda: self._paragraph(2),
-            "menu": lambda: self._random.choice((self._links(), self._paragraph(1))),
+            "menu": lambda: one_of((self._links(), self._paragraph(1))),
             "hidden": lambda: self._paragraph(3),
         }
         return "".join(

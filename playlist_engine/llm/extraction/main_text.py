@@ -81,9 +81,8 @@ def _each_page(label: Callable[[np.ndarray], Sequence[bool]], htmls: pa.Array) -
 
 
 def _stated_labels(features: np.ndarray) -> np.ndarray:
-    article, main, furniture = (
-        features[:, FEATURES.index(f"under {name}")] for name in ("<article>", "<main>", "furniture")
-    )
+    columns = [FEATURES.index(f"under {name}") for name in ("<article>", "<main>", "furniture")]
+    article, main, furniture = features[:, columns].T
     return (article | main) > furniture
 
 

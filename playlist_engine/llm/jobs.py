@@ -53,7 +53,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of each web page."""
     pages = read_text_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, train_extractor(label_by_markup(pages)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:

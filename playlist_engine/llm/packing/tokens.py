@@ -50,7 +50,7 @@ class Encoder:
         settings = json.loads(definition)
         added = [token["content"] for token in settings["added_tokens"]]
         self._definition = definition
-        self._ranks = _byte_ranks(settings["model"], added) if _is_plain_byte_bpe(settings) else None
+        self._ranks = _byte_ranks(settings["model"], added) if _is_plain_byte_bpe(settings) else {}
         self._exceptions = "|".join([_LONG_BLANK, *map(re.escape, added)])
 
     def __call__(self, texts: pa.Array) -> pa.Array:

@@ -67,8 +67,8 @@ def human_made_p_value(token: Column) -> Column:
         return F.sqrt(sum(F.pow(test(token, encoding), 2) for test in tests))
 
     def p_value(observed: Column) -> Column:
-        expected = F.sqrt(STRUCTURE_PER_SYMBOL * F.length(token))
-        return F.when(observed <= MAX_RANDOM_DISTANCE, _normal_cdf(observed - expected)).otherwise(1)
+        chance = _normal_cdf(observed - F.sqrt(STRUCTURE_PER_SYMBOL * F.length(token)))
+        return F.when(observed <= MAX_RANDOM_DISTANCE, chance).otherwise(1)
 
     return bind(bind(_inferred_encoding(token), distance), p_value)
 

@@ -12,7 +12,15 @@ import duckdb
 from playlist_engine.equivalent_sql import equivalent_sql
 from tests.support import assert_rows, rows_of
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "É İ ß K 😀\u00a0a\u2028b", "\x00\x1f\x7f", "\ufeffa\x0bb\x0cc"]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n",
+    "x",
+    "É İ ß K 😀 a b",
+    "\x00\x1f\x7f",
+    "﻿a\x0bb\x0cc",
+]
 
 
 def lower(text: str | None) -> str:

@@ -23,8 +23,9 @@ def trained(row) -> list[str]:
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    rows = [(1, 2, "Bo Li", "😀"), (1, 0, "system", "Be kind"), (1, 1, "Al", "Hi"), (1, 3, "Al", "é")]
-    result = rotate_perspectives(turns(spark, [*rows, (1, 4, "Cy", "Bye")]), SHORT)
+    rows = [(1, 2, "Bo Li", "😀"), (1, 0, "system", "Be kind"), (1, 1, "Al", "Hi")]
+    rows += [(1, 3, "Al", "é"), (1, 4, "Cy", "Bye")]
+    result = rotate_perspectives(turns(spark, rows), SHORT)
     assert_runs_in_the_jvm(result)
     views = {row.perspective: row for row in result.collect()}
     assert views["Al"].text == (

@@ -68,7 +68,8 @@ def test_overlaps_equal_a_search_of_every_window(spark, monkeypatch, broadcast_b
 
 def test_spans_are_cut_and_other_text_is_untouched(spark):
     texts = [f"(Start: {COUNTING.upper()}!) Mid; a-b end.", "a b", "b, a", None]
-    result = cut_contamination(documents(spark, texts), benchmark(spark, [(1, COUNTING), (2, "a b")]))
+    items = benchmark(spark, [(1, COUNTING), (2, "a b")])
+    result = cut_contamination(documents(spark, texts), items)
     assert [row.text for row in in_order(result)] == ["(Start: Mid; end.", "", "b, a", None]
 
 

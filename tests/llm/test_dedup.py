@@ -81,7 +81,8 @@ def test_classes_equal_those_of_all_pairs(scattered):
     texts += [f"{long} " * 150, f"{long} end"]
     random.shuffle(texts)
     sets = list(map(shingles, texts))
-    expected = [(i, len(sets[i]), own, own == i) for i, own in enumerate(classes_by_all_pairs(sets))]
+    classes = classes_by_all_pairs(sets)
+    expected = [(i, len(sets[i]), own, own == i) for i, own in enumerate(classes)]
     assert_rows(near_duplicate_classes(documents(scattered, texts), 0.85), expected)
 
 

@@ -43,6 +43,6 @@ def test_added_fields_replace_their_namesakes_only(spark):
 
 def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     one, many = (
-        bounded_sample(spark.range(0, 5000, 1, parts), 5000, 100, "id").collect() for parts in (1, 7)
+        bounded_sample(spark.range(0, 5000, 1, n), 5000, 100, "id").collect() for n in (1, 7)
     )
     assert len(one) == 100 and one == many

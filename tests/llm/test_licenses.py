@@ -83,7 +83,7 @@ def test_gating_loses_nothing_and_every_rule_fires(spark):
     expected = [detections_by_search(text, rules) for text in texts]
     assert {d[2] for found in expected for d in found} == set(range(len(rules)))
     for row, found in zip(in_order(find_licenses(documents(spark, texts))), expected, strict=True):
-        assert (row.n_words, row.licenses) == (len(plain_words(row.text)), resolved(found)), row.text
+        assert (row.n_words, row.licenses) == (len(plain_words(row.text)), resolved(found))
 
 
 def test_priority_containment_and_order_resolve_overlaps(spark):
@@ -105,8 +105,8 @@ def test_priority_containment_and_order_resolve_overlaps(spark):
 
 def test_long_texts_repeated_rows_clashing_columns_and_no_rows(spark):
     rows = documents(spark, ["x CC-BY 4.0; " * 5000] * 2, [None, None])
-    result = find_licenses(rows.withColumn("licenses", F.lit(1))).collect()
-    assert [(len(row.licenses), row.key_phrases[-1].start) for row in result] == [(5000, 24_996)] * 2
+    found = find_licenses(rows.withColumn("licenses", F.lit(1))).collect()
+    assert [(len(row.licenses), row.key_phrases[-1].start) for row in found] == [(5000, 24996)] * 2
     assert find_licenses(documents(spark, [])).count() == 0
 
 

@@ -49,7 +49,7 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, corpus_dir, t
     for name, _ in corpus_pipeline.STAGES[:-1]:
         rows = {row.doc_id: row for row in spark.read.parquet(f"{tmp_path}/{name}").collect()}
         assert rows.keys() & PLANTED.keys() == left.get(name, {106})
-        assert [rows[n] for n in range(30)] == [(n, t, "en", None, len(t)) for n, t in enumerate(CLEAN)]
+        assert all(rows[n] == (n, text, "en", None, len(text)) for n, text in enumerate(CLEAN))
     assert rows[106].text.endswith("password=[SECRET]") and rows[106].n_chars == len(rows[106].text)
     assert {piece.doc_id for piece in pieces.collect()} == rows.keys()
     assert reported("corpus stage secret_scan") == {"rows": 31}
@@ -57,7 +57,13 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, corpus_dir, t
 
 @pytest.mark.parametrize(
     ("name", "kept"),
-    [("quality_rules", 3), ("near_dedup", 9), ("decontamination", 10), ("secret_scan", 10), ("packing", 10)],
+    [
+        ("quality_rules", 3),
+        ("near_dedup", 9),
+        ("decontamination", 10),
+        ("secret_scan", 10),
+        ("packing", 10),
+    ],
 )
 def test_a_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, kept):
     rows = [(number, text, None, None, None) for number, text in enumerate(ODD_TEXTS, 200)]

@@ -72,7 +72,8 @@ def test_held_out_documents_are_judged_like_their_labels(spark, sample_dir):
 def test_odd_labels_and_empty_tables(spark):
     random = Random(10)
     rows = documents(spark, [*(prose(random, 80) for _ in range(4)), None], [0, 1, 1, None, 2])
-    only_good = fit_quality_model(rows, labels(spark, [(0, 1), (0, 1), (None, 0), (1, None), (2, 0)]))
+    odd_labels = labels(spark, [(0, 1), (0, 1), (None, 0), (1, None), (2, 0)])
+    only_good = fit_quality_model(rows, odd_labels)
     assert judge_quality(rows, only_good).where("kept").count() == 4
     assert judge_quality(documents(spark, []), only_good).count() == 0
     assert fit_quality_model(rows, labels(spark, [(0, 0), (0, 1)])) == QualityModel()

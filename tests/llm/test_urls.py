@@ -37,7 +37,7 @@ def by_trying_every_rule(url, rules) -> tuple:
 
 
 def test_a_cascade_is_exact_on_its_universe_and_small(spark):
-    universe = spark.range(60_000).withColumn("fingerprint", fingerprint(F.col("id").cast("string")))
+    universe = spark.range(60_000).withColumn("fingerprint", fingerprint(F.expr("string(id)")))
     cascade = BloomCascade.build(universe.where("id % 20 = 0"), universe.union(universe))
     is_member = cascade.contains(F.array("fingerprint"))[0]
     assert universe.where(is_member != (F.col("id") % 20 == 0)).count() == 0
