@@ -3,19 +3,21 @@
 `from_json` alone is not enough. It ignores whatever follows the first value, gives the same row of
 nulls for `{}` and for broken text, and loses a whole list over one stray element. So the text is
 parsed inside a frame whose end marker is reached only if the text is exactly one value. Text that
-fits the schema costs one pass. The rest is read again as a variant and typed field by field.
+fits the schema costs one pass. The rest is validated without a schema and typed field by field.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructType, VariantType
+from pyspark.sql.types import DataType, MapType
 
+from playlist_engine.operators.json_values import JSON_WHITESPACE, marked, quoted, typed
 from playlist_engine.schemas import STRING, struct
 
-JSON_WHITESPACE = " \t\r\n"
-
-_END_MARKER = "playlist-engine:end-of-text"
+# Drawn anew by each process, so that no text can imitate it.
+_END_MARKER = uuid.uuid4().hex
 _STANDARD_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -26,8 +28,9 @@ def parse_json(rows: DataFrame, text: str, schema: DataType) -> DataFrame:
     """Add `doc`, the column or SQL expression `text` read as `schema`, and `json_kind`.
 
     `json_kind` is one of `blank` (null text too), `malformed`, `null`, `scalar`, `array`,
-    `empty_object` and `object`. In `doc`, an absent or wrongly typed value is null and leaves its
-    neighbours alone, except that a string field takes any other value's JSON text.
+    `empty_object` and `object`, whatever the schema. In `doc`, an absent or wrongly typed value is
+    null and leaves its neighbours alone, except that a string field takes any other value's JSON
+    text. Of a repeated field, either value may be read.
     """
     opening = _first_character(text, skipping=JSON_WHITESPACE)
     after_brace = _first_character(text, skipping=JSON_WHITESPACE + "{")
@@ -35,11 +38,11 @@ def parse_json(rows: DataFrame, text: str, schema: DataType) -> DataFrame:
     # keeps Spark from copying the parses into later filters.
     parsed = f"""
         inline(transform(array({_parse_framed(text, schema)}), typed ->
-            transform(array(IF({_is_whole("typed")}, NULL, {_parse_framed(text, VariantType())})),
+            transform(array(IF({_is_whole("typed")}, NULL, {_parse_framed(marked(text), STRING)})),
                 loose -> named_struct(
                     'doc', CASE
                         WHEN loose IS NULL THEN typed.frame.value
-                        WHEN {_is_whole("loose")} THEN {_convert("loose.frame.value", schema)}
+                        WHEN {_is_whole("loose")} THEN {typed("loose.frame.value", schema)}
                     END,
                     'json_kind', CASE
                         WHEN coalesce({opening}, '') = '' THEN 'blank'
@@ -55,7 +58,7 @@ def parse_json(rows: DataFrame, text: str, schema: DataType) -> DataFrame:
 def _parse_framed(text: str, schema: DataType) -> str:
     framed = f"""concat('{{"frame":{{"value":', {text}, ',"{_END_MARKER}":null}}}}')"""
     frame_schema = struct(frame=MapType(STRING, schema), error=STRING)
-    return f"from_json({framed}, {_quoted(frame_schema.json())}, {_STANDARD_JSON})"
+    return f"from_json({framed}, {quoted(frame_schema.json())}, {_STANDARD_JSON})"
 
 
 def _is_whole(parse: str) -> str:
@@ -64,35 +67,4 @@ def _is_whole(parse: str) -> str:
 
 
 def _first_character(text: str, skipping: str) -> str:
-    return f"substring(trim(LEADING {_quoted(skipping)} FROM {text}), 1, 1)"
-
-
-def _convert(variant: str, schema: DataType) -> str:
-    """SQL that types a variant. A cast would be too lenient: it turns "12" and 12.5 into 12."""
-    if schema in (STRING, VariantType()):
-        return f"CAST({variant} AS {schema.simpleString()})"
-    if isinstance(schema, IntegralType):
-        number = f"TRY_CAST({variant} AS {schema.simpleString()})"
-        return f"IF(schema_of_variant({variant}) = 'BIGINT', {number}, NULL)"
-    if isinstance(schema, ArrayType):
-        element = _convert("element", schema.elementType)
-        return f"transform(TRY_CAST({variant} AS ARRAY<VARIANT>), element -> {element})"
-    if isinstance(schema, StructType):
-        fields = ", ".join(
-            f"{_quoted(field.name)}, {_convert(_field(variant, field.name), field.dataType)}"
-            for field in schema.fields
-        )
-        return f"IF(TRY_CAST({variant} AS STRUCT<>) IS NULL, NULL, named_struct({fields}))"
-    as_list = f"concat('[', to_json({variant}), ']')"
-    return f"get(from_json({as_list}, {_quoted(ArrayType(schema).json())}), 0)"
-
-
-def _field(variant: str, name: str) -> str:
-    if name.isascii() and name.isidentifier():
-        return f"variant_get({variant}, '$.{name}')"
-    return f"TRY_CAST({variant} AS MAP<STRING, VARIANT>)[{_quoted(name)}]"
-
-
-def _quoted(text: str) -> str:
-    escapes = {"\\": r"\\", "'": r"\'", "\t": r"\t", "\r": r"\r", "\n": r"\n"}
-    return "'" + text.translate(str.maketrans(escapes)) + "'"
+    return f"substring(trim(LEADING {quoted(skipping)} FROM {text}), 1, 1)"

@@ -23,6 +23,7 @@ KINDS = {
         '{"id": "a"}}}',
         '{"id": "a"},"x":1',
         '{"id": "a",}',
+        '{"id": "a"},"playlist-engine:end-of-text":null}} x',
         '{"album": {"id": "a",}}',
         "{'id': 'a'}",
         '{"x": NaN}',
@@ -84,6 +85,20 @@ def test_a_wrongly_typed_value_is_null_and_spares_its_neighbours(spark):
     assert_rows(parsed(spark, [row[0] for row in expected], schema, "doc.*"), expected)
 
 
+def test_a_repeated_field_spoils_nothing_under_any_schema(spark):
+    text = '{"id": "h", "x": 1, "x": 2, "popularity": "high"}'
+    assert_rows(parsed(spark, [text], ANY_OBJECT, "json_kind"), [(text, "object")])
+    assert_rows(parsed(spark, [text], TRACK, "json_kind", "doc.id"), [(text, "object", "h")])
+
+
+def test_a_string_field_reads_the_same_whatever_its_neighbours_are(spark):
+    values = ['{"z": "$\\"$", "a": [1.0, 1e2, "\\\\"], "$": {}}', '"{\\"a\\": 1}"', '"$"', '""']
+    values += [json.dumps(["😀\n" * 50_000]), "12345678901234567890123", "false", "-0"]
+    texts = [f'{{"name": {v}, "popularity": {score}}}' for v in values for score in ("1", '"x"')]
+    names = [row.name for row in parsed(spark, texts, TRACK, "doc.name").collect()]
+    assert names[::2] == names[1::2] and names[0].startswith('{"z":"$\\"$","a"')
+
+
 def test_any_field_name_and_type_can_be_declared(spark):
     schema = struct(**{"it's.odd\\": STRING, "ratio": DOUBLE, "flag": BOOLEAN})
     expected = [
