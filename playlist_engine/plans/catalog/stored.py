@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playlist_engine.functions.fields import non_empty
 from playlist_engine.plans.catalog import flatten
 from playlist_engine.schemas import TRACK_FACTS
-from playlist_engine.session import materialize, output_folder, shuffle_width
+from playlist_engine.session import materialize, output_folder
 from playlist_engine.sources.store import write_table
 from playlist_engine.sources.tables import current_albums, current_tracks, read_table
 
@@ -79,9 +79,9 @@ def store_track_catalog(
     features = stored_track_features(
         read_table(spark, data_dir, "album_docs"), read_table(spark, data_dir, "track_docs")
     )
-    # Ranges gather a small year into one or two files, and split a large year across tasks.
+    # Rebalancing gathers a small year into one file, and splits a large year across tasks.
     return write_table(
-        features.repartitionByRange(shuffle_width(spark), "release_year", "album_id", "track_id"),
+        features.hint("rebalance", "release_year"),
         output_folder(spark, output_dir, "track-catalog"),
         partition_by=["release_year"],
     )

@@ -11,6 +11,8 @@ from pyspark import SparkConf, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playlist_engine.reporting import logger
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # A task is not worth starting for less than this share of a full load.
@@ -24,7 +26,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -78,6 +79,13 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     """The folder that the caller chose, or else a new one inside the shared folder."""
     if chosen:
         return chosen.rstrip("/")
+    folder = scratch_folder(spark, label)
+    logger.info("No output folder was given; writing to %s", folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The name for a new folder inside the shared folder."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
@@ -106,6 +114,6 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     This costs more than a checkpoint, but later reads prune columns and know the true size.
     """
     spark = rows.sparkSession
-    folder = output_folder(spark, None, "intermediate")
+    folder = scratch_folder(spark, "intermediate")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

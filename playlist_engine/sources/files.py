@@ -1,4 +1,4 @@
-"""Look at folders on any file system that Spark can read. PySpark has no public way to do so."""
+"""Handle folders on any file system that Spark can read. PySpark has no public way to do so."""
 
 from __future__ import annotations
 
@@ -20,6 +20,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Only for one that the caller itself named and wrote in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

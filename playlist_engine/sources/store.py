@@ -3,7 +3,8 @@
 Spark's overwrite mode deletes the old files before the new ones exist, and its append mode can
 leave half a job's files behind. Here every write goes to a new folder, `FIRST-LAST-TOKEN`, named
 for the table versions that it stands for, and counts only once Spark has marked it complete.
-Nothing is changed in place or deleted. A table has one writer at a time.
+No file is changed in place, and none of an earlier run is deleted. A table has one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -11,9 +12,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +23,13 @@ from pyspark.sql.types import StructType
 from playlist_engine.operators.groups import latest
 from playlist_engine.operators.joins import skew_join
 from playlist_engine.schemas import BIGINT, BOOLEAN, joined, struct
-from playlist_engine.sources.files import is_file, list_names
+from playlist_engine.sources.files import is_file, list_names, remove_own_folder, rename
 
 COMMITS_PER_COMPACTION = 16
+BUCKETS = 16
+
+# Spark, Hive and Arrow all skip a folder whose name starts with an underscore.
+RETIRED = "_retired-"
 
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]{12}")
 
@@ -41,7 +45,9 @@ class StoredTable:
     """A table that is replaced or appended to as a whole or not at all.
 
     `combine` folds rows that several appends hold for one key, for example by adding up counts.
-    It has to be associative, and each append has to be folded already.
+    It has to be associative, and each append has to be folded already. With `bucket_by`, the rows
+    lie in folders by a hash of that column, and reading some of its values opens only their
+    folders. The number of `buckets` must stay the same for the life of the table.
     """
 
     spark: SparkSession
@@ -49,6 +55,9 @@ class StoredTable:
     schema: StructType
     partition_by: Sequence[str] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
+    bucket_by: str | None = None
+    buckets: int = BUCKETS
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def version(self) -> int:
         """The number of the last complete write, or -1 before the first."""
@@ -59,14 +68,10 @@ class StoredTable:
         """The current rows, or only those whose key columns occur in `matching`."""
         return self._read(self._live_commits(), matching)
 
-    def scan(self) -> DataFrame:
-        """The rows as they were written. This needs no shuffle, as they are not combined."""
-        return self._scan(self._live_commits())
-
-    def last_write(self) -> DataFrame:
-        """Only the rows of the last append or replacement, even if they have been compacted."""
-        newest_first = sorted(self._all_commits(), key=lambda c: (-c.last, -c.first))
-        return self._read(list(islice(filter(self._is_complete, newest_first), 1)))
+    def written_after(self, version: int) -> DataFrame:
+        """The rows of the appends after a version, even if they have been compacted since."""
+        later = [c for c in self._all_commits() if version < c.first == c.last]
+        return self._read(list(filter(self._is_complete, later)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -84,11 +89,23 @@ class StoredTable:
         return [commit.folder for commit in self._live_commits()]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that no new reader needs, for a retention job to clear away."""
+        """The replaced, compacted and unfinished writes, which no new reader needs."""
         live = self._live_commits()
         current = live[-1].last if live else -1
         return [c.folder for c in self._all_commits() if c.last <= current and c not in live]
 
+    def retire_superseded(self) -> None:
+        """Leave only the current folders in view. DataFrames read earlier become invalid.
+
+        What this object wrote itself is deleted. What an earlier run wrote is kept under a name
+        that starts with `RETIRED`, so that plain Parquet readers pass over it.
+        """
+        for folder in self.superseded_folders():
+            if folder in self._own_folders:
+                remove_own_folder(self.spark, folder)
+            else:
+                rename(self.spark, folder, f"{self.path}/{RETIRED}{folder.rpartition('/')[2]}")
+
     def _compact(self) -> None:
         """Fold runs of equally long commits, so that a row is rewritten only log(n) times."""
         while len(run := self._live_commits()[-COMMITS_PER_COMPACTION:]) == COMMITS_PER_COMPACTION:
@@ -99,26 +116,37 @@ class StoredTable:
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            columns = [F.lit(None).cast(each.dataType).alias(each.name) for each in self.schema]
             return self.spark.range(0).select(*columns).limit(0)
-        parts = [self.spark.read.schema(self.schema).parquet(c.folder) for c in commits]
-        return reduce(DataFrame.unionByName, parts)
+        schema = joined(self.schema, struct(_bucket=BIGINT)) if self.bucket_by else self.schema
+        reader, folders = self.spark.read.schema(schema), [c.folder for c in commits]
+        if self.partition_by or self.bucket_by:
+            return reduce(DataFrame.unionByName, map(reader.parquet, folders))
+        return reader.parquet(*folders)
 
     def _read(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
         rows = self._scan(commits)
-        if matching is not None:
+        if matching is not None and commits:
+            if self.bucket_by in matching.columns:
+                touched = matching.agg(F.collect_set(self._bucket())).first()[0]
+                rows = rows.where(F.col("_bucket").isin(touched))
             rows = skew_join(rows, matching, matching.columns, "left_semi")
         if self.combine and len(commits) > 1:
             rows = self.combine(rows)
         return rows.select(*self.schema.names)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), self.buckets)
+
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        (
-            rows.select(*self.schema.names)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.path}/{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}")
-        )
+        rows, folders = rows.select(*self.schema.names), list(self.partition_by)
+        if self.bucket_by:
+            rows = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+            folders.append("_bucket")
+        target = f"{self.path}/{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*folders).parquet(target)
+        self._own_folders.add(target)
 
     def _live_commits(self) -> list[_Commit]:
         """The complete commits that together cover each version once, oldest first."""
@@ -141,15 +169,19 @@ class KeyedTable:
     """A stored table with one row per key that takes upserts and deletes.
 
     A merge writes only the changed rows. Reading and compaction keep each key's last change.
+    The `layout` takes the bucket settings of `StoredTable`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], **layout
+    ):
         self.keys = list(keys)
         self.changes = StoredTable(
             spark,
             path,
             joined(schema, struct(_version=BIGINT, _deleted=BOOLEAN)),
             combine=lambda rows: latest(rows, keys, ["_version"]),
+            **layout,
         )
 
     def exists(self) -> bool:
@@ -187,9 +219,10 @@ class Split(NamedTuple):
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at `path` with `rows` and read it back."""
+    """Replace the table at `path` with `rows`, retire what it held before, and read it back."""
     table = StoredTable(rows.sparkSession, path, rows.schema, partition_by)
     table.replace(rows)
+    table.retire_superseded()
     return table.read()
 
 

@@ -1,4 +1,4 @@
-"""Stored tables: atomic, repeatable, and never deleting."""
+"""Stored tables: atomic and repeatable."""
 
 from __future__ import annotations
 
