@@ -11,10 +11,24 @@ from pyspark.sql.types import StructType
 
 from playlist_engine.functions.dates import release_year
 from playlist_engine.operators.guards import fail_if
+from playlist_engine.operators.parsing import parse_json
 from playlist_engine.plans.catalog import flatten
+from playlist_engine.plans.ingest.inference import (
+    body_documents,
+    inferred_schema,
+    with_distinct_names,
+)
 from playlist_engine.plans.ingest.payloads import playlist_rejection, playlist_verdict
 from playlist_engine.reporting import report
-from playlist_engine.schemas import ALBUM, TRACK, TRACK_ALBUM_ID, TRACK_FACTS, only, playlist_of
+from playlist_engine.schemas import (
+    ALBUM,
+    ANY_OBJECT,
+    TRACK,
+    TRACK_ALBUM_ID,
+    TRACK_FACTS,
+    only,
+    playlist_of,
+)
 from playlist_engine.session import materialize_measured, output_folder
 from playlist_engine.sources.lookup import ArchivedReplies, ReplySource, look_up
 from playlist_engine.sources.replies import is_kept
@@ -40,6 +54,9 @@ class CatalogRun:
     A stage is computed when it is called, and its counts ride on that same pass. A failed lookup
     does not stop the others; `finish` stores them all. With `strict`, the run fails instead on a
     playlist that yields nothing, an album without artists or a release date that is not a full day.
+
+    A stage that is given None for a schema keeps every field of the documents that it finds, and
+    leaves the schema that it inferred for its endpoint in `inferred`.
     """
 
     def __init__(self, source: ReplySource, output_dir: str | None = None, strict: bool = False):
@@ -48,35 +65,56 @@ class CatalogRun:
         self._strict = strict
         self._counts: dict[str, int] = {}
         self._rejected: list[DataFrame] = []
+        self.inferred: dict[str, StructType] = {}
 
-    def playlist_entries(self, playlist_ids: DataFrame, track: StructType = TRACK) -> DataFrame:
+    def playlist_entries(
+        self, playlist_ids: DataFrame, track: StructType | None = TRACK
+    ) -> DataFrame:
         """The filled slots of the playlists, each `item` read with the schema `track`."""
-        verdict = {"verdict": playlist_verdict()}
-        results = look_up(self._source, "playlists", playlist_ids, playlist_of(track), verdict)
+        derived = {"verdict": playlist_verdict(), **_body_unless(track)}
+        schema = playlist_of(track or ANY_OBJECT)
+        results = look_up(self._source, "playlists", playlist_ids, schema, derived)
         results = results.withColumn("reason", playlist_rejection())
         if self._strict:
             message = "Playlist %s cannot be loaded: %s"
             results = fail_if(results, F.isnotnull("reason"), message, "resource_id", "reason")
         entries = F.sum(F.array_size(F.array_compact("doc.items.item")))
-        return flatten.playlist_items(self._settle("playlists", results, entries=entries))
+        found = self._settle("playlists", results, entries=entries)
+        return flatten.playlist_items(self._whole("playlists", found) if track is None else found)
 
-    def albums(self, album_ids: DataFrame, at_most: int | None = None) -> DataFrame:
+    def albums(
+        self, album_ids: DataFrame, album: StructType | None = ALBUM, at_most: int | None = None
+    ) -> DataFrame:
         """The album documents, each after the `requested_id` that it answers."""
-        results = look_up(self._source, "albums", album_ids, ALBUM, at_most=at_most)
-        listed = F.sum(F.array_size("doc.tracks.items"))
-        return self._documents("albums", results, album_tracks=listed)
+        listed = {"album_tracks": F.sum(F.array_size("doc.tracks.items"))} if album == ALBUM else {}
+        return _opened(self.documents("albums", album_ids, album, at_most, **listed))
 
     def tracks(
-        self, track_ids: DataFrame, track: StructType = TRACK, at_most: int | None = None
+        self, track_ids: DataFrame, track: StructType | None = TRACK, at_most: int | None = None
     ) -> DataFrame:
         """The track documents, each after the `requested_id` that it answers."""
-        results = look_up(self._source, "tracks", track_ids, track, at_most=at_most)
-        return self._documents("tracks", results)
+        return _opened(self.documents("tracks", track_ids, track, at_most))
+
+    def documents(
+        self,
+        endpoint: str,
+        ids: DataFrame,
+        schema: StructType | None,
+        at_most: int | None = None,
+        **measures: Column,
+    ) -> DataFrame:
+        """The `resource_id` and `doc` of each id that the endpoint has a document for."""
+        derived = _body_unless(schema)
+        results = look_up(self._source, endpoint, ids, schema or ANY_OBJECT, derived, at_most)
+        results = results.withColumn("reason", F.expr("nullif(outcome, 'kept')"))
+        found = self._settle(endpoint, results, **measures)
+        found = self._whole(endpoint, found) if schema is None else found
+        return found.select("resource_id", "doc")
 
     def album_tracks(self, playlist_ids: DataFrame) -> DataFrame:
         """The distinct tracks of all albums that the playlists touch, held by them or not."""
         entries = self.playlist_entries(playlist_ids, TRACK_ALBUM_ID)
-        albums = self.albums(entries.select("item.album.id"), self._counts["entries"])
+        albums = self.albums(entries.select("item.album.id"), at_most=self._counts["entries"])
         if self._strict:
             albums = fail_if(albums, F.array_size("artists") == 0, "Album %s has no artist", "id")
         listed = flatten.album_tracks(flatten.flat_albums(albums)).distinct()
@@ -101,10 +139,13 @@ class CatalogRun:
         report("catalog run", self._counts)
         return RunResult(rows, rejected, dict(self._counts))
 
-    def _documents(self, endpoint: str, results: DataFrame, **measures: Column) -> DataFrame:
-        results = results.withColumn("reason", F.expr("nullif(outcome, 'kept')"))
-        found = self._settle(endpoint, results, **measures)
-        return found.select(F.col("resource_id").alias("requested_id"), "doc.*")
+    def _whole(self, endpoint: str, found: DataFrame) -> DataFrame:
+        """Read the bodies again, with a schema inferred from all of them."""
+        found = found.drop("doc").withColumn("endpoint", F.lit(endpoint))
+        schema = self.inferred[endpoint] = inferred_schema(body_documents(found))
+        schema = playlist_of(schema) if endpoint == "playlists" else schema
+        readable = F.col("doc").cast(with_distinct_names(schema))
+        return parse_json(found, "body", schema).withColumn("doc", readable)
 
     def _settle(self, endpoint: str, results: DataFrame, **measures: Column) -> DataFrame:
         """Count a stage's lookups, set aside those with a `reason` and return the others."""
@@ -123,6 +164,14 @@ class CatalogRun:
         return rows
 
 
+def _body_unless(schema: StructType | None) -> dict[str, Column]:
+    return {"body": F.col("body")} if schema is None else {}
+
+
+def _opened(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("resource_id").alias("requested_id"), "doc.*")
+
+
 def build_catalog(
     playlist_ids: DataFrame,
     source: ReplySource,
@@ -184,11 +233,16 @@ def catalog_failed_lookups(
 
 
 def ingest_playlist_tracks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    all_fields: bool = False,
 ) -> DataFrame:
     """Load the requested playlists as one nested track document per entry."""
     run = CatalogRun(archived_replies(spark, data_dir), output_dir, strict)
-    entries = run.playlist_entries(requested_playlists(spark, data_dir))
+    playlist_ids = requested_playlists(spark, data_dir)
+    entries = run.playlist_entries(playlist_ids, None if all_fields else TRACK)
     return run.finish(entries.select("playlist_id", "entry_pos", "item.*")).rows
 
 
@@ -201,15 +255,21 @@ def list_playlist_artists(
     return run.finish(flatten.artist_credits(entries)).rows
 
 
-def lookup_albums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lookup_albums(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, all_fields: bool = False
+) -> DataFrame:
     """Resolve the album ids in stored playlists to nested album documents."""
     entries = read_table(spark, data_dir, "playlist_entries")
     run = CatalogRun(archived_replies(spark, data_dir), output_dir)
-    return run.finish(run.albums(entries.select("item.album.id"))).rows
+    albums = run.albums(entries.select("item.album.id"), None if all_fields else ALBUM)
+    return run.finish(albums).rows
 
 
-def lookup_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lookup_tracks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, all_fields: bool = False
+) -> DataFrame:
     """Resolve the track ids on stored albums to nested track documents."""
     albums = current_albums(read_table(spark, data_dir, "album_docs"), track_ids="tracks.items.id")
     run = CatalogRun(archived_replies(spark, data_dir), output_dir)
-    return run.finish(run.tracks(albums.select(F.explode("track_ids")))).rows
+    tracks = run.tracks(albums.select(F.explode("track_ids")), None if all_fields else TRACK)
+    return run.finish(tracks).rows

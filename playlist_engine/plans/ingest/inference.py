@@ -1,17 +1,23 @@
-"""Discover the fields and types that documents really have, declared or not."""
+"""Discover the fields and types that documents really have, declared or not.
+
+Every value of every document is looked at. Whole and fractional numbers together are `double`. Any
+other mix, or nothing but nulls, is `string`, and what lies below such a place stays in its text.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from playlist_engine.functions.status import SUCCEEDED
 from playlist_engine.operators.joins import skew_join
-from playlist_engine.session import materialize_measured, output_folder, spread
+from playlist_engine.operators.json_values import elements, kind_of, marked, member, members
+from playlist_engine.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
+from playlist_engine.session import materialize_measured, spread
 from playlist_engine.sources.replies import (
     is_kept,
     judge_replies,
@@ -21,118 +27,148 @@ from playlist_engine.sources.replies import (
 )
 from playlist_engine.sources.tables import read_table
 
-# A place in a document: a field, and how many lists have been entered below that field.
-_PLACE = ["endpoint", "field_path", "list_depth"]
-
-_IS_OBJECT = "TRY_CAST(value AS STRUCT<>) IS NOT NULL"
-
-_KIND = """
-    CASE
-        WHEN shape LIKE 'OBJECT%' THEN 'struct'
-        WHEN shape LIKE 'ARRAY%' THEN 'array'
-        WHEN shape LIKE 'DECIMAL%' OR shape = 'DOUBLE' THEN 'double'
-        WHEN shape = 'BIGINT' THEN 'bigint'
-        WHEN shape = 'BOOLEAN' THEN 'boolean'
-        WHEN shape = 'STRING' THEN 'string'
-    END"""
+# More fields than this mean that the documents use data as names. No table should have them all.
+MAX_SCHEMA_FIELDS = 10_000
+
+_LEVELS_PER_PASS = 5
+_SCALAR_TYPES = {"string": STRING, "bigint": BIGINT, "double": DOUBLE, "boolean": BOOLEAN}
+
+# A `path` lists field names, with a null for each array that is entered. Opening a value leaves
+# its kind behind. The null added to each array gives the elements of empty ones a place too.
+_OPEN_ONE_LEVEL = f"""
+    inline(array_prepend(
+        transform(
+            CASE
+                WHEN value IS NULL OR kind NOT IN ('struct', 'array') THEN array()
+                WHEN kind = 'struct' THEN {members("value")}
+                ELSE transform(
+                    array_append({elements("value")}, NULL),
+                    element -> named_struct('name', string(NULL), 'value', element))
+            END,
+            child -> named_struct(
+                'path', array_append(path, child.name),
+                'kind', {kind_of("child.value")},
+                'value', child.value)),
+        named_struct('path', path, 'kind', kind, 'value', string(NULL))))"""
 
 _COMMON_KIND = """
     CASE
         WHEN min(kind) = max(kind) THEN min(kind)
         WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double'
         ELSE 'string'
-    END"""
-
-# The null appended to each list gives the elements of always empty lists a place too.
-_CHILDREN = """
-    inline(IF(
-        kind = 'struct',
-        transform(map_entries(CAST(value AS MAP<STRING, VARIANT>)), field -> named_struct(
-            'field_path', concat_ws('.', field_path || repeat('[]', list_depth), field.key),
-            'list_depth', 0,
-            'value', field.value)),
-        transform(array_append(CAST(value AS ARRAY<VARIANT>), NULL), element -> named_struct(
-            'field_path', field_path,
-            'list_depth', list_depth + 1,
-            'value', element))))"""
-
-
-def reply_documents(replies: DataFrame) -> DataFrame:
-    """Every usable document as a variant `value`: a body, or a track inside a playlist's body."""
-    usable = judge_replies(spread(replies.where(SUCCEEDED)), VariantType()).where(is_kept())
-    tracks = "try_variant_get(doc, '$.items', 'ARRAY<STRUCT<item: VARIANT>>').item"
-    return usable.selectExpr(
-        "endpoint", f"explode(IF(endpoint = 'playlists', {tracks}, array(doc))) AS value"
-    ).where(_IS_OBJECT)
+    END AS kind"""
 
 
-def infer_fields(documents: DataFrame) -> DataFrame:
-    """The type of every field path in a table of `endpoint` and variant object `value`.
-
-    Whole and fractional numbers together are `double`. Any other mix, or nothing but nulls, is
-    `string`, and the fields below such a place are not listed.
-    """
-    places = reduce(DataFrame.unionByName, _kinds_by_level(documents))
-    depth = F.max("list_depth")
-    field_type = F.concat(
-        F.repeat(F.lit("array<"), depth),
-        F.max_by("kind", "list_depth"),
-        F.repeat(F.lit(">"), depth),
+def body_documents(replies: DataFrame) -> DataFrame:
+    """The `endpoint` and JSON `value` of each usable body, or of each track in a playlist's."""
+    tracks = f"transform({elements(member('value', 'items'))}, slot -> {member('slot', 'item')})"
+    return replies.selectExpr("endpoint", f"{marked('body')} AS value").selectExpr(
+        "endpoint", f"explode(IF(endpoint = 'playlists', {tracks}, array(value))) AS value"
     )
+
+
+def infer_fields(documents: DataFrame) -> DataFrame:
+    """The `field_type` of every `field_path`, for a table of `endpoint` and JSON `value`."""
+    spelled = """aggregate(path, named_struct('text', string(NULL), 'depth', 0), (at, step) -> IF(
+        step IS NULL,
+        named_struct('text', at.text, 'depth', at.depth + 1),
+        named_struct('text', concat_ws('.', at.text || repeat('[]', at.depth), step), 'depth', 0)
+    ))"""
+    field_type = "repeat('array<', max(depth)) || max_by(kind, depth) || repeat('>', max(depth))"
     return (
-        _common_kinds(places.where("field_path IS NOT NULL"))
+        _places(documents)
+        .selectExpr("endpoint", "kind", f"inline(array({spelled})) AS (field_path, depth)")
+        .groupBy("endpoint", "field_path", "depth")
+        .agg(F.expr(_COMMON_KIND))
         .groupBy("endpoint", "field_path")
-        .agg(field_type.alias("field_type"))
+        .agg(F.expr(field_type).alias("field_type"))
     )
 
 
 def inferred_schema(documents: DataFrame) -> StructType:
-    """The schema that Spark's JSON reader infers for the variant objects in the column `value`."""
-    spark = documents.sparkSession
-    folder = output_folder(spark, None, "schema-examples")
-    shapes = documents.where(_IS_OBJECT).groupBy(F.schema_of_variant("value"))
-    shapes.agg(F.to_json(F.first("value")).alias("example")).select("example").write.text(folder)
-    return spark.read.json(folder).schema
+    """A schema that reads every field of the objects in the JSON column `value`, sorted by name.
+
+    An object that never has a field is read as text. Names may differ only in case, so pass what
+    was read through `with_distinct_names`.
+    """
+    places = _places(documents.selectExpr("'' AS endpoint", "value")).take(MAX_SCHEMA_FIELDS + 1)
+    if len(places) > MAX_SCHEMA_FIELDS:
+        raise ValueError(f"The documents have over {MAX_SCHEMA_FIELDS} fields; declare a schema")
+    children = defaultdict(dict)
+    for place in places:
+        children[tuple(place.path[:-1])][place.path[-1]] = place.kind
+
+    def fields_at(path: tuple) -> StructType:
+        named = sorted(children[path].items())
+        return StructType([StructField(name, type_at((*path, name), kind)) for name, kind in named])
+
+    def type_at(path: tuple, kind: str) -> DataType:
+        if kind == "array":
+            return ArrayType(type_at((*path, None), children[path][None]))
+        return fields_at(path) if children[path] else _SCALAR_TYPES.get(kind, STRING)
 
+    return fields_at(())
 
-def _kinds_by_level(documents: DataFrame) -> Iterator[DataFrame]:
-    """Walk down the documents one level of nesting at a time.
 
-    Values of equal shape add nothing to each other, so each level keeps one example per shape.
-    That happens before the shuffle, and only the first level touches all documents.
+def with_distinct_names(schema: DataType) -> DataType:
+    """The same type for a cast, with names that Spark and Parquet can tell apart.
+
+    Of names that differ only in case, the last in byte order stays, which is the lower-case one if
+    it occurs. The others get underscores appended: `id` and `ID` become `id` and `ID_`.
     """
-    values = documents.selectExpr(
-        "endpoint", "CAST(NULL AS STRING) AS field_path", "0 AS list_depth", "value"
+    if isinstance(schema, ArrayType):
+        return ArrayType(with_distinct_names(schema.elementType))
+    if not isinstance(schema, StructType):
+        return schema
+    owners = {name.lower(): name for name in sorted(schema.names)}
+    fields = []
+    for field in schema:
+        name = field.name
+        while owners.setdefault(name.lower(), field.name) != field.name:
+            name += "_"
+        fields.append(StructField(name, with_distinct_names(field.dataType)))
+    return StructType(fields)
+
+
+def _places(documents: DataFrame) -> DataFrame:
+    """The common `kind` of each `path`. Only distinct paths and kinds are shuffled."""
+    values = documents.where("startswith(value, '{')").selectExpr(
+        "endpoint", "CAST(array() AS ARRAY<STRING>) AS path", "'struct' AS kind", "value"
+    )
+    passes, unopened = [], True
+    while unopened:
+        for _ in range(_LEVELS_PER_PASS):
+            values = values.selectExpr("endpoint", _OPEN_ONE_LEVEL)
+        values = values.withColumn("value", F.expr("IF(kind IN ('struct', 'array'), value, NULL)"))
+        values, figures = materialize_measured(values.distinct(), unopened=F.count("value"))
+        passes.append(values.where("size(path) > 0"))
+        values, unopened = values.where("value IS NOT NULL"), figures["unopened"]
+
+    place = ["endpoint", "path"]
+    places = reduce(DataFrame.union, passes).groupBy(place).agg(F.expr(_COMMON_KIND))
+    ancestors = places.selectExpr(
+        "endpoint",
+        "path AS descendant",
+        "explode(transform(path, (step, depth) -> slice(path, 1, depth))) AS path",
     )
-    is_top_level = True
-    while True:
-        examples, figures = materialize_measured(
-            values.groupBy(*_PLACE, F.schema_of_variant("value").alias("shape"))
-            .agg(F.first("value").alias("value"))
-            .select(*_PLACE, F.expr(_KIND).alias("kind"), "value"),
-            containers=F.expr("count_if(kind IN ('struct', 'array'))"),
-        )
-        yield examples.drop("value")
-        if not figures["containers"]:
-            return
-        containers = examples.where("kind IN ('struct', 'array')")
-        if not is_top_level:
-            containers = skew_join(containers, _common_kinds(examples), [*_PLACE, "kind"], "semi")
-        values, is_top_level = containers.selectExpr("endpoint", _CHILDREN), False
-
-
-def _common_kinds(examples: DataFrame) -> DataFrame:
-    return examples.groupBy(*_PLACE).agg(F.expr(_COMMON_KIND).alias("kind"))
+    buried = skew_join(ancestors, places.where("kind = 'string'"), place, "left_semi")
+    return places.join(buried.selectExpr("endpoint", "descendant AS path"), place, "left_anti")
+
+
+def _usable_documents(replies: DataFrame) -> DataFrame:
+    return body_documents(judge_replies(spread(replies.where(SUCCEEDED))).where(is_kept()))
 
 
 def infer_document_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each endpoint's field paths and types, to reveal new fields and type conflicts."""
-    return infer_fields(reply_documents(read_table(spark, data_dir, "api_responses")))
+    return infer_fields(_usable_documents(read_table(spark, data_dir, "api_responses")))
 
 
 def parse_documents(spark: SparkSession, data_dir: str, endpoint: str = "tracks") -> DataFrame:
     """Read each id's latest document with every field that the endpoint sends, declared or not."""
     replies = replies_of(read_table(spark, data_dir, "api_responses"), endpoint)
-    schema = inferred_schema(usable_documents(replies, VariantType()).selectExpr("doc AS value"))
-    documents = latest_per_resource(usable_documents(replies, schema))
-    return documents if schema.fields else documents.drop("doc")
+    usable = judge_replies(replies.where(SUCCEEDED)).where(is_kept())
+    schema = inferred_schema(usable.selectExpr(f"{marked('body')} AS value"))
+    documents = usable_documents(replies, schema)
+    readable = documents.withColumn("doc", F.col("doc").cast(with_distinct_names(schema)))
+    return latest_per_resource(readable if schema.fields else readable.drop("doc"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType
 
 from playlist_engine.functions.status import SUCCEEDED
 from playlist_engine.operators.guards import fail_if
+from playlist_engine.operators.json_values import elements, marked
 from playlist_engine.operators.parsing import parse_json
-from playlist_engine.plans.ingest.inference import inferred_schema
+from playlist_engine.plans.ingest.inference import inferred_schema, with_distinct_names
 from playlist_engine.schemas import ANY_OBJECT, TRACK, playlist_of
 from playlist_engine.session import materialize, output_folder
 from playlist_engine.sources.replies import judge_replies, replies_of
@@ -70,8 +71,9 @@ def explode_json_arrays(
     inferred from all elements first.
     """
     if element is None:
-        loose = parse_json(payloads, column, ArrayType(VariantType()))
-        element = inferred_schema(loose.select(F.explode("doc").alias("value")))
+        arrays = parse_json(payloads, column, ArrayType(ANY_OBJECT)).where("json_kind = 'array'")
+        values = arrays.selectExpr(f"explode({elements(marked(column))}) AS value")
+        element = inferred_schema(values)
     others = [name for name in payloads.columns if name != column]
     reason = F.expr("""
         CASE
@@ -82,10 +84,11 @@ def explode_json_arrays(
         END""")
     raw_if_rejected = F.when(reason.isNotNull(), F.col(column)).alias(column)
     parsed = parse_json(payloads, column, ArrayType(element))
-    judged = materialize(parsed.select(*others, "doc", raw_if_rejected, reason.alias("reason")))
-    elements = judged.select(*others, F.posexplode("doc").alias("element_pos", "element"))
+    readable = F.col("doc").cast(ArrayType(with_distinct_names(element)))
+    judged = materialize(parsed.select(*others, readable, raw_if_rejected, reason.alias("reason")))
+    rows = judged.select(*others, F.posexplode("doc").alias("element_pos", "element"))
     return Split(
-        kept=elements.select(*others, "element_pos", "element.*"),
+        kept=rows.select(*others, "element_pos", "element.*"),
         rejected=judged.where("reason IS NOT NULL").drop("doc"),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlist_engine.operators.joins import prefilter
+from playlist_engine.operators.joins import MAX_BROADCAST_KEYS, prefilter
 from playlist_engine.session import materialize_counted
 from playlist_engine.sources.fetch import RetryPolicy, Service, fetch
 from playlist_engine.sources.replies import judge_replies, replies_of
@@ -63,10 +63,10 @@ def look_up(
 
     Bodies are parsed where they are read, and ids and replies meet in a single aggregate: only the
     wanted fields of each task's best reply per id are shuffled. A caller whose `ids` are cheap to
-    read again, and known to be `at_most` so many rows, saves the pass that counts them.
+    read again, and known to be `at_most` a few rows, saves the pass that counts the distinct ones.
     """
     ids = ids.toDF("resource_id").where("resource_id <> ''")
-    if at_most is None:
+    if at_most is None or at_most > MAX_BROADCAST_KEYS:
         ids, at_most = materialize_counted(ids.distinct())
     replies = prefilter(source.replies_for(endpoint, ids), ids, at_most)
     reply = F.struct(
