@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from playlist_engine.plans.catalog.crawl import CrawlStore
 from playlist_engine.plans.ingest.album_files import load_album_folder
 from playlist_engine.reporting import logger
 from playlist_engine.session import build_session
-from playlist_engine.sources.fetch import reply_log
+from playlist_engine.sources.fetch import RetryPolicy, reply_log
 from playlist_engine.sources.live import LiveService, ServiceSettings
 from playlist_engine.sources.lookup import ArchivedReplies, FetchedReplies
 
@@ -27,12 +28,19 @@ def crawl_live(
     output_dir: str,
     concurrency: int = 8,
     keys_per_commit: int = 100_000,
+    parameters: str = "",
+    max_calls: int = RetryPolicy.max_attempts,
+    default_wait: int = RetryPolicy.default_wait_seconds,
 ) -> DataFrame:
-    """Build the track catalog from the live service for a text file of playlist ids, resumably."""
-    service = LiveService(ServiceSettings.from_environment(), concurrency)
+    """Build the track catalog from the live service for a text file of playlist ids, resumably.
+
+    `parameters` is a query string, such as "market=DE&locale=de", that goes with every call.
+    """
+    query = dict(parse_qsl(parameters, keep_blank_values=True))
+    service = LiveService(ServiceSettings.from_environment(), concurrency, query)
     playlist_ids = spark.read.text(playlist_file)
     store = CrawlStore(spark, f"{output_dir}/documents")
-    source = FetchedReplies(service, f"{output_dir}/replies")
+    source = FetchedReplies(service, f"{output_dir}/replies", RetryPolicy(max_calls, default_wait))
     store.crawl(playlist_ids, source, keys_per_commit=keys_per_commit)
     logged = ArchivedReplies(reply_log(spark, source.folder).read())
     return build_catalog(playlist_ids, logged, output_dir).rows

@@ -24,8 +24,8 @@ def call_error() -> Column:
         END""")
 
 
-def asked_wait_seconds() -> Column:
+def asked_wait_seconds(default: int = DEFAULT_WAIT_SECONDS) -> Column:
     """The pause that a rate-limited reply asks for."""
     header = F.col("retry_after")
     usable = header.rlike(rf"\A{RETRY_AFTER_PATTERN}\z")
-    return F.when(usable, header.try_cast("bigint")).otherwise(DEFAULT_WAIT_SECONDS)
+    return F.when(usable, header.try_cast("bigint")).otherwise(default)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import reduce
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from playlist_engine.reporting import report
 from playlist_engine.schemas import BIGINT, INT, STRING, TIMESTAMP
 from playlist_engine.session import materialize_measured
 from playlist_engine.sources.lookup import ReplySource, look_up
+from playlist_engine.sources.portions import portions
 from playlist_engine.sources.replies import is_kept
 from playlist_engine.sources.store import StoredTable
 
@@ -65,7 +65,7 @@ class CrawlStore:
             needed, asked[endpoint] = _needed(ids, table)
             missing = needed.where("run_no IS NULL").select("resource_id")
             kept_parts = {"body": F.col("body"), "links": F.array_distinct(F.expr(links))}
-            for portion in _portions(missing, asked[endpoint], keys_per_commit):
+            for portion in portions(missing, keys_per_commit) if asked[endpoint] else ():
                 results = look_up(source, endpoint, portion, schema, kept_parts, asked[endpoint])
                 table.append(results.where(is_kept()).withColumn("run_no", F.lit(run_no)))
             ids = table.read(matching=needed.select("resource_id")).select(F.explode("links"))
@@ -88,12 +88,3 @@ def _needed(ids: DataFrame, table: StoredTable) -> tuple[DataFrame, int]:
         missing=F.expr("count_if(run_no IS NULL)"),
     )
     return needed, figures["missing"]
-
-
-def _portions(ids: DataFrame, count: int, size: int | None) -> list[DataFrame]:
-    """All `count` ids, in tables of about `size` rows or in a single one."""
-    if size is None:
-        return [ids] if count else []
-    portions = ceil(count / size)
-    portion = F.pmod(F.xxhash64("resource_id"), F.lit(portions))
-    return [ids.where(portion == index) for index in range(portions)]

@@ -2,78 +2,34 @@
 
 from __future__ import annotations
 
-import re
-import time
-from collections.abc import Callable, Iterator
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple, Protocol
+from typing import Protocol
+from urllib.parse import urlencode
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from playlist_engine.functions.fields import non_empty
-from playlist_engine.functions.status import (
-    DEFAULT_WAIT_SECONDS,
-    RETRY_AFTER_PATTERN,
-    TOO_MANY_REQUESTS,
-    call_error,
-)
+from playlist_engine.functions.status import DEFAULT_WAIT_SECONDS, call_error
 from playlist_engine.schemas import BIGINT, INT, STRING, TIMESTAMP, joined, struct
-from playlist_engine.session import ship_library_with_tasks
+from playlist_engine.sources.portions import portions
 from playlist_engine.sources.store import StoredTable
 
-BODY_CHARACTERS_PER_BATCH = 16_000_000
-
-_FETCHED = struct(
+# A key's last reply, and all `calls` that it took. Only a recorded call has a `response_id`.
+ANSWER = struct(
     endpoint=STRING,
     resource_id=STRING,
+    target=STRING,
     fetched_at=TIMESTAMP,
     status=INT,
     retry_after=STRING,
     body=STRING,
-    attempts=INT,
-    waited_seconds=BIGINT,
+    calls=ArrayType(struct(response_id=BIGINT, status=INT, wait_seconds=BIGINT)),
 )
 
 
-class Key(Protocol):
-    """One row of the table of keys."""
-
-    endpoint: str
-    resource_id: str
-
-
-class Reply(NamedTuple):
-    """The answer to one call. After an I/O error all fields are None."""
-
-    status: int | None = None
-    retry_after: str | None = None
-    body: str | None = None
-
-
-class Client(Protocol):
-    """One task's connection to a service."""
-
-    def call(self, key: Key, attempt: int) -> Reply:
-        """Make the key's call number `attempt`, counted from 1."""
-
-    def wait(self, seconds: int) -> None:
-        """Pause before the next call."""
-
-
-class Service(Protocol):
-    """A live or recorded web service."""
-
-    def distribute(self, keys: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """The keys, partitioned for calling and with any columns that the client needs."""
-
-    def client_factory(self) -> Callable[[], Client]:
-        """A picklable function that each task calls once to get its client."""
-
-
 @dataclass(frozen=True)
 class RetryPolicy:
     """Only a 429 is tried again, after the pause that it asks for."""
@@ -82,13 +38,22 @@ class RetryPolicy:
     default_wait_seconds: int = DEFAULT_WAIT_SECONDS
 
     def __post_init__(self) -> None:
-        if self.max_attempts < 1:
-            raise ValueError("max_attempts must be at least 1")
+        if self.max_attempts < 1 or self.default_wait_seconds < 0:
+            raise ValueError("max_attempts must be at least 1, and the default wait at least 0")
+
 
-    def pause(self, reply: Reply) -> int:
-        """The seconds to wait after a rate-limited reply."""
-        asked = re.fullmatch(RETRY_AFTER_PATTERN, reply.retry_after or "")
-        return int(asked[0]) if asked else self.default_wait_seconds
+class Service(Protocol):
+    """A live or recorded web service.
+
+    Its query `parameters` go with every call. The replies are stored after every `keys_per_commit`
+    keys, or all at once.
+    """
+
+    parameters: Mapping[str, str]
+    keys_per_commit: int | None
+
+    def answer(self, keys: DataFrame, policy: RetryPolicy) -> DataFrame:
+        """An `ANSWER` for each row of `endpoint`, `resource_id` and `target`."""
 
 
 def fetch(
@@ -96,50 +61,42 @@ def fetch(
 ) -> DataFrame:
     """Call the service for each distinct `endpoint` and non-empty `resource_id` of `keys`.
 
-    The result has each key's last reply in the columns of `api_responses`, plus `attempts`,
-    `waited_seconds` and `error`. A failed key is a row like any other. The replies are added to
-    the `reply_log` at `path` before they are returned, and reading them calls nothing.
+    The result has each key's last reply in the columns of `api_responses`, plus `target`, `calls`,
+    `attempts`, `waited_seconds` and `error`. A failed key is a row like any other. The replies are
+    added to the `reply_log` at `path` before they are returned, and reading them calls nothing.
     """
-    ship_library_with_tasks()
     wanted = keys.select("endpoint", "resource_id").where(non_empty("resource_id")).distinct()
-    task = partial(_fetch_partition, service.client_factory(), policy)
-    replies = service.distribute(wanted, policy).mapInArrow(task, _FETCHED)
-    response_id = F.xxhash64("endpoint", "resource_id", "fetched_at").alias("response_id")
+    summary = {
+        "response_id": F.xxhash64("endpoint", "resource_id", "fetched_at"),
+        "attempts": F.array_size("calls"),
+        "waited_seconds": F.expr("aggregate(calls.wait_seconds, 0L, (sum, wait) -> sum + wait)"),
+        "error": call_error(),
+    }
     log = reply_log(keys.sparkSession, path)
-    log.append(replies.select(response_id, "*", call_error().alias("error")))
-    return log.last_write()
+    before = log.version()
+    for portion in portions(wanted, service.keys_per_commit):
+        targets = portion.withColumn("target", call_target(service.parameters))
+        log.append(service.answer(targets, policy).withColumns(summary))
+    return log.written_after(before)
 
 
 def reply_log(spark: SparkSession, path: str) -> StoredTable:
     """All replies that `fetch` has stored at `path`. Any job over `api_responses` can read them."""
-    row = joined(struct(response_id=BIGINT), _FETCHED, struct(error=STRING))
-    return StoredTable(spark, path, row)
-
-
-def fetch_key(client: Client, key: Key, policy: RetryPolicy) -> tuple[Reply, int, int]:
-    """Call until the key is answered or out of attempts: the last reply, attempts and wait."""
-    attempts, waited_seconds = 1, 0
-    reply = client.call(key, attempts)
-    while reply.status == TOO_MANY_REQUESTS and attempts < policy.max_attempts:
-        pause = policy.pause(reply)
-        client.wait(pause)
-        waited_seconds += pause
-        attempts += 1
-        reply = client.call(key, attempts)
-    return reply, attempts, waited_seconds
-
-
-def _fetch_partition(
-    new_client: Callable[[], Client], policy: RetryPolicy, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    client, schema = new_client(), to_arrow_schema(_FETCHED)
-    rows, characters = [], 0
-    for batch in batches:
-        for position, key in enumerate(batch.to_pandas().itertuples(index=False), start=1):
-            reply, attempts, waited = fetch_key(client, key, policy)
-            now_micros = time.time_ns() // 1000
-            rows.append((key.endpoint, key.resource_id, now_micros, *reply, attempts, waited))
-            characters += len(reply.body or "")
-            if position == batch.num_rows or characters >= BODY_CHARACTERS_PER_BATCH:
-                yield pa.record_batch(list(zip(*rows)), schema=schema)
-                rows, characters = [], 0
+    summary = struct(attempts=INT, waited_seconds=BIGINT, error=STRING)
+    return StoredTable(spark, path, joined(struct(response_id=BIGINT), ANSWER, summary))
+
+
+def call_log(replies: DataFrame) -> DataFrame:
+    """One row per call behind these rows of a `reply_log`, with its `attempt` from 1."""
+    calls = replies.selectExpr("endpoint", "resource_id", "target", "posexplode(calls)")
+    return calls.selectExpr("endpoint", "resource_id", "pos + 1 AS attempt", "target", "col.*")
+
+
+def call_target(parameters: Mapping[str, str]) -> Column:
+    """A key's address below the base URL. The id is escaped, since it comes from the data."""
+    escaped = F.url_encode("resource_id")
+    for in_a_form, in_a_path in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        escaped = F.replace(escaped, F.lit(in_a_form), F.lit(in_a_path))
+    endpoint = F.btrim("endpoint", F.lit("/"))
+    path = F.concat_ws("/", endpoint, escaped, F.when(endpoint == "playlists", "items"))
+    return F.concat(path, F.lit(f"?{urlencode(parameters)}" if parameters else ""))

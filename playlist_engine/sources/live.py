@@ -6,25 +6,36 @@ import base64
 import http.client
 import json
 import os
+import re
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field, fields
 from functools import partial
-from urllib.parse import quote, urlencode
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from playlist_engine.sources.fetch import Client, Key, Reply, RetryPolicy
+from playlist_engine.functions.status import RETRY_AFTER_PATTERN, TOO_MANY_REQUESTS
+from playlist_engine.session import ship_library_with_tasks
+from playlist_engine.sources.fetch import ANSWER, RetryPolicy
 
+BODY_CHARACTERS_PER_BATCH = 16_000_000
 TIMEOUT_SECONDS = 30
 
 # A token is renewed this long before it expires.
 TOKEN_MARGIN_SECONDS = 60
 
-# Where a document lives under the base URL, if not at `endpoint/id`.
-_PATH_SUFFIXES = {"playlists": "/items"}
+
+class Reply(NamedTuple):
+    """The answer to one call. After an I/O error all fields are None."""
+
+    status: int | None = None
+    retry_after: str | None = None
+    body: str | None = None
 
 
 class AuthenticationError(RuntimeError):
@@ -75,46 +86,71 @@ def send_over_http(request: urllib.request.Request) -> Reply:
 class LiveService:
     """Calls the service from `concurrency` tasks, each with one request in flight.
 
-    Tasks cannot share a rate limit, so `concurrency` should fit the account's quota. `parameters`
-    are added to every URL, for example a market.
+    Tasks cannot share a rate limit, so `concurrency` should fit the account's quota. They run in
+    waves of about `keys_per_task` keys each, which bounds the calls that a lost task repeats.
+    `parameters` are added to every URL, for example a market.
     """
 
     settings: ServiceSettings
     concurrency: int = 8
     parameters: Mapping[str, str] = field(default_factory=dict)
+    keys_per_task: int = 2_000
     send: Callable[[urllib.request.Request], Reply] = send_over_http
     clock: Callable[[], float] = time.monotonic
     sleep: Callable[[float], None] = time.sleep
 
-    def distribute(self, keys: DataFrame, policy: RetryPolicy) -> DataFrame:
-        return keys.repartition(self.concurrency, "endpoint", "resource_id")
+    @property
+    def keys_per_commit(self) -> int:
+        return self.concurrency * self.keys_per_task
+
+    def answer(self, keys: DataFrame, policy: RetryPolicy) -> DataFrame:
+        ship_library_with_tasks()
+        tasks = keys.repartition(self.concurrency, "target")
+        return tasks.mapInArrow(partial(_answer_partition, self, policy), ANSWER)
 
-    def client_factory(self) -> Callable[[], Client]:
-        return partial(_LiveClient, self)
 
-    def url(self, endpoint: str, resource_id: str) -> str:
-        """The address of one document. The id is escaped, since it comes from the data."""
-        endpoint = endpoint.strip("/")
-        path = f"{endpoint}/{quote(resource_id, safe='')}{_PATH_SUFFIXES.get(endpoint, '')}"
-        query = f"?{urlencode(self.parameters)}" if self.parameters else ""
-        return f"{self.settings.base_url.rstrip('/')}/{path}{query}"
+def _answer_partition(
+    service: LiveService, policy: RetryPolicy, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    client, schema = Client(service), to_arrow_schema(ANSWER)
+    rows, characters = [], 0
+    for batch in batches:
+        for position, key in enumerate(batch.to_pylist(), start=1):
+            reply, calls = client.fetch(key["target"], policy)
+            now_micros = time.time_ns() // 1000
+            rows.append({**key, **reply._asdict(), "fetched_at": now_micros, "calls": calls})
+            characters += len(reply.body or "")
+            if position == batch.num_rows or characters >= BODY_CHARACTERS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, characters = [], 0
 
 
-class _LiveClient:
+class Client:
+    """One task's connection to the service, with its own access token."""
+
     def __init__(self, service: LiveService):
         self._service = service
         self._token = ""
         self._renew_at = float("-inf")
 
-    def call(self, key: Key, attempt: int) -> Reply:
+    def fetch(self, target: str, policy: RetryPolicy) -> tuple[Reply, list[dict]]:
+        """Call until answered or out of attempts: the last reply, and each status and pause."""
+        calls = []
+        while True:
+            reply = self.call(target)
+            if reply.status != TOO_MANY_REQUESTS or len(calls) + 1 == policy.max_attempts:
+                return reply, [*calls, {"status": reply.status, "wait_seconds": 0}]
+            asked = re.fullmatch(RETRY_AFTER_PATTERN, reply.retry_after or "")
+            pause = int(asked[0]) if asked else policy.default_wait_seconds
+            calls.append({"status": reply.status, "wait_seconds": pause})
+            self._service.sleep(pause)
+
+    def call(self, target: str) -> Reply:
         if self._service.clock() >= self._renew_at:
             self._renew_token()
-        url = self._service.url(key.endpoint, key.resource_id)
+        url = f"{self._service.settings.base_url.rstrip('/')}/{target}"
         return self._send(urllib.request.Request(url), f"Bearer {self._token}")
 
-    def wait(self, seconds: int) -> None:
-        self._service.sleep(seconds)
-
     def _send(self, request: urllib.request.Request, authorization: str) -> Reply:
         # An unredirected header is not passed on to whatever host a redirect names.
         request.add_unredirected_header("Authorization", authorization)

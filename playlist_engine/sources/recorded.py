@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlist_engine.functions.status import TOO_MANY_REQUESTS, asked_wait_seconds
 from playlist_engine.operators.groups import top_k
-from playlist_engine.sources.fetch import Client, Key, Reply, RetryPolicy
+from playlist_engine.operators.joins import prefilter
+from playlist_engine.session import materialize_counted
+from playlist_engine.sources.fetch import RetryPolicy
 from playlist_engine.sources.replies import REPLY_ORDER, distinct_replies
 
 _KEY = ["endpoint", "resource_id"]
@@ -17,28 +20,43 @@ _KEY = ["endpoint", "resource_id"]
 
 @dataclass(frozen=True)
 class RecordedService:
-    """A key's nth call gets its nth logged reply, or an I/O error once none is left."""
+    """A key's nth call gets its nth logged reply, or an I/O error once none is left.
 
-    replies: DataFrame
-
-    def distribute(self, keys: DataFrame, policy: RetryPolicy) -> DataFrame:
-        reachable = top_k(distinct_replies(self.replies), _KEY, REPLY_ORDER, policy.max_attempts)
-        onward = Window.partitionBy(*_KEY).orderBy(*REPLY_ORDER).rowsBetween(0, policy.max_attempts)
-        recording = F.collect_list(F.struct(*Reply._fields)).over(onward)
-        recordings = reachable.withColumn("recording", recording).where("place = 1")
-        return keys.join(recordings.select(*_KEY, "recording"), _KEY, "left")
-
-    def client_factory(self) -> Callable[[], Client]:
-        return _Playback
+    Pauses are counted but not slept. The calls are worked out without the bodies, and only then is
+    each key's last body joined on.
+    """
 
-
-class _Playback:
-    def call(self, key: Key, attempt: int) -> Reply:
-        if key.recording is None or attempt > len(key.recording):
-            return Reply()
-        logged = key.recording[attempt - 1]
-        status = None if logged["status"] is None else int(logged["status"])
-        return Reply(status, logged["retry_after"], logged["body"])
-
-    def wait(self, seconds: int) -> None:
-        """A recorded pause is counted but not slept."""
+    replies: DataFrame
+    parameters: Mapping[str, str] = field(default_factory=dict)
+    keys_per_commit: int | None = None
+
+    def answer(self, keys: DataFrame, policy: RetryPolicy) -> DataFrame:
+        limit = policy.max_attempts
+        refused = f"transform(logged, reply -> reply.status <=> {TOO_MANY_REQUESTS})"
+        first_answer = f"coalesce(array_position(array_append({refused}, false), false), 1)"
+        calls = """transform(sequence(0, last), n -> named_struct(
+            'response_id', get(logged, n).response_id,
+            'status', get(logged, n).status,
+            'wait_seconds', IF(n < last, logged[n].asked_wait, 0L)))"""
+        played, count = materialize_counted(
+            keys.join(self._recordings(policy), _KEY, "left")
+            .selectExpr("*", f"int(least({first_answer}, {limit})) - 1 AS last")
+            .selectExpr(*keys.columns, f"{calls} AS calls", "get(logged, last) AS reply")
+            .select(*keys.columns, "calls", "reply.*")
+        )
+        answered = played.where("response_id IS NOT NULL")
+        needed = prefilter(self.replies, answered.select("response_id"), count)
+        return (
+            answered.join(distinct_replies(needed.select("response_id", "body")), "response_id")
+            .unionByName(played.where("response_id IS NULL"), allowMissingColumns=True)
+            .withColumn("fetched_at", F.current_timestamp())
+            .drop("response_id", "asked_wait")
+        )
+
+    def _recordings(self, policy: RetryPolicy) -> DataFrame:
+        """Per key, as the ordered array `logged`, the replies that its calls can reach."""
+        asked_wait = asked_wait_seconds(policy.default_wait_seconds).alias("asked_wait")
+        heads = self.replies.select(*_KEY, *REPLY_ORDER, "status", "retry_after").distinct()
+        reachable = top_k(heads, _KEY, REPLY_ORDER, policy.max_attempts)
+        reply = F.struct(*REPLY_ORDER, "status", "retry_after", asked_wait)
+        return reachable.groupBy(*_KEY).agg(F.sort_array(F.collect_list(reply)).alias("logged"))
