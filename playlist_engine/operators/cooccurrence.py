@@ -1,160 +1,167 @@
 """Exact top-k co-occurrence of items in baskets, without a row for every pair.
 
 Items are spread over blocks of about equal work. A block receives the baskets of its items as
-packed lists, counts their companions and returns only each item's best. Two kinds of skew get
-their own treatment, and both stay exact:
-
-- An item in very many baskets is split over blocks, whose partial counts Spark adds up.
-- The longest baskets are not counted pair by pair. Each item carries a bit mask of the giants that
-  hold it, and the masks' overlap is added to a pair's count. Giants only have to nominate the pairs
-  that meet nowhere else, and few of those can matter.
+packed lists, counts their companions and returns only each item's best. All baskets are treated
+alike, and four things keep the work and the shuffle small:
+
+- Equal baskets are merged into one with a weight.
+- Items that occur together are put in the same blocks, so a basket's list goes to few of them.
+- Each item is at home in its longest basket. Two items with the same home are known to share it,
+  so they are not paired there. However long a basket is, only its guests cost anything.
+- An item with more work than a block takes is split over several, whose counts Spark adds up.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlist_engine.operators.groups import top_k
-from playlist_engine.operators.joins import skew_join
+from playlist_engine.operators.joins import broadcast_if_few, skew_join
+from playlist_engine.operators.minhash import set_fingerprint
 from playlist_engine.operators.pair_counting import COUNT_COLUMNS, count_companions
 from playlist_engine.session import (
     materialize,
+    materialize_counted,
     materialize_measured,
     ship_library_with_tasks,
     task_count,
 )
 
-GIANT_SIZE = 2_000
-MAX_GIANTS = 63
 PIECE_SIZE = 4_000
-PAIRS_PER_BLOCK = 16_000_000
-PAIRS_PER_SHARD = 2_000_000
+PAIRS_PER_BLOCK = 32_000_000
 
 
 def top_companions(members: DataFrame, k: int, min_shared: int = 2) -> DataFrame:
     """For each item, the k others that share the most baskets with it, ties to the smallest.
 
-    `members` has two non-null columns, basket and item, and no repeated rows. It is read several
-    times, so it should be materialized. The result has `item`, `place`, `other`, `shared`, and each
-    side's number of `baskets` and `other_baskets`.
+    `members` has two non-null columns, basket and item, and no repeated rows. It is read twice, so
+    it should be materialized. The result has `item`, `place`, `other`, `shared`, and the item's
+    number of `baskets`.
     """
-    members = _with_roles(members.toDF("basket", "item"), k, min_shared)
-    items, total_work = _number_items(members, min_shared)
-    blocks = task_count(members.sparkSession, total_work, PAIRS_PER_BLOCK)
+    members = materialize(_merge_equal_baskets(members.toDF("basket", "item")))
+    items, item_count = materialize_counted(_describe_items(members, k, min_shared))
+    items = broadcast_if_few(items, item_count)
+    coded = skew_join(members.select("basket", "weight", "item"), items, "item").selectExpr(
+        "basket", "weight", "code", "home", "home_weight", "cluster", "home <> basket AS is_guest"
+    )
 
     def count_block(block: pa.Table) -> pa.Table:
         return count_companions(block, k, min_shared)
 
     ship_library_with_tasks()
     shared = (
-        _assign_work(members, items, blocks)
-        .repartitionById(blocks, "block")
+        _work_in_blocks(coded, item_count)
         .groupBy("block")
         .applyInArrow(count_block, ", ".join(f"{name} BIGINT" for name in COUNT_COLUMNS))
         .groupBy("code", "other_code")
-        .agg(F.expr("sum(counted) + max(in_giants) AS shared"))
+        .agg(F.expr("sum(counted) + max(at_home) AS shared"))
         .where(F.col("shared") >= min_shared)
     )
-    names = items.select("code", "item", "baskets")
-    best = skew_join(top_k(shared, ["code"], [F.desc("shared"), "other_code"], k), names, "code")
-    best = skew_join(best, names.toDF("other_code", "other", "other_baskets"), "other_code")
-    return best.select("item", "place", "other", "shared", "baskets", "other_baskets")
-
-
-def _with_roles(members: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """Say whether each member looks for companions in its basket, and whether it is offered as one.
-
-    Adds `giant_bit`, `is_subject` and `is_partner`, and the basket's numbers of `subjects` and
-    `partners`. In an ordinary basket every member is both.
-    """
-    roles = members.selectExpr("*", "0L AS giant_bit", "true AS is_subject", "true AS is_partner")
-    sizes, longest = _basket_sizes(roles)
-    if longest > GIANT_SIZE:
-        long_ones = sizes.where(F.col("subjects") > GIANT_SIZE).orderBy(F.desc("subjects"))
-        giants = [row.basket for row in long_ones.take(MAX_GIANTS)]
-        is_giant = F.col("basket").isin(giants)
-        thinned = materialize(_thin_giants(members.where(is_giant), giants, k, min_shared))
-        roles = roles.where(~is_giant).unionByName(thinned)
-        sizes, _ = _basket_sizes(roles)
-    return skew_join(roles, sizes, "basket")
-
-
-def _basket_sizes(roles: DataFrame) -> tuple[DataFrame, int]:
-    sizes, figures = materialize_measured(
-        roles.groupBy("basket").agg(
-            F.count_if("is_subject").alias("subjects"), F.count_if("is_partner").alias("partners")
-        ),
-        longest=F.max("subjects"),
+    best = skew_join(top_k(shared, ["code"], [F.desc("shared"), "other_code"], k), items, "code")
+    best = skew_join(best, items.selectExpr("code AS other_code", "item AS other"), "other_code")
+    return best.select("item", "place", "other", "shared", "baskets")
+
+
+def _merge_equal_baskets(members: DataFrame) -> DataFrame:
+    """The members of each distinct basket, with its `size`, `weight` and a number as `basket`."""
+    baskets, count = materialize_counted(
+        members.groupBy("basket")
+        .agg(F.count("*").alias("size"), set_fingerprint("item").alias("print"))
+        .groupBy("size", "print")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
+        .select("basket", "size", "weight", F.monotonically_increasing_id().alias("number"))
     )
-    return sizes, figures["longest"] or 0
+    merged = skew_join(members, broadcast_if_few(baskets, count), "basket")
+    return merged.selectExpr("number AS basket", "size", "weight", "item")
 
 
-def _thin_giants(members: DataFrame, giants: list, k: int, min_shared: int) -> DataFrame:
-    """The roles inside the giants, which are listed longest first.
+def _describe_items(members: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """The items that can have companions, each with a `code` that sorts as it does.
 
-    A pair that meets only in giants has to meet in `min_shared` of them, so one of those is not
-    among the `min_shared` - 1 longest. And since items with equal masks tie, only the first k + 1
-    of each mask can be anyone's companion that way.
+    Items that share nothing but their `home` all tie, so only its first k + 1 can be anyone's
+    companion that way. Those are given no home, which makes them guests that meet everybody.
     """
-    position = F.array_position(F.lit(giants), F.col("basket")).cast("int") - 1
-    members = members.withColumn("giant_bit", F.call_function("shiftleft", F.expr("1L"), position))
-    masks = members.groupBy("item").agg(F.bit_or("giant_bit").alias("mask"))
-    spanning = masks.where(F.bit_count("mask") >= min_shared)
-    nominees = top_k(spanning, ["mask"], ["item"], k + 1).select("item", "place")
-    nominates = f"giant_bit >= shiftleft(1L, {min(min_shared, MAX_GIANTS) - 1})"
-    return skew_join(members, spanning.join(nominees, "item", "left"), "item", "left").selectExpr(
-        "basket",
-        "item",
-        "giant_bit",
-        f"{nominates} AND mask IS NOT NULL AS is_subject",
-        f"{nominates} AND place IS NOT NULL AS is_partner",
-    )
-
-
-def _number_items(members: DataFrame, min_shared: int) -> tuple[DataFrame, float]:
-    """The items that can have companions, each with a `code` that sorts as it does; their work."""
-    items, figures = materialize_measured(
+    items = materialize(
         members.groupBy("item")
         .agg(
-            F.count("*").alias("baskets"),
-            F.bit_or("giant_bit").alias("mask"),
-            F.expr("sum(IF(is_subject, partners, 0)) AS work"),
+            F.sum("weight").alias("baskets"),
+            F.expr("max(struct(size, basket AS home, weight AS home_weight)) AS longest"),
+            F.min(F.xxhash64("basket")).alias("cluster"),
         )
         .where(F.col("baskets") >= min_shared)
+        .select("item", "baskets", "cluster", "longest.home", "longest.home_weight")
         .orderBy("item")
-        .withColumn("code", F.monotonically_increasing_id()),
-        work=F.sum(F.col("work").cast("double")),
+        .withColumn("code", F.monotonically_increasing_id())
     )
-    return items, figures["work"] or 0
+    first = top_k(items.where(F.col("home_weight") >= min_shared), ["home"], ["code"], k + 1)
+    marked = items.join(first.select("code", "place"), "code", "left")
+    return marked.withColumn("home", F.expr("IF(place IS NULL, home, ~code)")).drop("place")
 
 
-def _assign_work(members: DataFrame, items: DataFrame, blocks: int) -> DataFrame:
-    """Bounded lists of `subjects` and of partners to count them against, each in a `block`."""
-    coded = materialize(
-        skew_join(members.where("is_subject"), items, "item").selectExpr(
-            "basket",
-            "code",
-            "mask",
-            "is_partner",
-            "giant_bit = 0 AS counts",
-            f"ceil(partners / {PIECE_SIZE}) AS pieces",
-            f"ceil(work / {PAIRS_PER_SHARD}) AS shards",
-            f"pmod(xxhash64(code), ceil(subjects / {PIECE_SIZE})) AS chunk",
+def _work_in_blocks(coded: DataFrame, item_count: int) -> DataFrame:
+    """Bounded lists of `subjects` and of partners to count them against, partitioned by `block`.
+
+    A guest is paired with the whole basket, and any other member with its guests.
+    """
+    baskets, basket_count = materialize_counted(
+        coded.groupBy("basket")
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if("is_guest").alias("guests"),
+            F.min("cluster").alias("cluster"),
         )
+        .where("guests > 0")
+    )
+    coded = materialize(
+        skew_join(coded.drop("cluster"), broadcast_if_few(baskets, basket_count), "basket")
     )
+    lanes, blocks = _lanes(coded)
+
+    # Guests fill the pieces from 0 up, and the other members those from -1 down.
+    guest_pieces = f"ceil(guests / {PIECE_SIZE})"
+    other_pieces = f"ceil((size - guests) / {PIECE_SIZE})"
+    piece = f"IF(is_guest, pmod(hash(code), {guest_pieces}), ~pmod(hash(code), {other_pieces}))"
     partners = (
-        coded.where("is_partner")
-        .groupBy("basket", F.expr("pmod(xxhash64(code), pieces) AS piece"))
-        .agg(F.expr("collect_list(struct(code, mask)) AS partners"))
-        .selectExpr("basket", "piece", "partners.code AS codes", "partners.mask AS masks")
+        coded.groupBy("basket", F.expr(piece).alias("piece"))
+        .agg(F.expr("collect_list(struct(code, home)) AS partners"))
+        .selectExpr("basket", "piece", "partners.code AS codes", "partners.home AS homes")
     )
-    block = f"pmod(hash(code, pmod(xxhash64(basket, piece), shards)), {blocks}) AS block"
+    pieces = f"explode(sequence(IF(is_guest, -{other_pieces}, 0), {guest_pieces} - 1))"
+    lane = "pmod(hash(code) + pmod(xxhash64(basket, piece), shards), lanes)"
     subjects = (
-        coded.withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
-        .groupBy("basket", "piece", "chunk", "counts", F.expr(block))
-        .agg(F.expr("collect_list(struct(code, mask, shards > 1 AS is_split)) AS subjects"))
+        skew_join(coded.drop("cluster"), broadcast_if_few(lanes, item_count), "code")
+        .withColumn("piece", F.expr(pieces))
+        .groupBy(
+            "basket",
+            "weight",
+            "piece",
+            F.expr(f"pmod(xxhash64(code), ceil(size / {PIECE_SIZE})) AS chunk"),
+            F.expr(f"int(pmod(hash(cluster) + {lane}, {blocks})) AS block"),
+        )
+        .agg(F.expr("collect_list((code, home, home_weight, shards > 1 AS is_split)) AS subjects"))
     )
     work = skew_join(subjects, partners, ["basket", "piece"])
-    return work.select("block", "counts", "subjects", "codes", "masks")
+    columns = ("block", "weight", "subjects", "codes", "homes")
+    return work.select(*columns).repartitionById(blocks, "block")
+
+
+def _lanes(coded: DataFrame) -> tuple[DataFrame, int]:
+    """Per item its `cluster`, the blocks that the cluster and the item need; and all blocks.
+
+    The cluster is a MinHash of the baskets within two steps, which neighbours mostly share.
+    """
+    items, figures = materialize_measured(
+        coded.groupBy("code").agg(
+            F.expr("sum(IF(is_guest, size, guests)) AS work"), F.min("cluster").alias("cluster")
+        ),
+        work=F.sum(F.col("work").cast("double")),
+    )
+    blocks = task_count(coded.sparkSession, figures["work"] or 0, PAIRS_PER_BLOCK)
+    load = ceil((figures["work"] or 1) / blocks)
+    clusters = items.groupBy("cluster").agg(F.ceil(F.sum("work") / load).alias("lanes"))
+    lanes = skew_join(items, clusters, "cluster")
+    return lanes.selectExpr("code", "cluster", "lanes", f"ceil(work / {load}) AS shards"), blocks

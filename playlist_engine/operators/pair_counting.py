@@ -9,15 +9,15 @@ import pyarrow as pa
 # Small enough for the arrays of one batch to stay in the processor's cache.
 PAIRS_PER_BATCH = 32_000
 
-COUNT_COLUMNS = ["code", "other_code", "counted", "in_giants"]
+COUNT_COLUMNS = ["code", "other_code", "counted", "at_home"]
 
 
 class _Items:
     """The distinct items of flattened lists, sorted by code, and each list slot's `index` there."""
 
-    def __init__(self, codes: pa.Array, masks: pa.Array):
+    def __init__(self, codes: pa.Array, homes: pa.Array):
         self.index, self.codes = pd.factorize(np.asarray(codes), sort=True)
-        self.masks = self.per_item(masks)
+        self.homes = self.per_item(homes)
 
     def per_item(self, per_slot: pa.Array) -> np.ndarray:
         per_slot = np.asarray(per_slot)
@@ -29,20 +29,21 @@ class _Items:
 def count_companions(block: pa.Table, k: int, min_shared: int) -> pa.Table:
     """Each subject's k best partners, or all its partial counts if it is split over blocks.
 
-    A row of `block` pairs a list of `subjects` with a list of partner `codes` and `masks`. It adds
-    one to these pairs if it `counts`, and otherwise only makes sure that they are considered.
+    A row of `block` pairs a list of `subjects` with a list of partner `codes` and `homes`, and adds
+    its `weight` to each of these pairs. A pair with one home shares that basket besides.
     """
     column = {name: block[name].combine_chunks() for name in block.column_names}
     listed = column["subjects"].flatten()
-    subjects = _Items(listed.field("code"), listed.field("mask"))
-    partners = _Items(column["codes"].flatten(), column["masks"].flatten())
+    subjects = _Items(listed.field("code"), listed.field("home"))
+    partners = _Items(column["codes"].flatten(), column["homes"].flatten())
     is_split = subjects.per_item(listed.field("is_split"))
+    home_weights = subjects.per_item(listed.field("home_weight"))
 
     # For each listed subject: where its row's partners start, how many there are, and their weight.
     row = np.asarray(column["subjects"].value_parent_indices())
     row_lengths = np.asarray(column["codes"].value_lengths(), np.int64)
     starts, lengths = (np.cumsum(row_lengths) - row_lengths)[row], row_lengths[row]
-    weights = np.asarray(column["counts"])[row]
+    weights = np.asarray(column["weight"])[row]
 
     results = []
     for slots in _batches(subjects.index, lengths):
@@ -52,12 +53,12 @@ def count_companions(block: pa.Table, k: int, min_shared: int) -> pa.Table:
             np.repeat(weights[slots], lengths[slots]),
         )
         code, other_code = subjects.codes[subject], partners.codes[partner]
-        in_giants = np.bitwise_count(subjects.masks[subject] & partners.masks[partner])
-        shared = counted + in_giants
+        at_home = home_weights[subject] * (subjects.homes[subject] == partners.homes[partner])
+        shared = counted + at_home
         keep = (code != other_code) & is_split[subject]
         final = np.flatnonzero((code != other_code) & ~is_split[subject] & (shared >= min_shared))
         keep[final[_best_of_each(subject[final], shared[final], k)]] = True
-        results.append(np.stack([code[keep], other_code[keep], counted[keep], in_giants[keep]]))
+        results.append(np.stack([code[keep], other_code[keep], counted[keep], at_home[keep]]))
     return pa.table(list(np.hstack(results)), names=COUNT_COLUMNS)
 
 
@@ -69,13 +70,16 @@ def _batches(subject: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
 
 
 def _sum_by_pair(
-    left: np.ndarray, right: np.ndarray, is_counted: np.ndarray
+    left: np.ndarray, right: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs in order, and how often each is counted. One number packs all three."""
-    packed = np.sort(left << 32 | right << 1 | is_counted)
-    firsts = np.flatnonzero(np.diff(packed >> 1, prepend=-1))
-    pairs = packed[firsts]
-    return pairs >> 32, (pairs & 0xFFFFFFFF) >> 1, np.add.reduceat(packed & 1, firsts)
+    """The distinct pairs in order, and their total weights. Most weights are 1."""
+    packed = left << 32 | right
+    ordered = np.sort(packed)
+    firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    pairs, totals = ordered[firsts], np.diff(firsts, append=len(ordered))
+    heavy = np.flatnonzero(weights > 1)
+    np.add.at(totals, np.searchsorted(pairs, packed[heavy]), weights[heavy] - 1)
+    return pairs >> 32, pairs & 0xFFFFFFFF, totals
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -1,74 +1,73 @@
-"""Exact Jaccard self-join with prefix and position filters (Xiao, Wang, Lin and Yu, 2008).
+"""Jaccard self-join: banded MinHash proposes pairs, and their overlap is then counted exactly.
 
-Equal sets are compared once, through a representative. Two other sets become a candidate only if
-they share one of their rarest items, so an item that most sets hold pairs nothing up.
+Equal sets are compared once, through a representative. No bucket is capped.
 """
 
 from __future__ import annotations
 
+from math import ceil, log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlist_engine.operators.joins import describe_groups, skew_join
-from playlist_engine.operators.ordered import OrderedGroups
-from playlist_engine.session import materialize, shuffle_width
+from playlist_engine.operators.minhash import band_keys, set_fingerprint
+from playlist_engine.reporting import report
+from playlist_engine.session import materialize, materialize_counted, shuffle_width
 
 ITEMS_PER_PIECE = 4_096
 COPIES_PER_CHUNK = 256
+MISS_CHANCE = 0.02
 
-# Loosens the filters just enough that rounding cannot lose a pair right at the threshold.
-_SLACK = 1 - 1e-9
+# Spark generates code for an aggregate of up to a hundred columns.
+_HASH_BUDGET = 96
 
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """All pairs `set_a` < `set_b` whose `jaccard` reaches the threshold, with the `shared` count.
+    """Pairs `set_a` < `set_b` whose `jaccard` reaches the threshold, with the `shared` count.
 
-    `members` has two non-null columns, set and item, and no repeated rows.
+    `members` has two non-null columns, set and item, and no repeated rows. Equal sets are always
+    found. A pair right at the threshold is missed with at most `MISS_CHANCE`, a closer one less.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
     members = materialize(members.toDF("set_id", "item"))
-    copies = materialize(_group_equal_sets(members))
-    representatives = copies.where("set_id = group_id")
-    distinct_members = skew_join(members, representatives.select("set_id", "size"), "set_id")
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    by_rarity = OrderedGroups.of(
-        skew_join(distinct_members, frequencies, "item"), ["set_id"], ["frequency", "item"]
+    sets = materialize(
+        members.groupBy("set_id").agg(
+            F.count("*").alias("size"),
+            set_fingerprint("item").alias("print"),
+            band_keys("item", _bands(threshold)).alias("buckets"),
+        )
     )
-    overlaps = _overlaps(_candidates(by_rarity, threshold * _SLACK), by_rarity.rows)
+    copies = materialize(describe_groups(sets, "set_id", ["size", "print"]).drop("print"))
+    representatives = copies.where("set_id = group_id")
+    candidates, count = materialize_counted(_candidates(representatives, threshold))
+    report("similar sets", {"candidates": count})
+    overlaps = _overlaps(candidates, members).where(F.col("jaccard") >= threshold)
     equal = representatives.where("group_size > 1").selectExpr(
         "set_id AS small", "set_id AS large", "size AS shared", "1D AS jaccard"
     )
-    return _expand_to_copies(overlaps.where(F.col("jaccard") >= threshold).union(equal), copies)
+    return _expand_to_copies(overlaps.union(equal), copies)
 
 
-def _group_equal_sets(members: DataFrame) -> DataFrame:
-    """Group sets by size and a 128-bit fingerprint that does not depend on item order."""
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)])
-    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), fingerprint.alias("print"))
-    return describe_groups(sets, "set_id", ["size", "print"]).drop("print")
+def _bands(threshold: float) -> list[int]:
+    """The rows of each band: as many as the budget allows, since that proposes the fewest pairs."""
+    for rows in range(8, 0, -1):
+        bands = _HASH_BUDGET // rows
+        if (1 - threshold**rows) ** bands <= MISS_CHANCE:
+            return [rows] * bands
+    return [1] * ceil(log(MISS_CHANCE) / log(1 - threshold))
 
 
-def _candidates(by_rarity: OrderedGroups, threshold: float) -> DataFrame:
-    """Pairs that could still reach the threshold from their rarest shared item onwards."""
-    large = materialize(
-        by_rarity.position("position")
-        .rows.where("frequency > 1")
-        .selectExpr("xxhash64(item) AS token", "set_id", "size", "size - position AS rest")
-        .where(F.col("rest") >= F.col("size") * threshold)
-    )
-    overlap_share = threshold / (1 + threshold)
-    small = large.where(F.col("rest") >= F.col("size") * (2 * overlap_share))
-    needed_overlap = F.expr("small_size + large_size") * overlap_share
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share a bucket and whose sizes allow them to reach the threshold."""
+    placed = sets.select(F.explode("buckets"), "set_id", "size")
+    small, large = (placed.toDF("bucket", side, f"{side}_size") for side in ("small", "large"))
     return (
-        skew_join(
-            small.toDF("token", "small", "small_size", "small_rest"),
-            large.toDF("token", "large", "large_size", "large_rest"),
-            "token",
-        )
+        skew_join(small, large, "bucket")
         .where("(small_size, small) < (large_size, large)")
-        .where(F.least("small_rest", "large_rest") >= needed_overlap)
-        .select("small", "small_size", "large", "large_size")
+        .where(F.expr("small_size / large_size") >= threshold)
+        .drop("bucket")
         .distinct()
     )
 
@@ -83,9 +82,12 @@ def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
     def piece_count(size: str) -> str:
         return f"shiftleft(1L, CAST(greatest(ceil(log2({size} / {ITEMS_PER_PIECE})), 0) AS INT))"
 
-    pieces = members.groupBy(
-        "set_id", F.expr(f"pmod(xxhash64(item), {piece_count('size')}) AS piece")
-    ).agg(F.collect_list("item"))
+    sizes = candidates.selectExpr("stack(2, small, small_size, large, large_size)")
+    pieces = (
+        skew_join(members, sizes.toDF("set_id", "size").distinct(), "set_id")
+        .groupBy("set_id", F.expr(f"pmod(xxhash64(item), {piece_count('size')}) AS piece"))
+        .agg(F.collect_list("item"))
+    )
     work = candidates.withColumn(
         "large_piece", F.expr(f"explode(sequence(0L, {piece_count('large_size')} - 1))")
     ).withColumn("small_piece", F.expr(f"large_piece % {piece_count('small_size')}"))

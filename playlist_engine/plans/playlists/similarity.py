@@ -10,7 +10,7 @@ from playlist_engine.sources.tables import read_table
 
 
 def overlapping_playlists(entries: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Every pair of playlists whose sets of tracks have at least this Jaccard similarity."""
+    """Pairs of playlists whose sets of tracks have at least this Jaccard similarity."""
     pairs = similar_sets(held_tracks(entries), threshold)
     return pairs.toDF("playlist_a", "playlist_b", "shared_tracks", "jaccard")
 

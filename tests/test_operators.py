@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from collections import defaultdict
+from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,9 +26,8 @@ def hot_rows(spark):
 def test_latest_and_top_k_shrink_groups_before_the_shuffle(hot_rows):
     before_shuffle = final_plan(latest(hot_rows, ["key"], ["id"])).partition("Exchange")[2]
     assert "partial_max_by" in before_shuffle
-    for with_ties in (False, True):
-        plan = final_plan(top_k(hot_rows, ["key"], ["id"], 3, with_ties))
-        assert "WindowGroupLimit" in plan.partition("Exchange")[2]
+    plan = final_plan(top_k(hot_rows, ["key"], ["id"], 3))
+    assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -127,42 +127,73 @@ def members_of(spark, baskets):
     return spark.createDataFrame(rows, "name STRING, member STRING")
 
 
+def companions_by_counting(baskets, k: int, min_shared: int) -> list[tuple]:
+    items = sorted(set().union(*baskets.values()))
+    holds = np.array([[item in basket for item in items] for basket in baskets.values()], float)
+    expected = []
+    for own, shared in enumerate((holds.T @ holds).astype(int).tolist()):
+        holders, shared[own] = shared[own], 0
+        best = np.argsort(np.negative(shared), kind="stable")[:k]
+        expected += [
+            (items[own], place, items[other], shared[other], holders)
+            for place, other in enumerate(best, start=1)
+            if shared[other] >= min_shared
+        ]
+    return expected
+
+
 @pytest.mark.parametrize(
     "min_shared, limits",
     [
         (2, {}),
-        (2, {"GIANT_SIZE": 100}),
-        (1, {"GIANT_SIZE": 20, "MAX_GIANTS": 3, "PIECE_SIZE": 16}),
-        (2, {"GIANT_SIZE": 2, "PAIRS_PER_SHARD": 200}),
-        (3, {"GIANT_SIZE": 50}),
-        (3, {"PIECE_SIZE": 7, "PAIRS_PER_SHARD": 300, "PAIRS_PER_BLOCK": 4000}),
+        (1, {"PIECE_SIZE": 16}),
+        (2, {"PAIRS_PER_BLOCK": 400}),
+        (3, {"PIECE_SIZE": 7, "PAIRS_PER_BLOCK": 4000}),
     ],
 )
 def test_top_companions_are_exact_however_the_work_is_cut(spark, monkeypatch, min_shared, limits):
     for name, value in limits.items():
         monkeypatch.setattr(cooccurrence, name, value)
     monkeypatch.setattr(pair_counting, "PAIRS_PER_BATCH", 500)
-    baskets, k = random_baskets(seed=len(limits)), 3
-    holders = Counter(item for basket in baskets.values() for item in basket)
-    shared = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
-    expected = []
-    for item in holders:
-        others = [other for other in holders if shared[item, other] >= min_shared]
-        others.sort(key=lambda other, item=item: (-shared[item, other], other))
-        for place, other in enumerate(others[:k], start=1):
-            counts = shared[item, other], holders[item], holders[other]
-            expected.append((item, place, other, *counts))
-    assert_rows(cooccurrence.top_companions(members_of(spark, baskets), k, min_shared), expected)
+    baskets = random_baskets(seed=min_shared) | dict.fromkeys("xyz", set("abcdefgh"))
+    found = cooccurrence.top_companions(members_of(spark, baskets), 3, min_shared)
+    assert_rows(found, companions_by_counting(baskets, 3, min_shared))
+
+
+def test_an_item_with_most_of_the_work_is_split_and_stays_exact(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_BLOCK", 200)
+    baskets = {f"b{n}": {"hot", f"i{n // 3}", f"j{n // 2}"} for n in range(300)}
+    found = cooccurrence.top_companions(members_of(spark, baskets), 3)
+    assert_rows(found, companions_by_counting(baskets, 3, 2))
+
+
+def test_any_number_of_long_baskets_is_cheap(spark):
+    """Each of 70 baskets of 3,000 items comes twice: over a billion pairs, were they listed."""
+    members = spark.range(420_000).selectExpr("id div 3000", "id % 210000")
+    found = cooccurrence.top_companions(members, 1)
+    first = "item - item % 3000"
+    is_right = f"shared = 2 AND other = {first} + IF(item = {first}, 1, 0)"
+    assert found.selectExpr("count(*)", f"count_if({is_right})").first() == (210_000, 210_000)
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 2 / 3, 1.0])
-def test_similar_sets_finds_every_pair(scattered, monkeypatch, threshold):
+def test_all_equal_sets_and_nearly_all_similar_ones_are_found(scattered, monkeypatch, threshold):
     monkeypatch.setattr(set_similarity, "ITEMS_PER_PIECE", 8)
     monkeypatch.setattr(set_similarity, "COPIES_PER_CHUNK", 3)
     baskets = random_baskets(seed=7)
-    expected = [
+    expected = {
         (a, b, len(one & other), len(one & other) / len(one | other))
         for (a, one), (b, other) in combinations(sorted(baskets.items()), 2)
         if len(one & other) / len(one | other) >= threshold
-    ]
-    assert_rows(set_similarity.similar_sets(members_of(scattered, baskets), threshold), expected)
+    }
+    found = set_similarity.similar_sets(members_of(scattered, baskets), threshold).collect()
+    unequal, missed = {pair for pair in expected if pair[3] < 1}, expected - set(found)
+    assert len(found) == len(expected) - len(missed)
+    assert missed <= unequal and len(missed) <= 0.05 * len(unequal)
+
+
+def test_sets_of_popular_items_make_few_candidates(spark, reported):
+    random = Random(3)
+    baskets = {f"p{n}": set(map(str, random.sample(range(1000), 24))) for n in range(4000)}
+    assert set_similarity.similar_sets(members_of(spark, baskets), 0.5).isEmpty()
+    assert reported("similar sets")["candidates"] < 10_000
