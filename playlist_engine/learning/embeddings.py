@@ -1,62 +1,82 @@
-"""Track vectors learned from playlists: tracks with similar neighbours point the same way."""
+"""Track vectors learned from playlists: tracks with similar neighbours point the same way.
+
+The method is iterated random projection (Chen and others, 2019). Each track starts from a random
+signature that its id fixes. A step gives it the mean, over the passages that hold it, of each
+passage's mean vector. Its embedding is the sum of these steps with fading weights: a projection of
+where random walks from it end. Nothing is numbered, sampled or held in one place, and the result
+does not depend on how the data is partitioned.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlist_engine.functions.fields import ColumnOrName
+from playlist_engine.learning.recommendations import split_pairs
 from playlist_engine.operators.joins import skew_join
-from playlist_engine.operators.ordered import OrderedGroups
-from playlist_engine.session import materialize, materialize_counted, shuffle_width, task_count
+from playlist_engine.reporting import report
+from playlist_engine.session import materialize, materialize_measured
 from playlist_engine.sources.tables import read_table
 
-SLOTS_PER_PASSAGE = 100
-PASSAGES_PER_SHARD = 100_000
-OCCURRENCES_PER_BLOCK = 250_000
-
-
-def learn_track_vectors(entries: DataFrame, dimensions: int = 32, iterations: int = 4) -> DataFrame:
-    """A unit `embedding` for every playlisted track, and the number of `passages` it rests on.
-
-    Playlists are cut into passages of neighbouring slots, and the matrix of passages and tracks is
-    factorized by implicit-feedback ALS. Unlike Word2Vec, that keeps the vectors distributed. A
-    track in very many passages is learned as several shards, whose vectors are added up. ALS
-    numbers these with 32 bits, which allows for about two billion tracks.
+# A passage is twice this long and overlaps the next by half, so slots this close always meet.
+CONTEXT_SLOTS = 50
+FADING = 0.5
+
+# The walk ends once a step adds less than this share of what the first one did.
+TOLERANCE = 0.1
+
+_PASSAGE = ["playlist_id", "passage"]
+
+
+def learn_track_vectors(entries: DataFrame, dimensions: int = 32) -> DataFrame:
+    """A unit `embedding` for every playlisted track, and the number of `passages` it rests on."""
+    axes = [f"v{axis}" for axis in range(dimensions)]
+    occurrences = materialize(_passages(entries))
+    signs = (f"getbit(xxhash64(track_id, {n // 64}), {n % 64}) - 0.5D" for n in range(dimensions))
+    offered = occurrences.selectExpr("*", *map("{} AS {}".format, signs, axes))
+    steps, sizes = [], []
+    while not sizes or sizes[-1] > TOLERANCE**2 * sizes[0]:
+        passages = _means(offered, _PASSAGE, axes, weight=1.0).drop("count")
+        step, figures = materialize_measured(
+            _means(skew_join(occurrences, passages, _PASSAGE), ["track_id"], axes, FADING),
+            size=F.expr(f"sum({' + '.join(f'{v} * {v}' for v in axes)})"),
+        )
+        steps.append(step)
+        sizes.append(figures["size"] or 0.0)
+        offered = skew_join(occurrences, step, "track_id")
+    total = F.expr(f"array({', '.join(f'sum({v})' for v in axes)})").alias("embedding")
+    walks = reduce(DataFrame.union, steps).withColumnRenamed("count", "passages")
+    vectors = walks.groupBy("track_id", "passages").agg(total)
+    return vectors.withColumn("embedding", _unit_length("embedding").cast("array<float>"))
+
+
+def held_out_quality(entries: DataFrame, dimensions: int = 32) -> dict[str, float | None]:
+    """Learn without a tenth of the pairs, and see how well those tracks fit their playlists.
+
+    The fit is the mean cosine between a track and the sum of its playlist's other tracks. The same
+    figure for a track picked at random is given beside it.
     """
-    spark = entries.sparkSession
-    occurrences, occurrence_count = materialize_counted(_passages(entries))
-    tracks = occurrences.groupBy("track_id").agg(F.count("*").alias("passages"))
-    if not occurrence_count:
-        return tracks.withColumn("embedding", F.lit(None).cast("array<float>"))
-
-    sharded = tracks.withColumn("shards", F.ceil(F.col("passages") / PASSAGES_PER_SHARD))
-    in_order = OrderedGroups.of(sharded, [], ["track_id"])
-    numbered = materialize(in_order.sum_before("first_id", "shards").rows)
-    ratings = skew_join(occurrences, numbered, "track_id").selectExpr(
-        "passage", "first_id + pmod(passage, shards) AS id", "1F AS rating"
+    pairs, key = split_pairs(entries), ["playlist_id", "track_id"]
+    held_out = pairs.where("is_held_out").select(*key)
+    training = entries.withColumn("track_id", F.col("item.id")).join(held_out, key, "left_anti")
+    centre = F.expr(f"array({', '.join(f'avg(embedding[{n}])' for n in range(dimensions))})")
+    vectors, overall = materialize_measured(learn_track_vectors(training, dimensions), mean=centre)
+    tastes = (
+        skew_join(pairs.where("NOT is_held_out"), vectors, "track_id")
+        .groupBy("playlist_id")
+        .agg(centre.alias("taste"))
+        .withColumn("taste", _unit_length("taste"))
     )
-    blocks = min(task_count(spark, occurrence_count, OCCURRENCES_PER_BLOCK), shuffle_width(spark))
-    model = ALS(
-        userCol="passage",
-        itemCol="id",
-        implicitPrefs=True,
-        alpha=40.0,
-        regParam=5.0,
-        rank=dimensions,
-        maxIter=iterations,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=0,
-    ).fit(materialize(ratings))
-    total = F.array(*[F.expr(f"sum(features[{index}])") for index in range(dimensions)])
-    return (
-        numbered.withColumn("id", F.expr("explode(sequence(first_id, first_id + shards - 1))"))
-        .join(model.itemFactors, "id")
-        .groupBy("track_id", "passages")
-        .agg(_unit_length(total).cast("array<float>").alias("embedding"))
+    any_track = F.lit([value or 0.0 for value in overall["mean"]])
+    fits = skew_join(skew_join(held_out, vectors, "track_id"), tastes, "playlist_id").agg(
+        F.count("*").alias("held_out_pairs"),
+        F.avg(_dot("taste", "embedding")).alias("held_out_cosine"),
+        F.avg(_dot("taste", any_track)).alias("random_track_cosine"),
     )
+    return fits.first().asDict()
 
 
 def nearest_tracks(vectors: DataFrame, track_id: str, k: int = 10) -> DataFrame:
@@ -73,16 +93,20 @@ def nearest_tracks(vectors: DataFrame, track_id: str, k: int = 10) -> DataFrame:
 
 
 def _passages(entries: DataFrame) -> DataFrame:
-    """Distinct pairs of `passage` and `track_id`. ALS wants 32-bit ids, so passages are hashed."""
-    slots = entries.where("item.id IS NOT NULL").selectExpr(
-        "playlist_id", "entry_pos", "entry_id", "item.id AS track_id"
-    )
-    in_order = OrderedGroups.of(slots, ["playlist_id"], ["entry_pos", "entry_id"]).position("slot")
-    passage = f"hash(playlist_id, slot div {SLOTS_PER_PASSAGE}) AS passage"
-    return in_order.rows.selectExpr(passage, "track_id").distinct()
+    """The distinct tracks of each `playlist_id` and `passage`."""
+    half = f"entry_pos div {CONTEXT_SLOTS}"
+    passage = f"explode(array({half}, greatest({half} - 1, 0))) AS passage"
+    slots = entries.selectExpr("playlist_id", "entry_pos", "item.id AS track_id").dropna()
+    return slots.selectExpr("playlist_id", passage, "track_id").distinct()
+
+
+def _means(rows: DataFrame, keys: list[str], axes: list[str], weight: float) -> DataFrame:
+    """Per key, the `count` of rows and their weighted mean. `avg` would keep a count per axis."""
+    means = [F.expr(f"sum({v}) * {weight}D / count(*) AS {v}") for v in axes]
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS count"), *means)
 
 
-def _unit_length(vector: Column) -> Column:
+def _unit_length(vector: ColumnOrName) -> Column:
     lengths = F.array_repeat(F.sqrt(_dot(vector, vector)), F.array_size(vector))
     return F.zip_with(vector, lengths, lambda x, length: F.zeroifnull(F.try_divide(x, length)))
 
@@ -92,6 +116,11 @@ def _dot(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def track_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 32) -> DataFrame:
+def track_embeddings(
+    spark: SparkSession, data_dir: str, dimensions: int = 32, skip_evaluation: bool = False
+) -> DataFrame:
     """Learn a vector for each track from its neighbours in playlists, for similarity search."""
-    return learn_track_vectors(read_table(spark, data_dir, "playlist_entries"), dimensions)
+    entries = read_table(spark, data_dir, "playlist_entries")
+    if not skip_evaluation:
+        report("track embeddings", held_out_quality(entries, dimensions))
+    return learn_track_vectors(entries, dimensions)

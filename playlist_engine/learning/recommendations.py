@@ -1,4 +1,10 @@
-"""Recommend tracks for playlists from the tracks that other playlists combine."""
+"""Recommend tracks for playlists from charts that are learned from all playlists.
+
+Every album has a chart of its tracks, and so has every group of playlists with a like taste. A
+playlist reads the charts of its albums and groups, each with a weight, and a track's score is the
+best that any of them gives it. A playlist that holds n tracks of a chart finds that chart's k best
+offers among its first n + k, so the work is linear and yet no better track is ever missed.
+"""
 
 from __future__ import annotations
 
@@ -6,78 +12,117 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlist_engine.learning.features import is_held_out
-from playlist_engine.operators.cooccurrence import top_companions
 from playlist_engine.operators.groups import top_k
 from playlist_engine.operators.joins import skew_join
+from playlist_engine.operators.minhash import band_keys
 from playlist_engine.operators.ordered import OrderedGroups
 from playlist_engine.reporting import report
 from playlist_engine.session import materialize
 from playlist_engine.sources.tables import read_table
 
-NEIGHBOURS_PER_TRACK = 10
 HELD_OUT_ONE_IN = 10
 
+# Playlists form a taste group if this many of their MinHashes agree. With none, all playlists do.
+TASTE_BANDS = (0, 2, 2, 4, 4, 4, 4)
+TASTE_WEIGHT = 2.0
+
+# Added to a chart's size, so that one with little evidence behind it counts for less.
+ALBUM_PRIOR, TASTE_PRIOR = 5, 1
+
 _PAIR = ["playlist_id", "track_id"]
 
 
-def recommend(held: DataFrame, fallback: DataFrame, k: int = 10) -> DataFrame:
-    """For distinct pairs of `playlist_id` and `track_id`: k more tracks for each playlist.
+def recommend(held: DataFrame, k: int = 10) -> DataFrame:
+    """For distinct pairs of `playlist_id` and `track_id`, with `album_id`: k more tracks each."""
+    albums, tastes = _album_charts(held), _taste_charts(held)
+    charts, readers = (one.unionByName(other) for one, other in zip(albums, tastes))
+    return best_offers(charts, readers, held, k)
+
+
+def most_playlisted(held: DataFrame, k: int = 10) -> DataFrame:
+    """For each playlist, the k tracks in the most playlists that it does not hold itself."""
+    members = held.withColumn("chart", F.lit(0))
+    readers = members.groupBy("playlist_id", "chart").agg(F.count("*").alias("own"))
+    return best_offers(_charted(members), readers.withColumn("weight", F.lit(1.0)), held, k)
+
+
+def best_offers(charts: DataFrame, readers: DataFrame, held: DataFrame, k: int) -> DataFrame:
+    """Each playlist's k best tracks that it lacks, by `weight` times the chart's `playlists`.
 
-    Each track of a playlist votes for its closest companions with their cosine similarity. Where
-    that yields fewer than k tracks, the playlist's rows in `fallback` follow with a score of 0.
+    A reader holds at most `own` tracks of its `chart`, and is matched only with the pages up to
+    there. Pages grow along a chart, so that the square root of that many suffice.
     """
-    neighbours = top_companions(held, NEIGHBOURS_PER_TRACK).selectExpr(
-        "item AS track_id", "other", "shared / sqrt(baskets) / sqrt(other_baskets) AS similarity"
-    )
-    votes = (
-        skew_join(held, neighbours, "track_id")
-        .groupBy("playlist_id", F.col("other").alias("track_id"))
-        # An exact sum keeps the ranking independent of the order in which votes arrive.
-        .agg(F.expr("CAST(sum(CAST(similarity * 1e6 AS BIGINT)) / 1e6 AS DOUBLE) AS score"))
-        .join(held, _PAIR, "left_anti")
-    )
-    voted = top_k(votes, ["playlist_id"], [F.desc("score"), "track_id"], k)
-    merged = (
-        voted.unionByName(fallback.withColumn("score", F.lit(0.0)))
+    falling = charts.withColumn("falling", -F.col("playlists"))
+    ranked = OrderedGroups.of(falling, ["chart"], ["falling", "track_id"]).position("rank").rows
+    pages = ranked.withColumn("page", F.floor(F.sqrt("rank")))
+    wanted = readers.selectExpr("*", f"explode(sequence(0L, floor(sqrt(own + {k} - 1)))) AS page")
+    offers = (
+        skew_join(wanted, pages, ["chart", "page"])
+        .where(f"rank < own + {k}")
         .groupBy(*_PAIR)
-        .agg(F.max("score").alias("score"), F.max_by("place", "score").alias("order"))
+        .agg(F.expr("max(weight * playlists) AS score"))
+        .join(held, _PAIR, "left_anti")
     )
-    best = top_k(merged, ["playlist_id"], [F.desc("score"), "order", "track_id"], k)
+    best = top_k(offers, ["playlist_id"], [F.desc("score"), "track_id"], k)
     return best.select("playlist_id", "place", "track_id", "score")
 
 
-def most_playlisted(held: DataFrame, k: int = 10) -> DataFrame:
-    """For each playlist, the k tracks in the most playlists that it does not hold itself.
+def _charted(members: DataFrame) -> DataFrame:
+    return members.groupBy("chart", "track_id").agg(F.count("*").alias("playlists"))
+
 
-    For a playlist of n tracks they are among the first n + k of the chart, so it is matched only
-    with the chart's pages up to there. Pages grow along the chart, so that √n of them suffice.
+def _album_charts(held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An album weighs by the share of all picks from it that the playlist made.
+
+    Playlists may disagree on a track's album. The greatest id counts for all of them.
     """
-    counts = held.groupBy("track_id").agg((-F.count("*")).alias("minus_playlists"))
-    chart = OrderedGroups.of(counts, [], ["minus_playlists", "track_id"]).position("rank").rows
-    pages = chart.selectExpr("floor(sqrt(rank)) AS page", "rank", "track_id")
-    wanted = (
+    homes = held.where("album_id <> ''").groupBy("track_id")
+    charts = homes.agg(F.xxhash64(F.max("album_id")).alias("chart"))
+    members = materialize(skew_join(held.select(*_PAIR), charts, "track_id"))
+    picks = members.groupBy("playlist_id", "chart").agg(F.count("*").alias("own"))
+    totals = members.groupBy("chart").agg(F.count("*").alias("total"))
+    readers = skew_join(picks, totals, "chart").selectExpr(
+        "playlist_id", "chart", "own", f"own / (total + {ALBUM_PRIOR}) AS weight"
+    )
+    return _charted(members), readers
+
+
+def _taste_charts(held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A track scores by the share of the group's playlists that hold it."""
+    joined = (
         held.groupBy("playlist_id")
-        .agg(F.expr(f"floor(sqrt(count(*) + {k} - 1)) AS last_page"))
-        .selectExpr("playlist_id", "explode(sequence(0L, last_page)) AS page")
+        .agg(F.count("*").alias("own"), band_keys("track_id", TASTE_BANDS).alias("charts"))
+        .select("playlist_id", "own", F.explode("charts").alias("chart"))
     )
-    candidates = skew_join(wanted, pages, "page").join(held, _PAIR, "left_anti")
-    return top_k(candidates, ["playlist_id"], ["rank"], k).select(*_PAIR, "place")
+    groups = joined.groupBy("chart").count().where("count > 1")
+    weight = (TASTE_WEIGHT / (F.col("count") + TASTE_PRIOR)).alias("weight")
+    readers = materialize(
+        skew_join(joined, groups, "chart").select("playlist_id", "chart", "own", weight)
+    )
+    return _charted(skew_join(held, readers, "playlist_id")), readers
 
 
-def recommend_and_evaluate(entries: DataFrame, k: int = 10) -> DataFrame:
-    """Recommend from nine tenths of the pairs, and report the hits among the remaining tenth."""
-    pairs = materialize(
+def split_pairs(entries: DataFrame) -> DataFrame:
+    """The distinct pairs of `playlist_id` and `track_id`. A tenth of them `is_held_out`."""
+    return materialize(
         entries.where("item.id IS NOT NULL")
         .groupBy("playlist_id", F.col("item.id").alias("track_id"))
-        .agg(is_held_out(F.min("entry_id"), HELD_OUT_ONE_IN).alias("is_held_out"))
+        .agg(
+            is_held_out(F.min("entry_id"), HELD_OUT_ONE_IN).alias("is_held_out"),
+            F.max("item.album.id").alias("album_id"),
+        )
     )
-    training = pairs.where("NOT is_held_out").select(*_PAIR)
-    baseline = materialize(most_playlisted(training, k))
-    recommended = materialize(recommend(training, baseline, k))
+
+
+def recommend_and_evaluate(entries: DataFrame, k: int = 10) -> DataFrame:
+    """Recommend from nine tenths of the pairs, and report the hits among the remaining tenth."""
+    pairs = split_pairs(entries)
+    training = pairs.where("NOT is_held_out").drop("is_held_out")
+    recommended = materialize(recommend(training, k))
     hits = (
         pairs.where("is_held_out")
         .join(recommended.select(*_PAIR, "score"), _PAIR, "left")
-        .join(baseline, _PAIR, "left")
+        .join(most_playlisted(training, k).select(*_PAIR, "place"), _PAIR, "left")
         .agg(
             F.count("*").alias("held_out_pairs"),
             F.count("score").alias("hits"),

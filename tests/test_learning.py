@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -13,12 +14,26 @@ from playlist_engine.learning import embeddings
 from playlist_engine.learning.album_type import ALBUM_TYPES, classify_album_type, classify_albums
 from playlist_engine.learning.popularity_model import estimate_popularity, predict_track_popularity
 from playlist_engine.learning.recommendations import (
+    best_offers,
+    most_playlisted,
     recommend_and_evaluate,
     recommend_playlist_tracks,
 )
 from playlist_engine.learning.segments import TRAITS, cluster_playlists, segment_playlists
 from playlist_engine.sources.tables import read_table
-from tests.support import album, assert_rows, bag_of, entries, rows_of, stored, table_rows, track
+from tests.support import (
+    EAGER_TO_SPLIT,
+    album,
+    assert_rows,
+    bag_of,
+    entries,
+    final_plan,
+    rows_of,
+    settings,
+    stored,
+    table_rows,
+    track,
+)
 
 
 def split_pairs(data_dir: str) -> tuple[dict[str, set], set[tuple]]:
@@ -153,6 +168,41 @@ def test_recommendations_are_new_ranked_and_blind_to_held_out_pairs(
     assert_rows(recommend_and_evaluate(slots.join(hidden, hidden.columns, "left_anti")), rows)
 
 
+def test_charts_are_read_as_deep_as_a_playlist_needs(spark):
+    random = Random(1)
+    tracks = [f"t{n}" for n in range(90)]
+    charts = {c: {key: random.randint(1, 9) for key in random.sample(tracks, 60)} for c in "abc"}
+    held = {f"p{n}": set(random.sample(tracks, n)) for n in range(1, 90, 8)}
+    weights = {(playlist_id, chart): random.random() for playlist_id in held for chart in charts}
+    expected = []
+    for playlist_id, own in held.items():
+        scores = {
+            track_id: max(weights[playlist_id, c] * charts[c].get(track_id, 0) for c in charts)
+            for track_id in set().union(*charts.values()) - own
+        }
+        best = sorted((-score, track_id) for track_id, score in scores.items())[:15]
+        expected += [(playlist_id, n, key, -score) for n, (score, key) in enumerate(best, start=1)]
+    tables = {
+        "chart STRING, track_id STRING, playlists INT": [
+            (chart, *entry) for chart in charts for entry in charts[chart].items()
+        ],
+        "playlist_id STRING, chart STRING, weight DOUBLE, own INT": [
+            (p, chart, weight, len(held[p] & charts[chart].keys()))
+            for (p, chart), weight in weights.items()
+        ],
+        "playlist_id STRING, track_id STRING": [(p, key) for p in held for key in held[p]],
+    }
+    frames = [spark.createDataFrame(rows, schema) for schema, rows in tables.items()]
+    assert_rows(best_offers(*frames, k=15), expected)
+
+
+def test_the_chart_pages_that_every_playlist_reads_are_split_across_tasks(spark):
+    playlists = spark.range(30_000, numPartitions=6)
+    held = playlists.selectExpr("id AS playlist_id", "id % 9 AS track_id")
+    with settings(spark, EAGER_TO_SPLIT):
+        assert re.search(r"skew=true.*page", final_plan(most_playlisted(held, 1)))
+
+
 def test_held_out_tracks_lie_near_their_playlists(spark, sample_dir):
     training, held_out = split_pairs(sample_dir)
     hidden = spark.createDataFrame(sorted(held_out), "playlist_id STRING, id STRING")
@@ -170,13 +220,33 @@ def test_held_out_tracks_lie_near_their_playlists(spark, sample_dir):
     assert np.mean(outranked) > 0.75
 
 
-def test_nearest_tracks_share_a_taste_even_when_tracks_are_sharded(table_of, monkeypatch):
-    monkeypatch.setattr(embeddings, "PASSAGES_PER_SHARD", 12)
+def test_neighbours_do_not_depend_on_partitioning_and_quality_is_reported(
+    spark, sample_dir, reported
+):
+    whole = dict(rows_of(embeddings.track_embeddings(spark, sample_dir), "track_id", "embedding"))
+    quality = reported("track embeddings")
+    assert quality["held_out_cosine"] > quality["random_track_cosine"] + 0.1
+    slots = read_table(spark, sample_dir, "playlist_entries").repartition(7)
+    with settings(spark, EAGER_TO_SPLIT):
+        split = rows_of(embeddings.learn_track_vectors(slots), "track_id", "embedding")
+    assert len(split) == len(whole)
+    assert all(np.allclose(vector, whole[track_id], atol=1e-6) for track_id, vector in split)
+
+
+def test_neighbouring_slots_meet_wherever_they_stand(table_of):
+    slots = [None] * 400
+    slots[99:101], slots[399] = ["a", "b"], "far"
+    vectors = embeddings.learn_track_vectors(table_of("playlist_entries", entries("p", slots)))
+    nearest = dict(rows_of(embeddings.nearest_tracks(vectors, "a")))
+    assert nearest["b"] > 0.5 > nearest["far"]
+
+
+def test_nearest_tracks_share_a_taste(table_of):
     random = Random(0)
     slots = []
     for n, taste in enumerate("abc" * 40):
         slots += entries(f"p{n}", [None, *[f"{taste}{i}" for i in random.sample(range(8), 5)]])
-    vectors = embeddings.learn_track_vectors(table_of("playlist_entries", slots), dimensions=3)
+    vectors = embeddings.learn_track_vectors(table_of("playlist_entries", slots))
     assert vectors.count() == 24
     nearest = rows_of(embeddings.nearest_tracks(vectors, "a0", k=7), "track_id")
     assert sorted(nearest) == [(f"a{i}",) for i in range(1, 8)]
