@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlist_engine.operators.graph.propagation import STEPS_PER_CHECKPOINT, propagate
-from playlist_engine.session import materialize_as_table, materialize_measured
+from playlist_engine.operators.joins import broadcast_if_few, skew_join
+from playlist_engine.reporting import report
+from playlist_engine.session import materialize_counted, materialize_measured
 
 _SHORTEST = "min(hops + length) AS hops, min(length) = 1 AS is_new"
 
@@ -17,24 +19,32 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each reachable `node` with its least number of `hops` from a start, at any depth.
 
     Each step is one join and one aggregate. A loop of length 0 on every node carries what is
-    already known through the step, so no separate table of visited nodes has to be joined.
+    already known through the step, so no separate table of visited nodes has to be joined. At each
+    checkpoint the settled nodes leave with their edges, so a thin tail costs little.
     """
     starts = starts.toDF("src")
     moves = edges.select("src", "dst").union(starts.select("src", "src"))
-    moves = materialize_as_table(
+    moves, move_count = materialize_counted(
         moves.selectExpr(
             "stack(4, src, dst, 1, dst, src, 1, src, src, 0, dst, dst, 0) AS (src, dst, length)"
         ).distinct()
     )
     known = starts.selectExpr("src AS node", "0 AS hops", "true AS is_new").distinct()
-    reached, depth = [], 0
+    reached, move_counts = [], [move_count]
     while True:
-        known = propagate(moves, known, _SHORTEST, along="is_new OR length = 0")
-        depth += STEPS_PER_CHECKPOINT
-        known, figures = materialize_measured(known, frontier=F.count_if("is_new"))
+        usable = broadcast_if_few(moves, move_count)
+        # An edge spans at most one level, so earlier levels can never be stepped on again.
+        is_behind = F.col("hops") < len(move_counts) * STEPS_PER_CHECKPOINT - 1
+        known, figures = materialize_measured(
+            propagate(usable, known, _SHORTEST, along="is_new OR length = 0"),
+            frontier=F.count_if("is_new"),
+            behind=F.count_if(is_behind),
+        )
         if not figures["frontier"]:
+            report("hops", {"moves_at_checkpoints": move_counts})
             return reduce(DataFrame.union, reached, known).select("node", "hops")
-        # An edge spans at most one level, so earlier levels can never be stepped on again.
-        is_behind = F.col("hops") < depth - 1
         reached.append(known.where(is_behind))
         known = known.where(~is_behind)
+        settled = broadcast_if_few(reached[-1].selectExpr("node AS src"), figures["behind"])
+        moves, move_count = materialize_counted(skew_join(moves, settled, "src", "left_anti"))
+        move_counts.append(move_count)

@@ -21,19 +21,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName])
     return winners.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
-def top_k(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    k: int,
-    with_ties: bool = False,
-) -> DataFrame:
-    """Per key, the rows in the first k places by `order`, numbered from 1 in the column `place`.
-
-    Rows that are equal by `order` share a place only `with_ties`. Spark plans this as a partial
-    WindowGroupLimit ahead of the shuffle, so each input task sends only its own first k places per
-    key. That holds for k up to `spark.sql.optimizer.windowGroupLimitThreshold`.
+def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:
+    """Per key, the first k rows by `order`, numbered from 1 in the column `place`.
+
+    Spark plans this as a partial WindowGroupLimit ahead of the shuffle, so each input task sends
+    only its own first k rows per key. That holds for k up to
+    `spark.sql.optimizer.windowGroupLimitThreshold`.
     """
-    place = F.dense_rank() if with_ties else F.row_number()
-    ranked = rows.withColumn("place", place.over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(f"place <= {k}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {k}")

@@ -66,9 +66,11 @@ def album_suggestions(
     tracks = materialize(current_tracks(track_docs, "popularity", track_name="name"))
     listings = album_tracks(stored_albums(album_docs, "track_ids"), distinct=True)
     listed = materialize(skew_join(listings, tracks.drop("track_name"), "track_id"))
-    best_offer = [F.expr(f"offers[0].{part}") for part in ("is_unscored", "falling", "track_id")]
+    missing = materialize(_missing_by_album(entries, listed, k))
+    # Any number of albums may share a best track, so the tracks are ranked and not the albums.
+    leading = top_k(missing.select("playlist_id", "best").distinct(), ["playlist_id"], ["best"], k)
     candidates = (
-        top_k(_missing_by_album(entries, listed, k), ["playlist_id"], best_offer, k, with_ties=True)
+        skew_join(missing, leading, ["playlist_id", "best"])
         .selectExpr("playlist_id", "album_id", f"inline(slice(offers, 1, {k} - (place - 1)))")
         .groupBy("playlist_id", "track_id", F.expr("~falling AS popularity"))
         .agg(F.min("album_id").alias("album_id"))
@@ -80,7 +82,7 @@ def album_suggestions(
 
 
 def _missing_by_album(entries: DataFrame, listed: DataFrame, k: int) -> DataFrame:
-    """Per playlist and album, as `offers`, the k best tracks that the playlist lacks, if any."""
+    """Per playlist and album, as `offers`, the k best tracks that it lacks, and the `best`."""
     # Offers sort best first. Flipping a score's bits reverses its order and cannot overflow.
     offer = "struct(popularity IS NULL AS is_unscored, ~popularity AS falling, track_id)"
     albums = listed.groupBy("album_id").agg(F.expr(f"sort_array(collect_list({offer})) AS offers"))
@@ -89,6 +91,7 @@ def _missing_by_album(entries: DataFrame, listed: DataFrame, k: int) -> DataFram
         skew_join(holdings_by_album(entries, listed), albums, "album_id")
         .where("array_size(held_ids) < array_size(offers)")
         .selectExpr("playlist_id", "album_id", f"slice({missing}, 1, {k}) AS offers")
+        .selectExpr("*", "offers[0] AS best")
     )
 
 

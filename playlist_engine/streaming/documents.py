@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from playlist_engine import schemas
 from playlist_engine.operators.groups import latest
-from playlist_engine.operators.joins import skew_join
 from playlist_engine.plans.catalog import flatten
 from playlist_engine.plans.catalog.maintenance import TRACK_ROW_SOURCE, track_row
 from playlist_engine.plans.ingest.payloads import playlist_rejection, playlist_verdict
@@ -21,10 +20,11 @@ from playlist_engine.sources.replies import (
     replies_of,
     usable_documents,
 )
-from playlist_engine.sources.store import KeyedTable, StoredTable
+from playlist_engine.sources.store import BUCKETS, KeyedTable, StoredTable
 from playlist_engine.sources.tables import read_stream
 from playlist_engine.streaming.base import SeenReplies, StreamingTable
 
+_PAIR = ["album_id", "track_id"]
 _ENTRY = struct(
     response_id=BIGINT,
     entry_pos=INT,
@@ -108,14 +108,28 @@ class LatestTracks(StreamingTable):
 class TrackDetails(StreamingTable):
     """The join of each album's latest document with the latest documents of its tracks.
 
-    A batch recomputes only the albums that it brings, and those that list a track that it brings.
+    A batch recomputes only the pairs of album and track that it can change. An index finds the
+    albums that list a track. All tables lie in hash `buckets`, and a batch opens only the buckets
+    of its own keys, so choose their number to suit the size that the tables will reach.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(folder)
-        self._albums = _document_table(spark, f"{folder}/albums", _ALBUM_OR_TRACK)
-        self._tracks = _document_table(spark, f"{folder}/tracks", _ALBUM_OR_TRACK)
-        self._details = KeyedTable(spark, f"{folder}/details", _DETAIL, ["album_id", "track_id"])
+        self._albums, self._tracks = (
+            _document_table(spark, path, _ALBUM_OR_TRACK, bucket_by="resource_id", buckets=buckets)
+            for path in (f"{folder}/albums", f"{folder}/tracks")
+        )
+        self._ever_listed = StoredTable(
+            spark,
+            f"{folder}/listings",
+            schemas.only(_DETAIL, *_PAIR),
+            combine=DataFrame.distinct,
+            bucket_by="track_id",
+            buckets=buckets,
+        )
+        self._details = KeyedTable(
+            spark, f"{folder}/details", _DETAIL, _PAIR, bucket_by="album_id", buckets=buckets
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_documents(stream.where("endpoint IN ('albums', 'tracks')"), _ALBUM_OR_TRACK)
@@ -123,36 +137,35 @@ class TrackDetails(StreamingTable):
     def absorb(self, batch: DataFrame, version: int) -> None:
         batch = materialize(latest(batch, ["endpoint", "resource_id"], REPLY_ORDER))
         albums, tracks = replies_of(batch, "albums"), replies_of(batch, "tracks")
-        affected = materialize(
-            albums.select("resource_id").union(self._albums_listing(tracks)).distinct()
-        )
+        listed = _listings(albums).select(*_PAIR)
+        stored = self._details.read(matching=albums.selectExpr("resource_id AS album_id"))
+        relisted = self._ever_listed.read(matching=tracks.selectExpr("resource_id AS track_id"))
+        affected = materialize(listed.union(stored.select(*_PAIR)).union(relisted).distinct())
         self._albums.append(albums, version)
         self._tracks.append(tracks, version)
+        self._ever_listed.append(listed, version)
         details = materialize(self._current_details(affected))
-        before = self._details.read(matching=affected.toDF("album_id"))
-        self._details.merge(details, before.join(details, self._details.keys, "left_anti"), version)
+        self._details.merge(details, affected.join(details, _PAIR, "left_anti"), version)
 
     def read(self) -> DataFrame:
         return self._details.read()
 
-    def _albums_listing(self, tracks: DataFrame) -> DataFrame:
-        """The albums of which any stored version lists one of the tracks."""
-        listings = self._albums.scan().selectExpr("resource_id", "inline(doc.tracks.items)")
-        track_ids = tracks.selectExpr("resource_id AS id")
-        return skew_join(listings, track_ids, "id", "left_semi").select("resource_id")
+    def _current_details(self, pairs: DataFrame) -> DataFrame:
+        album_ids, track_ids = (pairs.selectExpr(f"{key} AS resource_id") for key in _PAIR)
+        listed = _listings(self._albums.read(album_ids.distinct())).join(pairs, _PAIR, "left_semi")
+        not_relinked = self._tracks.read(track_ids.distinct()).where("doc.id = resource_id")
+        return flatten.join_track_details(listed, not_relinked.select("doc.*"))
+
 
-    def _current_details(self, album_ids: DataFrame) -> DataFrame:
-        albums = self._albums.read(matching=album_ids).select("resource_id", "doc.*")
-        listed = flatten.album_tracks(flatten.flat_albums(albums, "resource_id"), distinct=True)
-        tracks = self._tracks.read(matching=listed.selectExpr("track_id AS resource_id").distinct())
-        not_relinked = tracks.where("doc.id = resource_id").select("doc.*")
-        return flatten.join_track_details(listed, not_relinked)
+def _listings(albums: DataFrame) -> DataFrame:
+    flat = flatten.flat_albums(albums.select("resource_id", "doc.*"), "resource_id")
+    return flatten.album_tracks(flat, distinct=True).where("track_id IS NOT NULL")
 
 
-def _document_table(spark: SparkSession, path: str, document: StructType) -> StoredTable:
+def _document_table(spark: SparkSession, path: str, document: StructType, **layout) -> StoredTable:
     """A table in which an append is an upsert: per id the latest fetch wins, whenever it came."""
     row = struct(resource_id=STRING, fetched_at=TIMESTAMP, response_id=BIGINT, doc=document)
-    return StoredTable(spark, path, row, combine=latest_per_resource)
+    return StoredTable(spark, path, row, combine=latest_per_resource, **layout)
 
 
 def stream_playlist_metadata(
@@ -172,8 +185,8 @@ def stream_latest_tracks(
 
 
 def stream_track_details(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep albums joined with their tracks while replies for both arrive in any order."""
-    table = TrackDetails(spark, output_folder(spark, output_dir, "track-details"))
+    table = TrackDetails(spark, output_folder(spark, output_dir, "track-details"), buckets)
     return table.catch_up(read_stream(spark, data_dir, "api_responses"))

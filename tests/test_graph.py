@@ -11,10 +11,11 @@ import numpy as np
 import pytest
 
 from playlist_engine.operators.graph import communities
+from playlist_engine.operators.graph import propagation
 from playlist_engine.operators.graph.components import connected_components
 from playlist_engine.operators.graph.hops import hop_counts
 from playlist_engine.plans.artists.network import artist_communities, artist_influence
-from tests.support import assert_rows, rows_of, table_rows
+from tests.support import EAGER_TO_SPLIT, assert_rows, final_plan, rows_of, settings, table_rows
 
 
 def line_ups(data_dir: str) -> list[list]:
@@ -36,11 +37,22 @@ def test_components_of_a_long_chain_a_hub_a_clique_and_loners(scattered):
     assert_rows(groups, [(node, min(part), len(part)) for part in parts for node in part])
 
 
-def test_hops_go_both_ways_around_a_ring_and_past_checkpoints(spark):
+def test_hops_go_both_ways_around_a_ring_and_past_checkpoints(spark, reported):
     ring = [(n, (n + 1) % 35) for n in range(35)]
     edges = spark.createDataFrame([*ring, *ring, (70, 71)], "src INT, dst INT")
     hops = hop_counts(edges, spark.createDataFrame([(0,), (99,)], "node INT"))
     assert_rows(hops, [(99, 0), *[(n, min(n, 35 - n)) for n in range(35)]])
+    at_first, later = reported("hops")["moves_at_checkpoints"]
+    assert later < 0.6 * at_first
+
+
+def test_a_hub_is_split_across_tasks_while_values_are_passed_on(spark):
+    spokes = spark.range(60_000, numPartitions=6)
+    edges = spokes.selectExpr("IF(id % 3 = 0, 0, id % 1000) AS src", "xxhash64(id) AS dst")
+    state = spark.range(1000).selectExpr("id AS node", "1 AS value")
+    with settings(spark, EAGER_TO_SPLIT), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(propagation, "STEPS_PER_CHECKPOINT", 1)
+        assert "skew=true" in final_plan(propagation.propagate(edges, state, "sum(value) AS value"))
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])

@@ -62,6 +62,20 @@ def test_an_album_in_every_playlist_is_split_across_tasks(spark, hit_album_dir,
         assert_matches_sql(JOBS[name], result, hit_album_dir)
 
 
+def test_a_playlist_whose_albums_all_tie_is_split_across_tasks(spark, tmp_path):
+    for part in range(4):
+        keys = [sha1(f"{part} {n}".encode()).hexdigest() for n in range(1500)]
+        slots = entries("huge", [track(None, key) for key in keys])
+        slots += [slot for key in keys[:300] for slot in entries(key, [track(None, key)])]
+        albums = [stored(album(key, ["hit"])) for key in keys]
+        write_tables(tmp_path, playlist_entries=slots, album_docs=albums)
+    data_dir = write_tables(tmp_path, track_docs=[stored(track("hit"))])
+    with settings(spark, EAGER_TO_SPLIT):
+        result = JOBS["suggest_album_tracks"](spark, data_dir)
+        assert re.search(r"skew=true.*best", final_plan(result))
+        assert_matches_sql(JOBS["suggest_album_tracks"], result, data_dir)
+
+
 def test_top_albums_avoid_a_full_sort(spark, odd_dir):
     plan = final_plan(top_by_track_count(flatten.playlist_metadata(spark, odd_dir)))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from playlist_engine.jobs import JOBS
 from playlist_engine.sources import store
@@ -19,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     at,
+    bag_of,
     playlist,
     reply,
     request,
@@ -29,7 +31,7 @@ from tests.support import (
 WRITES_PER_BATCH = {
     "stream_playlist_metadata": 3,
     "stream_latest_tracks": 1,
-    "stream_track_details": 3,
+    "stream_track_details": 4,
     "stream_fetch_health": 2,
     "stream_rate_limit_episodes": 2,
     "stream_request_outcomes": 2,
@@ -127,6 +129,24 @@ def test_details_follow_changes_on_either_side(deliver):
     assert details_after(version(1, "albums", "a", album("a", "z"))) == [("z", 1)]
 
 
+def test_a_batch_of_one_reply_opens_few_stored_files(deliver, monkeypatch, tmp_path):
+    replies = [reply("albums", f"a{n}", album(f"a{n}", [f"t{n}", f"u{n}"])) for n in range(100)]
+    replies += [reply("tracks", f"t{n}", track(f"t{n}", popularity=1)) for n in range(100)]
+    deliver(stream_track_details, api_responses=replies)
+    stored_files = list(tmp_path.glob("out/*/*/_bucket=*/*.parquet"))
+    opened, join = set(), store.skew_join
+
+    def watched_join(rows, *arguments):
+        opened.update(rows.select(F.input_file_name()).collect())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(store, "skew_join", watched_join)
+    rescored = reply("tracks", "t7", track("t7", popularity=2))
+    details = deliver(stream_track_details, api_responses=[rescored])
+    assert bag_of(details, "popularity") == {(1,): 99, (2,): 1}
+    assert 0 < len(opened) <= 0.1 * len(stored_files)
+
+
 def test_a_running_stream_quarantines_each_bad_reply_once(spark, tmp_path):
     bad = [reply("playlists", "p", status=429), reply("playlists", "q", playlist())]
     data_dir = write_tables(tmp_path / "in", api_responses=bad)
