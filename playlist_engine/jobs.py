@@ -15,8 +15,8 @@ from playlist_engine.learning import (
 )
 from playlist_engine.plans.albums import chart, neighbourhood, rankings, summary
 from playlist_engine.plans.artists import directory, network, reach
-from playlist_engine.plans.catalog import build, flatten, maintenance, stored
-from playlist_engine.plans.ingest import inference, payloads, responses
+from playlist_engine.plans.catalog import build, calls, flatten, maintenance, stored, whole
+from playlist_engine.plans.ingest import compaction, inference, payloads, responses
 from playlist_engine.plans.playlists import editing, expansion, profiles, similarity
 from playlist_engine.plans.quality import audits, validation
 from playlist_engine.plans.tracks import companions, popularity, recordings, trends
@@ -39,6 +39,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         stored.expand_to_album_tracks,
         stored.store_track_catalog,
         stored.plan_fetch_keys,
+        calls.crawl_catalog,
+        whole.store_whole_documents,
+        compaction.compact_response_store,
         inference.infer_document_schema,
         inference.parse_documents,
         payloads.check_playlist_payloads,

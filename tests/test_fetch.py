@@ -8,13 +8,13 @@ from __future__ import annotations
 import base64
 import io
 import json
+import re
 import sys
 import urllib.error
 import urllib.request
 from dataclasses import dataclass, field
 from functools import partial
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
@@ -22,17 +22,23 @@ from pyspark.errors import PySparkException
 
 from playlist_engine import cli
 from playlist_engine.plans.catalog.build import build_catalog
-from playlist_engine.sources.fetch import Reply, RetryPolicy, fetch, fetch_key, reply_log
+from playlist_engine.plans.catalog.calls import crawl_catalog
+from playlist_engine.sources.fetch import RetryPolicy, call_target, fetch, reply_log
 from playlist_engine.sources.live import (
     AuthenticationError,
+    Client,
     LiveService,
+    Reply,
     ServiceSettings,
     send_over_http,
 )
 from playlist_engine.sources.lookup import FetchedReplies
+from playlist_engine.sources.portions import portions
+from playlist_engine.sources.recorded import RecordedService
 from playlist_engine.sources.store import read_written
+from playlist_engine.sources.tables import read_table
 from tests.small_catalog import DOCUMENTS, FEATURES
-from tests.support import assert_rows
+from tests.support import album, assert_rows, final_plan, playlist, reply, request, track
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -45,7 +51,8 @@ ENVIRONMENT = {
 SETTINGS = ServiceSettings.from_environment(ENVIRONMENT)
 GRANT = Reply(200, None, '{"access_token": "made-up-token", "expires_in": 3600}')
 OK = Reply(200, None, "{}")
-KEY = SimpleNamespace(endpoint="albums", resource_id="a")
+TARGET = "albums/a"
+KEY_COLUMNS = "endpoint STRING, resource_id STRING"
 
 
 @dataclass
@@ -66,7 +73,7 @@ class ScriptedNetwork:
 
     def client(self):
         service = LiveService(SETTINGS, send=self.send, clock=lambda: self.now, sleep=self.sleep)
-        return service.client_factory()()
+        return Client(service)
 
 
 @dataclass
@@ -99,17 +106,18 @@ class CatalogNetwork:
 )
 def test_only_rate_limits_are_retried_and_waited_for(script, waited):
     network = ScriptedNetwork([*script, OK])
-    assert fetch_key(network.client(), KEY, RetryPolicy()) == (script[-1], len(script), waited)
-    assert network.now == waited
+    last, calls = network.client().fetch(TARGET, RetryPolicy())
+    assert last == script[-1] and [call["status"] for call in calls] == [r.status for r in script]
+    assert network.now == sum(call["wait_seconds"] for call in calls) == waited
 
 
 @pytest.mark.parametrize("seconds_left, logins", [(61, 1), (60, 2), (59, 2)])
 def test_a_token_is_reused_until_a_minute_before_it_expires(seconds_left, logins):
     network = ScriptedNetwork([OK, OK])
     client = network.client()
-    client.call(KEY, 1)
+    client.call(TARGET)
     network.sleep(3600 - seconds_left)
-    client.call(KEY, 1)
+    client.call(TARGET)
     login, call = network.requests[:2]
     assert [request.get_method() for request in network.requests].count("POST") == logins
     assert login.data == b"grant_type=client_credentials"
@@ -125,12 +133,12 @@ def test_a_token_is_reused_until_a_minute_before_it_expires(seconds_left, logins
 def test_without_a_token_nothing_is_called(grant):
     network = ScriptedNetwork([OK], grant)
     with pytest.raises(AuthenticationError) as failure:
-        network.client().call(KEY, 1)
+        network.client().call(TARGET)
     assert len(network.requests) == 1 and "made-up" not in str(failure.value)
 
 
 def test_without_a_token_the_job_fails(spark, tmp_path):
-    keys = spark.createDataFrame([vars(KEY)])
+    keys = spark.createDataFrame([("albums", "a")], KEY_COLUMNS)
     with pytest.raises(PySparkException, match="gave no token"):
         fetch(keys, LiveService(SETTINGS, send=lambda request: Reply(400)), str(tmp_path))
 
@@ -143,11 +151,17 @@ def test_a_missing_or_blank_setting_is_named(variable):
             ServiceSettings.from_environment(environment)
 
 
-def test_urls_escape_ids_and_parameters():
-    service = LiveService(SETTINGS, parameters={"market": "X&Y"})
-    assert service.url("/albums", "../a b") == f"{SETTINGS.base_url}albums/..%2Fa%20b?market=X%26Y"
-    assert LiveService(SETTINGS).url("playlists", "p") == f"{SETTINGS.base_url}playlists/p/items"
-    assert "made-up" not in repr(service)
+def test_urls_escape_ids_and_parameters(spark):
+    keys = spark.createDataFrame([("/albums", "../a b+*~é%7E"), ("playlists", "p")], KEY_COLUMNS)
+    escaped = "albums/..%2Fa%20b%2B%2A~%C3%A9%257E"
+    assert keys.select(call_target({}), call_target({"market": "X&Y"})).collect() == [
+        (escaped, f"{escaped}?market=X%26Y"),
+        ("playlists/p/items", "playlists/p/items?market=X%26Y"),
+    ]
+    network = ScriptedNetwork([OK])
+    network.client().call(escaped)
+    assert network.requests[-1].full_url == SETTINGS.base_url + escaped
+    assert "made-up" not in repr(LiveService(SETTINGS))
 
 
 @pytest.mark.parametrize(
@@ -181,6 +195,57 @@ def test_a_live_run_calls_each_key_once_however_often_it_is_read(spark, tmp_path
     assert len(stored) == len(calls) and "made-up" not in str(stored)
 
 
+def test_a_stop_costs_at_most_one_wave_of_calls(spark, stopping_at_write, tmp_path):
+    network = CatalogNetwork(tmp_path / "calls.log")
+    service = LiveService(SETTINGS, concurrency=2, keys_per_task=20, send=network.send)
+    keys = spark.createDataFrame([("albums", f"a{n}") for n in range(120)], KEY_COLUMNS)
+    with stopping_at_write(2):
+        fetch(keys, service, f"{tmp_path}/replies")
+    stored = reply_log(spark, f"{tmp_path}/replies").read().count()
+    assert 20 < stored == len(network.log.read_text().split()) < 60
+    assert fetch(keys, service, f"{tmp_path}/replies").count() == 120
+
+
+def test_each_portion_reads_only_its_own_files(spark):
+    seen = [(part.inputFiles(), part.collect()) for part in portions(spark.range(100), 25)]
+    assert len({file for files, _ in seen for file in files}) == len(seen) == 4
+    assert sorted(row.id for _, rows in seen for row in rows) == list(range(100))
+
+
+def test_a_crawl_applies_its_settings_at_every_endpoint(spark, data_dir_of):
+    def replies(endpoint, key, document, refusals):
+        refused = [reply(endpoint, key, status=429, retry_after=asked) for asked in refusals]
+        return [*refused, *refused, reply(endpoint, key, document)]
+
+    data_dir = data_dir_of(
+        playlist_requests=[request("p"), request("lost")],
+        api_responses=replies("playlists", "p", playlist(track("t", "a")), ["7"])
+        + replies("albums", "a", album("a", ["t"]), ["1.5"])
+        + replies("tracks", "t", track("t"), [None, "9"]),
+    )
+    calls = crawl_catalog(spark, data_dir, parameters="m=a b", max_calls=2, default_wait=5)
+    assert_rows(
+        calls.select("target", "attempt", "status", "wait_seconds"),
+        [
+            ("playlists/lost/items?m=a+b", 1, None, 0),
+            ("playlists/p/items?m=a+b", 1, 429, 7),
+            ("playlists/p/items?m=a+b", 2, 200, 0),
+            ("albums/a?m=a+b", 1, 429, 5),
+            ("albums/a?m=a+b", 2, 200, 0),
+            ("tracks/t?m=a+b", 1, 429, 5),
+            ("tracks/t?m=a+b", 2, 429, 0),
+        ],
+    )
+
+
+def test_a_replay_shuffles_bodies_once_and_runs_no_python(scattered, odd_dir):
+    replies = read_table(scattered, odd_dir, "api_responses")
+    keys = replies.selectExpr("endpoint", "resource_id", "'' AS target").distinct()
+    plan = final_plan(RecordedService(replies).answer(keys, RetryPolicy()))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["response_id"] * 2
+    assert not re.search("Python|Arrow", plan)
+
+
 def test_the_live_command_resumes_and_keeps_the_reasons_for_failures(spark, monkeypatch, tmp_path):
     network = CatalogNetwork(tmp_path / "calls.log")
     monkeypatch.setattr(cli, "LiveService", partial(LiveService, send=network.send))
@@ -190,8 +255,10 @@ def test_the_live_command_resumes_and_keeps_the_reasons_for_failures(spark, monk
     command = ["crawl_live", f"{tmp_path}/ids.txt", f"{tmp_path}/crawl", "--concurrency", "2"]
     cli.main(command)
     network.log.write_text("")
-    cli.main([*command, "--result", f"{tmp_path}/features"])
-    assert network.log.read_text().split() == ["/v1/albums/al5", "/v1/tracks/t3"]
+    options = ["--parameters", "market=XA", "--max-calls", "1", "--default-wait", "0"]
+    cli.main([*command, *options, "--result", f"{tmp_path}/features"])
+    calls = network.log.read_text().split()
+    assert calls == ["/v1/albums/al5?market=XA", "/v1/tracks/t3?market=XA"]
     assert_rows(spark.read.parquet(f"{tmp_path}/features"), FEATURES)
     rejected = read_written(spark, f"{tmp_path}/crawl/rejected")
     assert_rows(rejected.select("resource_id", "status"), [("al5", 404), ("t3", 404)])

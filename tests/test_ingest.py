@@ -8,13 +8,26 @@ from collections import defaultdict
 import pytest
 from pyspark.errors import PySparkException
 
+from playlist_engine.plans.catalog.build import lookup_tracks
+from playlist_engine.plans.catalog.whole import store_whole_documents
 from playlist_engine.plans.ingest.album_files import load_album_folder
 from playlist_engine.plans.ingest.inference import infer_document_schema, parse_documents
 from playlist_engine.plans.ingest.payloads import check_payloads, explode_json_arrays
 from playlist_engine.plans.ingest.responses import split_replies
 from playlist_engine.plans.quality.validation import quarantine_tracks
 from playlist_engine.schemas import BIGINT, struct
-from tests.support import album, assert_rows, playlist, reply, rows_of, stored, table_rows, track
+from playlist_engine.sources.store import read_written
+from tests.support import (
+    album,
+    assert_rows,
+    playlist,
+    reply,
+    request,
+    rows_of,
+    stored,
+    table_rows,
+    track,
+)
 
 
 def test_rejected_replies_keep_their_reason_status_and_body(table_of, reported, tmp_path):
@@ -102,6 +115,8 @@ def conflicts_dir(data_dir_of):
         {"n": 1, "big": 2**63, "mixed": {"below": 1}, "none": None, "grid": [[], [{"x": 1}]]},
         {"n": 1.0, "N": True, "mixed": [{"below": 1}], "empty": [], "list": [{"below": 1}, 2]},
         {"deep": {"a": {"b": [{"c": {"d": [1, 2.5]}}]}}, "hollow": {}, "grid": [[{"y": "s"}]]},
+        {"artists": [{"id": "x"}], "quoted": "12", "text": '{"below": 1}', "": {"$": None}},
+        {"artists": [{"id": "x"}, {"ID": "y"}]},
     ]
     replies = [reply("tracks", "t", document) for document in documents]
     others = [reply("albums", "a", '{"n": 1e2}'), reply("playlists", "p", playlist(1, {"n": 1}))]
@@ -138,3 +153,46 @@ def test_documents_parsed_without_a_schema_survive_a_round_trip(spark, data_dir_
     data_dir = data_dir_of(api_responses=[*replies, reply("tracks", "c", '{"cut": 1')])
     parsed = parse_documents(spark, data_dir).selectExpr("resource_id", "to_json(doc)")
     assert {key: json.loads(text) for key, text in rows_of(parsed)} == documents
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_whole_numbers_written_as_fractions_and_names_differing_in_case(spark, data_dir_of, step):
+    bodies = {"a": '{"tempo": 120.0, "id": "a"}', "b": '{"tempo": 98.0, "ID": "b", "id_": 1}'}
+    replies = [reply("tracks", key, body) for key, body in bodies.items()][::step]
+    data_dir = data_dir_of(api_responses=replies, album_docs=[stored(album("x", "ab"))])
+    arrays = spark.createDataFrame([(f"[{row['body']}]",) for row in replies], "text STRING")
+    for result in (
+        parse_documents(spark, data_dir).select("doc.*"),
+        lookup_tracks(spark, data_dir, all_fields=True).drop("requested_id"),
+        explode_json_arrays(arrays, "text").kept.drop("element_pos"),
+    ):
+        assert result.columns == ["ID__", "id", "id_", "tempo"]
+        assert_rows(result, [(None, "a", None, 120.0), ("b", None, 1, 98.0)])
+
+
+def test_whole_documents_keep_mixed_and_empty_fields_and_are_still_followed(
+    spark, data_dir_of, tmp_path
+):
+    first = {"album": {"id": "a"}, "disc_number": 2, "available_markets": ["X"], "hollow": {}}
+    second = {"album": "a word", "disc_number": "two", "available_markets": 1, "Album": 1}
+    data_dir = data_dir_of(
+        playlist_requests=[request("p")],
+        api_responses=[
+            reply("playlists", "p", playlist(first, None, second, {})),
+            reply("albums", "a", {"tracks": {"items": [7, {"id": "t"}]}, "label": None}),
+            reply("tracks", "t", {"gain_db": -3, "linked_from": {"id": "u"}}),
+        ],
+    )
+    result = store_whole_documents(spark, data_dir, str(tmp_path))
+    assert_rows(
+        result.drop("endpoint", "id", "label", "explicit"),
+        [
+            ("p", 0, sorted(first), 2, None, ["X"], None),
+            ("p", 2, sorted(second), None, None, None, None),
+            ("p", 3, [], None, None, None, None),
+            ("a", None, ["tracks"], None, None, None, None),
+            ("t", None, ["gain_db", "linked_from"], None, -3.0, None, "u"),
+        ],
+    )
+    albums = read_written(spark, f"{tmp_path}/playlists").select("doc.album")
+    assert_rows(albums, [('{"id":"a"}',), ("a word",), (None,)])

@@ -11,6 +11,7 @@ from playlist_engine.plans.catalog.build import build_catalog
 from playlist_engine.plans.catalog.crawl import CrawlStore
 from playlist_engine.plans.catalog.maintenance import refresh_album_tracks, upsert_track_docs
 from playlist_engine.sources.lookup import ArchivedReplies
+from playlist_engine.sources.store import RETIRED
 from tests.small_catalog import FEATURES, traffic
 from tests.support import (
     album,
@@ -105,3 +106,29 @@ def test_a_rerun_replaces_the_stored_table(spark, odd_dir, data_dir_of, tmp_path
         **traffic(),
     )
     assert_matches_sql(JOBS[name], JOBS[name](spark, data_dir, output_dir=str(tmp_path)), data_dir)
+
+
+def test_a_plain_reader_sees_only_the_last_track_catalog(spark, odd_dir, tmp_path):
+    job = JOBS["store_track_catalog"]
+    (tmp_path / "_notes.txt").write_text("not part of the table")
+    first = job(spark, odd_dir, str(tmp_path))
+    stopped = first.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    stopped.partitionBy("release_year").parquet(f"{tmp_path}/00000000-00000001-{'0' * 12}")
+    columns = job(spark, odd_dir, str(tmp_path)).columns
+    assert_matches_sql(job, spark.read.parquet(str(tmp_path)).select(columns), odd_dir)
+    assert (tmp_path / "_notes.txt").exists() and len(list(tmp_path.glob(f"{RETIRED}*"))) == 2
+
+
+def test_compacting_replies_frees_space_and_survives_a_stop(
+    spark, sample_dir, stopping_at_write, reported, tmp_path
+):
+    job = JOBS["compact_response_store"]
+    (tmp_path / "notes.txt").write_text("not part of the table")
+    job(spark, sample_dir, str(tmp_path))
+    before, after = reported("reply compaction").values()
+    assert after["rows"] < before["rows"] and after["bytes"] < before["bytes"]
+    assert len(list(tmp_path.iterdir())) == 2
+    with stopping_at_write(1):
+        job(spark, sample_dir, str(tmp_path))
+    assert_matches_sql(job, job(spark, sample_dir, str(tmp_path)), sample_dir)
+    assert (tmp_path / "notes.txt").exists()
