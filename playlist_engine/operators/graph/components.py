@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlist_engine.operators.counted import Counted
 from playlist_engine.operators.graph.contraction import final_groups
 from playlist_engine.schemas import struct
 from playlist_engine.session import materialize_measured, ship_library_with_tasks
@@ -25,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     ship_library_with_tasks()
     node_type = edges.schema["src"].dataType
-    levels: list[DataFrame] = []
+    levels: list[Counted] = []
     while True:
         stars = _in_random_order(edges, seed=len(levels)).mapInArrow(
             _local_stars, struct(node=node_type, centre=node_type)
@@ -34,10 +35,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         centres, figures = materialize_measured(
             stars.groupBy("node").agg(F.expr("sort_array(collect_set(centre)) AS centres")),
             links=F.expr("sum(array_size(centres) - 1)"),
+            nodes=F.count("*"),
         )
-        levels.append(centres.selectExpr("node", "centres[0] AS leader"))
+        centres, count = Counted.of_stored(centres, figures["nodes"])
+        levels.append(Counted(centres.selectExpr("node", "centres[0] AS leader"), count))
         if not figures["links"]:
-            return final_groups(nodes, levels)
+            return final_groups(nodes, [level.rows for level in levels], levels[0].count)
         edges = centres.selectExpr("centres[0] AS src", "explode(centres) AS dst")
 
 

@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlist_engine.operators.joins import describe_groups, skew_join
-from playlist_engine.session import materialize
+from playlist_engine.operators.counted import Counted
+from playlist_engine.operators.joins import broadcast_if_few, describe_groups, skew_join
 
 
-def final_groups(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+def final_groups(nodes: DataFrame, levels: Sequence[DataFrame], at_most: float = inf) -> DataFrame:
     """Each `node` with the smallest node of its final group as `group_id`, and the `group_size`.
 
     A level maps each `node` to its `leader`, which is a node of the next level. They are chained
-    from the last and smallest one, so the joins shrink as the graph did.
+    from the last and smallest one, so the joins shrink as the graph did. No level has more than
+    `at_most` rows.
     """
     chain = [nodes.toDF("node").withColumn("leader", F.col("node")), *levels]
     traced = chain.pop()
     while chain:
-        onward = traced.selectExpr("node AS leader", "leader AS final")
+        onward = broadcast_if_few(traced.selectExpr("node AS leader", "leader AS final"), at_most)
         traced = skew_join(chain.pop(), onward, "leader", "left").selectExpr(
             "node", "coalesce(final, leader) AS leader"
         )
-    groups = describe_groups(materialize(traced), "node", ["leader"])
+    groups = describe_groups(Counted.of(traced).rows, "node", ["leader"])
     return groups.select("node", "group_id", "group_size")
