@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from playlist_engine.llm.dedup.sketches import Banding, shingle_set, sketch_summary
 from playlist_engine.llm.dedup.verification import pivot_links, remaining_links
 from playlist_engine.llm.expressions import add_fields
+from playlist_engine.operators.counted import Counted
 from playlist_engine.operators.graph.components import connected_components
 from playlist_engine.operators.joins import broadcast_if_few, skew_join
-from playlist_engine.session import materialize, materialize_counted, materialize_measured
+from playlist_engine.session import materialize, materialize_measured
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -37,22 +38,20 @@ def near_duplicate_classes(
     sketches = materialize(add_fields(texts, summary).drop("text"))
 
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    members = materialize(_bucket_members(linkable))
-    candidates, count = materialize_counted(members.select("doc_id").distinct())
+    members = Counted.of(_bucket_members(linkable)).rows
+    candidates = Counted.of(members.select("doc_id").distinct())
     sets = materialize(
-        texts.join(broadcast_if_few(candidates, count), "doc_id", "left_semi")
+        texts.join(candidates.lookup, "doc_id", "left_semi")
         .distinct()
         .select("doc_id", shingle_set(F.col("text"), shingle_words).alias("shingles"))
         .withColumn("set_hash", F.xxhash64("shingles"))
     ).where(F.size("shingles") > 0)
 
-    first_classes = materialize(_classes(candidates, pivot_links(members, sets, exact_threshold)))
-    links = materialize(
-        remaining_links(members, sets, first_classes, exact_threshold)
-        .union(first_classes.where("doc_id <> class_id"))
-        .union(_links_of_equal_sets(linkable))
-    )
-    classes = _classes(links.select(F.explode(F.array("src", "dst"))).distinct(), links)
+    first_classes = _classes(candidates.rows, pivot_links(members, sets, exact_threshold))
+    equal = Counted.of(_links_of_equal_sets(linkable)).rows
+    remaining = Counted.of(remaining_links(members, sets, first_classes, exact_threshold)).rows
+    links = equal.union(remaining).union(first_classes.rows.where("doc_id <> class_id"))
+    classes = _classes(links.select(F.explode(F.array("src", "dst"))).distinct(), links).lookup
     component = F.coalesce("class_id", "doc_id")
     return skew_join(sketches.select("doc_id", "n_shingles"), classes, "doc_id", "left").select(
         "doc_id",
@@ -86,8 +85,9 @@ def drop_near_duplicates(
     return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
-def _classes(ids: DataFrame, links: DataFrame) -> DataFrame:
-    return connected_components(ids, links).selectExpr("node AS doc_id", "group_id AS class_id")
+def _classes(ids: DataFrame, links: DataFrame) -> Counted:
+    components = connected_components(ids, links)
+    return Counted.of(components.selectExpr("node AS doc_id", "group_id AS class_id"))
 
 
 def _links_of_equal_sets(sketches: DataFrame) -> DataFrame:
@@ -95,7 +95,8 @@ def _links_of_equal_sets(sketches: DataFrame) -> DataFrame:
         F.min("doc_id").alias("dst"), F.count("*").alias("copies")
     )
     rows = sketches.selectExpr("fingerprint", "doc_id AS src")
-    return skew_join(rows, groups.where("copies > 1"), "fingerprint").select("src", "dst")
+    repeated = Counted.of(groups.where("copies > 1"))
+    return skew_join(rows, repeated.lookup, "fingerprint").select("src", "dst")
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
@@ -104,16 +105,18 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     The pivot is the member with the most company over all its buckets. In a group of edited
     copies that is the one nearest to the original, and so the likeliest to link the others.
     """
-    placed = (
-        sketches.groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
-        .select("doc_id", F.explode("buckets").alias("bucket"))
+    distinct = materialize(
+        sketches.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+        )
     )
+    placed = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    members = materialize(skew_join(placed, sizes.where("bucket_size > 1"), "bucket"))
+    shared = Counted.of(sizes.where("bucket_size > 1"))
+    members = Counted.of(skew_join(placed, shared.lookup, "bucket")).rows
     pivots = (
         members.withColumn("company", F.sum("bucket_size").over(Window.partitionBy("doc_id")))
         .groupBy("bucket")
         .agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("pivot"))
     )
-    return skew_join(members, pivots, "bucket")
+    return skew_join(members, Counted.of(pivots).lookup, "bucket")

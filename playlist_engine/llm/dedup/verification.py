@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlist_engine.llm.batches import owners
+from playlist_engine.operators.counted import Counted
 from playlist_engine.operators.joins import skew_join
-from playlist_engine.session import materialize, materialize_counted, ship_library_with_tasks
+from playlist_engine.session import materialize, ship_library_with_tasks
 
 # A tile holds two blocks. Counting a small set as larger bounds the number of sets in it too.
 BLOCK_SHINGLES = 200_000
@@ -27,9 +28,10 @@ SMALLEST_WEIGHT = 256
 
 def pivot_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Confirmed `src` and `dst` among the `doc_id` and `pivot` of bucket members."""
-    pairs = members.where("doc_id <> pivot").select("doc_id", "pivot").distinct()
-    pivot_sets = sets.selectExpr("doc_id AS pivot", "shingles AS pivot_shingles")
-    compared = skew_join(skew_join(pairs, sets, "doc_id"), pivot_sets, "pivot")
+    pairs = Counted.of(members.where("doc_id <> pivot").select("doc_id", "pivot").distinct()).lookup
+    as_pivots = sets.selectExpr("doc_id AS pivot", "shingles AS pivot_shingles")
+    pivot_sets = as_pivots.join(Counted.of(members.select("pivot").distinct()).lookup, "pivot")
+    compared = skew_join(skew_join(sets, pairs, "doc_id"), pivot_sets, "pivot")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     total = F.size("shingles").cast("long") + F.size("pivot_shingles")
     return compared.where(_is_similar(shared, total, threshold)).selectExpr(
@@ -38,36 +40,39 @@ def pivot_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
 
 
 def remaining_links(
-    members: DataFrame, sets: DataFrame, classes: DataFrame, threshold: Fraction
+    members: DataFrame, sets: DataFrame, classes: Counted, threshold: Fraction
 ) -> DataFrame:
     """Links that join any two `classes` which have similar members in one bucket.
 
     The classes give each `doc_id` its `class_id` after the pivot links.
     """
-    pivot_classes = classes.selectExpr("doc_id AS pivot", "class_id AS pivot_class")
-    others = skew_join(members.where("doc_id <> pivot AND bucket_size > 2"), classes, "doc_id")
-    others = skew_join(others, pivot_classes, "pivot").selectExpr(
-        "bucket", "doc_id", "class_id", "class_id = pivot_class AS with_pivot"
+    others = members.where("doc_id <> pivot AND bucket_size > 2")
+    for key, label in (("doc_id", "class_id"), ("pivot", "pivot_class")):
+        others = skew_join(others, classes.lookup.toDF(key, label), key)
+    labelled = Counted.of(
+        others.selectExpr("bucket", "doc_id", "class_id", "class_id = pivot_class AS with_pivot")
     )
-    undecided, count = materialize_counted(_in_mixed_buckets(materialize(others)))
-    if not count:
-        return undecided.selectExpr("doc_id AS src", "doc_id AS dst")
+    undecided = Counted.of(_in_mixed_buckets(labelled.rows))
+    if not undecided.count:
+        return undecided.rows.selectExpr("doc_id AS src", "doc_id AS dst")
 
-    sets = _possibly_similar(sets.join(undecided, "doc_id", "left_semi"), threshold)
-    weight = F.greatest(F.size("shingles"), F.lit(SMALLEST_WEIGHT)).alias("weight")
-    weighed = materialize(undecided.join(sets.select("doc_id", weight), "doc_id"))
+    involved = Counted.of(undecided.rows.select("doc_id").distinct())
+    sets = _possibly_similar(sets.join(involved.lookup, "doc_id", "left_semi"), threshold)
+    weights = sets.selectExpr("doc_id", f"greatest(size(shingles), {SMALLEST_WEIGHT}) AS weight")
+    weighed = Counted.of(weights.join(undecided.lookup, "doc_id"))
+    placed = Counted.of(_in_tiles(weighed.rows))
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, threshold)
 
     ship_library_with_tasks()
-    tiles = skew_join(_in_tiles(weighed), sets, "doc_id").groupBy("bucket", "row", "column")
+    tiles = skew_join(sets, placed.lookup, "doc_id").groupBy("bucket", "row", "column")
     return tiles.applyInArrow(link_tile, "src long, dst long")
 
 
 def _is_similar(shared, total_size, threshold: Fraction):
     """Whether the Jaccard similarity reaches the threshold, in whole numbers."""
-    return shared * (threshold.numerator + threshold.denominator) >= threshold.numerator * total_size
+    return shared * threshold.denominator >= (total_size - shared) * threshold.numerator
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -146,8 +151,9 @@ def _spanning_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     for own in np.flatnonzero(blocks == tile["row"][0].as_py()):
         apart = across[classes[across] != classes[own]]
         filled = np.flatnonzero(bits[own])
-        common = np.bitwise_count(bits[np.ix_(apart, filled)] & bits[own, filled])
-        similar = _is_similar(common.sum(axis=1, dtype=np.int64), sizes[apart] + sizes[own], threshold)
+        common = bits[np.ix_(apart, filled)] & bits[own, filled]
+        shared = np.bitwise_count(common).sum(axis=1, dtype=np.int64)
+        similar = _is_similar(shared, sizes[apart] + sizes[own], threshold)
         for other in np.unique(classes[apart[similar]]):
             links["src"].append(other)
             links["dst"].append(classes[own])

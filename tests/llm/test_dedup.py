@@ -15,6 +15,7 @@ from playlist_engine.llm.dedup import verification
 from playlist_engine.llm.dedup.classes import drop_near_duplicates, near_duplicate_classes
 from playlist_engine.llm.dedup.sketches import MISS_CHANCE, Banding, fast_sketches
 from playlist_engine.llm.jobs import near_duplicates
+from playlist_engine.operators.counted import Counted
 from tests.llm.support import (
     ODD_TEXTS,
     assert_job_matches_sql,
@@ -98,7 +99,7 @@ def test_a_bucket_split_into_tiles_loses_no_link(spark, monkeypatch):
     links = verification.remaining_links(
         rows.selectExpr("7L AS bucket", "doc_id", "0L AS pivot", "101 AS bucket_size"),
         rows.drop("class_id"),
-        rows.select("doc_id", "class_id"),
+        Counted.of(rows.select("doc_id", "class_id")),
         Fraction(85, 100),
     ).collect()
     known = [(0, i) for i in range(30)]
