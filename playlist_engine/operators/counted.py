@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from playlist_engine.operators.joins import broadcast_if_few
+from playlist_engine.operators.joins import sized_join
 from playlist_engine.session import materialize_counted, task_count
 
 ROWS_PER_TASK = 1_000_000
@@ -28,7 +28,6 @@ class Counted(NamedTuple):
         """A shuffle sized for the whole input leaves what is derived from it in many tiny parts."""
         return cls(rows.coalesce(task_count(rows.sparkSession, count, ROWS_PER_TASK)), count)
 
-    @property
-    def lookup(self) -> DataFrame:
-        """The rows as the side of a join that is broadcast if it is small."""
-        return broadcast_if_few(self.rows, self.count)
+    def joined_to(self, rows: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """Join other rows, on the left, with these, which are broadcast if they are few."""
+        return sized_join(rows, self.rows, self.count, on, how)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlist_engine.operators.counted import Counted
-from playlist_engine.operators.joins import broadcast_if_few, describe_groups, skew_join
+from playlist_engine.operators.joins import describe_groups, sized_join
 
 
 def final_groups(nodes: DataFrame, levels: Sequence[DataFrame], at_most: float = inf) -> DataFrame:
@@ -22,8 +22,8 @@ def final_groups(nodes: DataFrame, levels: Sequence[DataFrame], at_most: float =
     chain = [nodes.toDF("node").withColumn("leader", F.col("node")), *levels]
     traced = chain.pop()
     while chain:
-        onward = broadcast_if_few(traced.selectExpr("node AS leader", "leader AS final"), at_most)
-        traced = skew_join(chain.pop(), onward, "leader", "left").selectExpr(
+        onward = traced.selectExpr("node AS leader", "leader AS final")
+        traced = sized_join(chain.pop(), onward, at_most, "leader", "left").selectExpr(
             "node", "coalesce(final, leader) AS leader"
         )
     groups = describe_groups(Counted.of(traced).rows, "node", ["leader"])

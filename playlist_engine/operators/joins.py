@@ -32,6 +32,19 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
+def sized_join(
+    rows: DataFrame, other: DataFrame, at_most: float, on: str, how: str = "inner"
+) -> DataFrame:
+    """A broadcast join if the narrow `other` has few rows, and else a `skew_join`.
+
+    Broadcasting inside a `skew_join` would work too, but with its two keys Spark cannot use the
+    compact table for one integer key, and reserves tens of MB per broadcast on each executor.
+    """
+    if at_most <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(other), on, how)
+    return skew_join(rows, other, on, how)
+
+
 def prefilter(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """Discard rows that cannot match `keys`, if that is possible without shuffling `rows`.
 
