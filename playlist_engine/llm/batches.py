@@ -8,12 +8,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from playlist_engine.session import ship_library_with_tasks
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -36,12 +39,19 @@ class Words(NamedTuple):
 def over_texts(text: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """Apply a function to slices of a text column, in which null reads as empty.
 
-    Each task gets its own copy of the function, so a callable object may keep a cache.
+    Each task gets its own copy of the function, so a callable object may keep a cache. Spark holds
+    several copies of a batch outside its heap, so unless the session has chosen a size for Arrow
+    batches, this sets it to `BATCH_BYTES`.
     """
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in _slices(texts.fill_null(""))])
+        result = pa.concat_arrays([function(part) for part in _slices(texts.fill_null(""))])
+        pa.default_memory_pool().release_unused()
+        return result
 
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
     ship_library_with_tasks()
     return F.arrow_udf(apply, returns)(F.make_valid_utf8(text))
 

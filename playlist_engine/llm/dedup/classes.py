@@ -21,7 +21,7 @@ from playlist_engine.llm.dedup.verification import pivot_links, remaining_links
 from playlist_engine.llm.expressions import add_fields
 from playlist_engine.operators.counted import Counted
 from playlist_engine.operators.graph.components import connected_components
-from playlist_engine.operators.joins import broadcast_if_few, skew_join
+from playlist_engine.operators.joins import broadcast_if_few
 from playlist_engine.session import materialize, materialize_measured
 
 THRESHOLD = 0.8
@@ -41,7 +41,7 @@ def near_duplicate_classes(
     members = Counted.of(_bucket_members(linkable)).rows
     candidates = Counted.of(members.select("doc_id").distinct())
     sets = materialize(
-        texts.join(candidates.lookup, "doc_id", "left_semi")
+        candidates.joined_to(texts, "doc_id", "left_semi")
         .distinct()
         .select("doc_id", shingle_set(F.col("text"), shingle_words).alias("shingles"))
         .withColumn("set_hash", F.xxhash64("shingles"))
@@ -51,9 +51,9 @@ def near_duplicate_classes(
     equal = Counted.of(_links_of_equal_sets(linkable)).rows
     remaining = Counted.of(remaining_links(members, sets, first_classes, exact_threshold)).rows
     links = equal.union(remaining).union(first_classes.rows.where("doc_id <> class_id"))
-    classes = _classes(links.select(F.explode(F.array("src", "dst"))).distinct(), links).lookup
+    classes = _classes(links.select(F.explode(F.array("src", "dst"))).distinct(), links)
     component = F.coalesce("class_id", "doc_id")
-    return skew_join(sketches.select("doc_id", "n_shingles"), classes, "doc_id", "left").select(
+    return classes.joined_to(sketches.select("doc_id", "n_shingles"), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -96,7 +96,7 @@ def _links_of_equal_sets(sketches: DataFrame) -> DataFrame:
     )
     rows = sketches.selectExpr("fingerprint", "doc_id AS src")
     repeated = Counted.of(groups.where("copies > 1"))
-    return skew_join(rows, repeated.lookup, "fingerprint").select("src", "dst")
+    return repeated.joined_to(rows, "fingerprint").select("src", "dst")
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
@@ -113,10 +113,10 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     placed = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
     shared = Counted.of(sizes.where("bucket_size > 1"))
-    members = Counted.of(skew_join(placed, shared.lookup, "bucket")).rows
+    members = Counted.of(shared.joined_to(placed, "bucket")).rows
     pivots = (
         members.withColumn("company", F.sum("bucket_size").over(Window.partitionBy("doc_id")))
         .groupBy("bucket")
         .agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("pivot"))
     )
-    return skew_join(members, Counted.of(pivots).lookup, "bucket")
+    return Counted.of(pivots).joined_to(members, "bucket")

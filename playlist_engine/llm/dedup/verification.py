@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playlist_engine.llm.batches import owners
 from playlist_engine.operators.counted import Counted
-from playlist_engine.operators.joins import skew_join
+from playlist_engine.operators.joins import sized_join, skew_join
 from playlist_engine.session import materialize, ship_library_with_tasks
 
 # A tile holds two blocks. Counting a small set as larger bounds the number of sets in it too.
@@ -28,10 +28,10 @@ SMALLEST_WEIGHT = 256
 
 def pivot_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Confirmed `src` and `dst` among the `doc_id` and `pivot` of bucket members."""
-    pairs = Counted.of(members.where("doc_id <> pivot").select("doc_id", "pivot").distinct()).lookup
+    pairs = Counted.of(members.where("doc_id <> pivot").select("doc_id", "pivot").distinct())
     as_pivots = sets.selectExpr("doc_id AS pivot", "shingles AS pivot_shingles")
-    pivot_sets = as_pivots.join(Counted.of(members.select("pivot").distinct()).lookup, "pivot")
-    compared = skew_join(skew_join(sets, pairs, "doc_id"), pivot_sets, "pivot")
+    pivot_sets = Counted.of(members.select("pivot").distinct()).joined_to(as_pivots, "pivot")
+    compared = skew_join(pairs.joined_to(sets, "doc_id"), pivot_sets, "pivot")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     total = F.size("shingles").cast("long") + F.size("pivot_shingles")
     return compared.where(_is_similar(shared, total, threshold)).selectExpr(
@@ -48,7 +48,7 @@ def remaining_links(
     """
     others = members.where("doc_id <> pivot AND bucket_size > 2")
     for key, label in (("doc_id", "class_id"), ("pivot", "pivot_class")):
-        others = skew_join(others, classes.lookup.toDF(key, label), key)
+        others = sized_join(others, classes.rows.toDF(key, label), classes.count, key)
     labelled = Counted.of(
         others.selectExpr("bucket", "doc_id", "class_id", "class_id = pivot_class AS with_pivot")
     )
@@ -57,16 +57,16 @@ def remaining_links(
         return undecided.rows.selectExpr("doc_id AS src", "doc_id AS dst")
 
     involved = Counted.of(undecided.rows.select("doc_id").distinct())
-    sets = _possibly_similar(sets.join(involved.lookup, "doc_id", "left_semi"), threshold)
+    sets = _possibly_similar(involved.joined_to(sets, "doc_id", "left_semi"), threshold)
     weights = sets.selectExpr("doc_id", f"greatest(size(shingles), {SMALLEST_WEIGHT}) AS weight")
-    weighed = Counted.of(weights.join(undecided.lookup, "doc_id"))
+    weighed = Counted.of(undecided.joined_to(weights, "doc_id"))
     placed = Counted.of(_in_tiles(weighed.rows))
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, threshold)
 
     ship_library_with_tasks()
-    tiles = skew_join(sets, placed.lookup, "doc_id").groupBy("bucket", "row", "column")
+    tiles = placed.joined_to(sets, "doc_id").groupBy("bucket", "row", "column")
     return tiles.applyInArrow(link_tile, "src long, dst long")
 
 
