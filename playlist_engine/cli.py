@@ -51,9 +51,12 @@ def load_albums(spark: SparkSession, json_lines_dir: str, quarantine_dir: str) -
     return load_album_folder(spark, json_lines_dir, quarantine_dir).kept
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+COMMANDS = (crawl_live, load_albums, *JOBS.values())
+
+
+def main(arguments: Sequence[str] | None = None, commands: Sequence[Callable] = COMMANDS) -> None:
     """Run one command, and store its result or show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(commands).parse_args(arguments))
     command, result_path = options.pop("command"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logger.setLevel(logging.INFO)
@@ -64,12 +67,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         rows.show()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(commands: Sequence[Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playlist_engine", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (crawl_live, load_albums, *JOBS.values()):
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command in commands:
         summary = inspect.getdoc(command).splitlines()[0]
-        subparser = commands.add_parser(command.__name__, help=summary, description=summary)
+        subparser = subparsers.add_parser(command.__name__, help=summary, description=summary)
         subparser.set_defaults(command=command)
         subparser.add_argument("--result", help="write the rows as Parquet to this new folder")
         _add_parameters(subparser, command)
