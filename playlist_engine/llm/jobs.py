@@ -154,3 +154,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _count(items: Column) -> Column:
     return F.size(items).cast("long")
+
+
+TEXT_JOBS = (
+    benchmark_overlap,
+    page_texts,
+    near_duplicates,
+    quality_verdicts,
+    secret_findings,
+    chat_perspectives,
+    pseudonymized_documents,
+    license_findings,
+    packed_pieces,
+    url_verdicts,
+)
