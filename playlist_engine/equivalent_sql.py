@@ -9,6 +9,8 @@ from importlib import resources
 def equivalent_sql(job: Callable) -> str | None:
     """A query over views named like the input tables, or None if the job's result is not fixed."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     query = resources.files(package) / f"{job.__name__}.sql"
     if not query.is_file():
         return None
