@@ -22,12 +22,16 @@ _EARLIER = (Window.unboundedPreceding, -1)
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in slices, ready for any number of scans. Make one with `OrderedGroups.of`."""
+    """Rows in slices, ready for any number of scans. Make one with `OrderedGroups.of`.
+
+    `edges` holds the first and the last group of each slice. No other group can span slices.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     slices: int
+    edges: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -35,7 +39,10 @@ class OrderedGroups:
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         # The range bounds are sampled; the checkpoint makes all scans see the same slices.
         sliced, figures = materialize_measured(ranged, slices=F.max(_SLICE) + 1)
-        return cls(sliced, keys, order, figures["slices"] or 0)
+        part = F.struct(_SLICE, *keys)
+        ends = sliced.groupBy(_SLICE).agg(F.array(F.min(part), F.max(part)).alias("_ends"))
+        edges = ends.select(F.explode("_ends").alias("_edge"))
+        return cls(sliced, keys, order, figures["slices"] or 0, edges)
 
     @property
     def rows(self) -> DataFrame:
@@ -85,7 +92,7 @@ class OrderedGroups:
         carried = F.lit(None)
         if self.slices > 1:
             carries = F.broadcast(self._carries(slice_total, over_totals))
-            scanned = scanned.join(carries, F.struct(_SLICE, *self.keys) == F.col("_part"), "left")
+            scanned = scanned.join(carries, self._part == F.col("_part"), "left")
             carried = F.col("_carried")
         scanned = scanned.withColumn(name, combine(F.col(name), carried))
         return replace(self, sliced=scanned.drop("_part", "_carried"))
@@ -94,15 +101,18 @@ class OrderedGroups:
         """At most one row per slice, since only a slice's first group can have begun earlier."""
         earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(*_EARLIER)
         return (
-            self.sliced.groupBy(_SLICE, *self.keys)
+            self.sliced.join(F.broadcast(self.edges), self._part == F.col("_edge"), "left_semi")
+            .groupBy(_SLICE, *self.keys)
             .agg(slice_total.alias("_total"))
-            .select(
-                F.struct(_SLICE, *self.keys).alias("_part"),
-                over_totals.over(earlier_slices).alias("_carried"),
-            )
+            .select(self._part.alias("_part"), over_totals.over(earlier_slices).alias("_carried"))
             .where("_carried IS NOT NULL")
         )
 
+    @property
+    def _part(self) -> Column:
+        """What tells the rows of one group in one slice from all others."""
+        return F.struct(_SLICE, *self.keys)
+
 
 def as_of_join(
     probes: DataFrame,

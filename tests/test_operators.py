@@ -78,6 +78,13 @@ def test_scans_run_through_a_group_that_spans_slices(scattered):
     assert max(row["count"] for row in slice_sizes) < 350
 
 
+def test_only_the_groups_at_the_ends_of_slices_are_carried_over(scattered):
+    rows = scattered.range(20_000).selectExpr("id div 7 AS key", "id")
+    ordered = OrderedGroups.of(rows, ["key"], ["id"])
+    assert ordered.slices > 1 and ordered.edges.count() == 2 * ordered.slices
+    assert ordered.position("position").rows.where("position = id % 7").count() == 20_000
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_join_finds_the_nearest_reading(scattered, forward):
     random = Random(1)
