@@ -2,8 +2,8 @@
 
 Only connectivity matters, so each member is first compared with one pivot per bucket. That is
 linear and settles groups of copies of any size. What it leaves apart is then settled exactly:
-texts with too many shingles of their own are ruled out by counting, and the rest meet in tiles of
-bounded size, which return a spanning forest.
+counting rules out the texts with too many shingles of their own, and those that share too few with
+a large class as a whole. The rest meet in tiles of bounded size, which return a spanning forest.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from playlist_engine.llm.batches import owners
 from playlist_engine.operators.counted import Counted
-from playlist_engine.operators.joins import sized_join, skew_join
+from playlist_engine.operators.joins import skew_join
+from playlist_engine.reporting import report
 from playlist_engine.session import materialize, ship_library_with_tasks
 
 # A tile holds two blocks. Counting a small set as larger bounds the number of sets in it too.
@@ -46,12 +47,8 @@ def remaining_links(
 
     The classes give each `doc_id` its `class_id` after the pivot links.
     """
-    others = members.where("doc_id <> pivot AND bucket_size > 2")
-    for key, label in (("doc_id", "class_id"), ("pivot", "pivot_class")):
-        others = sized_join(others, classes.rows.toDF(key, label), classes.count, key)
-    labelled = Counted.of(
-        others.selectExpr("bucket", "doc_id", "class_id", "class_id = pivot_class AS with_pivot")
-    )
+    others = members.where("doc_id <> pivot AND bucket_size > 2").select("bucket", "doc_id")
+    labelled = Counted.of(classes.joined_to(others, "doc_id"))
     undecided = Counted.of(_in_mixed_buckets(labelled.rows))
     if not undecided.count:
         return undecided.rows.selectExpr("doc_id AS src", "doc_id AS dst")
@@ -60,7 +57,8 @@ def remaining_links(
     sets = _possibly_similar(involved.joined_to(sets, "doc_id", "left_semi"), threshold)
     weights = sets.selectExpr("doc_id", f"greatest(size(shingles), {SMALLEST_WEIGHT}) AS weight")
     weighed = Counted.of(undecided.joined_to(weights, "doc_id"))
-    placed = Counted.of(_in_tiles(weighed.rows))
+    placed = Counted.of(_in_tiles(_with_large_classes_apart(weighed.rows, sets, threshold)))
+    report("near-duplicate verification", {"undecided": involved.count, "in_tiles": placed.count})
 
     def link_tile(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, threshold)
@@ -109,20 +107,69 @@ def _possibly_similar(sets: DataFrame, threshold: Fraction) -> DataFrame:
     viable = sets.join(private, "set_hash", "left").where(
         shareable * threshold.denominator >= size * threshold.numerator
     )
-    return materialize(viable.select("doc_id", "shingles"))
+    return materialize(viable.select("doc_id", "set_hash", "shingles"))
+
+
+def _with_large_classes_apart(
+    members: DataFrame, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Move each class that overfills a tile to one bucket of its own, where it is `at_home`.
+
+    A large group of edited copies fills a bucket in every band. This way it is verified once, and
+    only against those outsiders of its buckets that come near enough to it.
+    """
+    hosts = Counted.of(
+        members.groupBy("bucket", F.col("class_id").alias("host"))
+        .agg(F.sum("weight").alias("load"))
+        .where(F.col("load") > 2 * BLOCK_SHINGLES)
+        .drop("load")
+    )
+    members = members.withColumn("at_home", F.lit(False))
+    if not hosts.count:
+        return members
+    meetings = Counted.of(
+        hosts.joined_to(members, "bucket")
+        .selectExpr("host AS bucket", "doc_id", "class_id", "weight", "class_id = host AS at_home")
+        .distinct()
+    )
+    near = _near_their_host(meetings.joined_to(sets, "doc_id"), threshold)
+    guests = meetings.rows.join(near, ["bucket", "doc_id"], "left_semi")
+    place = ["bucket", "class_id"]
+    staying = skew_join(members, hosts.rows.toDF(*place), place, "left_anti")
+    return Counted.of(staying.unionByName(meetings.rows.where("at_home")).unionByName(guests)).rows
+
+
+def _near_their_host(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `bucket` and `doc_id` of the outsiders that may be similar to a set at home there.
+
+    At best, the smallest such set has every shingle that the outsider shares with any of them.
+    """
+    size = F.size("shingles").cast("long").alias("size")
+    held = sets.select(
+        "bucket", "doc_id", "set_hash", "at_home", size, F.explode("shingles").alias("shingle")
+    )
+    known = held.where("at_home").groupBy("bucket", "shingle").agg(F.min("size").alias("smallest"))
+    best_total = F.col("size") + F.greatest("smallest", "shared")
+    return (
+        skew_join(held.where("NOT at_home"), known, ["bucket", "shingle"])
+        .groupBy("bucket", "doc_id", "set_hash", "size")
+        .agg(F.count("*").alias("shared"), F.min("smallest").alias("smallest"))
+        .where(_is_similar(F.col("shared"), best_total, threshold))
+        .select("bucket", "doc_id")
+    )
 
 
 def _in_tiles(members: DataFrame) -> DataFrame:
     """Copy members to the tiles (`row`, `column`) of their bucket, so that any two meet once.
 
-    In a large bucket, the pivot's class gets blocks of its own, numbered below zero, which need
+    In a large bucket, the class at home gets blocks of its own, numbered below zero, which need
     not meet each other. So a huge group of copies costs only as much as it has outsiders.
     """
-    weight, with_pivot = F.col("weight"), F.col("with_pivot")
+    weight, at_home = F.col("weight"), F.col("at_home")
     is_small = F.sum(weight) <= 2 * BLOCK_SHINGLES
     inside, outside = (
         F.ceil(F.sum(F.when(side, weight).otherwise(0)) / BLOCK_SHINGLES)
-        for side in (with_pivot, ~with_pivot)
+        for side in (at_home, ~at_home)
     )
     layouts = members.groupBy("bucket").agg(
         (F.min("class_id") < F.max("class_id")).alias("is_mixed"),
@@ -130,7 +177,7 @@ def _in_tiles(members: DataFrame) -> DataFrame:
         F.when(is_small, 1).otherwise(outside).alias("outside"),
     )
     lot = F.xxhash64("doc_id")
-    is_inside = with_pivot & (F.col("inside") > 0)
+    is_inside = at_home & (F.col("inside") > 0)
     block = F.when(is_inside, -1 - F.pmod(lot, "inside")).otherwise(F.pmod(lot, "outside"))
     partners = F.sequence(F.when(is_inside, 0).otherwise(-F.col("inside")), F.col("outside") - 1)
     return (

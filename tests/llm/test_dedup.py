@@ -87,23 +87,48 @@ def test_classes_equal_those_of_all_pairs(scattered):
     assert_rows(near_duplicate_classes(documents(scattered, texts), 0.85), expected)
 
 
-def test_a_bucket_split_into_tiles_loses_no_link(spark, monkeypatch):
+@pytest.fixture
+def settled_in_small_tiles(spark, monkeypatch):
+    """The final classes of sets that all share every bucket, given their classes so far."""
     monkeypatch.setattr(verification, "BLOCK_SHINGLES", 10 * verification.SMALLEST_WEIGHT)
+
+    def settle(sets: list[set], known: list[int], buckets: int = 1) -> list[int]:
+        rows = spark.createDataFrame(
+            [(i, sorted(own), i, known[i]) for i, own in enumerate(sets)],
+            "doc_id long, shingles array<long>, set_hash long, class_id long",
+        )
+        bucket = f"explode(sequence(-1L, -{buckets}L)) AS bucket"
+        links = verification.remaining_links(
+            rows.selectExpr(bucket, "doc_id", "0L AS pivot", f"{len(sets)} AS bucket_size"),
+            rows.drop("class_id"),
+            Counted.of(rows.select("doc_id", "class_id")),
+            Fraction(85, 100),
+        )
+        return smallest_reachable(len(sets), [*enumerate(known), *links.collect()])
+
+    return settle
+
+
+def test_a_bucket_split_into_tiles_loses_no_link(settled_in_small_tiles):
     random = Random(12)
     starts = [*range(0, 120, 4), 122, *random.sample(range(140, 900), 70)]
     sets = [set(range(start, start + 100)) for start in starts]
-    rows = spark.createDataFrame(
-        [(i, sorted(own), i, 0 if i < 30 else i) for i, own in enumerate(sets)],
-        "doc_id long, shingles array<long>, set_hash long, class_id long",
-    )
-    links = verification.remaining_links(
-        rows.selectExpr("7L AS bucket", "doc_id", "0L AS pivot", "101 AS bucket_size"),
-        rows.drop("class_id"),
-        Counted.of(rows.select("doc_id", "class_id")),
-        Fraction(85, 100),
-    ).collect()
-    known = [(0, i) for i in range(30)]
-    assert smallest_reachable(len(sets), known + links) == classes_by_all_pairs(sets)
+    known = [0 if i < 30 else i for i in range(len(sets))]
+    assert settled_in_small_tiles(sets, known) == classes_by_all_pairs(sets)
+
+
+@pytest.mark.parametrize("has_bridge", [False, True])
+def test_two_large_groups_that_resemble_each_other_take_few_tiles(
+    settled_in_small_tiles, reported, has_bridge
+):
+    sets = [{*range(100), 1000 + n} for n in range(200)]
+    sets += [{*range(10, 110), 2000 + n} for n in range(199)]
+    sets.append(set(range(5, 105) if has_bridge else range(10, 110)))
+    sets += [set(range(-6, 94)), set(range(-12, 88)), set(range(22, 122))]
+    classes = settled_in_small_tiles(sets, [0] * 200 + [200] * 200 + [400, 401, 402], buckets=5)
+    assert classes == classes_by_all_pairs(sets)
+    assert (classes[200] == 0) == has_bridge
+    assert reported("near-duplicate verification")["in_tiles"] < (20_000 if has_bridge else 500)
 
 
 def test_one_row_of_each_class_stays_with_odd_ids_and_clashing_columns(spark):
