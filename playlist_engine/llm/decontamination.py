@@ -26,6 +26,7 @@ from playlist_engine.llm.expressions import (
     plain_words,
     record,
     text_or_empty,
+    unused_name,
 )
 from playlist_engine.session import materialize, materialize_measured
 
@@ -49,9 +50,13 @@ def mark_contamination(
     found = _overlaps(rows, benchmark, window_words)
     spans = F.coalesce(found["spans"], F.array())
     no_words = F.lit(0).cast("long")
-    return rows.join(found, _is_about(found, rows), "left").select(
+    # The text is used up ahead of the join, so that a report of counts never shuffles it.
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), no_words)
+    text_hash = unused_name(rows, "text_hash")
+    counted = rows.withColumns({"n_words": n_words, text_hash: F.xxhash64("text")})
+    return counted.join(found, _is_about(found, rows["doc_id"], counted[text_hash]), "left").select(
         rows["*"],
-        F.coalesce(F.regexp_count(rows["text"], F.lit(WORD)), no_words).alias("n_words"),
+        "n_words",
         spans.alias("spans"),
         F.aggregate(spans, no_words, lambda n, s: n + s["end"] - s["start"]).alias("n_hit"),
         F.coalesce(found["item_ids"], F.array()).alias("item_ids"),
@@ -64,7 +69,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents in which no window of the benchmark occurs, unchanged."""
     found = _overlaps(documents, benchmark, window_words)
-    return documents.join(found, _is_about(found, documents), "left_anti")
+    is_hit = _is_about(found, documents["doc_id"], F.xxhash64(documents["text"]))
+    return documents.join(found, is_hit, "left_anti")
 
 
 def cut_contamination(
@@ -86,9 +92,8 @@ def cut_contamination(
     )
 
 
-def _is_about(found: DataFrame, documents: DataFrame) -> Column:
-    same_text = found["text_hash"] == F.xxhash64(documents["text"])
-    return found["found_in"].eqNullSafe(documents["doc_id"]) & same_text
+def _is_about(found: DataFrame, doc_id: Column, text_hash: Column) -> Column:
+    return found["found_in"].eqNullSafe(doc_id) & (found["text_hash"] == text_hash)
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -61,6 +61,14 @@ def add_fields(rows: DataFrame, findings: Column) -> DataFrame:
     return rows.select(*kept, fields)
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of the rows has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums or maxima of an array of non-negative ints.
 

@@ -24,7 +24,7 @@ from tests.llm.support import (
     plain_words,
     prose,
 )
-from tests.support import assert_rows, bag_of
+from tests.support import assert_rows, bag_of, final_plan
 
 COUNTING = "one two three four five six seven eight nine ten eleven twelve"
 
@@ -66,6 +66,16 @@ def test_overlaps_equal_a_search_of_every_window(spark, monkeypatch, broadcast_b
     )
 
 
+def test_counts_shuffle_no_text_when_the_hits_are_too_many_to_broadcast(scattered, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 1000)
+    rows = documents(scattered, [COUNTING] * 20)
+    result = mark_contamination(rows, benchmark(scattered, [(1, COUNTING)]))
+    counts = result.select("n_words", "n_hit")
+    assert_rows(counts, [(12, 12)] * 20)
+    after_shuffle, shuffle, _ = final_plan(counts).partition("Exchange hashpartitioning")
+    assert shuffle and "text#" not in after_shuffle
+
+
 def test_spans_are_cut_and_other_text_is_untouched(spark):
     texts = [f"(Start: {COUNTING.upper()}!) Mid; a-b end.", "a b", "b, a", None]
     items = benchmark(spark, [(1, COUNTING), (2, "a b")])
