@@ -28,6 +28,7 @@ SEQUENCE_TOKENS = 1024
 
 # A shard holds this many bytes of text per token of a sequence: some 5,000 sequences.
 SHARD_BYTES_PER_TOKEN = 16 << 10
+MAX_SHARDS_PER_TASK = 16
 
 _WINDOW_BITS = 32
 
@@ -46,12 +47,13 @@ def pack_documents(
     """
     text_bytes = documents.select(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ID_BYTES))
     shards = ceil((text_bytes.first()[0] or 1) / (SHARD_BYTES_PER_TOKEN * sequence_tokens))
+    tasks = max(shuffle_width(documents.sparkSession), ceil(shards / MAX_SHARDS_PER_TASK))
     ids = F.concat(token_ids(F.col("text"), tokenizer_file), _as_bytes(end_token))
     pieces = _cut(add_fields(documents.select("doc_id", "text"), record(ids=ids)), sequence_tokens)
     placed = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
     return (
         pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), shards).cast("int"))
-        .repartitionById(min(shards, shuffle_width(documents.sparkSession)), "shard")
+        .repartitionById(min(shards, tasks), "shard")
         .sortWithinPartitions("shard", F.desc("length"), *pieces.columns)
         .mapInArrow(partial(_place_pieces, sequence_tokens), placed)
     )

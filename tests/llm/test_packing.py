@@ -64,6 +64,12 @@ def test_the_tree_finds_the_tightest_window(capacity):
         room[window] -= length
 
 
+def test_a_task_gets_a_bounded_number_of_shards_however_narrow_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "SHARD_BYTES_PER_TOKEN", 1)
+    pieces = sequences.pack_documents(documents(spark, ["a b c d e f "] * 100), sequence_tokens=16)
+    assert pieces.rdd.getNumPartitions() * sequences.MAX_SHARDS_PER_TASK >= 100
+
+
 def test_sequences_hold_every_token_once_however_the_input_is_split(scattered, monkeypatch):
     monkeypatch.setattr(sequences, "SHARD_BYTES_PER_TOKEN", 300)
     random = Random(8)
