@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlist_engine.reporting import logger
+from playlist_engine.sources.files import remove_own_folder_on_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -109,11 +110,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into Parquet files in the shared folder.
+    """Compute rows once, into Parquet files in the shared folder that go when the run ends.
 
     This costs more than a checkpoint, but later reads prune columns and know the true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "intermediate")
     rows.write.parquet(folder)
+    remove_own_folder_on_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

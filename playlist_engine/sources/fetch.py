@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from playlist_engine.functions.fields import non_empty
-from playlist_engine.functions.status import DEFAULT_WAIT_SECONDS, call_error
+from playlist_engine.functions.status import DEFAULT_WAIT_SECONDS, RETRY_AFTER_PATTERN, call_error
 from playlist_engine.schemas import BIGINT, INT, STRING, TIMESTAMP, joined, struct
 from playlist_engine.sources.portions import portions
 from playlist_engine.sources.store import StoredTable
@@ -41,6 +42,11 @@ class RetryPolicy:
         if self.max_attempts < 1 or self.default_wait_seconds < 0:
             raise ValueError("max_attempts must be at least 1, and the default wait at least 0")
 
+    def pause(self, retry_after: str | None) -> int:
+        """The whole seconds that a Retry-After header asks for, or else the default."""
+        asked = re.fullmatch(RETRY_AFTER_PATTERN, retry_after or "")
+        return int(asked[0]) if asked else self.default_wait_seconds
+
 
 class Service(Protocol):
     """A live or recorded web service.
@@ -83,7 +89,8 @@ def fetch(
 def reply_log(spark: SparkSession, path: str) -> StoredTable:
     """All replies that `fetch` has stored at `path`. Any job over `api_responses` can read them."""
     summary = struct(attempts=INT, waited_seconds=BIGINT, error=STRING)
-    return StoredTable(spark, path, joined(struct(response_id=BIGINT), ANSWER, summary))
+    row = joined(struct(response_id=BIGINT), ANSWER, summary)
+    return StoredTable(spark, path, row, keeps_history=True)
 
 
 def call_log(replies: DataFrame) -> DataFrame:

@@ -38,6 +38,12 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     file_system.delete(location, True)
 
 
+def remove_own_folder_on_exit(spark: SparkSession, folder: str) -> None:
+    """As `remove_own_folder`, but only when the application ends and nothing can read it."""
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,7 +6,6 @@ import base64
 import http.client
 import json
 import os
-import re
 import time
 import urllib.error
 import urllib.request
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from playlist_engine.functions.status import RETRY_AFTER_PATTERN, TOO_MANY_REQUESTS
+from playlist_engine.functions.status import TOO_MANY_REQUESTS
 from playlist_engine.session import ship_library_with_tasks
 from playlist_engine.sources.fetch import ANSWER, RetryPolicy
 
@@ -140,8 +139,7 @@ class Client:
             reply = self.call(target)
             if reply.status != TOO_MANY_REQUESTS or len(calls) + 1 == policy.max_attempts:
                 return reply, [*calls, {"status": reply.status, "wait_seconds": 0}]
-            asked = re.fullmatch(RETRY_AFTER_PATTERN, reply.retry_after or "")
-            pause = int(asked[0]) if asked else policy.default_wait_seconds
+            pause = policy.pause(reply.retry_after)
             calls.append({"status": reply.status, "wait_seconds": pause})
             self._service.sleep(pause)
 

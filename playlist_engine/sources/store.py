@@ -48,6 +48,10 @@ class StoredTable:
     It has to be associative, and each append has to be folded already. With `bucket_by`, the rows
     lie in folders by a hash of that column, and reading some of its values opens only their
     folders. The number of `buckets` must stay the same for the life of the table.
+
+    Appends are compacted from time to time. Unless the table `keeps_history`, each compaction
+    deletes the folders that this object wrote and that were superseded before it. So a long run
+    does not pile up copies, and a reader has until the compaction after next to finish.
     """
 
     spark: SparkSession
@@ -57,6 +61,7 @@ class StoredTable:
     combine: Callable[[DataFrame], DataFrame] | None = None
     bucket_by: str | None = None
     buckets: int = BUCKETS
+    keeps_history: bool = False
     _own_folders: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def version(self) -> int:
@@ -70,6 +75,8 @@ class StoredTable:
 
     def written_after(self, version: int) -> DataFrame:
         """The rows of the appends after a version, even if they have been compacted since."""
+        if not self.keeps_history:
+            raise ValueError(f"The table at {self.path} keeps no history")
         later = [c for c in self._all_commits() if version < c.first == c.last]
         return self._read(list(filter(self._is_complete, later)))
 
@@ -108,11 +115,19 @@ class StoredTable:
 
     def _compact(self) -> None:
         """Fold runs of equally long commits, so that a row is rewritten only log(n) times."""
-        while len(run := self._live_commits()[-COMMITS_PER_COMPACTION:]) == COMMITS_PER_COMPACTION:
-            oldest, newest = run[0], run[-1]
-            if oldest.last - oldest.first > newest.last - newest.first:
-                return
-            self._write(self._read(run), oldest.first, newest.last)
+        run = self._run_to_compact()
+        if run and not self.keeps_history:
+            for folder in self._own_folders.intersection(self.superseded_folders()):
+                remove_own_folder(self.spark, folder)
+                self._own_folders.remove(folder)
+        while run:
+            self._write(self._read(run), run[0].first, run[-1].last)
+            run = self._run_to_compact()
+
+    def _run_to_compact(self) -> list[_Commit]:
+        run = self._live_commits()[-COMMITS_PER_COMPACTION:]
+        lengths = [commit.last - commit.first for commit in run]
+        return run if len(run) == COMMITS_PER_COMPACTION and lengths[0] <= lengths[-1] else []
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         if not commits:

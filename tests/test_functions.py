@@ -9,7 +9,7 @@ import pytest
 from playlist_engine.functions.dates import period_number, release_year, utc_month, utc_week
 from playlist_engine.functions.status import asked_wait_seconds
 from playlist_engine.functions.titles import plain_title, version_note, work_title
-from playlist_engine.sources.fetch import Reply, RetryPolicy
+from playlist_engine.sources.fetch import RetryPolicy
 from tests.odd_catalog import EPOCH, WAITS
 from tests.support import assert_rows, at, settings
 
@@ -40,7 +40,7 @@ def test_calendar_periods_ignore_the_session_time_zone(scattered):
 
 
 def test_monitoring_and_fetching_read_retry_after_alike(spark):
-    expected = [(header, RetryPolicy().pause(Reply(429, header))) for header in WAITS]
+    expected = [(header, RetryPolicy().pause(header)) for header in WAITS]
     assert [wait for _, wait in expected] == [0, 2, 7, 999_999_999] + [3] * 8
     check(spark, "retry_after STRING", [asked_wait_seconds()], expected)
 

@@ -20,6 +20,11 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), ROW).coalesce(1)
 
 
+def spans_of(folders: list[str]) -> list[tuple[int, int]]:
+    names = [Path(folder).name.split("-") for folder in folders]
+    return [(int(first), int(last)) for first, last, _ in names]
+
+
 def test_replacing_hides_earlier_output_and_leaves_other_files_alone(spark, rows, tmp_path):
     (tmp_path / "notes.txt").write_text("not part of the table")
     table = StoredTable(spark, str(tmp_path), ROW)
@@ -70,7 +75,27 @@ def test_upserts_and_deletes_survive_compaction(spark, rows, tmp_path, monkeypat
         expected[changed] = value
         expected.pop(deleted, None)
         assert_rows(table.read(), list(expected.items()))
-    names = [Path(folder).name.split("-") for folder in table.changes.folders()]
-    spans = [(int(first), int(last)) for first, last, _ in names]
-    assert spans == [(0, 3), (4, 5), (6, 6)]
+    assert spans_of(table.changes.folders()) == [(0, 3), (4, 5), (6, 6)]
     assert_rows(table.read(matching=rows(("b", 0), ("c", 0)).select("key")), [("c", 6)])
+
+
+def test_a_long_run_frees_its_own_compacted_folders_only(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMMITS_PER_COMPACTION", 2)
+    StoredTable(spark, str(tmp_path), ROW).append(rows(("a", 0)))
+    table = StoredTable(spark, str(tmp_path), ROW)
+    for value in range(1, 6):
+        before = table.read()
+        table.append(rows(("a", value)))
+    assert_rows(before, [("a", value) for value in range(5)])
+    assert_rows(table.read(), [("a", value) for value in range(6)])
+    assert sorted(spans_of(table.superseded_folders())) == [(0, 0), (4, 4), (5, 5)]
+    with pytest.raises(ValueError, match="no history"):
+        table.written_after(0)
+
+
+def test_history_outlasts_compaction(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMMITS_PER_COMPACTION", 2)
+    table = StoredTable(spark, str(tmp_path), ROW, keeps_history=True)
+    for value in range(4):
+        table.append(rows(("a", value)))
+    assert_rows(table.written_after(0), [("a", 1), ("a", 2), ("a", 3)])
