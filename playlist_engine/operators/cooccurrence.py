@@ -14,18 +14,19 @@ alike, and four things keep the work and the shuffle small:
 from __future__ import annotations
 
 from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlist_engine.operators.counted import Counted
 from playlist_engine.operators.groups import top_k
-from playlist_engine.operators.joins import broadcast_if_few, skew_join
+from playlist_engine.operators.joins import sized_join, skew_join
 from playlist_engine.operators.minhash import set_fingerprint
 from playlist_engine.operators.pair_counting import COUNT_COLUMNS, count_companions
 from playlist_engine.session import (
     materialize,
-    materialize_counted,
     materialize_measured,
     ship_library_with_tasks,
     task_count,
@@ -35,6 +36,14 @@ PIECE_SIZE = 4_000
 PAIRS_PER_BLOCK = 32_000_000
 
 
+class _Layout(NamedTuple):
+    """The `lanes` of blocks for each item, the number of `blocks`, and if any item is split."""
+
+    lanes: Counted
+    blocks: int
+    splits_items: bool
+
+
 def top_companions(members: DataFrame, k: int, min_shared: int = 2) -> DataFrame:
     """For each item, the k others that share the most baskets with it, ties to the smallest.
 
@@ -43,39 +52,45 @@ def top_companions(members: DataFrame, k: int, min_shared: int = 2) -> DataFrame
     number of `baskets`.
     """
     members = materialize(_merge_equal_baskets(members.toDF("basket", "item")))
-    items, item_count = materialize_counted(_describe_items(members, k, min_shared))
-    items = broadcast_if_few(items, item_count)
-    coded = skew_join(members.select("basket", "weight", "item"), items, "item").selectExpr(
+    items = Counted.of(_describe_items(members, k, min_shared))
+    coded = items.joined_to(members.select("basket", "weight", "item"), "item").selectExpr(
         "basket", "weight", "code", "home", "home_weight", "cluster", "home <> basket AS is_guest"
     )
+    coded = materialize(_in_baskets_with_guests(coded))
+    layout = _lay_out(coded)
 
     def count_block(block: pa.Table) -> pa.Table:
         return count_companions(block, k, min_shared)
 
     ship_library_with_tasks()
-    shared = (
-        _work_in_blocks(coded, item_count)
+    best = (
+        _work_in_blocks(coded, layout)
         .groupBy("block")
         .applyInArrow(count_block, ", ".join(f"{name} BIGINT" for name in COUNT_COLUMNS))
-        .groupBy("code", "other_code")
-        .agg(F.expr("sum(counted) + max(at_home) AS shared"))
-        .where(F.col("shared") >= min_shared)
     )
-    best = skew_join(top_k(shared, ["code"], [F.desc("shared"), "other_code"], k), items, "code")
-    best = skew_join(best, items.selectExpr("code AS other_code", "item AS other"), "other_code")
+    if layout.splits_items:
+        totals = best.groupBy("code", "other_code").agg(
+            F.expr("sum(counted) + max(at_home) AS shared")
+        )
+        frequent = totals.where(F.col("shared") >= min_shared)
+        best = top_k(frequent, ["code"], [F.desc("shared"), "other_code"], k)
+    else:
+        best = best.selectExpr("code", "other_code", "counted + at_home AS shared", "int(place)")
+    others = items.rows.selectExpr("code AS other_code", "item AS other")
+    best = sized_join(items.joined_to(best, "code"), others, items.count, "other_code")
     return best.select("item", "place", "other", "shared", "baskets")
 
 
 def _merge_equal_baskets(members: DataFrame) -> DataFrame:
     """The members of each distinct basket, with its `size`, `weight` and a number as `basket`."""
-    baskets, count = materialize_counted(
+    baskets = Counted.of(
         members.groupBy("basket")
         .agg(F.count("*").alias("size"), set_fingerprint("item").alias("print"))
         .groupBy("size", "print")
         .agg(F.min("basket").alias("basket"), F.count("*").alias("weight"))
         .select("basket", "size", "weight", F.monotonically_increasing_id().alias("number"))
     )
-    merged = skew_join(members, broadcast_if_few(baskets, count), "basket")
+    merged = baskets.joined_to(members, "basket")
     return merged.selectExpr("number AS basket", "size", "weight", "item")
 
 
@@ -85,7 +100,7 @@ def _describe_items(members: DataFrame, k: int, min_shared: int) -> DataFrame:
     Items that share nothing but their `home` all tie, so only its first k + 1 can be anyone's
     companion that way. Those are given no home, which makes them guests that meet everybody.
     """
-    items = materialize(
+    items, count = Counted.of(
         members.groupBy("item")
         .agg(
             F.sum("weight").alias("baskets"),
@@ -98,29 +113,25 @@ def _describe_items(members: DataFrame, k: int, min_shared: int) -> DataFrame:
         .withColumn("code", F.monotonically_increasing_id())
     )
     first = top_k(items.where(F.col("home_weight") >= min_shared), ["home"], ["code"], k + 1)
-    marked = items.join(first.select("code", "place"), "code", "left")
+    marked = sized_join(items, first.select("code", "place"), count, "code", "left")
     return marked.withColumn("home", F.expr("IF(place IS NULL, home, ~code)")).drop("place")
 
 
-def _work_in_blocks(coded: DataFrame, item_count: int) -> DataFrame:
+def _in_baskets_with_guests(coded: DataFrame) -> DataFrame:
+    """The members of those baskets, with the basket's `size`, `guests` and least `cluster`."""
+    baskets = coded.groupBy("basket").agg(
+        F.count("*").alias("size"),
+        F.count_if("is_guest").alias("guests"),
+        F.min("cluster").alias("cluster"),
+    )
+    return Counted.of(baskets.where("guests > 0")).joined_to(coded.drop("cluster"), "basket")
+
+
+def _work_in_blocks(coded: DataFrame, layout: _Layout) -> DataFrame:
     """Bounded lists of `subjects` and of partners to count them against, partitioned by `block`.
 
     A guest is paired with the whole basket, and any other member with its guests.
     """
-    baskets, basket_count = materialize_counted(
-        coded.groupBy("basket")
-        .agg(
-            F.count("*").alias("size"),
-            F.count_if("is_guest").alias("guests"),
-            F.min("cluster").alias("cluster"),
-        )
-        .where("guests > 0")
-    )
-    coded = materialize(
-        skew_join(coded.drop("cluster"), broadcast_if_few(baskets, basket_count), "basket")
-    )
-    lanes, blocks = _lanes(coded)
-
     # Guests fill the pieces from 0 up, and the other members those from -1 down.
     guest_pieces = f"ceil(guests / {PIECE_SIZE})"
     other_pieces = f"ceil((size - guests) / {PIECE_SIZE})"
@@ -133,24 +144,24 @@ def _work_in_blocks(coded: DataFrame, item_count: int) -> DataFrame:
     pieces = f"explode(sequence(IF(is_guest, -{other_pieces}, 0), {guest_pieces} - 1))"
     lane = "pmod(hash(code) + pmod(xxhash64(basket, piece), shards), lanes)"
     subjects = (
-        skew_join(coded.drop("cluster"), broadcast_if_few(lanes, item_count), "code")
+        layout.lanes.joined_to(coded.drop("cluster"), "code")
         .withColumn("piece", F.expr(pieces))
         .groupBy(
             "basket",
             "weight",
             "piece",
             F.expr(f"pmod(xxhash64(code), ceil(size / {PIECE_SIZE})) AS chunk"),
-            F.expr(f"int(pmod(hash(cluster) + {lane}, {blocks})) AS block"),
+            F.expr(f"int(pmod(hash(cluster) + {lane}, {layout.blocks})) AS block"),
         )
         .agg(F.expr("collect_list((code, home, home_weight, shards > 1 AS is_split)) AS subjects"))
     )
     work = skew_join(subjects, partners, ["basket", "piece"])
     columns = ("block", "weight", "subjects", "codes", "homes")
-    return work.select(*columns).repartitionById(blocks, "block")
+    return work.select(*columns).repartitionById(layout.blocks, "block")
 
 
-def _lanes(coded: DataFrame) -> tuple[DataFrame, int]:
-    """Per item its `cluster`, the blocks that the cluster and the item need; and all blocks.
+def _lay_out(coded: DataFrame) -> _Layout:
+    """Per item its `cluster`, and the blocks that the cluster and the item need.
 
     The cluster is a MinHash of the baskets within two steps, which neighbours mostly share.
     """
@@ -159,9 +170,13 @@ def _lanes(coded: DataFrame) -> tuple[DataFrame, int]:
             F.expr("sum(IF(is_guest, size, guests)) AS work"), F.min("cluster").alias("cluster")
         ),
         work=F.sum(F.col("work").cast("double")),
+        most=F.max("work"),
+        items=F.count("*"),
     )
     blocks = task_count(coded.sparkSession, figures["work"] or 0, PAIRS_PER_BLOCK)
     load = ceil((figures["work"] or 1) / blocks)
     clusters = items.groupBy("cluster").agg(F.ceil(F.sum("work") / load).alias("lanes"))
-    lanes = skew_join(items, clusters, "cluster")
-    return lanes.selectExpr("code", "cluster", "lanes", f"ceil(work / {load}) AS shards"), blocks
+    lanes = sized_join(items, clusters, figures["items"], "cluster").selectExpr(
+        "code", "cluster", "lanes", f"ceil(work / {load}) AS shards"
+    )
+    return _Layout(Counted(lanes, figures["items"]), blocks, (figures["most"] or 0) > load)

@@ -9,7 +9,7 @@ import pyarrow as pa
 # Small enough for the arrays of one batch to stay in the processor's cache.
 PAIRS_PER_BATCH = 32_000
 
-COUNT_COLUMNS = ["code", "other_code", "counted", "at_home"]
+COUNT_COLUMNS = ["code", "other_code", "counted", "at_home", "place"]
 
 
 class _Items:
@@ -27,7 +27,7 @@ class _Items:
 
 
 def count_companions(block: pa.Table, k: int, min_shared: int) -> pa.Table:
-    """Each subject's k best partners, or all its partial counts if it is split over blocks.
+    """Each subject's k best partners by `place`. One split over blocks gets all its counts, at 0.
 
     A row of `block` pairs a list of `subjects` with a list of partner `codes` and `homes`, and adds
     its `weight` to each of these pairs. A pair with one home shares that basket besides.
@@ -55,10 +55,12 @@ def count_companions(block: pa.Table, k: int, min_shared: int) -> pa.Table:
         code, other_code = subjects.codes[subject], partners.codes[partner]
         at_home = home_weights[subject] * (subjects.homes[subject] == partners.homes[partner])
         shared = counted + at_home
-        keep = (code != other_code) & is_split[subject]
         final = np.flatnonzero((code != other_code) & ~is_split[subject] & (shared >= min_shared))
-        keep[final[_best_of_each(subject[final], shared[final], k)]] = True
-        results.append(np.stack([code[keep], other_code[keep], counted[keep], at_home[keep]]))
+        place = np.zeros(len(code), np.int64)
+        place[final] = _places(subject[final], shared[final])
+        keep = np.flatnonzero((code != other_code) & is_split[subject] | (place > 0) & (place <= k))
+        found = (code, other_code, counted, at_home, place)
+        results.append(np.stack([values[keep] for values in found]))
     return pa.table(list(np.hstack(results)), names=COUNT_COLUMNS)
 
 
@@ -87,7 +89,9 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def _best_of_each(groups: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """The positions of the k highest scores in each of the sorted groups; earlier ones win ties."""
-    ranked = np.lexsort((-scores, groups))
-    return ranked[np.arange(len(groups)) - np.searchsorted(groups, groups) < k]
+def _places(groups: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Each score's place in its group, highest first. Groups are sorted; earlier ones win ties."""
+    places = np.empty(len(groups), np.int64)
+    in_group = np.arange(len(groups)) - np.searchsorted(groups, groups)
+    places[np.lexsort((-scores, groups))] = in_group + 1
+    return places
