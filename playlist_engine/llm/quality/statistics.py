@@ -32,6 +32,7 @@ STATISTICS = (
     "n_repeat_words",
     "n_odd_words",
 )
+STATISTICS_DDL = ", ".join(f"{name} long" for name in STATISTICS)
 
 _ORDINARY_WORD = r"^\pP?[\pL\pM]+(\pP[\pL\pM]+)*\pP{0,2}$"
 
@@ -45,8 +46,7 @@ def add_statistics(documents: DataFrame) -> DataFrame:
     three-word window that occurs twice. `n_odd_words` counts those that are not letters with
     ordinary punctuation.
     """
-    returns = ", ".join(f"{name} long" for name in STATISTICS)
-    return add_fields(documents, over_texts(F.col("text"), text_statistics, returns))
+    return add_fields(documents, over_texts(F.col("text"), text_statistics, STATISTICS_DDL))
 
 
 def text_statistics(texts: pa.Array) -> pa.StructArray:

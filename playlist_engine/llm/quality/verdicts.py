@@ -8,17 +8,24 @@ in `quality`. Of several labels for one id, the lowest counts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlist_engine.llm.batches import over_texts
 from playlist_engine.llm.expressions import add_fields, record
 from playlist_engine.llm.quality.isolation_forest import IsolationForest
-from playlist_engine.llm.quality.statistics import add_statistics
+from playlist_engine.llm.quality.statistics import (
+    STATISTICS,
+    STATISTICS_DDL,
+    add_statistics,
+    text_statistics,
+)
 from playlist_engine.llm.sampling import bounded_sample
-from playlist_engine.operators.joins import prefilter, skew_join
+from playlist_engine.operators.joins import prefilter, sized_join
 from playlist_engine.reporting import report
 from playlist_engine.session import (
     materialize_counted,
@@ -30,16 +37,16 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SAMPLE_SIZE = 8192
 
-# The features are ratios that good and bad documents spread over roughly 0 to 1.
+# A feature is one count over another, scaled so that documents spread over roughly 0 to 1.
 FEATURES = (
-    "word_chars / (10 * greatest(n_words, 1))",
-    "n_symbols / greatest(n_words, 1)",
-    "n_odd_words / greatest(n_words, 1)",
-    "n_repeat_words / greatest(n_words, 1)",
-    "n_dup_lines / greatest(n_lines, 1)",
-    "n_punctuation / greatest(word_chars, 1)",
-    "n_digits / greatest(word_chars, 1)",
-    "n_capitals / greatest(word_chars, 1)",
+    ("word_chars", "n_words", 0.1),
+    ("n_symbols", "n_words", 1),
+    ("n_odd_words", "n_words", 1),
+    ("n_repeat_words", "n_words", 1),
+    ("n_dup_lines", "n_lines", 1),
+    ("n_punctuation", "word_chars", 1),
+    ("n_digits", "word_chars", 1),
+    ("n_capitals", "word_chars", 1),
 )
 CUT_MARGIN = 0.25
 
@@ -68,47 +75,62 @@ def fit_quality_model(
         .agg((F.min("quality") > 0).alias("is_good"))
     )
     texts = prefilter(documents.select("doc_id", "text"), verdicts.select("doc_id"), count)
-    points = add_statistics(texts).where(~_fails_fixed_rules()).select("doc_id", _point())
+    passing = add_statistics(texts).where(~_fails_fixed_rules())
+    counted = passing.select("doc_id", F.struct(*STATISTICS).alias("counts"))
     examples, figures = materialize_measured(
-        skew_join(points, verdicts, "doc_id"), good=F.count_if("is_good")
+        sized_join(counted, verdicts, count, "doc_id"), good=F.count_if("is_good")
     )
     good = examples.where("is_good")
-    sample = bounded_sample(good, figures["good"] or 0, sample_size, "doc_id", "point").collect()
-    if not sample:
+    sample = bounded_sample(good, figures["good"] or 0, sample_size, "doc_id", "counts").toArrow()
+    if not sample.num_rows:
         return QualityModel()
-    forest = IsolationForest.fit(np.array([row.point for row in sample]), CUT_MARGIN)
+    forest = IsolationForest.fit(_points(sample["counts"].combine_chunks()), CUT_MARGIN)
     return QualityModel(forest, _calibrate(examples, forest))
 
 
 def judge_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add the rule statistics, `base_failed` by the fixed rules, `anomaly_score` and `kept`."""
-    score = _score(model.forest, _point()) if model.forest else F.lit(0.0)
-    findings = record(base_failed=_fails_fixed_rules(), anomaly_score=score)
-    judged = add_fields(add_statistics(documents), findings)
-    return judged.drop("kept").withColumn(
-        "kept", ~F.col("base_failed") & (F.col("anomaly_score") < model.threshold)
-    )
+    """Add the rule statistics, `anomaly_score`, `base_failed` by the fixed rules, and `kept`.
+
+    Texts are counted and scored in one function, so that a task needs only one Python worker.
+    """
+    returns = f"{STATISTICS_DDL}, anomaly_score double"
+    scored = over_texts(F.col("text"), partial(_scored_statistics, model.forest), returns)
+    failed, is_usual = _fails_fixed_rules(), F.col("anomaly_score") < model.threshold
+    verdict = record(base_failed=failed, kept=~failed & is_usual)
+    return add_fields(add_fields(documents, scored), verdict)
 
 
 def _fails_fixed_rules() -> Column:
     return F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
 
 
-def _point() -> Column:
-    return F.array(*map(F.expr, FEATURES)).alias("point")
+def _points(statistics: pa.StructArray) -> np.ndarray:
+    """A row per document and a column for each of `FEATURES`."""
+    counts = {name: statistics.field(name).to_numpy() for name in STATISTICS}
+    return np.column_stack(
+        [scale * counts[part] / np.maximum(counts[whole], 1) for part, whole, scale in FEATURES]
+    )
 
 
-def _score(forest: IsolationForest, point: Column) -> Column:
-    def score(points: pa.Array) -> pa.Array:
-        return pa.array(forest.score(points.flatten().to_numpy().reshape(-1, len(FEATURES))))
+def _scores(forest: IsolationForest | None, statistics: pa.StructArray) -> pa.Array:
+    return pa.array(forest.score(_points(statistics)) if forest else np.zeros(len(statistics)))
 
-    ship_library_with_tasks()
-    return F.arrow_udf(score, "double")(point)
+
+def _scored_statistics(forest: IsolationForest | None, texts: pa.Array) -> pa.StructArray:
+    statistics = text_statistics(texts)
+    return pa.StructArray.from_arrays(
+        [*statistics.flatten(), _scores(forest, statistics)], [*STATISTICS, "anomaly_score"]
+    )
 
 
 def _calibrate(examples: DataFrame, forest: IsolationForest) -> float:
     """Search a histogram of all labelled scores. Among equally good thresholds, take the middle."""
-    step = F.floor(_score(forest, F.col("point")) * _SCORE_STEPS).alias("step")
+
+    def score(statistics: pa.Array) -> pa.Array:
+        return _scores(forest, statistics)
+
+    ship_library_with_tasks()
+    step = F.floor(F.arrow_udf(score, "double")("counts") * _SCORE_STEPS).alias("step")
     counts = np.zeros((2, _SCORE_STEPS + 2), np.int64)
     for row in examples.select("is_good", step).groupBy("is_good", "step").count().collect():
         counts[int(row.is_good), row.step + 1] = row["count"]

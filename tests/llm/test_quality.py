@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from playlist_engine.llm.jobs import quality_verdicts
 from playlist_engine.llm.quality.isolation_forest import IsolationForest
 from playlist_engine.llm.quality.statistics import text_statistics
-from playlist_engine.llm.quality.verdicts import QualityModel, fit_quality_model, judge_quality
+from playlist_engine.llm.quality.verdicts import (
+    FEATURES,
+    QualityModel,
+    fit_quality_model,
+    judge_quality,
+)
 from playlist_engine.llm.tables import read_text_table
-from tests.llm.support import ODD_TEXTS, documents, prose, spaced_words
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, spaced_words
 from tests.support import assert_rows, table_rows
 
 COUNTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -85,3 +90,9 @@ def test_the_job_counts_every_document(spark, sample_dir):
     rows = table_rows(sample_dir, "documents")
     result = quality_verdicts(spark, sample_dir).select("doc_id", *COUNTED)
     assert_rows(result, [(row["doc_id"], *by_counting(row["text"])) for row in rows])
+
+
+def test_judging_takes_one_python_worker_per_task(spark):
+    forest = IsolationForest.fit(np.zeros((4, len(FEATURES))), margin=0.25)
+    judged = judge_quality(documents(spark, ODD_TEXTS), QualityModel(forest, threshold=0.6))
+    assert plan_of(judged.where("kept")).count("ArrowEvalPython") == 1
