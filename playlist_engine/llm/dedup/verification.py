@@ -26,6 +26,10 @@ from playlist_engine.session import materialize, ship_library_with_tasks
 BLOCK_SHINGLES = 200_000
 SMALLEST_WEIGHT = 256
 
+# From this many members in a bucket, it pays to verify a class once instead of in every band.
+HOST_MEMBERS = 16
+SMALLEST_BLOCK_SHARE = 1 / 8
+
 
 def pivot_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Confirmed `src` and `dst` among the `doc_id` and `pivot` of bucket members."""
@@ -113,17 +117,12 @@ def _possibly_similar(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _with_large_classes_apart(
     members: DataFrame, sets: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """Move each class that overfills a tile to one bucket of its own, where it is `at_home`.
+    """Move each large class to one bucket of its own, where it is `at_home`.
 
     A large group of edited copies fills a bucket in every band. This way it is verified once, and
     only against those outsiders of its buckets that come near enough to it.
     """
-    hosts = Counted.of(
-        members.groupBy("bucket", F.col("class_id").alias("host"))
-        .agg(F.sum("weight").alias("load"))
-        .where(F.col("load") > 2 * BLOCK_SHINGLES)
-        .drop("load")
-    )
+    hosts = Counted.of(_hosts(members))
     members = members.withColumn("at_home", F.lit(False))
     if not hosts.count:
         return members
@@ -139,6 +138,23 @@ def _with_large_classes_apart(
     return Counted.of(staying.unionByName(meetings.rows.where("at_home")).unionByName(guests)).rows
 
 
+def _hosts(members: DataFrame) -> DataFrame:
+    """Each `bucket` with the classes, as `host`, that overfill a tile there or make up most of it.
+
+    A host meets the whole bucket, so a bucket of many small classes is better left to the tiles.
+    """
+    load = F.col("load")
+    overfills = load > 2 * BLOCK_SHINGLES
+    sizeable = (
+        members.groupBy("bucket", F.col("class_id").alias("host"))
+        .agg(F.sum("weight").alias("load"), F.count("*").alias("members"))
+        .where(overfills | (F.col("members") >= HOST_MEMBERS))
+    )
+    totals = members.groupBy("bucket").agg(F.sum("weight").alias("total"))
+    large = skew_join(sizeable, totals, "bucket").where(overfills | (2 * load > F.col("total")))
+    return large.select("bucket", "host")
+
+
 def _near_their_host(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The `bucket` and `doc_id` of the outsiders that may be similar to a set at home there.
 
@@ -162,24 +178,22 @@ def _near_their_host(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _in_tiles(members: DataFrame) -> DataFrame:
     """Copy members to the tiles (`row`, `column`) of their bucket, so that any two meet once.
 
-    In a large bucket, the class at home gets blocks of its own, numbered below zero, which need
-    not meet each other. So a huge group of copies costs only as much as it has outsiders.
+    The class at home gets blocks of its own, numbered below zero, which need not meet each other.
+    So a huge group of copies costs only as much as it has outsiders. Where those are few, its
+    blocks are as small as they are: that spreads the work and at most doubles the rows.
     """
-    weight, at_home = F.col("weight"), F.col("at_home")
-    is_small = F.sum(weight) <= 2 * BLOCK_SHINGLES
-    inside, outside = (
-        F.ceil(F.sum(F.when(side, weight).otherwise(0)) / BLOCK_SHINGLES)
-        for side in (at_home, ~at_home)
-    )
+    at_home = F.col("at_home")
+    home, away = (F.sum(F.when(side, F.col("weight")).otherwise(0)) for side in (at_home, ~at_home))
+    smallest, largest = F.lit(SMALLEST_BLOCK_SHARE * BLOCK_SHINGLES), F.lit(BLOCK_SHINGLES)
+    is_small = home + away <= 2 * BLOCK_SHINGLES
     layouts = members.groupBy("bucket").agg(
         (F.min("class_id") < F.max("class_id")).alias("is_mixed"),
-        F.when(is_small, 0).otherwise(inside).alias("inside"),
-        F.when(is_small, 1).otherwise(outside).alias("outside"),
+        F.ceil(home / F.least(F.greatest(away, smallest), largest)).alias("inside"),
+        F.when(is_small, 1).otherwise(F.ceil(away / BLOCK_SHINGLES)).alias("outside"),
     )
     lot = F.xxhash64("doc_id")
-    is_inside = at_home & (F.col("inside") > 0)
-    block = F.when(is_inside, -1 - F.pmod(lot, "inside")).otherwise(F.pmod(lot, "outside"))
-    partners = F.sequence(F.when(is_inside, 0).otherwise(-F.col("inside")), F.col("outside") - 1)
+    block = F.when(at_home, -1 - F.pmod(lot, "inside")).otherwise(F.pmod(lot, "outside"))
+    partners = F.sequence(F.when(at_home, 0).otherwise(-F.col("inside")), F.col("outside") - 1)
     return (
         skew_join(members, layouts.where("is_mixed"), "bucket")
         .select("bucket", "doc_id", "class_id", block.alias("block"), F.explode(partners))

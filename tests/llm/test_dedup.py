@@ -131,6 +131,24 @@ def test_two_large_groups_that_resemble_each_other_take_few_tiles(
     assert reported("near-duplicate verification")["in_tiles"] < (20_000 if has_bridge else 500)
 
 
+def test_a_group_that_fits_a_tile_is_verified_once_for_all_bands(spark, reported):
+    sets = [{*range(100), 1000 + n} for n in range(300)]
+    sets += [set(range(-6, 94)), set(range(-12, 88)), set(range(12, 112))]
+    known = [0] * 300 + [300, 301, 302]
+    rows = spark.createDataFrame(
+        [(i, sorted(own), i, known[i]) for i, own in enumerate(sets)],
+        "doc_id long, shingles array<long>, set_hash long, class_id long",
+    )
+    members = rows.selectExpr(
+        "explode(sequence(-1L, -20L)) AS bucket", "doc_id", "0L AS pivot", "302 AS bucket_size"
+    ).where("doc_id <> -bucket")
+    classes = Counted.of(rows.select("doc_id", "class_id"))
+    links = verification.remaining_links(members, rows.drop("class_id"), classes, Fraction(85, 100))
+    found = smallest_reachable(len(sets), [*enumerate(known), *links.collect()])
+    assert found == classes_by_all_pairs(sets) == [0] * 302 + [302]
+    assert reported("near-duplicate verification")["in_tiles"] < 400
+
+
 def test_one_row_of_each_class_stays_with_odd_ids_and_clashing_columns(spark):
     ids, texts = [1, 1, 2, None, None, 3, 4, 5, 5], ["a", "a", "A", "a", "a", None, None, "b", "c"]
     rows = documents(spark, texts, ids).withColumns({"exception": F.lit(1), "kept": F.lit(False)})
