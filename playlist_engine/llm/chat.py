@@ -43,8 +43,9 @@ def rotate_perspectives(
     speaker's texts with their end markers. A marker inside a text is broken up by a space.
 
     A conversation of more than `max_turns` continues in further parts, numbered from 0, so that no
-    task holds a huge one whole. A part has the perspectives of those who speak in it. One with
-    system turns only has a single row, with a null perspective and an empty mask.
+    task holds a huge one whole. Every part has all the conversation's perspectives, with an empty
+    mask where one is silent, so the parts of each join into the whole dialogue. A conversation
+    with system turns only has one perspective, which is null.
     """
     speaker = F.coalesce("role", F.lit("unknown"))
     messages = turns.select(
@@ -53,33 +54,47 @@ def rotate_perspectives(
         speaker.alias("speaker"),
         _defused(text_or_empty(), template).alias("text"),
     )
-    dialogues = (
-        _in_parts(messages, max_turns)
-        .groupBy("conversation", "part")
-        .agg(F.sort_array(F.collect_set(F.struct("place", "speaker", "text"))).alias("turns"))
-    )
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    views = dialogues.withColumn("perspective", F.explode_outer(participants))
+    views = _views(messages, max_turns)
     return add_fields(views, _rendered(F.col("turns"), F.col("perspective"), template)).select(
         "conversation.conv_id", "part", "perspective", "n_turns", "text", "mask"
     )
 
 
-def _in_parts(messages: DataFrame, max_turns: int) -> DataFrame:
-    """Add `part`. Only the keys of overlong conversations are numbered, across tasks."""
+def _views(messages: DataFrame, max_turns: int) -> DataFrame:
+    """The `turns` of each part, once for each `perspective` of its conversation."""
     sizes = messages.groupBy("conversation").count()
     overlong, count = materialize_counted(sizes.where(F.col("count") > max_turns))
+    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
     if not count:
-        return messages.withColumn("part", F.lit(0).cast("long"))
+        parts = _gathered(messages.withColumn("part", F.lit(0).cast("long")))
+        return parts.withColumn("perspective", F.explode_outer(participants))
+
+    to_split = messages.join(broadcast_if_few(overlong, count), "conversation", "left_semi")
+    speakers, count = materialize_counted(
+        to_split.where(F.col("speaker") != SYSTEM).select("conversation", "speaker").distinct()
+    )
+    parts = _gathered(_in_parts(messages, to_split, max_turns))
+    paired = skew_join(parts, broadcast_if_few(speakers, count), "conversation", "left")
+    perspectives = F.when(F.col("speaker").isNull(), participants).otherwise(F.array("speaker"))
+    return paired.withColumn("perspective", F.explode_outer(perspectives))
+
+
+def _in_parts(messages: DataFrame, to_split: DataFrame, max_turns: int) -> DataFrame:
+    """Add `part`. Only the keys of the messages in `to_split` are numbered, across tasks."""
     keys = ["conversation", "place"]
-    places = messages.select(keys).join(broadcast_if_few(overlong, count), keys[0], "left_semi")
-    numbered = OrderedGroups.of(places.distinct(), keys[:1], keys[1:]).position("position").rows
+    places = to_split.select(keys).distinct()
+    numbered = OrderedGroups.of(places, keys[:1], keys[1:]).position("position").rows
     later, count = materialize_counted(
         numbered.selectExpr(*keys, f"position div {max_turns} AS part").where("part > 0")
     )
     return skew_join(messages, broadcast_if_few(later, count), keys, "left").fillna({"part": 0})
 
 
+def _gathered(messages: DataFrame) -> DataFrame:
+    turns = F.sort_array(F.collect_set(F.struct("place", "speaker", "text")))
+    return messages.groupBy("conversation", "part").agg(turns.alias("turns"))
+
+
 def _defused(text: Column, template: ChatTemplate) -> Column:
     for marker in (template.start, template.end):
         text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))

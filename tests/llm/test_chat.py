@@ -69,6 +69,28 @@ def test_a_huge_conversation_continues_in_bounded_parts(scattered):
     assert sorted(map(int, said[1, "a"])) == list(range(150))
 
 
+def test_the_parts_of_every_perspective_join_into_the_unsplit_rendering(scattered):
+    roles = {0: "system", 512: "Cy"}
+    rows = [(c, n, roles.get(n, "ab"[n % 2]), f"é{n}") for c in (1, None) for n in range(600)]
+    rows += [(2, n, "Di" if n == 599 else "system", str(n)) for n in range(600)]
+    rows += [(3, n, "system", str(n)) for n in range(600)]
+    rows += [(4, n, "a" if n else None, str(n)) for n in range(600)] + [(5, 0, "Ed", "short")]
+
+    def joined(result):
+        views = {}
+        for row in sorted(result.collect(), key=lambda row: row.part):
+            n_turns, text, mask = views.get((row.conv_id, row.perspective), (0, "", []))
+            mask += [(span.start + len(text), span.end + len(text)) for span in row.mask]
+            views[row.conv_id, row.perspective] = (n_turns + row.n_turns, text + row.text, mask)
+        return views
+
+    split = rotate_perspectives(turns(scattered, rows), SHORT)
+    rare = split.where("conv_id = 1 AND perspective = 'Cy'").orderBy("part").collect()
+    assert [(row.n_turns, trained(row)) for row in rare] == [(512, []), (88, ["é512</s>"])]
+    assert joined(split) == joined(rotate_perspectives(turns(scattered, rows), SHORT, 600))
+    assert_runs_in_the_jvm(split)
+
+
 def test_the_masks_of_the_job_give_back_every_turn(spark, sample_dir):
     said = defaultdict(list)
     for row in sorted(table_rows(sample_dir, "conversations"), key=lambda row: row["turn"]):
