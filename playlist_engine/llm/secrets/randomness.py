@@ -8,6 +8,10 @@ score vector is the token's distance from randomness.
 Passing the tests proves little for a short token, so the hypothesis to refute is the opposite
 one: that the token is human-made, and its squared distance grows by at least
 `STRUCTURE_PER_SYMBOL` with each symbol. Its p-value therefore depends on the token's length.
+
+Many real names are nearly as close to randomness as a short key, so the distance alone cannot
+single one out among hundreds of tokens. A likelihood-ratio test of the spelling can, and the
+stronger of the two results counts.
 """
 
 from __future__ import annotations
@@ -20,8 +24,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playlist_engine.llm.expressions import bind, constant_table
+from playlist_engine.llm.secrets.spelling import log_chance_of_spelling
 
-# English identifiers gain about 2 per symbol, so this errs towards calling a token human-made.
+# The median identifier gains 1.2 to 1.4 per symbol, but one in twenty gains under 0.55. From 1.2
+# on, real names get small p-values more often than those p-values say.
 STRUCTURE_PER_SYMBOL = 0.8
 
 # Hardly any random token lies further out than this, whatever its length.
@@ -66,11 +72,16 @@ def human_made_p_value(token: Column) -> Column:
         tests = (_uniformity_score, _runs_score, _serial_score)
         return F.sqrt(sum(F.pow(test(token, encoding), 2) for test in tests))
 
-    def p_value(observed: Column) -> Column:
-        chance = _normal_cdf(observed - F.sqrt(STRUCTURE_PER_SYMBOL * F.length(token)))
+    def p_value(observed: Column, encoding: Column) -> Column:
+        by_distance = _normal_cdf(observed - F.sqrt(STRUCTURE_PER_SYMBOL * F.length(token)))
+        # Doubled for taking the smaller of two p-values (Bonferroni).
+        chance = 2 * F.least(by_distance, _spelling_p_value(token, encoding), F.lit(0.5))
         return F.when(observed <= MAX_RANDOM_DISTANCE, chance).otherwise(1)
 
-    return bind(bind(_inferred_encoding(token), distance), p_value)
+    return bind(
+        _inferred_encoding(token),
+        lambda encoding: bind(distance(encoding), lambda observed: p_value(observed, encoding)),
+    )
 
 
 def discovery_cutoff(p_values: Column, false_discovery_rate: float) -> Column:
@@ -91,6 +102,15 @@ def _inferred_encoding(token: Column) -> Column:
     return F.get(F.filter(encodings, lambda each: F.btrim(token, each["alphabet"]) == ""), 0)
 
 
+def _spelling_p_value(token: Column, encoding: Column) -> Column:
+    """The token's chance as a name over its chance as a key, in an encoding picked at random.
+
+    By Markov's inequality, such a ratio is a p-value.
+    """
+    as_key = -(F.length(token) - 1) * F.log(F.length(encoding["alphabet"]))
+    return len(ALPHABETS) * F.exp(log_chance_of_spelling(token) - as_key)
+
+
 def _uniformity_score(token: Column, encoding: Column) -> Column:
     """Pearson's chi-squared, made normal by Fisher's square-root transform."""
     n, k = F.length(token), F.length(encoding["alphabet"])
