@@ -37,8 +37,7 @@ _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX_KEY = "[0123456789abcdef]{24,}"
 
 # The tests have next to no power below 20 symbols.
-_TOKEN_SYMBOL = f"[{ascii_letters}{digits}+/_-]"
-_TOKEN = f"(?<!{_TOKEN_SYMBOL}){_TOKEN_SYMBOL}{{20,}}"
+_SHORTEST_TOKEN = 20
 _UNLIKE_A_WORD = "[0-9]|[a-z][A-Z]"
 
 
@@ -50,8 +49,8 @@ def find_secrets(
     The kinds are a value assigned to a name like "password" (`assign`; the span starts at the
     name), a cloud access key (`access`), a long hexadecimal number (`hex`), and a token that the
     randomness tests single out (`random`). For those, the false discovery rate is controlled among
-    each document's tokens. Spans of different kinds may overlap. They are ordered by `start`, and
-    ties as in `KINDS`.
+    each document's tokens, which include the segments of paths; tokens that overlap make one span.
+    Spans of different kinds may overlap. They are ordered by `start`, and ties as in `KINDS`.
     """
     text = text_or_empty()
     found = F.concat(
@@ -100,8 +99,32 @@ def _assignments(text: Column) -> Column:
     return F.filter(spans, lambda s: s["end"] - s["value_start"] >= _SHORTEST_ASSIGNED_VALUE)
 
 
+def _runs(text: Column, marks: str) -> Column:
+    """The longest stretches of letters, digits and these marks that are worth testing."""
+    symbol = f"[{ascii_letters}{digits}{marks}]"
+    runs = find_all(text, F.lit(f"(?<!{symbol}){symbol}{{{_SHORTEST_TOKEN},}}"))
+    return F.filter(runs, lambda run: run["value"].rlike(_UNLIKE_A_WORD))
+
+
+def _tokens_in(run: Column) -> Column:
+    """Each stretch of a run that could be a key, once.
+
+    A mark may set a key off from a path or be one of its symbols, so the run is cut in three ways:
+    at every mark, at those that base64 lacks, and at those that base64url lacks.
+    """
+
+    def holding(marks: str) -> Column:
+        return F.filter(_runs(run["value"], marks), lambda t: t["value"].rlike(f"[{marks}]"))
+
+    def placed(token: Column) -> Column:
+        start, end = run["start"] + token["start"], run["start"] + token["end"]
+        return record(start=start, end=end, value=token["value"])
+
+    return F.transform(F.concat(_runs(run["value"], ""), holding("+/"), holding("_-")), placed)
+
+
 def _random_tokens(text: Column, false_discovery_rate: float) -> Column:
-    tokens = F.filter(find_all(text, F.lit(_TOKEN)), lambda t: t["value"].rlike(_UNLIKE_A_WORD))
+    tokens = F.flatten(F.transform(_runs(text, "+/_-"), _tokens_in))
     tested = F.transform(
         tokens, lambda t: record(start=t["start"], end=t["end"], p=human_made_p_value(t["value"]))
     )
@@ -110,7 +133,7 @@ def _random_tokens(text: Column, false_discovery_rate: float) -> Column:
         cutoff = discovery_cutoff(tokens["p"], false_discovery_rate)
         return bind(cutoff, lambda largest: F.filter(tokens, lambda t: t["p"] <= largest))
 
-    return bind(tested, discoveries)
+    return merge_spans(bind(tested, discoveries))
 
 
 def _substrings(text: Column, spans: Column) -> Column:
