@@ -1,24 +1,35 @@
 """Jaccard self-join: banded MinHash proposes pairs, and their overlap is then counted exactly.
 
-Equal sets are compared once, through a representative. No bucket is capped.
+Equal sets are compared once, through a representative. No bucket is capped: a crowded one is split
+by the rarest items of its sets, which loses no pair that reaches the threshold.
 """
 
 from __future__ import annotations
 
 from math import ceil, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlist_engine.operators.counted import Counted
 from playlist_engine.operators.joins import describe_groups, skew_join
 from playlist_engine.operators.minhash import band_keys, set_fingerprint
+from playlist_engine.operators.ordered import OrderedGroups
 from playlist_engine.reporting import report
-from playlist_engine.session import materialize, materialize_counted, shuffle_width
+from playlist_engine.session import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    shuffle_width,
+)
 
 ITEMS_PER_PIECE = 4_096
 COPIES_PER_CHUNK = 256
 MISS_CHANCE = 0.02
 
+# A bucket of more sets than this is split before its pairs are listed.
+CROWD = 8
+
 # Spark generates code for an aggregate of up to a hundred columns.
 _HASH_BUDGET = 96
 
@@ -41,7 +52,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     )
     copies = materialize(describe_groups(sets, "set_id", ["size", "print"]).drop("print"))
     representatives = copies.where("set_id = group_id")
-    candidates, count = materialize_counted(_candidates(representatives, threshold))
+    candidates, count = materialize_counted(_candidates(representatives, members, threshold))
     report("similar sets", {"candidates": count})
     overlaps = _overlaps(candidates, members).where(F.col("jaccard") >= threshold)
     equal = representatives.where("group_size > 1").selectExpr(
@@ -59,19 +70,72 @@ def _bands(threshold: float) -> list[int]:
     return [1] * ceil(log(MISS_CHANCE) / log(1 - threshold))
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a bucket and whose sizes allow them to reach the threshold."""
-    placed = sets.select(F.explode("buckets"), "set_id", "size")
-    small, large = (placed.toDF("bucket", side, f"{side}_size") for side in ("small", "large"))
+def _candidates(sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that share a bucket and can reach the threshold with the items still `open` there."""
+    placed = sets.select(F.explode("buckets").alias("bucket"), "set_id", "size")
+    shared = placed.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
+    placed, figures = materialize_measured(
+        skew_join(placed, shared, "bucket").withColumn("open", F.col("size")), most=F.max("sets")
+    )
+    if (figures["most"] or 0) > CROWD:
+        placed = _split_crowds(placed, members, threshold)
+    small, large = (
+        rows.selectExpr(
+            "bucket", f"set_id AS {side}", f"size AS {side}_size", f"open AS {side}_open"
+        )
+        for side, rows in [("small", placed.where(_may_be_smaller(threshold))), ("large", placed)]
+    )
+    at_most = "least(small_open, large_open)"
     return (
         skew_join(small, large, "bucket")
         .where("(small_size, small) < (large_size, large)")
-        .where(F.expr("small_size / large_size") >= threshold)
-        .drop("bucket")
+        .where(F.expr(f"{at_most} / (small_size + large_size - {at_most})") >= threshold)
+        .select("small", "small_size", "large", "large_size")
         .distinct()
     )
 
 
+def _split_crowds(placed: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Replace a crowded bucket by one for each rare item of its sets, if that lists fewer pairs.
+
+    A popular item fills buckets with sets that share little else, and their pairs would grow with
+    the square of the data. Near copies share their rare items too, so their bucket stays whole.
+    """
+    crowded = placed.where(F.col("sets") > CROWD).drop("open")
+    rarest = _rarest_items(crowded.select("set_id", "size").distinct(), members, threshold)
+    parts = materialize(skew_join(crowded, rarest, "set_id"))
+    split = Counted.of(
+        parts.groupBy("bucket", "sets", "item")
+        .agg((F.count_if(_may_be_smaller(threshold)).cast("double") * F.count("*")).alias("pairs"))
+        .groupBy("bucket", "sets")
+        .agg(F.sum("pairs").alias("pairs"))
+        .where("pairs / sets < sets")
+        .select("bucket")
+    )
+    parts = split.joined_to(parts, "bucket").withColumn("bucket", F.xxhash64("bucket", "item"))
+    return split.joined_to(placed, "bucket", "left_anti").unionByName(parts.drop("item"))
+
+
+def _rarest_items(sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """The hash of each `item` that can be the rarest one that its set shares with a similar set.
+
+    If it is, only that item and the commoner ones are still `open` to be shared.
+    """
+    members = skew_join(members, sets, "set_id")
+    holders = members.groupBy("item").agg(F.count("*").alias("holders"))
+    ordered = OrderedGroups.of(skew_join(members, holders, "item"), ["set_id"], ["holders", "item"])
+    return (
+        ordered.position("rarer")
+        .rows.where(F.expr("(size - rarer) / size") >= threshold)
+        .selectExpr("set_id", "xxhash64(item) AS item", "size - rarer AS open")
+    )
+
+
+def _may_be_smaller(threshold: float) -> Column:
+    """Whether enough of a set is `open` to reach the threshold with one of at least its size."""
+    return F.expr("open / (2 * size - open)") >= threshold
+
+
 def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Intersect candidates piece by piece, so that no row holds a whole long set.
 
