@@ -3,22 +3,29 @@
 The method is iterated random projection (Chen and others, 2019). Each track starts from a random
 signature that its id fixes. A step gives it the mean, over the passages that hold it, of each
 passage's mean vector. Its embedding is the sum of these steps with fading weights: a projection of
-where random walks from it end. Nothing is numbered, sampled or held in one place, and the result
-does not depend on how the data is partitioned.
+where random walks from it end. Nothing is sampled or held in one place, and the result does not
+depend on how the data is partitioned.
+
+Passages with the same tracks are put in the same block, and a track is at home in the block that
+holds it most often. Blocks stay where they are: a step shuffles only the vectors of their guests.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
+from itertools import count
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlist_engine.functions.fields import ColumnOrName
+from playlist_engine.learning.block_walk import BlockWalk, pack_block
 from playlist_engine.learning.recommendations import split_pairs
 from playlist_engine.operators.joins import skew_join
+from playlist_engine.operators.locality import Placement
 from playlist_engine.reporting import report
-from playlist_engine.session import materialize, materialize_measured
+from playlist_engine.session import materialize, materialize_measured, ship_library_with_tasks
 from playlist_engine.sources.tables import read_table
 
 # A passage is twice this long and overlaps the next by half, so slots this close always meet.
@@ -31,29 +38,28 @@ TOLERANCE = 0.1
 _PASSAGE = ["playlist_id", "passage"]
 
 
-def learn_track_vectors(entries: DataFrame, dimensions: int = 32) -> DataFrame:
-    """A unit `embedding` for every playlisted track, and the number of `passages` it rests on."""
-    axes = [f"v{axis}" for axis in range(dimensions)]
-    occurrences = materialize(_passages(entries))
-    signs = (f"getbit(xxhash64(track_id, {n // 64}), {n % 64}) - 0.5D" for n in range(dimensions))
-    offered = occurrences.selectExpr("*", *map("{} AS {}".format, signs, axes))
-    steps, sizes = [], []
-    while not sizes or sizes[-1] > TOLERANCE**2 * sizes[0]:
-        passages = _means(offered, _PASSAGE, axes, weight=1.0).drop("count")
-        step, figures = materialize_measured(
-            _means(skew_join(occurrences, passages, _PASSAGE), ["track_id"], axes, FADING),
-            size=F.expr(f"sum({' + '.join(f'{v} * {v}' for v in axes)})"),
-        )
-        steps.append(step)
-        sizes.append(figures["size"] or 0.0)
-        offered = skew_join(occurrences, step, "track_id")
-    total = F.expr(f"array({', '.join(f'sum({v})' for v in axes)})").alias("embedding")
-    walks = reduce(DataFrame.union, steps).withColumnRenamed("count", "passages")
-    vectors = walks.groupBy("track_id", "passages").agg(total)
-    return vectors.withColumn("embedding", _unit_length("embedding").cast("array<float>"))
-
-
-def held_out_quality(entries: DataFrame, dimensions: int = 32) -> dict[str, float | None]:
+def learn_track_vectors(
+    entries: DataFrame, dimensions: int = 32, placement: Placement | None = None
+) -> DataFrame:
+    """A unit `embedding` for every playlisted track, and the number of `passages` it rests on.
+
+    A `placement` from `place_passages`, for these entries or more, saves making a new one.
+    """
+    placement = placement or place_passages(entries)
+    holdings = _holdings(placement.deal(_passages(entries)))
+    walks = _walk(holdings, placement.blocks, dimensions)
+    embedding = _unit_length("walk").cast("array<float>").alias("embedding")
+    return walks.select("track_id", "passages", embedding)
+
+
+def place_passages(entries: DataFrame) -> Placement:
+    """Blocks for the passages of these entries."""
+    return Placement.of(_passages(entries), _PASSAGE, "track_id")
+
+
+def held_out_quality(
+    entries: DataFrame, dimensions: int = 32, placement: Placement | None = None
+) -> dict[str, float | None]:
     """Learn without a tenth of the pairs, and see how well those tracks fit their playlists.
 
     The fit is the mean cosine between a track and the sum of its playlist's other tracks. The same
@@ -63,7 +69,8 @@ def held_out_quality(entries: DataFrame, dimensions: int = 32) -> dict[str, floa
     held_out = pairs.where("is_held_out").select(*key)
     training = entries.withColumn("track_id", F.col("item.id")).join(held_out, key, "left_anti")
     centre = F.expr(f"array({', '.join(f'avg(embedding[{n}])' for n in range(dimensions))})")
-    vectors, overall = materialize_measured(learn_track_vectors(training, dimensions), mean=centre)
+    vectors = learn_track_vectors(training, dimensions, placement)
+    vectors, overall = materialize_measured(vectors, mean=centre)
     tastes = (
         skew_join(pairs.where("NOT is_held_out"), vectors, "track_id")
         .groupBy("playlist_id")
@@ -93,17 +100,60 @@ def nearest_tracks(vectors: DataFrame, track_id: str, k: int = 10) -> DataFrame:
 
 
 def _passages(entries: DataFrame) -> DataFrame:
-    """The distinct tracks of each `playlist_id` and `passage`."""
+    """The tracks of each `playlist_id` and `passage`, with repeats."""
     half = f"entry_pos div {CONTEXT_SLOTS}"
-    passage = f"explode(array({half}, greatest({half} - 1, 0))) AS passage"
+    passage = f"explode(array_distinct(array({half}, greatest({half} - 1, 0)))) AS passage"
     slots = entries.selectExpr("playlist_id", "entry_pos", "item.id AS track_id").dropna()
-    return slots.selectExpr("playlist_id", passage, "track_id").distinct()
+    return slots.selectExpr("playlist_id", passage, "track_id")
+
 
+def _holdings(placed: DataFrame) -> DataFrame:
+    """Per `block` and track, the `numbers` there of its passages, its `home` and all `passages`.
 
-def _means(rows: DataFrame, keys: list[str], axes: list[str], weight: float) -> DataFrame:
-    """Per key, the `count` of rows and their weighted mean. `avg` would keep a count per axis."""
-    means = [F.expr(f"sum({v}) * {weight}D / count(*) AS {v}") for v in axes]
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS count"), *means)
+    At home, `hosts` lists the other blocks that hold the track.
+    """
+    number = F.dense_rank().over(Window.partitionBy("block").orderBy(*_PASSAGE)) - 1
+    held = materialize(
+        placed.withColumn("number", number)
+        .groupBy("block", "track_id")
+        .agg(F.collect_set("number").alias("numbers"))
+    )
+    # Ties go by hash, or the last blocks would be home to far more tracks than the first.
+    tracks = held.groupBy("track_id").agg(
+        F.expr("max_by(block, (array_size(numbers), hash(track_id, block), block)) AS home"),
+        F.expr("sum(array_size(numbers)) AS passages"),
+        F.collect_list("block").alias("hosts"),
+    )
+    hosts = F.expr("IF(block = home, array_remove(hosts, home), array())")
+    return skew_join(held, tracks, "track_id").withColumn("hosts", hosts)
+
+
+def _walk(holdings: DataFrame, blocks: int, dimensions: int) -> DataFrame:
+    """Each track's `passages` and its `walk`, the sum of its steps.
+
+    RDDs with one partitioner are united and grouped in place, so each letter is shuffled only once.
+    """
+    ship_library_with_tasks()
+    words = [F.xxhash64("track_id", F.lit(word)) for word in range(ceil(dimensions / 64))]
+    packed = (
+        holdings.repartitionById(blocks, "block")
+        .withColumn("signature", F.array(*words))
+        .groupBy("block")
+        .applyInArrow(pack_block, "block INT, packed BINARY")
+    )
+    mail = packed.rdd.map(lambda row: (row.block, (0, *row))).partitionBy(blocks)
+    sizes = []
+    for exchanges in count():
+        replay = partial(BlockWalk, exchanges=exchanges, dimensions=dimensions, fading=FADING)
+        walks = mail.groupByKey(blocks).values().map(replay)
+        if exchanges % 2:
+            sizes.append(walks.map(BlockWalk.step_size).sum())
+            if sizes[-1] <= TOLERANCE**2 * sizes[0]:
+                break
+        mail = mail.union(walks.flatMap(BlockWalk.letters).partitionBy(blocks))
+    schema = holdings.selectExpr("track_id", "0L AS passages", "array(0D) AS walk").schema
+    rows = walks.flatMap(BlockWalk.rows)
+    return materialize(holdings.sparkSession.createDataFrame(rows, schema, verifySchema=False))
 
 
 def _unit_length(vector: ColumnOrName) -> Column:
@@ -121,6 +171,7 @@ def track_embeddings(
 ) -> DataFrame:
     """Learn a vector for each track from its neighbours in playlists, for similarity search."""
     entries = read_table(spark, data_dir, "playlist_entries")
+    placement = place_passages(entries)
     if not skip_evaluation:
-        report("track embeddings", held_out_quality(entries, dimensions))
-    return learn_track_vectors(entries, dimensions)
+        report("track embeddings", held_out_quality(entries, dimensions, placement))
+    return learn_track_vectors(entries, dimensions, placement)
