@@ -11,14 +11,17 @@ def propagate(edges: DataFrame, state: DataFrame, gather: str, along: str = "tru
     """The state of each `node` after `STEPS_PER_CHECKPOINT` steps, as one lazy plan.
 
     A step joins the state to the `src` of the edges that meet the condition `along`, and forms the
-    new state of each `dst` with the SQL aggregates in `gather`. Spark shuffles or broadcasts the
-    edges once for all steps. As in `skew_join`, matching on the hash too lets it split a hub.
+    new state of each `dst` with the SQL aggregates in `gather`. Spark shuffles the edges once for
+    all steps. As in `skew_join`, matching on the hash too lets it split a hub.
+
+    Left to itself, Spark would fetch the edges or the state to the driver for a broadcast again and
+    again. Here it broadcasts only edges that the caller has marked for that.
     """
     query = "{state}"
     for _ in range(STEPS_PER_CHECKPOINT):
         query = f"""(
-            SELECT dst AS node, {gather}
-            FROM {{edges}} JOIN {query} ON xxhash64(src) = xxhash64(node) AND src = node
+            SELECT /*+ MERGE(known) */ dst AS node, {gather}
+            FROM {{edges}} JOIN {query} AS known ON xxhash64(src) = xxhash64(node) AND src = node
             WHERE {along}
             GROUP BY dst)"""
     return edges.sparkSession.sql(query, edges=edges, state=state)

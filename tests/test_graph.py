@@ -55,6 +55,18 @@ def test_a_hub_is_split_across_tasks_while_values_are_passed_on(spark):
         assert "skew=true" in final_plan(propagation.propagate(edges, state, "sum(value) AS value"))
 
 
+@pytest.mark.parametrize("marked", [False, True])
+def test_only_marked_edges_pass_through_a_broadcast(spark, monkeypatch, marked):
+    monkeypatch.setattr(propagation, "STEPS_PER_CHECKPOINT", 3)
+    ring = spark.range(50).selectExpr("id AS src", "(id + 1) % 50 AS dst")
+    state = spark.range(50).selectExpr("id AS node", "id AS value")
+    edges = ring.hint("broadcast") if marked else ring
+    moved = propagation.propagate(edges, state, "sum(value) AS value")
+    plan = final_plan(moved)
+    assert ("Broadcast" in plan) == marked and "BuildRight" not in plan
+    assert_rows(moved, [((n + 3) % 50, n) for n in range(50)])
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_influence_is_within_one_percent_of_the_exact_solution(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
