@@ -13,6 +13,7 @@ alike, and four things keep the work and the shuffle small:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 from typing import NamedTuple
 
@@ -59,7 +60,7 @@ def top_companions(members: DataFrame, k: int, min_shared: int = 2) -> DataFrame
     coded = materialize(_in_baskets_with_guests(coded))
     layout = _lay_out(coded)
 
-    def count_block(block: pa.Table) -> pa.Table:
+    def count_block(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return count_companions(block, k, min_shared)
 
     ship_library_with_tasks()

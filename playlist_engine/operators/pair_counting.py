@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,66 +12,156 @@ import pyarrow as pa
 # Small enough for the arrays of one batch to stay in the processor's cache.
 PAIRS_PER_BATCH = 32_000
 
+# A block is read in chunks of about this many listed partners.
+SLOTS_PER_CHUNK = 250_000
+
 COUNT_COLUMNS = ["code", "other_code", "counted", "at_home", "place"]
 
 
 class _Items:
-    """The distinct items of flattened lists, sorted by code, and each list slot's `index` there."""
+    """The `fields` of the distinct items of flattened lists, sorted by code.
 
-    def __init__(self, codes: pa.Array, homes: pa.Array):
-        self.index, self.codes = pd.factorize(np.asarray(codes), sort=True)
-        self.homes = self.per_item(homes)
+    Lists are added chunk by chunk, and only four bytes are kept for each of their slots.
+    """
 
-    def per_item(self, per_slot: pa.Array) -> np.ndarray:
-        per_slot = np.asarray(per_slot)
-        values = np.empty(len(self.codes), per_slot.dtype)
-        values[self.index] = per_slot
-        return values
+    def __init__(self):
+        self.fields: dict[str, np.ndarray] = {}
+        self._arrivals = array("i")
+
+    def add(self, **per_slot: pa.Array) -> None:
+        index, codes = pd.factorize(np.asarray(per_slot["code"]), sort=True)
+        slot = np.empty(len(codes), np.int64)
+        slot[index] = np.arange(len(index))
+        known = self.fields.get("code", codes[:0])
+        at = np.searchsorted(known, codes)
+        is_new = at == np.searchsorted(known, codes, "right")
+        new = {name: np.asarray(values)[slot[is_new]] for name, values in per_slot.items()}
+        new["arrival"] = np.arange(len(known), len(known) + is_new.sum(), dtype=np.intc)
+        for name, values in new.items():
+            self.fields[name] = np.insert(self.fields.get(name, values[:0]), at[is_new], values)
+        arrivals = self.fields["arrival"][at + np.cumsum(is_new) - is_new]
+        self._arrivals.frombytes(arrivals[index].tobytes())
+
+    def finish(self) -> np.ndarray:
+        """For each slot, the index of its item in `fields`."""
+        index_of_arrival = np.argsort(self.fields.pop("arrival"))
+        slots = np.frombuffer(self._arrivals, np.intc)
+        for chunk in np.array_split(slots, len(slots) // SLOTS_PER_CHUNK + 1):
+            chunk[:] = index_of_arrival[chunk]
+        return slots
+
+
+class _Block:
+    """The lists of one block, with items replaced by their indices."""
+
+    def __init__(self, batches: Iterable[pa.RecordBatch]):
+        subjects, partners = _Items(), _Items()
+        listings, offset = [], 0
+        for column in _chunks(batches):
+            listed = column["subjects"].flatten()
+            subjects.add(**{field.name: listed.field(field.name) for field in listed.type})
+            partners.add(code=column["codes"].flatten(), home=column["homes"].flatten())
+            row = np.asarray(column["subjects"].value_parent_indices())
+            lengths = np.asarray(column["codes"].value_lengths(), np.int64)
+            starts = offset + np.cumsum(lengths) - lengths
+            listings.append(np.stack([starts, lengths, np.asarray(column["weight"])])[:, row])
+            offset += lengths.sum()
+        # Per listed subject: where its row's partners start, how many there are, and their weight.
+        self.starts, self.lengths, self.weights = np.hstack(listings)
+        self.subject, self.partner = subjects.finish().astype(np.int64), partners.finish()
+        self.subjects, self.partners = subjects.fields, partners.fields
+
+    def pairs(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The subject, partner and weight of every pair that these listed subjects form."""
+        lengths = self.lengths[slots]
+        return (
+            np.repeat(self.subject[slots], lengths),
+            self.partner[_ranges(self.starts[slots], lengths)],
+            np.repeat(self.weights[slots], lengths),
+        )
+
+    def tally(self, slots: np.ndarray) -> Iterator[np.ndarray]:
+        """As `_sum_by_pair`, in slices, for one subject with too many pairs to list at once."""
+        totals = np.zeros(len(self.partners["code"]), np.int64)
+        for run in _runs(slots, np.cumsum(self.lengths[slots]) // PAIRS_PER_BATCH):
+            np.add.at(totals, *self.pairs(run)[1:])
+        for start in range(0, len(totals), PAIRS_PER_BATCH):
+            met = start + np.flatnonzero(totals[start : start + PAIRS_PER_BATCH])
+            yield np.stack([np.full(len(met), self.subject[slots[0]]), met, totals[met]])
+
+    def best(self, counts: np.ndarray, k: int, min_shared: int) -> np.ndarray:
+        """Those counts that are worth keeping, with two more rows: `at_home` and `place`."""
+        subject, partner, counted = counts[:3]
+        is_other = self.subjects["code"][subject] != self.partners["code"][partner]
+        is_split = self.subjects["is_split"][subject]
+        shares_home = self.subjects["home"][subject] == self.partners["home"][partner]
+        at_home = self.subjects["home_weight"][subject] * shares_home
+        shared = counted + at_home
+        final = np.flatnonzero(is_other & ~is_split & (shared >= min_shared))
+        place = np.zeros(len(subject), np.int64)
+        place[final] = _places(subject[final], shared[final])
+        keep = np.flatnonzero(is_other & is_split | (place > 0) & (place <= k))
+        return np.stack([values[keep] for values in (subject, partner, counted, at_home, place)])
 
 
-def count_companions(block: pa.Table, k: int, min_shared: int) -> pa.Table:
+def count_companions(
+    batches: Iterable[pa.RecordBatch], k: int, min_shared: int
+) -> Iterator[pa.RecordBatch]:
     """Each subject's k best partners by `place`. One split over blocks gets all its counts, at 0.
 
-    A row of `block` pairs a list of `subjects` with a list of partner `codes` and `homes`, and adds
-    its `weight` to each of these pairs. A pair with one home shares that basket besides.
+    A row of the block pairs a list of `subjects` with a list of partner `codes` and `homes`, and
+    adds its `weight` to each of these pairs. A pair with one home shares that basket besides.
     """
-    column = {name: block[name].combine_chunks() for name in block.column_names}
-    listed = column["subjects"].flatten()
-    subjects = _Items(listed.field("code"), listed.field("home"))
-    partners = _Items(column["codes"].flatten(), column["homes"].flatten())
-    is_split = subjects.per_item(listed.field("is_split"))
-    home_weights = subjects.per_item(listed.field("home_weight"))
-
-    # For each listed subject: where its row's partners start, how many there are, and their weight.
-    row = np.asarray(column["subjects"].value_parent_indices())
-    row_lengths = np.asarray(column["codes"].value_lengths(), np.int64)
-    starts, lengths = (np.cumsum(row_lengths) - row_lengths)[row], row_lengths[row]
-    weights = np.asarray(column["weight"])[row]
-
-    results = []
-    for slots in _batches(subjects.index, lengths):
-        subject, partner, counted = _sum_by_pair(
-            np.repeat(subjects.index[slots], lengths[slots]),
-            partners.index[_ranges(starts[slots], lengths[slots])],
-            np.repeat(weights[slots], lengths[slots]),
-        )
-        code, other_code = subjects.codes[subject], partners.codes[partner]
-        at_home = home_weights[subject] * (subjects.homes[subject] == partners.homes[partner])
-        shared = counted + at_home
-        final = np.flatnonzero((code != other_code) & ~is_split[subject] & (shared >= min_shared))
-        place = np.zeros(len(code), np.int64)
-        place[final] = _places(subject[final], shared[final])
-        keep = np.flatnonzero((code != other_code) & is_split[subject] | (place > 0) & (place <= k))
-        found = (code, other_code, counted, at_home, place)
-        results.append(np.stack([values[keep] for values in found]))
-    return pa.table(list(np.hstack(results)), names=COUNT_COLUMNS)
+    block = _Block(batches)
+    # A tally passes over all partners, which pays only for a subject that meets many of them.
+    busy_above = max(PAIRS_PER_BATCH, len(block.partners["code"]) // 16)
+    for slots, is_busy in _batches(block.subject, block.lengths, busy_above):
+        counts = block.tally(slots) if is_busy else [np.stack(_sum_by_pair(*block.pairs(slots)))]
+        kept = (block.best(part, k, min_shared) for part in counts)
+        if is_busy and not block.subjects["is_split"][block.subject[slots[0]]]:
+            kept = [block.best(np.hstack(list(kept)), k, min_shared)]
+        for subject, partner, *figures in kept:
+            codes = block.subjects["code"][subject], block.partners["code"][partner]
+            yield pa.record_batch([*codes, *figures], names=COUNT_COLUMNS)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
+    """The same rows by column, cut and joined into chunks of about `SLOTS_PER_CHUNK` partners."""
+
+    def columns(parts: list[pa.RecordBatch]) -> dict[str, pa.Array]:
+        names = parts[0].schema.names
+        return {name: pa.concat_arrays([part[name] for part in parts]) for name in names}
+
+    parts, slots = [], 0
+    for batch in batches:
+        lengths = np.asarray(batch["codes"].value_lengths(), np.int64)
+        for rows in _runs(np.arange(len(batch)), np.cumsum(lengths) // SLOTS_PER_CHUNK):
+            if parts and slots + lengths[rows].sum() > SLOTS_PER_CHUNK:
+                yield columns(parts)
+                parts, slots = [], 0
+            parts.append(batch.take(rows))
+            slots += lengths[rows].sum()
+    yield columns(parts)
+
+
+def _batches(
+    subject: np.ndarray, pairs: np.ndarray, busy_above: int
+) -> Iterator[tuple[np.ndarray, bool]]:
+    """Positions grouped into batches of whole subjects with about `PAIRS_PER_BATCH` pairs.
+
+    A busy subject has a batch of its own. Each batch says whether it is such a one.
+    """
+    work = np.bincount(subject, pairs)
+    is_busy = work > busy_above
+    batch_of_subject = np.cumsum(work) // PAIRS_PER_BATCH + 2 * np.cumsum(is_busy) - is_busy
+    positions = np.argsort(subject)
+    for batch in _runs(positions, batch_of_subject[subject[positions]]):
+        yield batch, is_busy[subject[batch[0]]]
 
 
-def _batches(subject: np.ndarray, pairs: np.ndarray) -> list[np.ndarray]:
-    """Positions grouped into batches of whole subjects with about `PAIRS_PER_BATCH` pairs."""
-    batch_of_subject = np.cumsum(np.bincount(subject, pairs)) // PAIRS_PER_BATCH
-    positions = np.argsort(subject)
-    return np.split(positions, np.flatnonzero(np.diff(batch_of_subject[subject[positions]])) + 1)
+def _runs(values: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    """The values, cut wherever their label changes."""
+    return np.split(values, np.flatnonzero(np.diff(labels)) + 1)
 
 
 def _sum_by_pair(
