@@ -17,7 +17,7 @@ from playlist_engine.operators.joins import skew_join
 from playlist_engine.operators.minhash import band_keys
 from playlist_engine.operators.ordered import OrderedGroups
 from playlist_engine.reporting import report
-from playlist_engine.session import materialize
+from playlist_engine.session import materialize, materialize_measured, task_count
 from playlist_engine.sources.tables import read_table
 
 HELD_OUT_ONE_IN = 10
@@ -29,6 +29,8 @@ TASTE_WEIGHT = 2.0
 # Added to a chart's size, so that one with little evidence behind it counts for less.
 ALBUM_PRIOR, TASTE_PRIOR = 5, 1
 
+OFFERS_PER_TASK = 500_000
+
 _PAIR = ["playlist_id", "track_id"]
 
 
@@ -51,7 +53,12 @@ def best_offers(charts: DataFrame, readers: DataFrame, held: DataFrame, k: int)
 
     A reader holds at most `own` tracks of its `chart`, and is matched only with the pages up to
     there. Pages grow along a chart, so that the square root of that many suffice.
+
+    The offers far outnumber the rows that they are made from, by which Spark sizes its tasks. They
+    are therefore dealt out by their own number before any task gathers them.
     """
+    readers, figures = materialize_measured(readers, offers=F.sum(F.col("own") + k))
+    tasks = task_count(held.sparkSession, figures["offers"] or 0, OFFERS_PER_TASK)
     falling = charts.withColumn("falling", -F.col("playlists"))
     ranked = OrderedGroups.of(falling, ["chart"], ["falling", "track_id"]).position("rank").rows
     pages = ranked.withColumn("page", F.floor(F.sqrt("rank")))
@@ -59,8 +66,10 @@ def best_offers(charts: DataFrame, readers: DataFrame, held: DataFrame, k: int)
     offers = (
         skew_join(wanted, pages, ["chart", "page"])
         .where(f"rank < own + {k}")
+        .selectExpr(*_PAIR, "weight * playlists AS score")
+        .repartition(tasks, *_PAIR)
         .groupBy(*_PAIR)
-        .agg(F.expr("max(weight * playlists) AS score"))
+        .agg(F.max("score").alias("score"))
         .join(held, _PAIR, "left_anti")
     )
     best = top_k(offers, ["playlist_id"], [F.desc("score"), "track_id"], k)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playlist_engine.learning import embeddings
+from playlist_engine.learning import embeddings, recommendations
 from playlist_engine.learning.album_type import ALBUM_TYPES, classify_album_type, classify_albums
 from playlist_engine.learning.popularity_model import estimate_popularity, predict_track_popularity
 from playlist_engine.learning.recommendations import (
@@ -203,6 +203,18 @@ def test_the_chart_pages_that_every_playlist_reads_are_split_across_tasks(spark)
         assert re.search(r"skew=true.*page", final_plan(most_playlisted(held, 1)))
 
 
+@pytest.mark.parametrize("playlists, tasks", [(1000, 6), (3000, 18)])
+def test_more_offers_are_gathered_by_more_tasks(spark, monkeypatch, playlists, tasks):
+    monkeypatch.setattr(recommendations, "OFFERS_PER_TASK", 500)
+    held = spark.range(playlists).selectExpr("id AS playlist_id", "id % 10 AS track_id")
+    best = most_playlisted(held, 2)
+    first_gathering = final_plan(best).partition("partial_max(score")[2]
+    assert re.search(r"Exchange hashpartitioning\(.*?(\d+)\)", first_gathering)[1] == str(tasks)
+    lacking = [[track_id for track_id in range(3) if track_id != n % 10] for n in range(playlists)]
+    expected = [(n, p + 1, row[p], playlists / 10) for n, row in enumerate(lacking) for p in (0, 1)]
+    assert_rows(best, expected)
+
+
 def test_held_out_tracks_lie_near_their_playlists(spark, sample_dir):
     training, held_out = split_pairs(sample_dir)
     hidden = spark.createDataFrame(sorted(held_out), "playlist_id STRING, id STRING")
