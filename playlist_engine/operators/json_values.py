infer_document_schema: open each document shape once

Symptom: Inferring a schema took 1,352 CPU seconds per GB of replies.
Evidence: On 0.04 GB, one stage used 49 of 50 JVM CPU seconds; it opened every document into a row per value and kept 840 rows.
Fix: Blank texts and numbers first, cut long documents into their parts, and open each distinct shape once. Every reply is still read.
Effect: at 1 GB of input CPU 894 -> 505 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 80 -> 38 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4184 -> 1851 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 178 -> 74 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 889 -> 555 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 80 -> 44 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -32,6 +32,20 @@ def marked(json_text: str) -> str:
     return _replace_openings(trimmed, '"', f'"\\{_MARK}')
 
 
+def shape_of(value: str) -> str:
+    """An object or array with the same names and kinds, but 0 for all its texts and numbers.
+
+    Strings that follow each other in an array become one. Runs of 19 or more digits stay, since
+    they decide whether a number fits a `bigint`.
+    """
+    opening, content = f'"\\{_MARK}', r'(?>[^"\\]*(?:\\.[^"\\]*)*+)'
+    kept = rf'((?:[^"\d]+|"{content}"\s*:|\d{{19,}})*+)'
+    strings = rf'({opening}){content}(")(?:\s*,\s*{opening}{content}"(?!\s*:))*+'
+    # Each match begins where the last one ended, and so never inside a name.
+    pattern, zero = rf"\G{kept}(?:\d+|{strings})", r"$1$2\0$3"
+    return f"regexp_replace({value}, {quoted(pattern)}, {quoted(zero)})"
+
+
 def kind_of(value: str) -> str:
     """`struct`, `array`, `string`, `boolean`, `bigint` or `double`; null for a null."""
     return f"""

@@ -2,6 +2,9 @@
 
 Every value of every document is looked at. Whole and fractional numbers together are `double`. Any
 other mix, or nothing but nulls, is `string`, and what lies below such a place stays in its text.
+
+Opening a document into a row per value is the costly part. Most documents differ only in their
+texts and numbers, so those are blanked first and each distinct shape is opened once.
 """
 
 from __future__ import annotations
@@ -15,7 +18,14 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from playlist_engine.functions.status import SUCCEEDED
 from playlist_engine.operators.joins import skew_join
-from playlist_engine.operators.json_values import elements, kind_of, marked, member, members
+from playlist_engine.operators.json_values import (
+    elements,
+    kind_of,
+    marked,
+    member,
+    members,
+    shape_of,
+)
 from playlist_engine.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
 from playlist_engine.session import materialize_measured, spread
 from playlist_engine.sources.replies import (
@@ -33,23 +43,8 @@ MAX_SCHEMA_FIELDS = 10_000
 _LEVELS_PER_PASS = 5
 _SCALAR_TYPES = {"string": STRING, "bigint": BIGINT, "double": DOUBLE, "boolean": BOOLEAN}
 
-# A `path` lists field names, with a null for each array that is entered. Opening a value leaves
-# its kind behind. The null added to each array gives the elements of empty ones a place too.
-_OPEN_ONE_LEVEL = f"""
-    inline(array_prepend(
-        transform(
-            CASE
-                WHEN value IS NULL OR kind NOT IN ('struct', 'array') THEN array()
-                WHEN kind = 'struct' THEN {members("value")}
-                ELSE transform(
-                    array_append({elements("value")}, NULL),
-                    element -> named_struct('name', string(NULL), 'value', element))
-            END,
-            child -> named_struct(
-                'path', array_append(path, child.name),
-                'kind', {kind_of("child.value")},
-                'value', child.value)),
-        named_struct('path', path, 'kind', kind, 'value', string(NULL))))"""
+# A longer shape mostly holds lists of objects. It seldom repeats as a whole, but its parts do.
+_SHORT_SHAPE_BYTES = 2_000
 
 _COMMON_KIND = """
     CASE
@@ -131,14 +126,19 @@ def with_distinct_names(schema: DataType) -> DataType:
 
 
 def _places(documents: DataFrame) -> DataFrame:
-    """The common `kind` of each `path`. Only distinct paths and kinds are shuffled."""
+    """The common `kind` of each `path`. Only distinct paths, kinds and shapes are shuffled."""
     values = documents.where("startswith(value, '{')").selectExpr(
-        "endpoint", "CAST(array() AS ARRAY<STRING>) AS path", "'struct' AS kind", "value"
+        "endpoint",
+        "CAST(array() AS ARRAY<STRING>) AS path",
+        "'struct' AS kind",
+        f"{shape_of('value')} AS value",
     )
     passes, unopened = [], True
     while unopened:
+        # The first pass only cuts long shapes into short ones, and drops the repeats.
+        opened = _open_one_level(longer_than=0 if passes else _SHORT_SHAPE_BYTES)
         for _ in range(_LEVELS_PER_PASS):
-            values = values.selectExpr("endpoint", _OPEN_ONE_LEVEL)
+            values = values.selectExpr("endpoint", opened)
         values = values.withColumn("value", F.expr("IF(kind IN ('struct', 'array'), value, NULL)"))
         values, figures = materialize_measured(values.distinct(), unopened=F.count("value"))
         passes.append(values.where("size(path) > 0"))
@@ -155,6 +155,30 @@ def _places(documents: DataFrame) -> DataFrame:
     return places.join(buried.selectExpr("endpoint", "descendant AS path"), place, "left_anti")
 
 
+def _open_one_level(longer_than: int) -> str:
+    """SQL for the rows of a value's children, if it has more bytes than that, and for its own row.
+
+    A `path` lists field names, with a null for each array that is entered. Opening a value leaves
+    its kind behind. The null added to each array gives the elements of empty ones a place too.
+    """
+    stays_closed = f"(value IS NULL OR octet_length(value) <= {longer_than})"
+    return f"""
+        inline(array_prepend(
+            transform(
+                CASE
+                    WHEN {stays_closed} OR kind NOT IN ('struct', 'array') THEN array()
+                    WHEN kind = 'struct' THEN {members("value")}
+                    ELSE transform(
+                        array_append({elements("value")}, NULL),
+                        element -> named_struct('name', string(NULL), 'value', element))
+                END,
+                child -> named_struct(
+                    'path', array_append(path, child.name),
+                    'kind', {kind_of("child.value")},
+                    'value', child.value)),
+            named_struct('path', path, 'kind', kind, 'value', IF({stays_closed}, value, NULL))))"""
+
+
 def _usable_documents(replies: DataFrame) -> DataFrame:
     return body_documents(judge_replies(spread(replies.where(SUCCEEDED))).where(is_kept()))
 
