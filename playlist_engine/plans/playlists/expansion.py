suggest_album_tracks: choose suggestions by track rank

Symptom: Suggesting tracks shuffled 384 MB for 0.06 GB of input.
Evidence: Every step carried text ids and scores, and 862,962 candidates went through two shuffles (54 and 46 MB) for 198,969 results.
Fix: Rank the tracks once and pass that number on, so each playlist drops offers below its tenth rank before they are shuffled. Ids and names are joined back at the end; no broadcast is added.
Effect: at 1 GB of input CPU 776 -> 674 s, shuffle 4.57 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 298 -> 147 MB; at 6 GB of input CPU 2479 -> 1846 s, shuffle 28.49 -> 15.61 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 369 -> 236 MB; with hot keys, at 1 GB of input CPU 739 -> 624 s, shuffle 4.30 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 264 -> 147 MB.

@@ -60,41 +60,56 @@ def album_suggestions(
 ) -> DataFrame:
     """For each playlist, the k most popular tracks of its own albums that it does not hold.
 
-    They all lie on the albums whose best missing track is among the k best, so only those are
-    expanded. The album in place p has p - 1 tracks ahead of it, and can fill only the places left.
+    Tracks travel as their `rank`, and get id, name and popularity back at the end. Only those
+    within the playlist's cutoff are expanded into rows.
     """
-    tracks = materialize(current_tracks(track_docs, "popularity", track_name="name"))
+    tracks = _ranked(current_tracks(track_docs, "popularity", track_name="name"))
     listings = album_tracks(stored_albums(album_docs, "track_ids"), distinct=True)
-    listed = materialize(skew_join(listings, tracks.drop("track_name"), "track_id"))
+    listed = materialize(skew_join(listings, tracks.select("track_id", "rank"), "track_id"))
     missing = materialize(_missing_by_album(entries, listed, k))
-    # Any number of albums may share a best track, so the tracks are ranked and not the albums.
-    leading = top_k(missing.select("playlist_id", "best").distinct(), ["playlist_id"], ["best"], k)
     candidates = (
-        skew_join(missing, leading, ["playlist_id", "best"])
-        .selectExpr("playlist_id", "album_id", f"inline(slice(offers, 1, {k} - (place - 1)))")
-        .groupBy("playlist_id", "track_id", F.expr("~falling AS popularity"))
+        skew_join(missing, _cutoffs(missing, k), "playlist_id")
+        .where("cutoff IS NULL OR best <= cutoff")
+        .withColumn("rank", F.explode("offers"))
+        .where("cutoff IS NULL OR rank <= cutoff")
+        .groupBy("playlist_id", "rank")
         .agg(F.min("album_id").alias("album_id"))
     )
-    best = top_k(candidates, ["playlist_id"], [F.desc_nulls_last("popularity"), "track_id"], k)
-    return skew_join(best, tracks.drop("popularity"), "track_id").select(
+    best = top_k(candidates, ["playlist_id"], ["rank"], k)
+    return skew_join(best, tracks, "rank").select(
         "playlist_id", "place", "track_id", "track_name", "album_id", "popularity"
     )
 
 
+def _ranked(tracks: DataFrame) -> DataFrame:
+    """The tracks, each with a `rank` of its own. Ranks sort best first, and may have gaps."""
+    # A sort reads its input twice, first to choose the ranges.
+    ordered = materialize(tracks).orderBy(F.desc_nulls_last("popularity"), "track_id")
+    return materialize(ordered.withColumn("rank", F.monotonically_increasing_id()))
+
+
 def _missing_by_album(entries: DataFrame, listed: DataFrame, k: int) -> DataFrame:
-    """Per playlist and album, as `offers`, the k best tracks that it lacks, and the `best`."""
-    # Offers sort best first. Flipping a score's bits reverses its order and cannot overflow.
-    offer = "struct(popularity IS NULL AS is_unscored, ~popularity AS falling, track_id)"
-    albums = listed.groupBy("album_id").agg(F.expr(f"sort_array(collect_list({offer})) AS offers"))
-    missing = "filter(offers, offer -> NOT array_contains(held_ids, offer.track_id))"
+    """Per playlist and album, as `offers`, the k best ranks that it lacks, and the `best`."""
+    albums = listed.groupBy("album_id").agg(F.expr("sort_array(collect_list(rank)) AS offers"))
     return (
-        skew_join(holdings_by_album(entries, listed), albums, "album_id")
+        skew_join(holdings_by_album(entries, listed, "rank"), albums, "album_id")
         .where("array_size(held_ids) < array_size(offers)")
-        .selectExpr("playlist_id", "album_id", f"slice({missing}, 1, {k}) AS offers")
-        .selectExpr("*", "offers[0] AS best")
+        .withColumn("offers", F.slice(F.array_except("offers", "held_ids"), 1, k))
+        .selectExpr("playlist_id", "album_id", "offers", "get(offers, 0) AS best")
     )
 
 
+def _cutoffs(missing: DataFrame, k: int) -> DataFrame:
+    """Per playlist a `cutoff`: a rank that k of its missing tracks reach, or null if none is known.
+
+    It is the kth best offer of the k albums with the best offers. If those share tracks, the cutoff
+    may let more than k pass.
+    """
+    leading = top_k(missing, ["playlist_id"], ["best"], k)
+    offers = "sort_array(array_distinct(flatten(collect_list(offers))))"
+    return leading.groupBy("playlist_id").agg(F.expr(f"get({offers}, {k - 1}) AS cutoff"))
+
+
 def top_albums_per_playlist(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find the longest albums behind each stored playlist."""
     entries = read_table(spark, data_dir, "playlist_entries")

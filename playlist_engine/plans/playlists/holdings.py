@@ -21,22 +21,24 @@ def touched_albums(entries: DataFrame) -> DataFrame:
     return _pairs(entries, "item.album.id", "album_id").distinct()
 
 
-def holdings_by_album(entries: DataFrame, listings: DataFrame) -> DataFrame:
+def holdings_by_album(entries: DataFrame, listings: DataFrame, key: str = "track_id") -> DataFrame:
     """The `touched_albums`, each with the `held_ids`: its listed tracks that the playlist holds.
 
     Knowing this per album means that the expansion into tracks, ten times as many rows, never has
     to be shuffled. A track counts under every album that lists it, so held tracks are joined to
     their `listings`. For a track on many albums that would multiply, and it is approached from the
     playlist's albums instead.
+
+    The `held_ids` are values of `key`, a non-null column of `listings` that identifies the track.
     """
-    listings = listings.select("album_id", "track_id")
+    listings = listings.select(*dict.fromkeys(["album_id", "track_id", key]))
     held = _pairs(entries, "item.id", "track_id")
     widespread, widespread_count = materialize_counted(
-        listings.groupBy("track_id").count().where(F.col("count") > FEW_ALBUMS)
+        listings.groupBy(key).count().where(F.col("count") > FEW_ALBUMS)
     )
     if widespread_count:
-        usual = skew_join(listings, widespread, "track_id", "left_anti")
-        unusual = skew_join(listings, widespread, "track_id", "left_semi")
+        usual = skew_join(listings, widespread, key, "left_anti")
+        unusual = skew_join(listings, widespread, key, "left_semi")
         offered = skew_join(touched_albums(entries), unusual, "album_id")
         matches = skew_join(held, usual, "track_id").unionByName(
             offered.join(held.distinct(), ["playlist_id", "track_id"])
@@ -46,7 +48,7 @@ def holdings_by_album(entries: DataFrame, listings: DataFrame) -> DataFrame:
     return (
         matches.unionByName(_pairs(entries, "item.album.id", "album_id"), allowMissingColumns=True)
         .groupBy("playlist_id", "album_id")
-        .agg(F.expr("collect_set(track_id) AS held_ids"), F.expr("any(track_id IS NULL) AS named"))
+        .agg(F.expr(f"collect_set({key}) AS held_ids"), F.expr(f"any({key} IS NULL) AS named"))
         .where("named")
         .drop("named")
     )
