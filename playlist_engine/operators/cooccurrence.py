@@ -6,8 +6,8 @@ alike, and four things keep the work and the shuffle small:
 
 - Equal baskets are merged into one with a weight.
 - Items that occur together are put in the same blocks, so a basket's list goes to few of them.
-- Each item is at home in its longest basket. Two items with the same home are known to share it,
-  so they are not paired there. However long a basket is, only its guests cost anything.
+- An item with most of its pairs in one long basket is at home there. Two items with the same home
+  are known to share it, so they are not paired there. In a long basket only guests cost anything.
 - An item with more work than a block takes is split over several, whose counts Spark adds up.
 """
 
@@ -18,7 +18,7 @@ from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlist_engine.operators.counted import Counted
@@ -36,6 +36,12 @@ from playlist_engine.session import (
 PIECE_SIZE = 4_000
 PAIRS_PER_BLOCK = 32_000_000
 
+# Up to this size, a basket has too few pairs to repay keeping its guests apart.
+SHORT_BASKET = 256
+NO_HOME = -1
+
+_SUBJECT = "struct(code, home, home_weight, shards > 1 AS is_split)"
+
 
 class _Layout(NamedTuple):
     """The `lanes` of blocks for each item, the number of `blocks`, and if any item is split."""
@@ -44,6 +50,11 @@ class _Layout(NamedTuple):
     blocks: int
     splits_items: bool
 
+    def block(self, split_by: str) -> Column:
+        """The `block` of a member joined to its lanes. A split item is dealt by these columns."""
+        lane = f"pmod(hash(code) + pmod(xxhash64({split_by}), shards), lanes)"
+        return F.expr(f"int(pmod(hash(cluster) + {lane}, {self.blocks})) AS block")
+
 
 def top_companions(members: DataFrame, k: int, min_shared: int = 2) -> DataFrame:
     """For each item, the k others that share the most baskets with it, ties to the smallest.
@@ -98,24 +109,35 @@ def _merge_equal_baskets(members: DataFrame) -> DataFrame:
 def _describe_items(members: DataFrame, k: int, min_shared: int) -> DataFrame:
     """The items that can have companions, each with a `code` that sorts as it does.
 
-    Items that share nothing but their `home` all tie, so only its first k + 1 can be anyone's
-    companion that way. Those are given no home, which makes them guests that meet everybody.
+    A `home` travels with every listing of its item, so an item gets one only if that basket is long
+    and holds most of its pairs. An item without one is a guest everywhere, and meets everybody.
+
+    Items that share nothing but their home all tie, so only its first k + 1 can be anyone's
+    companion that way. Those are given no home either.
     """
-    items, count = Counted.of(
+    home = "struct(size, basket AS home, weight AS home_weight)"
+    # A sort reads its input twice, first to choose the ranges.
+    ordered = materialize(
         members.groupBy("item")
         .agg(
             F.sum("weight").alias("baskets"),
-            F.expr("max(struct(size, basket AS home, weight AS home_weight)) AS longest"),
+            F.sum("size").alias("pairs"),
+            F.expr(f"max({home}) FILTER (WHERE size > {SHORT_BASKET}) AS longest"),
             F.min(F.xxhash64("basket")).alias("cluster"),
         )
         .where(F.col("baskets") >= min_shared)
+        .withColumn("longest", F.expr("IF(longest.size > pairs / 2, longest, NULL)"))
         .select("item", "baskets", "cluster", "longest.home", "longest.home_weight")
-        .orderBy("item")
-        .withColumn("code", F.monotonically_increasing_id())
-    )
+    ).orderBy("item")
+    items, count = Counted.of(ordered.withColumn("code", F.monotonically_increasing_id()))
     first = top_k(items.where(F.col("home_weight") >= min_shared), ["home"], ["code"], k + 1)
-    marked = sized_join(items, first.select("code", "place"), count, "code", "left")
-    return marked.withColumn("home", F.expr("IF(place IS NULL, home, ~code)")).drop("place")
+    has_home = "home IS NOT NULL AND place IS NULL"
+    return (
+        sized_join(items, first.select("code", "place"), count, "code", "left")
+        .withColumn("home_weight", F.expr(f"IF({has_home}, home_weight, 0)"))
+        .withColumn("home", F.expr(f"IF({has_home}, home, {NO_HOME})"))
+        .drop("place")
+    )
 
 
 def _in_baskets_with_guests(coded: DataFrame) -> DataFrame:
@@ -129,10 +151,31 @@ def _in_baskets_with_guests(coded: DataFrame) -> DataFrame:
 
 
 def _work_in_blocks(coded: DataFrame, layout: _Layout) -> DataFrame:
-    """Bounded lists of `subjects` and of partners to count them against, partitioned by `block`.
+    """Bounded lists of `subjects` and of partners to count them against, partitioned by `block`."""
+    is_whole = F.expr(f"guests = size AND size <= {PIECE_SIZE}")
+    work = _whole_lists(coded.where(is_whole), layout).unionByName(
+        _lists_in_pieces(coded.where(~is_whole), layout)
+    )
+    return work.repartitionById(layout.blocks, "block")
 
-    A guest is paired with the whole basket, and any other member with its guests.
-    """
+
+def _whole_lists(coded: DataFrame, layout: _Layout) -> DataFrame:
+    """Pair all members of each basket. Its subjects are its partners, so one shuffle gives both."""
+    return (
+        layout.lanes.joined_to(coded.drop("cluster"), "code")
+        .select("basket", "weight", layout.block("basket"), F.expr(f"{_SUBJECT} AS subject"))
+        .repartition(layout.blocks, "basket")
+        .groupBy("basket", "weight", "block")
+        .agg(F.collect_list("subject").alias("subjects"))
+        .groupBy("basket", "weight")
+        .agg(F.expr("collect_list((block, subjects)) AS lists"))
+        .withColumn("partners", F.flatten("lists.subjects"))
+        .selectExpr("inline(lists)", "weight", "partners.code AS codes", "partners.home AS homes")
+    )
+
+
+def _lists_in_pieces(coded: DataFrame, layout: _Layout) -> DataFrame:
+    """Pair a guest with the whole basket, and any other member with its guests, piece by piece."""
     # Guests fill the pieces from 0 up, and the other members those from -1 down.
     guest_pieces = f"ceil(guests / {PIECE_SIZE})"
     other_pieces = f"ceil((size - guests) / {PIECE_SIZE})"
@@ -143,7 +186,6 @@ def _work_in_blocks(coded: DataFrame, layout: _Layout) -> DataFrame:
         .selectExpr("basket", "piece", "partners.code AS codes", "partners.home AS homes")
     )
     pieces = f"explode(sequence(IF(is_guest, -{other_pieces}, 0), {guest_pieces} - 1))"
-    lane = "pmod(hash(code) + pmod(xxhash64(basket, piece), shards), lanes)"
     subjects = (
         layout.lanes.joined_to(coded.drop("cluster"), "code")
         .withColumn("piece", F.expr(pieces))
@@ -152,13 +194,12 @@ def _work_in_blocks(coded: DataFrame, layout: _Layout) -> DataFrame:
             "weight",
             "piece",
             F.expr(f"pmod(xxhash64(code), ceil(size / {PIECE_SIZE})) AS chunk"),
-            F.expr(f"int(pmod(hash(cluster) + {lane}, {layout.blocks})) AS block"),
+            layout.block("basket, piece"),
         )
-        .agg(F.expr("collect_list((code, home, home_weight, shards > 1 AS is_split)) AS subjects"))
+        .agg(F.expr(f"collect_list({_SUBJECT}) AS subjects"))
     )
     work = skew_join(subjects, partners, ["basket", "piece"])
-    columns = ("block", "weight", "subjects", "codes", "homes")
-    return work.select(*columns).repartitionById(layout.blocks, "block")
+    return work.select("block", "weight", "subjects", "codes", "homes")
 
 
 def _lay_out(coded: DataFrame) -> _Layout:
